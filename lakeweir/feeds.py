@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql.types import StructType
@@ -18,8 +19,8 @@ class Feed:
     """
 
     source_id: str
-    fields: str
-    rules: tuple[Rule, ...]
+    fields: str = ""
+    rules: tuple[Rule, ...] = ()
     dropped: tuple[str, ...] = ()
 
     @property
@@ -27,12 +28,15 @@ class Feed:
         """The source's id as it can stand in a catalog name."""
         return re.sub("[^a-z0-9]+", "_", self.source_id.lower())
 
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.fields)
 
+    @cached_property
     def is_valid(self) -> Column:
         return all_hold(self.rules)
 
+    @cached_property
     def failed_rules(self) -> Column:
         return failed_names(self.rules)
 

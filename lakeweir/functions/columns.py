@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# monotonically_increasing_id() puts the partition number above this many bits of row number.
+ROW_BITS = 33
+
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value

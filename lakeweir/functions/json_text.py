@@ -1,7 +1,7 @@
 """Looking into JSON objects whose fields are not known beforehand, without changing their values.
 
 Spark's own readers are too forgiving for validation: they ignore text after the closing brace,
-rewrite ``1.50`` as ``1.5``, and cannot tell ``"1"`` from ``1`` in a text column. Here ``from_json``
+rewrite ``1.50`` as ``1.5``, and cannot tell ``"1"`` from ``1`` in a text column. Here Spark's parser
 checks the grammar and gives the names, and one pattern cuts out each value as it was written.
 """
 
@@ -15,11 +15,11 @@ from lakeweir.functions.columns import ColumnOrName, bind, column, first_label
 
 MAX_NESTING = 64
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The patterns also refuse what the parser tolerates: single quotes, and control characters in strings.
 _SPACE = r"[ \t\r\n]*"
-_STRING = r'"(?>[^"\\\n]*)(?:\\.[^"\\\n]*)*+"'
+_STRING = r'"(?>[^"\\\x00-\x1f]*)(?:\\[!-~][^"\\\x00-\x1f]*)*+"'
 _BRACKETS = reduce(
-    lambda inner, _: r'[\[{](?:[^\[\]{}"]+|' + _STRING + "|" + inner + r")*+[\]}]", range(MAX_NESTING), "(?!)"
+    lambda inner, _: rf"""[\[{{](?:[^\[\]{{}}"']+|{_STRING}|{inner})*+[\]}}]""", range(MAX_NESTING), "(?!)"
 )
 _VALUE = rf"{_STRING}|[-+.\w]++|{_BRACKETS}"
 _MEMBER = rf"\G{_SPACE}[{{,]{_SPACE}{_STRING}{_SPACE}:{_SPACE}({_VALUE}){_SPACE}(?=,|\}}{_SPACE}\z)"
@@ -44,15 +44,18 @@ def members(text: ColumnOrName) -> Column:
         return F.when(whole, kept.otherwise(F.map_from_arrays(distinct, last_values)))
 
     parts = F.struct(
-        F.map_keys(F.from_json(text, "map<string,string>", _STRICT)).alias("names"),
+        F.json_object_keys(text).alias("names"),
         F.regexp_extract_all(text, F.lit(_MEMBER), 1).alias("values"),
     )
     return bind(parts, pair_up)
 
 
-def objects_in(text: ColumnOrName) -> Column:
-    """The outermost objects in any text, be they on one line each, indented or in an array."""
-    return F.regexp_extract_all(text, F.lit(rf"(?:\G|[\r\n\[,]){_SPACE}((?=\{{){_BRACKETS})"), 1)
+def pieces_of(text: ColumnOrName) -> Column:
+    """Cut any text into its outermost objects and the stray lines between them.
+
+    The objects may stand on one line each, be indented over many, or be the elements of an array.
+    """
+    return F.regexp_extract_all(text, F.lit(rf"\G[\s,\[\]]*+((?=\{{){_BRACKETS}|[^\r\n]+)"), 1)
 
 
 def object_text(fields: Column) -> Column:

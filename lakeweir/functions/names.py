@@ -28,7 +28,7 @@ def display_name(spelling: ColumnOrName) -> Column:
 
 def match_key(name: ColumnOrName) -> Column:
     """The name without case, accents, punctuation and legal form; the name itself if nothing else is left."""
-    plain = F.regexp_replace(F.lower(F.upper(_normalized("NFKD", column(name)))), r"[̀-ͯ]", "")
+    plain = F.regexp_replace(F.lower(F.upper(_normalized("NFKD", column(name)))), r"[\u0300-\u036f]", "")
     words = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " "))
     return F.coalesce(non_empty(F.regexp_replace(words, rf" ({'|'.join(LEGAL_FORMS)})\z", "")), name)
 

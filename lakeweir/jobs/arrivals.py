@@ -18,7 +18,7 @@ from lakeweir.operators.listing import apply_moves
 from lakeweir.reports.valid_table import sum_of_amounts
 from lakeweir.sinks.file_moves import FAILED, WORK_PREFIX, FileMover
 from lakeweir.sources.file_listing import list_files
-from lakeweir.streaming.validation import validate_new_files
+from lakeweir.streaming.validation import validate_pending_folder
 
 _TABLE_FOLDERS = (
     WORK_PREFIX,
@@ -58,9 +58,7 @@ def run_arrivals(
     after_promotion = run.carry_out("promotion", after_intake, promotion.listing_changes(settled))
 
     for feed in feeds:
-        progress = lake.progress(f"Validation{feed.source_id}")
-        outputs = Outputs.of(lake, feed)
-        validate_new_files(lake.spark, lake.pending_folder(feed), feed, outputs, progress, run.id, lake.root)
+        validate_pending_folder(lake, feed, run.id)
 
     ends = found.select("object_key", F.col("object_key").alias("final_key"))
     for listing in (after_intake, after_promotion):

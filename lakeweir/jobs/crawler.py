@@ -11,8 +11,9 @@ from lakeweir.functions import keys
 from lakeweir.functions.columns import first_label
 from lakeweir.object_store import ObjectStore
 from lakeweir.operators.json_shapes import count_shapes, dotted
+from lakeweir.session import reading_small_files
 from lakeweir.sources.file_listing import list_files
-from lakeweir.sources.json_lines import declare_json_table, parse_lines, read_lines, read_listed_lines
+from lakeweir.sources.json_lines import declare_json_table, read_lines, read_listed_lines
 from lakeweir.storage import materialize
 
 MAX_TABLE_FIELDS = 20_000
@@ -26,7 +27,8 @@ _LEAF_TYPES = {
 
 def crawl(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """Register or update the table from every line in the folder. Gives each ``path`` and its ``data_type``."""
-    fields = discover_fields(read_lines(spark, folder).drop("object_key"))
+    with reading_small_files(spark):
+        fields = discover_fields(read_lines(spark, folder).select("line"))
     declare_json_table(spark, table_name, folder, table_schema(fields))
     return fields.select("path", "data_type").distinct()
 
@@ -52,7 +54,7 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     type ``struct`` are entered. Corrupt lines are ignored.
     """
     by = lines.drop("line").columns
-    shapes = count_shapes(parse_lines(lines), by)
+    shapes = count_shapes(lines, by)
     found = shapes.select(*by, F.inline("shape")).select(*by, "steps", dotted(F.col("steps")).alias("path"), "kind")
     found = materialize(found.distinct())
 

@@ -1,0 +1,34 @@
+"""Bringing the Bronze, Silver and Gold layers up to date with everything that validation has written."""
+
+from pyspark.sql import DataFrame
+
+from lakeweir.feeds import CARDS, EXPENSES, Feed
+from lakeweir.jobs import bronze, gold, reconciliation, silver
+from lakeweir.jobs.validation import with_origin
+from lakeweir.lake import Lake
+from lakeweir.sources.inputs import RECORD_ORIGIN
+
+
+def validated(lake: Lake, feed: Feed) -> DataFrame:
+    """The feed's valid records; none if it has not been validated yet."""
+    if lake.valid(feed).exists():
+        return with_origin(lake.valid(feed).read())
+    return lake.spark.createDataFrame([], f"{RECORD_ORIGIN}, {feed.fields}")
+
+
+def refresh_layers(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> DataFrame:
+    """Archive the records, rebuild the Silver and Gold tables from them, and give the global report.
+
+    Each table is computed from the stored one before it. Running again doubles nothing.
+    """
+    bronze.archive_raw(expense_records, EXPENSES, lake)
+    bronze.archive_raw(card_records, CARDS, lake)
+
+    silver.publish_standardized_expenses(expense_records, lake)
+    versions = silver.stored_expense_versions(lake)
+    silver.publish_expense_history(versions, lake)
+    expenses = silver.publish_expenses(versions, lake)
+    unified = reconciliation.publish_unified(expenses, silver.publish_cards(card_records, lake), lake)
+
+    gold.publish_recoverable_tax(expenses, lake)
+    return gold.publish_global_report(unified, lake)

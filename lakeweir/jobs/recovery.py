@@ -74,7 +74,7 @@ def recover(refused: DataFrame, aliases: Mapping[str, Sequence[str]] = EXPENSE_A
         "delimiter",
         "file_schema",
         "record_no",
-        F.to_json(fields).alias("record"),
+        "record",
         *[F.coalesce(*map(field_named, names)).alias(column) for column, names in aliases.items()],
         "unread_text",
     )
@@ -82,10 +82,10 @@ def recover(refused: DataFrame, aliases: Mapping[str, Sequence[str]] = EXPENSE_A
 
 def _cut_into_pieces(files: DataFrame) -> DataFrame:
     """Detect each file's format, and give one row per ``piece`` of text that should be a record."""
-    content = F.ltrim("content", F.lit("﻿"))
+    content = F.ltrim("content", F.lit("\ufeff"))
     probed = with_columns_once(
         files,
-        objects=json_text.objects_in(content),
+        objects=json_text.pieces_of(content),
         elements=other_formats.xml_records(content),
         rows=other_formats.delimited_rows(content),
     )
@@ -123,6 +123,7 @@ def _read_pieces(pieces: DataFrame) -> DataFrame:
         .when(kind == "xml", other_formats.xml_fields(piece))
         .when(F.size(cells) == F.size("names"), F.map_from_arrays("names", cells))
     )
+    unread = F.col("fields").isNull()
     return with_columns_once(pieces, fields=fields).select(
         "object_key",
         "reason",
@@ -130,7 +131,8 @@ def _read_pieces(pieces: DataFrame) -> DataFrame:
         "delimiter",
         (F.col("index") + 1).alias("record_no"),
         "fields",
-        F.when(F.col("fields").isNull(), piece).alias("unread_text"),
+        F.when(unread, None).when(kind == "json", piece).otherwise(F.to_json("fields")).alias("record"),
+        F.when(unread, piece).alias("unread_text"),
     )
 
 

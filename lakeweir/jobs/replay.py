@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from lakeweir.feeds import EXPENSE_AMOUNTS, EXPENSE_TIMES, Feed
 from lakeweir.jobs.validation import FAILED_RULES, Outputs
-from lakeweir.operators.fields import drop_paths
-from lakeweir.sources.inputs import RECORD_ORIGIN
+from lakeweir.sources.json_lines import CORRUPT_LINE
 
 RELEASED_BY = "released_by"
-_RECORD = ["file_key", "line_no"]
+# What identifies a record that came from a table, and one that came from a file.
+_ORIGIN = ("file_key", "line_no", "object_key", "position")
 
 Repairs = Mapping[str, Callable[[Column], Column]]
 
@@ -36,14 +36,13 @@ EXPENSE_REPAIRS: Repairs = {
 }
 
 
-def quarantined(outputs: Outputs, feed: Feed, before_run: str | None = None) -> DataFrame:
+def quarantined(outputs: Outputs, before_run: str | None = None) -> DataFrame:
     """The rejected records that have not been released, other than by the run ``before_run``."""
-    columns = f"{RECORD_ORIGIN}, {feed.fields}, {FAILED_RULES} string"
-    rejects = drop_paths(outputs.rejects.read(columns), feed.dropped)
-    released = outputs.valid.read(f"{RECORD_ORIGIN}, {RELEASED_BY} string").where(
-        F.col(RELEASED_BY).isNotNull() & ~F.col(RELEASED_BY).eqNullSafe(before_run)
-    )
-    return rejects.join(released, _RECORD, "left_anti")
+    valid, rejects = outputs.valid.read(), outputs.read_rejects().drop(RELEASED_BY)
+    if RELEASED_BY not in valid.columns:
+        return rejects
+    released = valid.where(F.col(RELEASED_BY).isNotNull() & ~F.col(RELEASED_BY).eqNullSafe(before_run))
+    return rejects.join(released, [name for name in _ORIGIN if name in valid.columns], "left_anti")
 
 
 def replay_rejects(outputs: Outputs, feed: Feed, repairs: Repairs, run_id: str) -> DataFrame:
@@ -53,10 +52,10 @@ def replay_rejects(outputs: Outputs, feed: Feed, repairs: Repairs, run_id: str)
     No replay releases a record twice.
     """
     examined = (
-        quarantined(outputs, feed, before_run=run_id)
+        quarantined(outputs, before_run=run_id)
         .withColumns({field: repair(F.col(field)) for field, repair in repairs.items()})
-        .withColumns({FAILED_RULES: feed.failed_rules(), "released": feed.is_valid()})
+        .withColumns({FAILED_RULES: feed.failed_rules, "released": feed.is_valid})
     )
-    released = examined.where("released").drop(FAILED_RULES, "released")
+    released = examined.where("released").drop(FAILED_RULES, CORRUPT_LINE, "released")
     outputs.valid.append(released.withColumn(RELEASED_BY, F.lit(run_id)), run_id)
     return examined

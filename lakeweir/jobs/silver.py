@@ -9,6 +9,7 @@ from lakeweir.feeds import CARDS, EXPENSES, Feed
 from lakeweir.functions import values
 from lakeweir.functions.columns import all_of, first_label, non_empty
 from lakeweir.lake import Lake
+from lakeweir.operators.fields import with_columns_once
 from lakeweir.operators.sequences import Sequences, following, previous, total_so_far
 from lakeweir.operators.versions import last_per_key
 from lakeweir.sinks.tables import Table
@@ -89,12 +90,12 @@ def usable(standardized: DataFrame) -> DataFrame:
 
 def expense_versions(raw: DataFrame) -> DataFrame:
     """Every usable expense record, with ``deleted`` saying whether it is a deletion."""
-    return usable(standardize_expenses(raw)).withColumn("deleted", F.col("event_type").eqNullSafe("DELETED"))
+    return _mark_deletions(usable(standardize_expenses(raw)))
 
 
-def current_expenses(raw: DataFrame, columns: Sequence[str] = EXPENSE_STATE) -> DataFrame:
+def current_expenses(versions: DataFrame, columns: Sequence[str] = EXPENSE_STATE) -> DataFrame:
     """The latest version of each expense that is not deleted. Only ``columns`` go through the shuffle."""
-    latest = last_per_key(expense_versions(raw), ["expense_id"], VERSION_ORDER, [*columns, "deleted"])
+    latest = last_per_key(versions, ["expense_id"], VERSION_ORDER, [*columns, "deleted"])
     return latest.where(~F.col("deleted")).drop("deleted")
 
 
@@ -159,12 +160,17 @@ def publish_standardized_expenses(raw: DataFrame, lake: Lake) -> DataFrame:
     return stored.unionByName(unusable.drop(_RAW_RECORD), allowMissingColumns=True)
 
 
-def publish_expenses(raw: DataFrame, lake: Lake) -> DataFrame:
-    return lake.silver(EXPENSES.source_id).replace(current_expenses(raw))
+def stored_expense_versions(lake: Lake) -> DataFrame:
+    """:func:`expense_versions` as last published."""
+    return _mark_deletions(lake.silver("ExpenseVersions").read())
 
 
-def publish_expense_history(raw: DataFrame, lake: Lake) -> DataFrame:
-    return lake.silver("ExpenseHistory").replace(expense_history(expense_versions(raw)))
+def publish_expenses(versions: DataFrame, lake: Lake) -> DataFrame:
+    return lake.silver(EXPENSES.source_id).replace(current_expenses(versions))
+
+
+def publish_expense_history(versions: DataFrame, lake: Lake) -> DataFrame:
+    return lake.silver("ExpenseHistory").replace(expense_history(versions))
 
 
 def publish_cards(raw: DataFrame, lake: Lake) -> DataFrame:
@@ -180,17 +186,21 @@ def rejected_table(lake: Lake) -> Table:
 
 def _standardize(raw: DataFrame, feed: Feed, typed: dict[str, Column], **required: list[str]) -> DataFrame:
     """Type the valid records. Each keyword is a reject reason, with the columns whose null causes it."""
-    records = raw.where(feed.is_valid()).select(
+    checked = {name: F.col(f"_typed_{name}") for names in required.values() for name in names}
+    records = with_columns_once(raw.where(feed.is_valid), **{f"_typed_{name}": typed[name] for name in checked})
+    reasons = {reason: ~all_of(checked[name].isNotNull() for name in names) for reason, names in required.items()}
+    return records.select(
         "file_key",
         "line_no",
         "delivered_at",
-        *[value.alias(name) for name, value in typed.items()],
+        *[value.alias(name) for name, value in (typed | checked).items()],
+        first_label(**reasons).alias("reject_reason"),
         F.to_json(F.struct(*[rule.field for rule in feed.rules])).alias(_RAW_RECORD),
     )
-    reasons = {
-        reason: ~all_of(F.col(name).isNotNull() for name in names) for reason, names in required.items()
-    }
-    return records.withColumn("reject_reason", first_label(**reasons))
+
+
+def _mark_deletions(expenses: DataFrame) -> DataFrame:
+    return expenses.withColumn("deleted", F.col("event_type").eqNullSafe("DELETED"))
 
 
 def _set_aside(unusable: DataFrame, feed: Feed, lake: Lake) -> None:

@@ -9,13 +9,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeweir.feeds import Feed
+from lakeweir.functions import keys
 from lakeweir.lake import Lake
-from lakeweir.operators.fields import drop_paths, spread_other_fields
+from lakeweir.operators.fields import OTHER_FIELDS, drop_paths, spread_other_fields
+from lakeweir.session import reading_small_files
 from lakeweir.sinks.tables import Table
-from lakeweir.sources.json_lines import CORRUPT_LINE, read_lines, to_records
+from lakeweir.sources.json_lines import CORRUPT_LINE, read_lines, to_records, with_positions
 from lakeweir.storage import StoragePath, cached
 
 FAILED_RULES = "failed_rules"
@@ -39,6 +41,16 @@ class Outputs:
         rejected = self.rejects.read(f"{columns}, {FAILED_RULES} string").withColumn("route", F.lit("rejected"))
         return valid.unionByName(rejected)
 
+    def read_rejects(self) -> DataFrame:
+        """The rejects with all their fields, typed as in the valid table and otherwise as text."""
+        schema = self.valid.read().schema
+        names = [FAILED_RULES]
+        if OTHER_FIELDS in schema.names:
+            # Records from files may have fields that no valid record has had yet.
+            names += self.rejects.read().columns
+        texts = [StructField(name, StringType()) for name in dict.fromkeys(names) if name not in schema.names]
+        return self.rejects.read(StructType([*schema, *texts]))
+
     def commit(self, run_id: str) -> None:
         self._commit_marker(run_id).touch()
 
@@ -51,18 +63,18 @@ class Outputs:
 
 
 def valid_records(records: DataFrame, feed: Feed) -> DataFrame:
-    return drop_paths(records, feed.dropped).where(feed.is_valid())
+    return drop_paths(records, feed.dropped).where(feed.is_valid)
 
 
 def rejected_records(records: DataFrame, feed: Feed) -> DataFrame:
-    return drop_paths(records, feed.dropped).where(~feed.is_valid()).withColumn(FAILED_RULES, feed.failed_rules())
+    return drop_paths(records, feed.dropped).where(~feed.is_valid).withColumn(FAILED_RULES, feed.failed_rules)
 
 
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The records in JSON lines, with their ``failed_rules``; those are ``corrupt`` for a corrupt line."""
-    schema = StructType([field for field in feed.schema() if field.name not in feed.dropped])
+    schema = StructType([field for field in feed.schema if field.name not in feed.dropped])
     records = drop_paths(to_records(lines, schema, feed.dropped), feed.dropped)
-    failed = F.when(F.col(CORRUPT_LINE).isNotNull(), CORRUPT).otherwise(feed.failed_rules())
+    failed = F.when(F.col(CORRUPT_LINE).isNotNull(), CORRUPT).otherwise(feed.failed_rules)
     return records.withColumn(FAILED_RULES, failed)
 
 
@@ -102,4 +114,17 @@ def validate_folder(
     spark: SparkSession, folder: str, feed: Feed, outputs: Outputs, run_id: str, root: str | None = None
 ) -> None:
     """Validate all files in a folder and its sub-folders. Records keep their file's key under ``root``."""
-    validate_lines(read_lines(spark, folder, root), feed, outputs, run_id)
+    with reading_small_files(spark):
+        validate_lines(with_positions(read_lines(spark, folder, root)), feed, outputs, run_id)
+
+
+def with_origin(records: DataFrame) -> DataFrame:
+    """Records that were validated from files, with the three origin columns that the later layers use.
+
+    The time of delivery is the one that intake stamped on the file's name, or 1970 if there is none.
+    """
+    if "file_key" in records.columns:
+        return records
+    delivered_at = F.coalesce(keys.stamp_time(keys.name()), F.timestamp_seconds(F.lit(0)))
+    dated = records.withColumn("delivered_at", delivered_at)
+    return dated.withColumnsRenamed({"object_key": "file_key", "position": "line_no"})

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from lakeweir import catalog, zones
 from lakeweir.feeds import Feed
 from lakeweir.sinks.tables import Table
-from lakeweir.storage import scratch_folder
+from lakeweir.storage import StoragePath, scratch_folder
 
 ARRIVAL_HUB = "ArrivalHub"
 BRONZE = "Bronze"
@@ -86,6 +86,25 @@ class Lake:
         """Where a stream or an incremental job keeps track of what it has read."""
         return self.folder(OPERATIONS, "Progress", stream_name)
 
+    def tables(self) -> list[Table]:
+        """The tables of records and reports that lie under the root, whether or not the catalog knows them."""
+
+        def folders(*path: str) -> list[str]:
+            return [child.name for child in StoragePath(self.spark, self.folder(*path)).children()]
+
+        def partition_column(dataset: str) -> str | None:
+            names = folders(SILVER, "Transaction", dataset, "v1")
+            return next((name.partition("=")[0] for name in names if "=" in name), None)
+
+        found = [
+            *[self.valid(Feed(source)) for source in folders(ARRIVAL_HUB, zones.VALIDATED)],
+            *[self.bronze_raw(Feed(source)) for source in folders(BRONZE, "RawData")],
+            *[self.bronze_dated(dataset) for dataset in folders(BRONZE) if dataset != "RawData"],
+            *[self.silver(dataset, partition_column(dataset)) for dataset in folders(SILVER, "Transaction")],
+            *[self.gold(dataset) for dataset in folders(GOLD, "Transaction")],
+        ]
+        return [table for table in found if table.exists()]
+
     def _table(self, layer: str, folder: str, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.folder(layer, folder), self.table_name(layer, name), partition_by=partition_by)
 

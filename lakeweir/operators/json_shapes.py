@@ -1,6 +1,7 @@
 """Which fields JSON objects have, at any depth."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +12,19 @@ from lakeweir.storage import LoopState
 _LEVELS_PER_PASS = 3
 
 
-def count_shapes(objects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count the ``records`` of each distinct ``shape`` of the ``members`` column, within ``by``.
+def count_shapes(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count the ``records`` of each distinct ``shape`` among JSON lines, within ``by``. Corrupt lines have none.
 
     A shape lists an object's fields as ``(steps, kind)``: the names that lead to the field, and its JSON
-    type, with ``integer`` for numbers that fit a bigint. Arrays are not entered. Records are reduced to
-    shapes before the shuffle, and only deeply nested ones need a further pass over those shapes.
+    type, with ``integer`` for numbers that fit a bigint. Arrays are not entered.
+
+    Lines of equal structure are reduced to one example before the shuffle, and only those examples are
+    taken apart, a few levels per pass.
     """
-    top_level = _fields_of(F.col("members"), F.array().cast("array<string>"))
-    shapes = objects.where(F.col("members").isNotNull()).select(
-        *by, top_level.alias("shape"), F.lit(1).alias("records")
-    )
-    loop = LoopState(objects.sparkSession)
+    examples = lines.groupBy(*by, _structure("line")).agg(F.min("line").alias("line"), F.count("*").alias("records"))
+    top_level = _fields_of(json_text.members("line"), F.array().cast("array<string>"))
+    shapes = examples.select(*by, top_level.alias("shape"), "records")
+    loop = LoopState(lines.sparkSession)
     while True:
         deeper = F.col("shape")
         for _ in range(_LEVELS_PER_PASS):
@@ -36,14 +38,23 @@ def dotted(steps: Column) -> Column:
     return F.array_join(steps, ".")
 
 
-def count_leaves(objects: DataFrame) -> DataFrame:
+def count_leaves(lines: DataFrame) -> DataFrame:
     """For each dotted ``path``, the ``records`` in which it holds neither null nor an object."""
     leaves = F.filter("shape", lambda field: ~field["kind"].isin("null", "object"))
     paths = F.array_distinct(F.transform(leaves, lambda field: dotted(field["steps"])))
-    found = count_shapes(objects).select(F.explode(paths).alias("path"), "records")
+    found = count_shapes(lines).select(F.explode(paths).alias("path"), "records")
     return found.groupBy("path").agg(F.sum("records").alias("records"))
 
 
+def _structure(line: str) -> Column:
+    """Text that two lines share only if they have the same shape, or are both corrupt.
+
+    The line is followed by a field that it cannot forge, so that trailing text changes the result.
+    """
+    enclosed = F.concat(F.lit('{"line":'), line, F.lit(f',"end_{uuid4().hex}":0}}'))
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(enclosed)), F.sha2(line, 256))
+
+
 def _fields_of(members: Column, steps: Column) -> Column:
     def field(entry: Column) -> Column:
         value = entry["value"]

@@ -26,16 +26,19 @@ class Router:
 
     def route(self, records: DataFrame) -> DataFrame:
         """One row per record and group, named in ``route``, from a single scan."""
-        names = F.array(*[F.when(member, name) for name, member in self._memberships().items()])
-        return records.select(F.explode(F.array_compact(names)).alias("route"), "*")
+        met = F.array(*[F.when(holds, name) for name, holds in self._tests().items()], F.lit(None).cast("string"))
+        unrouted = F.when(F.array_max("_met").isNull(), self.default)
+        routes = F.explode(F.concat("_met", F.array(unrouted))).alias("route")
+        return records.withColumn("_met", met).select(routes, "*").drop("_met").dropna(subset="route")
 
     def groups(self, records: DataFrame) -> dict[str, DataFrame]:
         """Each group by name, even if empty. Reading one evaluates only its own condition."""
-        return {name: records.where(member) for name, member in self._memberships().items()}
+        tests = self._tests()
+        tests[self.default] = all_of(~holds for holds in tests.values())
+        return {name: records.where(holds) for name, holds in tests.items()}
 
-    def _memberships(self) -> dict[str, Column]:
-        named = {
+    def _tests(self) -> dict[str, Column]:
+        return {
             name: F.coalesce(F.expr(condition) if isinstance(condition, str) else condition, F.lit(False))
             for name, condition in self.conditions.items()
         }
-        return named | {self.default: all_of(~member for member in named.values())}

@@ -14,14 +14,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import ColumnOrName, column
+from lakeweir.functions.columns import ROW_BITS, ColumnOrName, column
 from lakeweir.operators.joins import look_up
 from lakeweir.storage import materialize
 
 POSITION = "_position"
 _SLICE = "_slice"
-# monotonically_increasing_id() puts the partition number above this many bits of row number.
-_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -96,8 +94,8 @@ class Sequences:
         """
         ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
         stored = materialize(ordered.withColumn(POSITION, F.monotonically_increasing_id()))
-        sliced = stored.withColumn(_SLICE, F.shiftright(POSITION, _ROW_BITS))
-        return cls(sliced, tuple(keys), sliced.where(F.col(POSITION) == F.shiftleft(_SLICE, _ROW_BITS)))
+        sliced = stored.withColumn(_SLICE, F.shiftright(POSITION, ROW_BITS))
+        return cls(sliced, tuple(keys), sliced.where(F.col(POSITION) == F.shiftleft(_SLICE, ROW_BITS)))
 
     def add(self, **columns: Running) -> Sequences:
         """Add running columns. All calls on these sequences together need one shuffle of the rows."""

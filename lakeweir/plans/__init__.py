@@ -3,3 +3,20 @@
 Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. One that writes tables
 does so in a new lake under ``spark.checkpoint.dir``, so it can be tried without touching a real lake.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeweir.plans import deliveries, layers, learning, objects, quality, validation
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All plans, for the command line to choose from."""
+    return {
+        name: function
+        for module in (deliveries, objects, validation, layers, quality, learning)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

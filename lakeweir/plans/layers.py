@@ -36,7 +36,7 @@ def silver_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current state of each expense."""
-    return silver.publish_expenses(Inputs(spark, data_dir)["raw_expenses"], Lake.scratch(spark))
+    return silver.publish_expenses(_versions(spark, data_dir), Lake.scratch(spark))
 
 
 def silver_expenses_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def silver_expenses_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_expense_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each expense's history as validity periods."""
-    return silver.publish_expense_history(Inputs(spark, data_dir)["raw_expenses"], Lake.scratch(spark))
+    return silver.publish_expense_history(_versions(spark, data_dir), Lake.scratch(spark))
 
 
 def silver_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def match_unlinked_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely card transaction behind each expense that was entered without one."""
     inputs = Inputs(spark, data_dir)
     purchase = ["card", "currency", "spent_at"]
-    expenses = materialize(silver.current_expenses(inputs["raw_expenses"], [*purchase, "total", "transaction_id"]))
+    expenses = materialize(silver.current_expenses(_versions(spark, data_dir), [*purchase, "total", "transaction_id"]))
     cards = silver.current_cards(inputs["raw_card_transactions"], [*purchase, "amount"])
     return reconciliation.propose_transactions(expenses, cards)
 
@@ -81,13 +81,13 @@ def gold_global_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How later deliveries changed the totals that were reported at February's close."""
-    return gold.restatement(silver.expense_versions(Inputs(spark, data_dir)["raw_expenses"]), FEBRUARY_CLOSE)
+    return gold.restatement(_versions(spark, data_dir), FEBRUARY_CLOSE)
 
 
 def gold_recoverable_tax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish tax paid and tax recoverable by month, currency and category."""
     columns = ["spent_at", "currency", "category", "total", "total_without_tax", "tax_share"]
-    expenses = silver.current_expenses(Inputs(spark, data_dir)["raw_expenses"], columns)
+    expenses = silver.current_expenses(_versions(spark, data_dir), columns)
     return gold.publish_recoverable_tax(expenses, Lake.scratch(spark))
 
 
@@ -97,10 +97,14 @@ def gold_card_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.card_statements(silver.current_cards(records, ["card", "currency", "spent_at", "amount"]))
 
 
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.expense_versions(Inputs(spark, data_dir)["raw_expenses"])
+
+
 def _current_states(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Current expenses and card transactions, each computed once for the joins that read it again."""
     inputs = Inputs(spark, data_dir)
     return (
-        materialize(silver.current_expenses(inputs["raw_expenses"])),
+        materialize(silver.current_expenses(_versions(spark, data_dir))),
         materialize(silver.current_cards(inputs["raw_card_transactions"])),
     )

@@ -19,8 +19,8 @@ def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     The model and its accuracy on the held-out expenses are stored as tables.
     """
     lake = Lake.scratch(spark)
-    records = Inputs(spark, data_dir)["raw_expenses"]
-    expenses = materialize(silver.current_expenses(records, categories.EXPENSE_COLUMNS))
+    versions = silver.expense_versions(Inputs(spark, data_dir)["raw_expenses"])
+    expenses = materialize(silver.current_expenses(versions, categories.EXPENSE_COLUMNS))
     categorized = F.col("category").isNotNull()
     is_training = categorized & _spent_before_close()
 
@@ -35,8 +35,8 @@ def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usual range of amounts per currency and category, and flag later expenses outside it."""
-    records = Inputs(spark, data_dir)["raw_expenses"]
-    expenses = materialize(silver.current_expenses(records, amounts.EXPENSE_COLUMNS))
+    versions = silver.expense_versions(Inputs(spark, data_dir)["raw_expenses"])
+    expenses = materialize(silver.current_expenses(versions, amounts.EXPENSE_COLUMNS))
     limits = amounts.fit_limits(expenses.where(_spent_before_close()))
     limits = Lake.scratch(spark).operations("AmountLimits").replace(limits)
     return amounts.score(expenses.where(~_spent_before_close()).drop("spent_at"), limits)

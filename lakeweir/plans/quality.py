@@ -45,7 +45,7 @@ def profile_expense_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When fields appear, vanish or change type in the pending JSON files."""
-    return profiles.schema_drift(split_lines(Inputs(spark, data_dir)["pending_files"]), EXPENSES.schema())
+    return profiles.schema_drift(split_lines(Inputs(spark, data_dir)["pending_files"]), EXPENSES.schema)
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expense record under every group it belongs to."""
     router = Router(
         {
-            "good_records": EXPENSES.is_valid(),
+            "good_records": EXPENSES.is_valid,
             "refunds": F.col("total").startswith("-"),
             "foreign_currency": F.col("currency") != "EUR",
             "no_card": non_empty("cardtransactionid").isNull(),
@@ -72,22 +72,18 @@ def drop_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     trimmed = parse_lines(lines, PRIVATE_PATHS).dropna(subset="members")
     folder = Lake.scratch(spark).folder(ARRIVAL_HUB, "Trimmed", EXPENSES.source_id)
     trimmed.select(json_text.object_text(F.col("members"))).write.text(folder)
-    return count_leaves(parse_lines(read_lines(spark, folder)))
+    return count_leaves(read_lines(spark, folder))
 
 
 def publish_evolving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the pending files month by month, and show with which month each column of the table came."""
     files = Inputs(spark, data_dir)["pending_files"]
     outputs = Outputs.of(Lake.scratch(spark), EXPENSES)
-    added_in = {}
     for wave in LOADS:
-        arrived = files.where(monthly_load("last_modified") == wave).select("content")
+        arrived = files.where(monthly_load("last_modified") == wave).select("content", F.lit(wave).alias("_wave"))
         validate_lines(split_lines(arrived), EXPENSES, outputs, f"wave-{wave}")
-        added_in = dict.fromkeys(spark.table(outputs.valid.name).columns, wave) | added_in
-    waves = F.map_from_arrays(F.lit(list(added_in)), F.lit(list(added_in.values())))
-    return valid_table.column_fill(spark.table(outputs.valid.name).drop(OTHER_FIELDS)).select(
-        "column_name", waves[F.col("column_name")].alias("added_in_wave"), "non_null_rows", "table_rows"
-    )
+    columns = valid_table.column_history(spark.table(outputs.valid.name).drop(OTHER_FIELDS), "_wave")
+    return columns.withColumnRenamed("first_load", "added_in_wave")
 
 
 def _validate(spark: SparkSession, data_dir: str, feed: Feed) -> Outputs:

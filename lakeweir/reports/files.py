@@ -18,7 +18,7 @@ from lakeweir.storage import materialize
 def load_audit(records_by_feed: Mapping[Feed, DataFrame], listing: DataFrame) -> DataFrame:
     """For each file that is pending or has records: its listed size, its record counts and a ``finding``."""
     judged = [
-        records.select("file_key", feed.is_valid().alias("valid")) for feed, records in records_by_feed.items()
+        records.select("file_key", feed.is_valid.alias("valid")) for feed, records in records_by_feed.items()
     ]
     counts = (
         reduce(DataFrame.unionByName, judged)

@@ -29,7 +29,7 @@ def text_field_profile(records: DataFrame, feed: Feed) -> DataFrame:
     """
     types = dict(records.dtypes)
     fields = [rule.field for rule in feed.rules if types[rule.field] == "string"]
-    routed = records.select(first_label("rejected", valid=feed.is_valid()).alias("route"), *fields)
+    routed = records.select(first_label("rejected", valid=feed.is_valid).alias("route"), *fields)
     counted = routed.unpivot("route", fields, "field", "value").groupBy("route", "field", "value").count()
 
     value, count = F.col("value"), F.col("count")

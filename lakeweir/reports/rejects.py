@@ -21,7 +21,7 @@ def daily_failures(records: DataFrame, feed: Feed) -> DataFrame:
     """
     verdicts = records.select(
         utc.day("delivered_at").alias("day"),
-        feed.failed_rules().alias(FAILED_RULES),
+        feed.failed_rules.alias(FAILED_RULES),
         failed_names(present(rule.field) for rule in feed.rules).alias("null_fields"),
         "file_key",
     )
@@ -77,7 +77,7 @@ def fix_requests(records: DataFrame, feed: Feed, id_field: str) -> DataFrame:
             F.array_join(F.sort_array(F.array_distinct(all_failed)), ",").alias(FAILED_RULES),
         )
     )
-    valid = identified.where(feed.is_valid()).select(id_field, "delivered_at")
+    valid = identified.where(feed.is_valid).select(id_field, "delivered_at")
     fixes = (
         look_up(valid, requests.select(id_field, "last_rejected_at"), [id_field], "inner")
         .where(F.col("delivered_at") > F.col("last_rejected_at"))

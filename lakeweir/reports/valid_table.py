@@ -30,11 +30,17 @@ def sum_of_amounts(text: Column) -> Column:
     return F.coalesce(exact + rest, exact, rest)
 
 
-def column_fill(records: DataFrame) -> DataFrame:
-    """For each column, how many of the table's rows have a value there, from one scan."""
-    filled = [
-        F.struct(F.lit(name).alias("column_name"), F.count(F.col(quoted(name))).alias("non_null_rows"))
-        for name in records.columns
-    ]
-    counted = records.agg(F.array(*filled).alias("columns"), F.count("*").alias("table_rows"))
-    return counted.select(F.inline("columns"), "table_rows")
+def column_history(records: DataFrame, load: str) -> DataFrame:
+    """For each column that has values: the first ``load`` that brought one, and in how many rows it has one."""
+
+    def measures(name: str) -> Column:
+        filled = F.col(quoted(name)).isNotNull()
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.min(F.when(filled, F.col(load))).alias("first_load"),
+            F.count_if(filled).alias("non_null_rows"),
+        )
+
+    columns = F.array(*map(measures, records.drop(load).columns))
+    counted = records.agg(columns.alias("columns"), F.count("*").alias("table_rows"))
+    return counted.select(F.inline("columns"), "table_rows").where(F.col("non_null_rows") > 0)

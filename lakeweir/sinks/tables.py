@@ -21,10 +21,13 @@ from pyspark.sql.types import StructType
 
 from lakeweir import catalog
 from lakeweir.functions.columns import quoted
+from lakeweir.session import default_settings
 from lakeweir.storage import StoragePath
 
 _COMPLETE = "_SUCCESS"
 _MOVES_AT_ONCE = 32
+# Opening a file for each partition takes longer than filling it, so small loads still use many tasks.
+_MANY_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 _OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
@@ -46,7 +49,7 @@ class Table:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, once per load id. New columns widen the table; a change of type is refused."""
-        self._register_existing()
+        self.register()
         new_columns = self._new_columns(rows.schema)
         load = self._root() / "_loads" / _checked(load_id)
         staged = next(filter(_is_complete, load.children()), None) or self._write(rows, load / uuid4().hex)
@@ -84,7 +87,7 @@ class Table:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not self.name:
             return self._read_folder(self._data_folder(), schema)
-        self._register_existing()
+        self.register()
         rows = self.spark.table(self.name)
         if schema is None:
             return rows
@@ -96,6 +99,17 @@ class Table:
         snapshot = self._snapshot_of(load_id)
         return snapshot and self._read_folder(snapshot)
 
+    def register(self) -> None:
+        """Catch the catalog up with the files, after a stop or in a session with a fresh catalog."""
+        if not self.name:
+            return
+        folder = self._data_folder()
+        if self._in_catalog():
+            if str(StoragePath(self.spark, catalog.location_of(self.spark, self.name))) == str(folder):
+                return
+        if self.exists():
+            self._declare(folder, self._read_folder(folder).schema)
+
     def exists(self) -> bool:
         """Whether anything has been written."""
         prefix = f"{self.partition_by}=" if self.partition_by else "part-"
@@ -138,7 +152,8 @@ class Table:
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         else:
             writer = rows.write
-        writer.format(self.file_format).options(**_OPTIONS[self.file_format]).save(str(folder))
+        with default_settings(rows.sparkSession, _MANY_SMALL_PARTITIONS if self.partition_by else {}):
+            writer.format(self.file_format).options(**_OPTIONS[self.file_format]).save(str(folder))
         (folder / _COMPLETE).touch()
         return folder
 
@@ -171,17 +186,6 @@ class Table:
         if self.partition_by:
             catalog.add_partitions(self.spark, self.name, self.partition_by, _partition_values(folder.children()))
 
-    def _register_existing(self) -> None:
-        """Catch the catalog up with the files, after a stop or in a session with a fresh catalog."""
-        if not self.name:
-            return
-        folder = self._data_folder()
-        if self._in_catalog():
-            if str(StoragePath(self.spark, catalog.location_of(self.spark, self.name))) == str(folder):
-                return
-        if self.exists():
-            self._declare(folder, self._read_folder(folder).schema)
-
     def _new_columns(self, schema: StructType) -> StructType | None:
         """The columns that the catalog table lacks; None if there is no such table."""
         if not self._in_catalog():

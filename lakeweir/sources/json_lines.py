@@ -16,12 +16,13 @@ from pyspark.sql.types import StringType, StructType
 
 from lakeweir import catalog
 from lakeweir.functions import json_text
-from lakeweir.functions.columns import ColumnOrName, all_of, quoted
+from lakeweir.functions.columns import ROW_BITS, ColumnOrName, all_of
 from lakeweir.object_store import ObjectStore
 from lakeweir.operators.fields import OTHER_FIELDS, drop_json_paths, with_columns_once
 from lakeweir.storage import StoragePath
 
 CORRUPT_LINE = "corrupt_line"
+_SPLIT_START = "split_start"
 _CHARACTERS_PER_BATCH = 4_000_000
 
 
@@ -40,6 +41,15 @@ def stream_lines(
     return _keyed_lines(reader.text(folder, recursiveFileLookup=True), root or folder)
 
 
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Give the lines of a folder, or of a batch of its stream, a ``position`` that rises through each file.
+
+    Positions have gaps: a large file is read by many tasks, and true line numbers would need a shuffle.
+    """
+    row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), ROW_BITS)
+    return lines.withColumn("position", F.col(_SPLIT_START) + row_in_task).drop(_SPLIT_START)
+
+
 def read_listed_lines(files: DataFrame, store: ObjectStore) -> DataFrame:
     """:func:`read_lines` for the files that an ``object_key`` column names. No other file is opened."""
 
@@ -76,22 +86,20 @@ def to_records(lines: DataFrame, schema: StructType, dropped: Sequence[str] = ()
     those that do not fit their declared type.
     """
     members = F.col("members")
-    declared = [json_text.as_type(members[field.name], field.dataType).alias(field.name) for field in schema]
-    records = parse_lines(lines, dropped).select(
-        *lines.drop("line").columns,
-        *declared,
-        members.alias(OTHER_FIELDS),
-        F.when(members.isNull(), F.col("line")).alias(CORRUPT_LINE),
-    )
+    declared = {field.name: json_text.as_type(members[field.name], field.dataType) for field in schema}
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    typed = [name for name in schema.names if name not in texts]
 
     def has_no_column(name: Column, value: Column) -> Column:
-        not_read = all_of((name != other) | F.col(quoted(other)).isNull() for other in typed)
+        not_read = all_of((name != other) | read.isNull() for other, read in declared.items() if other not in texts)
         return ~name.isin(texts) & (value != "null") & not_read
 
-    others = F.map_filter(OTHER_FIELDS, has_no_column)
-    return records.withColumn(OTHER_FIELDS, F.transform_values(others, lambda _, value: json_text.as_text(value)))
+    others = F.transform_values(F.map_filter(members, has_no_column), lambda _, value: json_text.as_text(value))
+    return parse_lines(lines, dropped).select(
+        *lines.drop("line").columns,
+        *[read.alias(name) for name, read in declared.items()],
+        others.alias(OTHER_FIELDS),
+        F.when(members.isNull(), F.col("line")).alias(CORRUPT_LINE),
+    )
 
 
 def declare_json_table(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
@@ -102,7 +110,7 @@ def declare_json_table(spark: SparkSession, name: str, folder: str, schema: Stru
 def read_json_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
     """The records of a declared table, read strictly with the catalog's schema and location."""
     lines = read_lines(spark, catalog.location_of(spark, name), root)
-    return to_records(lines, spark.table(name).schema)
+    return to_records(lines.drop(_SPLIT_START), spark.table(name).schema)
 
 
 def _keyed_lines(text: DataFrame, root: str) -> DataFrame:
@@ -111,7 +119,8 @@ def _keyed_lines(text: DataFrame, root: str) -> DataFrame:
     address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(address, r"\A[^/]*:(//[^/]*)?", "")
     key = F.substr(path, F.lit(len(root_path) + 1))
-    return _without_blanks(text.select(key.alias("object_key"), F.col("value").alias("line")))
+    lines = text.select(key, "_metadata.file_block_start", "value").toDF("object_key", _SPLIT_START, "line")
+    return _without_blanks(lines)
 
 
 def _without_blanks(lines: DataFrame) -> DataFrame:

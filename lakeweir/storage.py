@@ -5,12 +5,15 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_enclosing_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 class StoragePath:
     """A fully qualified path, reached with the session's own Hadoop settings and credentials."""
@@ -71,6 +74,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     Only a local session without such a folder falls back to a temporary one.
     """
+    if scope := _enclosing_scope.get():
+        return f"{scope}/{label}-{uuid4().hex}"
     context = spark.sparkContext
     if not (spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()):
         if context.master != "local" and not context.master.startswith("local["):
@@ -80,6 +85,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/lakeweir-{label}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put a block's intermediate results in one new folder, and remove that folder afterwards.
+
+    DataFrames made in the block must not be read after it. Outside a scope, intermediate results stay,
+    because the caller may still be reading them.
+    """
+    folder = StoragePath(spark, scratch_folder(spark, "scope"))
+    token = _enclosing_scope.set(str(folder))
+    try:
+        yield
+    finally:
+        _enclosing_scope.reset(token)
+        _remove_own(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
@@ -111,10 +132,15 @@ class LoopState:
         outdated = self._folder / f"step-{self._step}"
         self._step += 1
         saved = _write_and_read(rows, str(self._folder / f"step-{self._step}"))
-        outdated._files.delete(outdated._path, True)
+        _remove_own(outdated)
         return saved
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_own(folder: StoragePath) -> None:
+    """Remove a folder that this module named and filled itself. Nothing else in the library deletes."""
+    folder._files.delete(folder._path, True)

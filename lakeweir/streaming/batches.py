@@ -6,6 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeweir.storage import scratch_scope
+
 
 def start_batches(
     stream: DataFrame, write: Callable[[DataFrame, str], None], progress: str, every: timedelta | None = None
@@ -18,7 +20,8 @@ def start_batches(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{stream_id}-{number}")
+        with scratch_scope(stream.sparkSession):
+            write(batch, f"{stream_id}-{number}")
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", progress).trigger(**trigger).start()

@@ -12,7 +12,7 @@ from lakeweir.lake import Lake
 from lakeweir.operators.joins import look_up
 from lakeweir.operators.sequences import Sequences, following
 from lakeweir.sinks.tables import Table
-from lakeweir.storage import cached
+from lakeweir.storage import materialize
 from lakeweir.streaming.batches import start_batches
 
 PAIRING_WINDOW = timedelta(days=7)
@@ -29,12 +29,12 @@ def start_matching(
     waiting, found = lake.operations("TransactionSightings", partition_by="delivery_day"), _found(lake)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        with cached(batch.distinct().withColumn("delivery_day", utc.compact_day("delivered_at"))) as fresh:
-            known = fresh.withColumn("is_new", F.lit(True))
-            if waiting.exists():
-                known = known.unionByName(_in_reach(waiting, fresh, window).withColumn("is_new", F.lit(False)))
-            found.append(_new_pairs(known, window), load_id)
-            waiting.append(fresh, load_id)
+        fresh = materialize(batch.distinct().withColumn("delivery_day", utc.compact_day("delivered_at")))
+        known = fresh.withColumn("is_new", F.lit(True))
+        if waiting.exists():
+            known = known.unionByName(_in_reach(waiting, fresh, window).withColumn("is_new", F.lit(False)))
+        found.append(_new_pairs(known, window), load_id)
+        waiting.append(fresh, load_id)
 
     return start_batches(_sightings(expenses, cards), write, lake.progress("CardMatching"), every)
 
@@ -46,10 +46,10 @@ def matches(lake: Lake) -> DataFrame:
 
 def _sightings(expenses: DataFrame, cards: DataFrame) -> DataFrame:
     """Who mentioned which transaction when. A card record has no ``expenseid``."""
-    by_expenses = expenses.where(EXPENSES.is_valid()).select(
+    by_expenses = expenses.where(EXPENSES.is_valid).select(
         F.col("cardtransactionid").alias("transactionid"), "delivered_at", "expenseid"
     )
-    by_cards = cards.where(CARDS.is_valid()).select("transactionid", "delivered_at")
+    by_cards = cards.where(CARDS.is_valid).select("transactionid", "delivered_at")
     return by_expenses.unionByName(by_cards, allowMissingColumns=True).where(F.col("transactionid") != "")
 
 

@@ -10,7 +10,7 @@ from lakeweir.jobs import intake
 from lakeweir.lake import Lake
 from lakeweir.sinks.tables import Table
 from lakeweir.sources import notifications as messages
-from lakeweir.storage import cached
+from lakeweir.storage import materialize
 from lakeweir.streaming.batches import start_batches
 
 _DELIVERY = ["object_key", "event_time", "event_day"]
@@ -38,9 +38,9 @@ def start_routing(
     decided, errors = decisions(lake), lake.operations("IntakeErrors")
 
     def write(batch: DataFrame, load_id: str) -> None:
-        with cached(intake.route(new_deliveries(batch, decided), allowed, policy=policy)) as routed:
-            # The decisions come last: once they are written, a replay finds nothing new.
-            errors.append(intake.refusals(routed), load_id)
-            decided.append(routed, load_id)
+        routed = materialize(intake.route(new_deliveries(batch, decided), allowed, policy=policy))
+        # The decisions come last: once they are written, a replay finds nothing new.
+        errors.append(intake.refusals(routed), load_id)
+        decided.append(routed, load_id)
 
     return start_batches(notifications, write, lake.progress("Routing"), every)

@@ -10,9 +10,10 @@ from lakeweir.feeds import Feed
 from lakeweir.functions import values
 from lakeweir.lake import Lake
 from lakeweir.sinks.tables import Table
-from lakeweir.storage import cached
 from lakeweir.streaming.batches import start_batches
 
+_IDENTITY = ["digest", "record_day"]
+
 
 def start_deduplication(
     records: DataFrame, feed: Feed, lake: Lake, every: timedelta | None = None, time_field: str = "lastupdatedat"
@@ -26,20 +27,22 @@ def start_deduplication(
     fields = [rule.field for rule in feed.rules]
 
     def write(batch: DataFrame, load_id: str) -> None:
-        identity = {
-            "digest": F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)),
-            "record_day": values.leading_day(time_field),
-        }
-        with cached(batch.distinct().withColumns(identity)) as distinct:
-            passed_on.append(passed_on.unseen(distinct, ["digest"]), load_id)
+        passed_on.append(passed_on.unseen(batch.dropDuplicates(_IDENTITY), _IDENTITY), load_id)
 
-    valid = records.where(feed.is_valid()).select(*fields)
-    return start_batches(valid, write, lake.progress(f"Deduplication{feed.source_id}"), every)
+    # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
+    numbers = [name for name, data_type in records.dtypes if data_type in ("float", "double")]
+    content = F.struct(*[(F.col(name) + 0).alias(name) if name in numbers else name for name in fields])
+    identified = records.where(feed.is_valid).select(
+        *fields,
+        F.unhex(F.sha2(F.to_json(content), 256)).alias("digest"),
+        values.leading_day(time_field).alias("record_day"),
+    )
+    return start_batches(identified, write, lake.progress(f"Deduplication{feed.source_id}"), every)
 
 
 def first_copies(lake: Lake, feed: Feed) -> DataFrame:
     """The records that have been passed on so far."""
-    return _first_copies(lake, feed).read().drop("digest", "record_day")
+    return _first_copies(lake, feed).read().drop(*_IDENTITY)
 
 
 def _first_copies(lake: Lake, feed: Feed) -> Table:

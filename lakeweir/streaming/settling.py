@@ -14,7 +14,7 @@ from lakeweir.functions import utc
 from lakeweir.jobs.promotion import PROMOTION_DELAY
 from lakeweir.lake import Lake
 from lakeweir.sinks.tables import Table
-from lakeweir.storage import cached
+from lakeweir.storage import materialize
 from lakeweir.streaming.batches import start_batches
 from lakeweir.streaming.intake import new_deliveries
 
@@ -28,10 +28,10 @@ def start_settling(
     writes, log = lake.operations("SeenWrites", partition_by="event_day"), _log(lake)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        with cached(new_deliveries(batch, writes)) as fresh:
-            # The writes come last: once they are stored, a replay finds nothing new.
-            log.append(_log_entries(fresh, log, quiet), load_id)
-            writes.append(fresh, load_id)
+        fresh = materialize(new_deliveries(batch, writes))
+        # The writes come last: once they are stored, a replay finds nothing new.
+        log.append(_log_entries(fresh, log, quiet), load_id)
+        writes.append(fresh, load_id)
 
     return start_batches(notifications, write, lake.progress("Settling"), every)
 

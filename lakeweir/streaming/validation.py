@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,9 +10,10 @@ from lakeweir.feeds import Feed
 from lakeweir.functions import utc
 from lakeweir.jobs.validation import FAILED_RULES, Outputs, validate_lines, validate_records
 from lakeweir.lake import Lake
+from lakeweir.session import reading_small_files
 from lakeweir.sinks.tables import Table
-from lakeweir.sources.json_lines import stream_lines
-from lakeweir.storage import StoragePath, cached
+from lakeweir.sources.json_lines import stream_lines, with_positions
+from lakeweir.storage import StoragePath
 from lakeweir.streaming.batches import start_batches
 
 
@@ -34,10 +35,20 @@ def validate_new_files(
     StoragePath(spark, folder).make_folder()
 
     def write(lines: DataFrame, load_id: str) -> None:
-        validate_lines(lines, feed, outputs, load_id)
+        validate_lines(with_positions(lines), feed, outputs, load_id)
 
-    lines = stream_lines(spark, folder, root, files_per_batch).withColumn("run_id", F.lit(run_id))
-    start_batches(lines, write, progress).awaitTermination()
+    with reading_small_files(spark):
+        lines = stream_lines(spark, folder, root, files_per_batch).withColumn("run_id", F.lit(run_id))
+        start_batches(lines, write, progress).awaitTermination()
+    if not outputs.valid.exists():
+        # Readers should find empty tables, not missing ones, before a source's first delivery.
+        write(spark.createDataFrame([], lines.schema).limit(0), "empty")
+
+
+def validate_pending_folder(lake: Lake, feed: Feed, run_id: str) -> None:
+    """:func:`validate_new_files` on the folders that the lake has for the feed."""
+    progress = lake.progress(f"Validation{feed.source_id}")
+    validate_new_files(lake.spark, lake.pending_folder(feed), feed, Outputs.of(lake, feed), progress, run_id, lake.root)
 
 
 def start_validation(records: DataFrame, feed: Feed, lake: Lake, every: timedelta | None = None) -> StreamingQuery:
@@ -45,11 +56,10 @@ def start_validation(records: DataFrame, feed: Feed, lake: Lake, every: timedelt
     outputs, verdicts = Outputs.of(lake, feed), _verdicts(lake, feed)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            validate_records(batch, feed, outputs, load_id)
-            hour = utc.hour_start("delivered_at").alias("window_start")
-            counts = batch.groupBy(hour, feed.failed_rules().alias(FAILED_RULES)).agg(F.count("*").alias("records"))
-            verdicts.append(counts, load_id)
+        validate_records(batch, feed, outputs, load_id)
+        hour = utc.hour_start("delivered_at").alias("window_start")
+        counts = batch.groupBy(hour, feed.failed_rules.alias(FAILED_RULES)).agg(F.count("*").alias("records"))
+        verdicts.append(counts, load_id)
 
     return start_batches(records, write, lake.progress(f"RecordValidation{feed.source_id}"), every)
 
@@ -58,7 +68,7 @@ def hourly_counts(lake: Lake, feed: Feed) -> DataFrame:
     """Valid and rejected records per UTC hour of delivery so far, and the rule that most of them failed."""
     records, failed = F.col("records"), F.col(FAILED_RULES)
 
-    def records_where(condition):
+    def records_where(condition: Column) -> Column:
         return F.sum(F.when(condition, records).otherwise(0))
 
     rejected = records_where(failed != "")
