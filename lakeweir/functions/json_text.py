@@ -17,7 +17,7 @@ MAX_NESTING = 64
 
 # The patterns also refuse what the parser tolerates: single quotes, and control characters in strings.
 _SPACE = r"[ \t\r\n]*"
-_STRING = r'"(?>[^"\\\x00-\x1f]*)(?:\\[!-~][^"\\\x00-\x1f]*)*+"'
+_STRING = r'"(?>[^"\\\x00-\x1f]*)(?:\\["\\/bfnrtu][^"\\\x00-\x1f]*)*+"'
 _BRACKETS = reduce(
     lambda inner, _: rf"""[\[{{](?:[^\[\]{{}}"']+|{_STRING}|{inner})*+[\]}}]""", range(MAX_NESTING), "(?!)"
 )

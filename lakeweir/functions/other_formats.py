@@ -60,5 +60,13 @@ def xml_fields(element: Column) -> Column:
     """A map of an element's attributes and child elements; null if it is malformed."""
     # Spark reads an element as a map only under a known name, and only if it has a child.
     wrapped = F.regexp_replace(element, _ELEMENT, "<row><record$2>$3<_end>1</_end></record></row>")
-    options = {"attributePrefix": "", "valueTag": "text"}
-    return F.map_filter(F.from_xml(wrapped, "record map<string,string>", options)["record"], lambda name, _: name != "_end")
+    fields = F.from_xml(wrapped, "record map<string,string>", {"attributePrefix": "", "valueTag": "text"})["record"]
+    # That map has no order, so its names are put back in the order of the document.
+    in_document = F.regexp_extract_all(element, F.lit(r"(?<=[<\s])[\w:.-]+"), 0)
+
+    def in_order(found: Column) -> Column:
+        unordered = F.array_remove(F.map_keys(found), "_end")
+        names = F.array_union(F.array_intersect(in_document, unordered), unordered)
+        return F.map_from_entries(F.transform(names, lambda name: F.struct(name, found[name])))
+
+    return bind(fields, in_order)

@@ -50,7 +50,7 @@ def run_arrivals(
 
     landed = found.where(keys.in_landing_zone()).withColumnRenamed("last_modified", "event_time")
     accepted = lake.operations("IntakePlan").replace(intake.plan_intake(landed, found, allowed, policy), run.id)
-    lake.operations("IntakeErrors").append(intake.refusals(accepted), run.id)
+    intake.record_errors(accepted, lake, run.id)
     after_intake = run.carry_out("intake", found, intake.listing_changes(accepted))
 
     settled = promotion.plan_promotion(after_intake, allowed, run_time, delay, policy.match)

@@ -10,6 +10,7 @@ from lakeweir.functions import keys
 from lakeweir.functions.columns import first_label
 from lakeweir.lake import Lake
 from lakeweir.operators.allow_list import Match, mark_allowed
+from lakeweir.operators.fields import with_columns_once
 from lakeweir.operators.listing import apply_moves
 from lakeweir.sources import notifications as messages
 
@@ -44,27 +45,21 @@ def route(
     A file so deep that its destination would lie in the landing zone again has an invalid path: moving
     it would only trigger intake once more.
     """
-    allowed_source, reason = F.col("allowed"), F.col("reason")
-    zone = F.when(allowed_source & keys.is_json(), zones.PENDING_SELECTION).otherwise(zones.REJECTED)
-    source_folder = F.when(allowed_source, F.col("source_id")).otherwise(policy.unknown_folder)
-    routed = mark_allowed(files.withColumn("source_id", keys.source_id()), allowed, policy.match).withColumn(
-        "dest_folder", F.concat_ws("/", keys.root(), zone, source_folder, F.lit(""))
-    )
-    invalid_path = keys.is_too_short() | keys.in_landing_zone("dest_folder")
-    routed = routed.withColumn(
-        "reason",
-        first_label(invalid_path=invalid_path, unknown_source=~allowed_source, bad_extension=~keys.is_json()),
-    )
-    movable = ~reason.eqNullSafe("invalid_path")
-    routed = routed.withColumns(
+    parsed = with_columns_once(files, source_id=keys.source_id(), root=F.concat(keys.root(), F.lit("/")))
+    known, valid_path = F.col("allowed"), ~keys.is_too_short() & ~keys.in_landing_zone("root")
+    zone = F.when(known & keys.is_json(), zones.PENDING_SELECTION).otherwise(zones.REJECTED)
+    source_folder = F.when(known, F.col("source_id")).otherwise(policy.unknown_folder)
+    prefix = F.concat("root", F.concat_ws("/", zone, source_folder, keys.stamp(time)))
+    routed = mark_allowed(parsed, allowed, policy.match).withColumns(
         {
-            "status": F.when(movable, zone).otherwise(zones.INVALID_PATH),
-            "dest_prefix": F.when(movable, F.concat("dest_folder", keys.stamp(time))),
-            "to_move": movable & ~keys.is_placeholder(),
+            "reason": first_label(invalid_path=~valid_path, unknown_source=~known, bad_extension=~keys.is_json()),
+            "status": F.when(valid_path, zone).otherwise(zones.INVALID_PATH),
+            "dest_prefix": F.when(valid_path, prefix),
+            "to_move": valid_path & ~keys.is_placeholder(),
         }
     )
-    token = F.when(allowed_source, "").otherwise(F.concat(keys.token("object_key", time), F.lit("_")))
-    return routed.withColumn("dest_key", F.concat("dest_prefix", token, keys.name())).drop("dest_folder")
+    token = F.when(known, "").otherwise(F.concat(keys.token("object_key", time), F.lit("_")))
+    return routed.withColumn("dest_key", F.concat("dest_prefix", token, keys.name())).drop("root")
 
 
 def route_deliveries(
@@ -116,6 +111,12 @@ def listing_changes(plan: DataFrame) -> DataFrame:
     )
 
 
+def record_errors(plan: DataFrame, lake: Lake, run_id: str) -> None:
+    """Add the plan's refusals to the error table. A file that stays put is not reported again by later runs."""
+    errors = lake.operations("IntakeErrors")
+    errors.append(errors.unseen(refusals(plan), ["object_key", "event_time"]), run_id)
+
+
 def run_intake(
     notifications: DataFrame,
     listing: DataFrame,
@@ -131,6 +132,6 @@ def run_intake(
     """
     planned = plan_intake(messages.deliveries(notifications), listing, allowed, policy)
     plan = output.operations("IntakePlan").replace(planned, run_id)
-    output.operations("IntakeErrors").append(refusals(plan), run_id)
+    record_errors(plan, output, run_id)
     moved = apply_moves(listing, listing_changes(plan)).listing
     return IntakeResult(plan, refusals(plan), output.listing().replace(moved, f"intake-{run_id}"))

@@ -56,7 +56,7 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _clues() -> Column:
-    words = F.regexp_extract_all(F.lower("seller"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.lower(F.coalesce("seller", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     size = F.floor(F.log2(F.abs("total") + 1))
     tax_percent = F.round(F.try_divide("total", "total_without_tax") * 100) - 100
     whole = F.array(

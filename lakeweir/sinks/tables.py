@@ -76,10 +76,7 @@ class Table:
             snapshot = self._write(rows, self._root() / "_snapshots" / f"{number:09d}-{_checked(load_id)}")
         if not self.name or str(snapshot) != str(self._data_folder()):
             return self._read_folder(snapshot, rows.schema)
-        if self._in_catalog() and not self.partition_by and self.read().dtypes == rows.dtypes:
-            catalog.set_location(self.spark, self.name, str(snapshot))
-        else:
-            self._declare(snapshot, rows.schema)
+        self._declare(snapshot, rows.schema)
         return self.spark.table(self.name)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
@@ -181,6 +178,10 @@ class Table:
         return bool(self.name) and self.spark.catalog.tableExists(self.name)
 
     def _declare(self, folder: StoragePath, schema: StructType) -> None:
+        columns = [(field.name, field.dataType.simpleString()) for field in schema]
+        if self._in_catalog() and not self.partition_by and self.spark.table(self.name).dtypes == columns:
+            catalog.set_location(self.spark, self.name, str(folder))
+            return
         options = _OPTIONS[self.file_format]
         catalog.declare(self.spark, self.name, str(folder), schema, self.file_format, self.partition_by, **options)
         if self.partition_by:

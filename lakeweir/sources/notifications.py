@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions import keys
 from lakeweir.functions.columns import ColumnOrName
+from lakeweir.operators.fields import with_columns_once
 
 _OBJECT = "struct<bucket: struct<name: string>, object: struct<key: string, size: bigint, {etag}: string>>"
 _RECORDS = f"array<struct<eventname: string, eventtime: timestamp, s3: {_OBJECT.format(etag='etag')}>>"
@@ -26,12 +27,12 @@ def decode(notifications: DataFrame) -> DataFrame:
     records = notifications.select(
         "message_id", "received_at", F.posexplode("records").alias("record_no", "record")
     )
-    events = records.select(
+    events = with_columns_once(records, object_key=keys.form_decode("record.s3.object.key")).select(
         "message_id",
         "received_at",
         "record_no",
         F.col("record.s3.bucket.name").alias("bucket"),
-        keys.form_decode("record.s3.object.key").alias("object_key"),
+        "object_key",
         F.coalesce("record.eventtime", "received_at").alias("event_time"),
         "record.s3.object.size",
         "record.s3.object.etag",

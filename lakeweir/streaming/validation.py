@@ -40,7 +40,7 @@ def validate_new_files(
     with reading_small_files(spark):
         lines = stream_lines(spark, folder, root, files_per_batch).withColumn("run_id", F.lit(run_id))
         start_batches(lines, write, progress).awaitTermination()
-    if not outputs.valid.exists():
+    if not outputs.rejects.exists():
         # Readers should find empty tables, not missing ones, before a source's first delivery.
         write(spark.createDataFrame([], lines.schema).limit(0), "empty")
 
