@@ -1,6 +1,7 @@
-"""External tables in the session's catalog. Nothing here touches a table's files."""
+"""External tables in the session's catalog. Nothing here lists or touches a table's files."""
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +10,24 @@ from lakeweir.functions.columns import quoted
 from lakeweir.storage import StoragePath
 
 
+@dataclass(frozen=True)
+class Entry:
+    """What the catalog knows about a table."""
+
+    schema: StructType
+    location: str | None
+    is_external: bool
+
+
+def describe(spark: SparkSession, name: str) -> Entry | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    schema = StructType.fromDDL(_type_text({"name": "struct", "fields": details["columns"]}))
+    location = details.get("location")
+    return Entry(schema, location and str(StoragePath(spark, location)), details["type"] == "EXTERNAL")
+
+
 def declare(
     spark: SparkSession,
     name: str,
@@ -19,27 +38,24 @@ def declare(
     **options: str,
 ) -> None:
     """Register a table over a location, in place of any external table of that name."""
-    if spark.catalog.tableExists(name):
-        if _describe(spark, name)["type"] != "EXTERNAL":
+    if existing := describe(spark, name):
+        if not existing.is_external:
             raise ValueError(f"{name} is not an external table; declaring it again would drop its data")
         spark.sql(f"DROP TABLE {name}")
     options["path"] = str(StoragePath(spark, location))
-    settings = ", ".join(f"{key} {_text(value)}" for key, value in options.items())
+    settings = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
     partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
     columns = schema.toNullable().toDDL()
     spark.sql(f"CREATE TABLE {name} ({columns}) USING {file_format} OPTIONS ({settings}) {partitioning}")
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(str(StoragePath(spark, location)))}")
-
-
-def location_of(spark: SparkSession, name: str) -> str:
-    return _describe(spark, name)["location"]
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(StoragePath(spark, location))}")
 
 
 def set_location(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
 
 
 def add_columns(spark: SparkSession, name: str, columns: StructType) -> None:
@@ -49,13 +65,27 @@ def add_columns(spark: SparkSession, name: str, columns: StructType) -> None:
 
 def add_partitions(spark: SparkSession, name: str, partition_by: str, values: list[str]) -> None:
     if values:
-        partitions = " ".join(f"PARTITION ({quoted(partition_by)} = {_text(value)})" for value in values)
+        partitions = " ".join(f"PARTITION ({quoted(partition_by)} = {_literal(value)})" for value in values)
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
 
-def _describe(spark: SparkSession, name: str) -> dict:
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-
-
-def _text(value: str) -> str:
+def _type_text(described: dict) -> str:
+    """The DDL of a type as ``DESCRIBE ... AS JSON`` reports it."""
+    match described["name"]:
+        case "struct":
+            fields = [f"{quoted(field['name'])}: {_type_text(field['type'])}" for field in described["fields"]]
+            return f"struct<{', '.join(fields)}>"
+        case "array":
+            return f"array<{_type_text(described['element_type'])}>"
+        case "map":
+            return f"map<{_type_text(described['key_type'])}, {_type_text(described['value_type'])}>"
+        case "decimal":
+            return f"decimal({described['precision']}, {described['scale']})"
+        case "char" | "varchar":
+            return "string"
+        case plain:
+            return plain
+
+
+def _literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,11 +6,12 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeweir import plans
 from lakeweir.feeds import CARDS, EXPENSES, FEEDS
 from lakeweir.functions import utc
-from lakeweir.jobs import arrivals, compaction, crawler, intake, layers, promotion, relocation, replay, validation
+from lakeweir.jobs import arrivals, compaction, crawler, intake, promotion, refresh, relocation, replay, validation
 from lakeweir.lake import Lake
 from lakeweir.object_store import ObjectStore
 from lakeweir.session import build_session
@@ -32,7 +33,8 @@ def run_arrivals(lake: Lake, options: Options) -> DataFrame:
 def run_intake(lake: Lake, options: Options) -> DataFrame:
     """Apply intake to a listing, from a table of object-created messages."""
     notifications, listing = map(lake.spark.read.parquet, (options.notifications, options.listing))
-    result = intake.run_intake(notifications, listing, _allowed(lake, options), lake, _run_id(options), _policy(options))
+    allowed = _allowed(lake, options)
+    result = intake.run_intake(notifications, listing, allowed, lake, _run_id(options), _policy(options))
     return result.plan.groupBy("status", "action").count()
 
 
@@ -82,7 +84,8 @@ def run_zone_move(lake: Lake, options: Options) -> DataFrame:
 
 def run_layers(lake: Lake, options: Options) -> DataFrame:
     """Rebuild Bronze, Silver and Gold from the valid tables."""
-    return layers.refresh_layers(layers.validated(lake, EXPENSES), layers.validated(lake, CARDS), lake)
+    refresh.refresh_layers(refresh.validated(lake, EXPENSES), refresh.validated(lake, CARDS), lake)
+    return refresh.table_sizes(lake)
 
 
 def run_sql(lake: Lake, options: Options) -> DataFrame:
@@ -169,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _allowed(lake: Lake, options: Options) -> DataFrame:
-    return lake.spark.createDataFrame([(source,) for source in options.sources.split(",")], "source_id string")
+    """The list as a literal, whose size Spark knows when it chooses a join."""
+    return lake.spark.tvf.explode(F.lit(options.sources.split(","))).toDF("source_id")
 
 
 def _policy(options: Options) -> intake.IntakePolicy:

@@ -35,18 +35,20 @@ def run_arrivals(
     delay: timedelta = promotion.PROMOTION_DELAY,
     policy: intake.IntakePolicy = intake.DEFAULT_POLICY,
     mover: FileMover | None = None,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
     """Run intake, promotion and the validation of each feed on the files under the lake's root.
 
     Gives each file's ``object_key`` before the run, its ``final_key`` and the ``zone`` it was moved to, if any.
-    Tags are kept in the lake's listing table, since not every store has tags of its own.
+    Tags are kept in the lake's listing table, since not every store has tags of its own. The root is
+    listed unless an ``inventory`` of its files is given, which is faster for a very large folder.
 
     Each stage stores its plan before it moves a file, so running again with the same ``run_time`` after
     a stop ends in the same state. A file that cannot be moved is reported in the ``FileMoves`` table and
     stays where it is for the next run.
     """
     run = _Run(lake, utc.run_id(run_time), mover or FileMover(ObjectStore.at(lake.spark, lake.root)))
-    found = run.list_files(feeds)
+    found = run.starting_listing(feeds, inventory)
 
     landed = found.where(keys.in_landing_zone()).withColumnRenamed("last_modified", "event_time")
     accepted = lake.operations("IntakePlan").replace(intake.plan_intake(landed, found, allowed, policy), run.id)
@@ -88,16 +90,19 @@ class _Run:
     id: str
     mover: FileMover
 
-    def list_files(self, feeds: Sequence[Feed]) -> DataFrame:
+    def starting_listing(self, feeds: Sequence[Feed], found: DataFrame | None) -> DataFrame:
         """The files as they lay when this run first started, with the tags that earlier runs gave them."""
         listing, load_id = self.lake.listing(), f"found-{self.id}"
         if (stored := listing.read_snapshot(load_id)) is not None:
             return stored
-        reject_folders = [f"{zones.HUB}/{zones.REJECTED}/{feed.source_id}/" for feed in feeds]
-        rejected_records = [folder + start for folder in reject_folders for start in ("part-", "_", ".")]
-        found = list_files(self.lake.spark, self.mover.store, skip=[*_TABLE_FOLDERS, *rejected_records])
+        if found is None:
+            reject_folders = [f"{zones.HUB}/{zones.REJECTED}/{feed.source_id}/" for feed in feeds]
+            rejected_records = [folder + start for folder in reject_folders for start in ("part-", "_", ".")]
+            found = list_files(self.lake.spark, self.mover.store, skip=[*_TABLE_FOLDERS, *rejected_records])
         if listing.exists():
-            found = found.drop("tags").join(listing.read().select("object_key", "tags"), "object_key", "left")
+            earlier = listing.read().select("object_key", F.col("tags").alias("earlier_tags"))
+            found = found.join(earlier, "object_key", "left")
+            found = found.withColumn("tags", F.coalesce("earlier_tags", "tags")).drop("earlier_tags")
         return listing.replace(found, load_id)
 
     def carry_out(self, stage: str, listing: DataFrame, changes: DataFrame) -> DataFrame:

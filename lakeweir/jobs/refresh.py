@@ -1,6 +1,9 @@
 """Bringing the Bronze, Silver and Gold layers up to date with everything that validation has written."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeweir.feeds import CARDS, EXPENSES, Feed
 from lakeweir.jobs import bronze, gold, reconciliation, silver
@@ -16,8 +19,8 @@ def validated(lake: Lake, feed: Feed) -> DataFrame:
     return lake.spark.createDataFrame([], f"{RECORD_ORIGIN}, {feed.fields}")
 
 
-def refresh_layers(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> DataFrame:
-    """Archive the records, rebuild the Silver and Gold tables from them, and give the global report.
+def refresh_layers(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> None:
+    """Archive the records and rebuild the Silver and Gold tables from them.
 
     Each table is computed from the stored one before it. Running again doubles nothing.
     """
@@ -31,4 +34,16 @@ def refresh_layers(expense_records: DataFrame, card_records: DataFrame, lake: La
     unified = reconciliation.publish_unified(expenses, silver.publish_cards(card_records, lake), lake)
 
     gold.publish_recoverable_tax(expenses, lake)
-    return gold.publish_global_report(unified, lake)
+    gold.publish_global_report(unified, lake)
+
+
+def table_sizes(lake: Lake) -> DataFrame:
+    """The number of ``records`` in each of the lake's tables, to check one layer against the next."""
+    sizes = [
+        table.read().agg(
+            F.lit(table.name.removeprefix(f"{lake.catalog_prefix}_")).alias("table_name"),
+            F.count("*").alias("records"),
+        )
+        for table in lake.tables()
+    ]
+    return reduce(DataFrame.unionByName, sizes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 
@@ -35,3 +36,8 @@ class ObjectStore:
         path = self.path(key)
         self.files.create_dir(path.rpartition("/")[0])
         return path
+
+    def sha256(self, key: str) -> str:
+        """The digest of a file's bytes, read as a stream so that its size does not matter."""
+        with self.files.open_input_stream(self.path(key), compression=None) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()

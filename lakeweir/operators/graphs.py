@@ -33,7 +33,7 @@ def follow_links(links: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
-        walks = loop.save(walks.where("ended").unionByName(extended).hint("rebalance"))
+        walks = loop.save(walks.where("ended").unionByName(extended))
         open_before, open_now = open_now, walks.where(~F.col("ended")).count()
     return walks.select(
         "node",

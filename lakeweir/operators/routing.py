@@ -34,11 +34,8 @@ class Router:
     def groups(self, records: DataFrame) -> dict[str, DataFrame]:
         """Each group by name, even if empty. Reading one evaluates only its own condition."""
         tests = self._tests()
-        tests[self.default] = all_of(~holds for holds in tests.values())
+        tests[self.default] = all_of(~holds.eqNullSafe(True) for holds in tests.values())
         return {name: records.where(holds) for name, holds in tests.items()}
 
     def _tests(self) -> dict[str, Column]:
-        return {
-            name: F.coalesce(F.expr(condition) if isinstance(condition, str) else condition, F.lit(False))
-            for name, condition in self.conditions.items()
-        }
+        return {name: F.expr(test) if isinstance(test, str) else test for name, test in self.conditions.items()}

@@ -32,10 +32,17 @@ def intake_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.plan.drop("reason")
 
 
+def route_deliveries_loosely(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where deliveries go if any fragment of the allow-list counts and unknown sources have no folder name."""
+    inputs, policy = Inputs(spark, data_dir), intake.IntakePolicy(match="substring", unknown_folder="")
+    routed = intake.route_deliveries(inputs["object_notifications"], inputs["allowed_sources"], policy)
+    return routed.select("object_key", "event_time", "source_id", "status", "dest_prefix", "to_move")
+
+
 def promote_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run promotion, and give what was done with each settled file."""
-    inputs = Inputs(spark, data_dir)
-    return promotion.run_promotion(inputs["lake_objects"], inputs["allowed_sources"], Lake.scratch(spark), RUN_TIME).plan
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    return promotion.run_promotion(inputs["lake_objects"], inputs["allowed_sources"], lake, RUN_TIME).plan
 
 
 def match_known_sources(spark: SparkSession, data_dir: str) -> DataFrame:

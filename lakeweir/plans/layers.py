@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.feeds import CARDS, EXPENSES
 from lakeweir.functions import utc
-from lakeweir.jobs import bronze, gold, reconciliation, silver
+from lakeweir.jobs import bronze, gold, reconciliation, refresh, silver
 from lakeweir.lake import Lake
 from lakeweir.plans.period import FEBRUARY_CLOSE, LOADS, monthly_load
 from lakeweir.sources.inputs import Inputs
@@ -97,6 +97,13 @@ def gold_card_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.card_statements(silver.current_cards(records, ["card", "currency", "spent_at", "amount"]))
 
 
+def refresh_lake_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all three layers in one run, and give the number of records in each table it published."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    refresh.refresh_layers(inputs["raw_expenses"], inputs["raw_card_transactions"], lake)
+    return refresh.table_sizes(lake)
+
+
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.expense_versions(Inputs(spark, data_dir)["raw_expenses"])
 

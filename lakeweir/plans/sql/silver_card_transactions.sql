@@ -1,24 +1,7 @@
--- uses: judged_cards
-WITH typed AS (
-    SELECT
-        nullif(transactionid, '') AS transaction_id,
-        nullif(cardprivatepan, '') AS card,
-        nullif(trim(merchant, ' '), '') AS merchant,
-        nullif(status, '') AS status,
-        upper(nullif(trim(currency, ' '), '')) AS currency,
-        try_cast(regexp_extract(amount, '^[^.\n]*([.][0-9]{0,3})?') AS DECIMAL(18, 2)) AS amount,
-        CASE WHEN time NOT LIKE '0000%' AND time[12:13] < '24' AND time[18:19] < '60'
-            THEN timezone('UTC', try_cast(time[1:19] || '.' || time[21:23] AS TIMESTAMP)) END AS spent_at,
-        CASE WHEN lastupdatedat NOT LIKE '0000%' AND lastupdatedat[12:13] < '24' AND lastupdatedat[18:19] < '60'
-            THEN timezone('UTC', try_cast(lastupdatedat[1:19] || '.' || lastupdatedat[21:23] AS TIMESTAMP)) END
-            AS updated_at,
-        delivered_at, file_key, line_no
-    FROM judged_cards
-    WHERE route = 'valid'
-)
-SELECT * EXCLUDE (delivered_at, file_key, line_no)
-FROM typed
-WHERE transaction_id IS NOT NULL AND spent_at IS NOT NULL AND updated_at IS NOT NULL AND amount IS NOT NULL
+-- uses: typed_cards
+SELECT * EXCLUDE (delivered_at, file_key, line_no, usable)
+FROM typed_cards
+WHERE usable
 QUALIFY status IS DISTINCT FROM 'REVERSED' AND row_number() OVER (
     PARTITION BY transaction_id ORDER BY updated_at DESC, delivered_at DESC, file_key DESC, line_no DESC
 ) = 1

@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from lakeweir import catalog
 from lakeweir.feeds import CARD_FIELDS, CARDS, EXPENSE_AMOUNTS, EXPENSE_FIELDS, EXPENSE_TIMES, EXPENSES, Feed
-from lakeweir.functions import json_text
 from lakeweir.functions.columns import non_empty
-from lakeweir.jobs import replay
+from lakeweir.jobs import replay, trimming
 from lakeweir.jobs.validation import FAILED_RULES, Outputs, validate_lines, validate_table
 from lakeweir.lake import ARRIVAL_HUB, Lake
-from lakeweir.operators.fields import OTHER_FIELDS
+from lakeweir.operators.fields import OTHER_FIELDS, drop_paths
 from lakeweir.operators.json_shapes import count_leaves
 from lakeweir.operators.routing import Router
 from lakeweir.plans.period import LOADS, RUN_ID, monthly_load
 from lakeweir.reports import valid_table
 from lakeweir.sources.inputs import SCHEMAS, Inputs
-from lakeweir.sources.json_lines import parse_lines, read_lines, split_lines
+from lakeweir.sources.json_lines import split_lines
 
 # The source's own ids, and fields that identify a person or a device.
 PRIVATE_PATHS = ("_id.oid", "_id", "receipt.scan.device", "audit.user")
@@ -35,6 +34,16 @@ def validate_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("file_key", "line_no", "route", FAILED_RULES, *CARD_FIELDS)
 
 
+def scan_valid_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published valid table as any SQL user sees it under its catalog name."""
+    return spark.table(_validate(spark, data_dir, EXPENSES).valid.name)
+
+
+def scan_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected expense records with the rules they failed, read back from their JSON folder."""
+    return _validate(spark, data_dir, EXPENSES).read_rejects()
+
+
 def sum_valid_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total amount and number of all records in the published valid table."""
     return valid_table.total_amount(spark, _validate(spark, data_dir, EXPENSES).valid.name)
@@ -54,25 +63,21 @@ def replay_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expense record under every group it belongs to."""
-    router = Router(
-        {
-            "good_records": EXPENSES.is_valid,
-            "refunds": F.col("total").startswith("-"),
-            "foreign_currency": F.col("currency") != "EUR",
-            "no_card": non_empty("cardtransactionid").isNull(),
-        }
-    )
-    routed = router.route(Inputs(spark, data_dir)["raw_expenses"])
+    routed = _expense_router().route(Inputs(spark, data_dir)["raw_expenses"])
     return routed.select("route", "file_key", "line_no", "expenseid", "total")
 
 
+def select_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of one group, the refunds, picked by its name."""
+    refunds = _expense_router().groups(Inputs(spark, data_dir)["raw_expenses"])["refunds"]
+    return drop_paths(refunds, EXPENSES.dropped)
+
+
 def drop_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pending JSON records without their private fields, and count the values that remain."""
     lines = split_lines(Inputs(spark, data_dir)["pending_files"].select("content"))
-    trimmed = parse_lines(lines, PRIVATE_PATHS).dropna(subset="members")
     folder = Lake.scratch(spark).folder(ARRIVAL_HUB, "Trimmed", EXPENSES.source_id)
-    trimmed.select(json_text.object_text(F.col("members"))).write.text(folder)
-    return count_leaves(read_lines(spark, folder))
+    return count_leaves(trimming.write_trimmed(lines, PRIVATE_PATHS, folder))
 
 
 def publish_evolving_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +91,17 @@ def publish_evolving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.withColumnRenamed("first_load", "added_in_wave")
 
 
+def _expense_router() -> Router:
+    return Router(
+        {
+            "good_records": EXPENSES.is_valid,
+            "refunds": F.col("total").startswith("-"),
+            "foreign_currency": F.col("currency") != "EUR",
+            "no_card": non_empty("cardtransactionid").isNull(),
+        }
+    )
+
+
 def _validate(spark: SparkSession, data_dir: str, feed: Feed) -> Outputs:
     """Put the feed's pending records in a new lake's catalog and run the validation job on that table."""
     inputs, name, lake = Inputs(spark, data_dir), _PENDING_INPUT[feed], Lake.scratch(spark)

@@ -13,6 +13,7 @@ from lakeweir.functions.values import MONEY
 _HLL_LOG_REGISTERS = 14
 # A KLL sketch of this size misplaces a quantile by under 0.05% of the rows, at 99% confidence.
 _KLL_SIZE = 8192
+_MERGE_LANES = 512
 
 
 def daily_distinct_sketches(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -20,8 +21,16 @@ def daily_distinct_sketches(records: DataFrame, fields: Mapping[str, str]) -> Da
 
     ``fields`` maps the name of each sketch to its field.
     """
-    sketches = [F.hll_sketch_agg(non_empty(field), _HLL_LOG_REGISTERS).alias(name) for name, field in fields.items()]
-    return records.groupBy(utc.day("delivered_at").alias("day")).agg(F.count("*").alias("records"), *sketches)
+    partial = (
+        _in_lanes(records)
+        .groupBy(utc.day("delivered_at").alias("day"), "lane")
+        .agg(
+            F.count("*").alias("records"),
+            *[F.hll_sketch_agg(non_empty(field), _HLL_LOG_REGISTERS).alias(name) for name, field in fields.items()],
+        )
+    )
+    merged = [F.hll_union_agg(name).alias(name) for name in fields]
+    return partial.groupBy("day").agg(F.sum("records").alias("records"), *merged)
 
 
 def distinct_counts(daily_sketches: DataFrame) -> DataFrame:
@@ -33,7 +42,8 @@ def distinct_counts(daily_sketches: DataFrame) -> DataFrame:
     periods = F.explode(F.array(day, F.substring_index(day, "-", 2), F.lit("all")))
     names = daily_sketches.drop("day", "records").columns
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in names]
-    return daily_sketches.withColumn("period", periods).groupBy("period").agg(F.sum("records").alias("records"), *estimates)
+    by_period = daily_sketches.withColumn("period", periods).groupBy("period")
+    return by_period.agg(F.sum("records").alias("records"), *estimates)
 
 
 def amount_quantiles(versions: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -42,11 +52,21 @@ def amount_quantiles(versions: DataFrame, percents: Sequence[int] = (50, 90, 99)
     The sketch holds whole cents, so every estimate is exactly a total that occurs, however large.
     """
     cents = (F.col("total") * 100).cast("long")
-    groups = versions.groupBy("currency", "category").agg(
-        F.count("*").alias("records"),
-        F.min("total").alias("min_total"),
-        F.max("total").alias("max_total"),
-        F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"),
+    partial = (
+        _in_lanes(versions.select("currency", "category", "total"))
+        .groupBy("currency", "category", "lane")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("total").alias("min_total"),
+            F.max("total").alias("max_total"),
+            F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"),
+        )
+    )
+    groups = partial.groupBy("currency", "category").agg(
+        F.sum("records").alias("records"),
+        F.min("min_total").alias("min_total"),
+        F.max("max_total").alias("max_total"),
+        F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"),
     )
 
     def quantile(percent: int) -> Column:
@@ -62,9 +82,15 @@ def frequent_values(records: DataFrame, fields: Sequence[str], share: float = 0.
     A first pass finds a few candidates per field with fixed-size counters, and a second counts only
     those. No frequent value is missed, and the many rare ones are never shuffled.
     """
-    # The counters keep every value above their support, and hold at most 1 / support values per field.
-    candidates = records.freqItems(list(fields), support=share * 0.8).toDF(*fields)
-    candidates = candidates.unpivot([], list(fields), "field", "values").select("field", F.explode("values").alias("value"))
+    # Counters keep every value above their support, and at most 1 / support values: few enough to broadcast.
+    # One task merges them all, so there is one set per core and not one per input split.
+    per_core = records.coalesce(records.sparkSession.sparkContext.defaultParallelism)
+    candidates = (
+        per_core.freqItems(list(fields), support=share * 0.8)
+        .toDF(*fields)
+        .unpivot([], list(fields), "field", "values")
+        .select("field", F.explode("values").alias("value"))
+    )
     counted = (
         records.unpivot([], list(fields), "field", "value")
         .join(F.broadcast(candidates), ["field", "value"], "left_semi")
@@ -73,3 +99,8 @@ def frequent_values(records: DataFrame, fields: Sequence[str], share: float = 0.
     )
     all_records = records.agg(F.count("*")).scalar()
     return counted.where(F.col("records") >= all_records * F.lit(share).cast("decimal(10,9)"))
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    """Salt rows by input split, so that a group's sketches are merged in two steps and not all by one task."""
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)

@@ -2,19 +2,19 @@
 
 A move is the store's own: a rename on a file system, and on an object store a copy that is complete
 before the original goes. It can be repeated, because a file that is already at its new key counts as
-done. A file that a move replaces is first copied aside, so no content is ever lost.
+done. A file that another one replaces is kept under ``_moves/replaced/``, so no content is ever lost.
 """
 
-import hashlib
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.object_store import ObjectStore
+from lakeweir.operators.joins import look_up
 from lakeweir.sinks.tables import Table
 
 WORK_PREFIX = "_moves/"
@@ -34,50 +34,67 @@ class FileMover:
     def run(self, moves: DataFrame, journal: Table, run_id: str) -> DataFrame:
         """Carry out ``(key_from, key_to)`` moves, one per file, as if all happened at once.
 
-        Gives each move's ``outcome`` (``moved``, ``already_moved`` or ``failed``), its ``tries`` and its last
-        ``error``; one failure never stops the others. Of several files sent to one key, the one with the
-        greatest ``key_from`` ends there.
+        Gives each move's ``outcome`` (``moved``, ``already_moved`` or ``failed``), its ``tries`` and its
+        last ``error``; one failure never stops the others. Of several files sent to one key, the one with
+        the greatest ``key_from`` ends there and the others go straight to the replaced files. No two moves
+        of a step therefore touch the same key, and any task can make any of them.
 
         ``moves`` must come from a stored plan, since a fresh listing would no longer show moved files.
         Calling again with the same ``run_id`` finishes an interrupted run.
         """
-        moves = moves.where(F.col("key_from") != F.col("key_to")).select("key_from", "key_to")
-        in_the_way = moves.join(moves.select(F.col("key_to").alias("key_from")), "key_from", "left_semi")
-        if in_the_way.isEmpty():
-            return journal.replace(self._execute(moves.withColumn("now_at", F.col("key_from"))), run_id)
+        key_from, key_to = F.col("key_from"), F.col("key_to")
 
-        # In chains and swaps, files first step aside for those that will take their keys.
-        parking = F.concat(F.lit(f"{WORK_PREFIX}parked/{run_id}/"), F.sha2("key_from", 256))
-        aside = in_the_way.select("key_from", parking.alias("key_to"), F.col("key_from").alias("now_at"))
-        parked = journal.replace(self._execute(aside), f"{run_id}.parked")
-        parked = parked.select("key_from", F.col("key_to").alias("now_at"))
-        onward = moves.join(parked, "key_from", "left").withColumn("now_at", F.coalesce("now_at", "key_from"))
-        return journal.replace(self._execute(onward), run_id)
+        def aside(purpose: str) -> Column:
+            return F.concat(F.lit(f"{WORK_PREFIX}{purpose}/{run_id}/"), key_from)
+
+        moves = moves.where(key_from != key_to).select(key_from, key_to)
+        winners = moves.groupBy(key_to).agg(F.max(key_from).alias("winner"))
+        steps = look_up(moves, winners, ["key_to"]).withColumns(
+            {"source": key_from, "target": F.when(key_from == F.col("winner"), key_to).otherwise(aside("replaced"))}
+        )
 
-    def _execute(self, moves: DataFrame) -> DataFrame:
-        """The report of moving each file from ``now_at`` to ``key_to``. Files move when it is computed."""
+        # In chains and swaps, files first step aside for those that will take their keys.
+        in_the_way = steps.join(winners.select(key_to.alias("key_from")), "key_from", "left_semi")
+        if in_the_way.isEmpty():
+            return journal.replace(self._execute(steps), run_id)
+        parking = self._execute(in_the_way.withColumn("target", aside("parked")))
+        parked = journal.replace(parking, f"{run_id}.parked")
+        stuck = F.col("outcome").eqNullSafe(FAILED)
+        onward = (
+            steps.join(parked.select(key_from, "outcome"), "key_from", "left")
+            .where(~stuck)
+            .withColumn("source", F.when(F.col("outcome").isNull(), key_from).otherwise(aside("parked")))
+        )
+        return journal.replace(self._execute(onward).unionByName(parked.where(stuck)), run_id)
+
+    def _execute(self, steps: DataFrame) -> DataFrame:
+        """The report of moving each file from ``source`` to ``target``. Files move when it is computed."""
 
         def move_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                pairs = zip(batch["now_at"].to_pylist(), batch["key_to"].to_pylist())
-                results = pa.array([self._move_with_retries(*pair) for pair in pairs], _RESULT)
+                pairs = zip(batch["source"].to_pylist(), batch["target"].to_pylist())
+                results = pa.array(self._move_all(list(pairs)), _RESULT)
                 columns = [batch["key_from"], batch["key_to"], *results.flatten()]
                 yield pa.record_batch(columns, names=["key_from", "key_to", *_RESULT.names])
 
         # The work is one request per file, not bytes of input, so Spark must not merge these tasks.
-        tasks = moves.sparkSession.sparkContext.defaultParallelism
-        ordered = moves.repartition(tasks, "key_to").sortWithinPartitions("key_to", "key_from")
-        return ordered.mapInArrow(move_batches, _REPORT)
+        tasks = steps.sparkSession.sparkContext.defaultParallelism
+        spread = steps.select("key_from", "key_to", "source", "target").repartition(tasks, "key_from")
+        return spread.mapInArrow(move_batches, _REPORT)
 
-    def _move_with_retries(self, key_from: str, key_to: str) -> tuple[str, int, str | None]:
+    def _move_all(self, pairs: list[tuple[str, str]]) -> list[tuple[str, int, str | None]]:
+        """Each move's result. Failed moves are tried again together, so many failures share one pause."""
+        results, remaining = {}, pairs
         for attempt in range(1, self.tries + 1):
-            try:
-                return self._move(key_from, key_to), attempt, None
-            except (OSError, ValueError) as error:
-                last_error = str(error)
-                if attempt < self.tries:
-                    time.sleep(self.pause_seconds)
-        return FAILED, self.tries, last_error
+            if remaining and attempt > 1:
+                time.sleep(self.pause_seconds)
+            for pair in remaining:
+                try:
+                    results[pair] = (self._move(*pair), attempt, None)
+                except (OSError, ValueError) as error:
+                    results[pair] = (FAILED, attempt, str(error))
+            remaining = [pair for pair in remaining if results[pair][0] == FAILED]
+        return [results[pair] for pair in pairs]
 
     def _move(self, key_from: str, key_to: str) -> str:
         store = self.store
@@ -86,8 +103,8 @@ class FileMover:
             if target.is_file:
                 return "already_moved"
             raise FileNotFoundError(f"No file at {key_from}")
-        if target.is_file:
-            version = hashlib.sha256(f"{key_from}\n{target.mtime_ns}\n{target.size}".encode()).hexdigest()[:16]
-            store.files.copy_file(target.path, store.path_for_writing(f"{WORK_PREFIX}replaced/{version}/{key_to}"))
+        # A target with the same bytes is the finished copy of an interrupted move, and need not be kept.
+        if target.is_file and (digest := store.sha256(key_to)) != store.sha256(key_from):
+            store.files.copy_file(target.path, store.path_for_writing(f"{WORK_PREFIX}replaced/{digest}/{key_to}"))
         store.files.move(source.path, store.path_for_writing(key_to))
         return "moved"

@@ -1,16 +1,15 @@
 """Folders of Parquet or JSON files whose writes can be repeated after a stop.
 
-Spark first writes to a hidden folder under the table's location, and the result becomes visible only
-when it is complete. A write that is repeated under the same load id is finished, not done again.
-Nothing is ever deleted or overwritten. A table has one writer at a time.
+Spark first writes to a hidden folder under the table's location, and nothing becomes visible before that
+write is complete. A write that is repeated under the same load id is finished, not done again. Nothing
+is ever deleted or overwritten. A table has one writer at a time.
 """
 
-from __future__ import annotations
-
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 from urllib.parse import unquote
 from uuid import uuid4
@@ -30,7 +29,11 @@ _MOVES_AT_ONCE = 32
 _MANY_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 _OPTIONS = {
     "parquet": {"compression": "snappy"},
-    "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+    "json": {
+        "ignoreNullFields": "false",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timeZone": "UTC",
+    },
 }
 
 
@@ -49,19 +52,18 @@ class Table:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, once per load id. New columns widen the table; a change of type is refused."""
-        self.register()
-        new_columns = self._new_columns(rows.schema)
-        load = self._root() / "_loads" / _checked(load_id)
-        staged = next(filter(_is_complete, load.children()), None) or self._write(rows, load / uuid4().hex)
+        known = self.register()
+        added = known and _added_columns(known.schema, rows.schema)
+        load = self._root / "_loads" / _folder_name(load_id)
+        staged = _first_complete(load.children()) or self._write(rows, load / uuid4().hex)
         folder = self._data_folder()
-        partitions = self._publish(staged, folder)
-        if self.name:
-            if new_columns is None:
-                self._declare(folder, rows.schema)
-            else:
-                catalog.add_columns(self.spark, self.name, new_columns)
-            catalog.add_partitions(self.spark, self.name, self.partition_by, _partition_values(partitions))
+        self._publish(staged, folder)
+        if known:
+            catalog.add_columns(self.spark, self.name, added)
+            self._add_partitions(staged)
             self.spark.catalog.refreshTable(self.name)
+        elif self.name:
+            self._point_catalog_at(folder, rows.schema)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Make the rows the table's new snapshot, once per load id, and read them back.
@@ -71,20 +73,18 @@ class Table:
         """
         snapshot = self._snapshot_of(load_id)
         if snapshot is None:
-            snapshots = self._snapshots()
-            number = int(snapshots[-1].name.partition("-")[0]) + 1 if snapshots else 1
-            snapshot = self._write(rows, self._root() / "_snapshots" / f"{number:09d}-{_checked(load_id)}")
+            number = max((int(path.name.partition("-")[0]) for path in self._snapshots()), default=0) + 1
+            snapshot = self._write(rows, self._root / "_snapshots" / f"{number:09d}-{_folder_name(load_id)}")
         if not self.name or str(snapshot) != str(self._data_folder()):
             return self._read_folder(snapshot, rows.schema)
-        self._declare(snapshot, rows.schema)
+        self._point_catalog_at(snapshot, rows.schema)
         return self.spark.table(self.name)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. With a schema, only those columns, and null for any the table lacks."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if not self.name:
+        if not self.register():
             return self._read_folder(self._data_folder(), schema)
-        self.register()
         rows = self.spark.table(self.name)
         if schema is None:
             return rows
@@ -96,21 +96,9 @@ class Table:
         snapshot = self._snapshot_of(load_id)
         return snapshot and self._read_folder(snapshot)
 
-    def register(self) -> None:
-        """Catch the catalog up with the files, after a stop or in a session with a fresh catalog."""
-        if not self.name:
-            return
-        folder = self._data_folder()
-        if self._in_catalog():
-            if str(StoragePath(self.spark, catalog.location_of(self.spark, self.name))) == str(folder):
-                return
-        if self.exists():
-            self._declare(folder, self._read_folder(folder).schema)
-
     def exists(self) -> bool:
-        """Whether anything has been written."""
-        prefix = f"{self.partition_by}=" if self.partition_by else "part-"
-        return self._data_folder().has_child(prefix)
+        """Whether the table has any data file."""
+        return self._data_folder().has_child(self._data_prefix())
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys the table does not hold yet. Only the partitions they touch are read."""
@@ -122,48 +110,66 @@ class Table:
             stored = stored.where(F.col(self.partition_by).isin(touched))
         return rows.join(stored.select(*keys), list(keys), "left_anti").select(*map(quoted, rows.columns))
 
+    def register(self) -> catalog.Entry | None:
+        """Catch the catalog up with the files, as is needed after a stop or with a fresh catalog."""
+        if not self.name:
+            return None
+        folder, known = self._data_folder(), catalog.describe(self.spark, self.name)
+        if (known and known.location == str(folder)) or not self.exists():
+            return known
+        self._point_catalog_at(folder, self._read_folder(folder).schema)
+        return catalog.describe(self.spark, self.name)
+
     def superseded(self) -> list[str]:
         """The files and snapshots that new readers no longer see, for a retention rule to expire."""
-        current = next(filter(_is_complete, reversed(self._snapshots())), None)
+        current = self._current_snapshot()
         if current is None:
             return []
-        appended = [path for path in self._root().children() if path.name.startswith(("part-", f"{self.partition_by}="))]
-        return [str(path) for path in appended + [s for s in self._snapshots() if s.name < current.name]]
+        appended = [path for path in self._root.children() if path.name.startswith(self._data_prefix())]
+        older = [path for path in self._snapshots() if path.name < current.name]
+        return [str(path) for path in appended + older]
 
+    @cached_property
     def _root(self) -> StoragePath:
         return StoragePath(self.spark, self.location)
 
     def _snapshots(self) -> list[StoragePath]:
-        return (self._root() / "_snapshots").children()
+        return (self._root / "_snapshots").children()
 
     def _snapshot_of(self, load_id: str | None) -> StoragePath | None:
-        named = [path for path in self._snapshots() if path.name.partition("-")[2] == load_id]
-        return next(filter(_is_complete, named), None)
+        return _first_complete(path for path in self._snapshots() if path.name.partition("-")[2] == load_id)
+
+    def _current_snapshot(self) -> StoragePath | None:
+        return _first_complete(reversed(self._snapshots()))
 
     def _data_folder(self) -> StoragePath:
-        return next(filter(_is_complete, reversed(self._snapshots())), None) or self._root()
+        return self._current_snapshot() or self._root
+
+    def _data_prefix(self) -> str:
+        return f"{self.partition_by}=" if self.partition_by else "part-"
 
     def _write(self, rows: DataFrame, folder: StoragePath) -> StoragePath:
+        writer, settings = rows.write, {}
         if self.partition_by:
-            # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
+            # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        with default_settings(rows.sparkSession, _MANY_SMALL_PARTITIONS if self.partition_by else {}):
+            settings = _MANY_SMALL_PARTITIONS
+        with default_settings(rows.sparkSession, settings):
             writer.format(self.file_format).options(**_OPTIONS[self.file_format]).save(str(folder))
         (folder / _COMPLETE).touch()
         return folder
 
-    def _publish(self, staged: StoragePath, folder: StoragePath) -> list[StoragePath]:
-        """Move the files that are still staged into the table. Gives the load's partition folders."""
-        partitions = staged.children() if self.partition_by else []
-        targets = [(part, folder / part.name) for part in partitions] if self.partition_by else [(staged, folder)]
+    def _publish(self, staged: StoragePath, folder: StoragePath) -> None:
+        """Move the files that are still staged into the table. Their emptied folders stay behind."""
+        if self.partition_by:
+            targets = [(partition, folder / partition.name) for partition in staged.children()]
+        else:
+            targets = [(staged, folder)]
+        moves = [(file, target / file.name) for source, target in targets for file in source.children()]
         for _, target in targets:
             target.make_folder()
-        moves = [(file, target / file.name) for source, target in targets for file in source.children()]
         with ThreadPoolExecutor(min(_MOVES_AT_ONCE, len(moves) // _MOVES_AT_ONCE + 1)) as pool:
             list(pool.map(lambda move: StoragePath.move_to(*move), moves))
-        return partitions
 
     def _read_folder(self, folder: StoragePath, schema: StructType | None = None) -> DataFrame:
         # Other files may share the folder: refused deliveries lie beside the rejected records.
@@ -174,41 +180,37 @@ class Table:
             schema = reader.load(str(folder)).drop(self.partition_by).schema.add(self.partition_by, "string")
         return reader.load(str(folder), schema=schema)
 
-    def _in_catalog(self) -> bool:
-        return bool(self.name) and self.spark.catalog.tableExists(self.name)
-
-    def _declare(self, folder: StoragePath, schema: StructType) -> None:
-        columns = [(field.name, field.dataType.simpleString()) for field in schema]
-        if self._in_catalog() and not self.partition_by and self.spark.table(self.name).dtypes == columns:
+    def _point_catalog_at(self, folder: StoragePath, schema: StructType) -> None:
+        known = catalog.describe(self.spark, self.name)
+        same_columns = known and known.schema.simpleString() == schema.simpleString()
+        if same_columns and known.is_external and not self.partition_by:
             catalog.set_location(self.spark, self.name, str(folder))
             return
-        options = _OPTIONS[self.file_format]
-        catalog.declare(self.spark, self.name, str(folder), schema, self.file_format, self.partition_by, **options)
-        if self.partition_by:
-            catalog.add_partitions(self.spark, self.name, self.partition_by, _partition_values(folder.children()))
+        layout = (schema, self.file_format, self.partition_by)
+        catalog.declare(self.spark, self.name, str(folder), *layout, **_OPTIONS[self.file_format])
+        self._add_partitions(folder)
 
-    def _new_columns(self, schema: StructType) -> StructType | None:
-        """The columns that the catalog table lacks; None if there is no such table."""
-        if not self._in_catalog():
-            return None
-        known = {name.lower(): data_type for name, data_type in self.spark.table(self.name).dtypes}
-        for field in schema:
-            given = field.dataType.simpleString()
-            if known.get(field.name.lower(), given) != given:
-                raise TypeError(f"{self.name}.{field.name} is {known[field.name.lower()]}, not {given}")
-        return StructType([field for field in schema if field.name.lower() not in known])
+    def _add_partitions(self, folder: StoragePath) -> None:
+        if self.partition_by:
+            values = [unquote(partition.name.partition("=")[2]) for partition in folder.children()]
+            catalog.add_partitions(self.spark, self.name, self.partition_by, values)
 
 
-def _is_complete(folder: StoragePath) -> bool:
-    return (folder / _COMPLETE).exists()
+def _added_columns(known: StructType, given: StructType) -> StructType:
+    types = {field.name.lower(): field.dataType.simpleString() for field in known}
+    for field in given:
+        given_type = field.dataType.simpleString()
+        if types.get(field.name.lower(), given_type) != given_type:
+            raise TypeError(f"The column {field.name} is {types[field.name.lower()]}, not {given_type}")
+    return StructType([field for field in given if field.name.lower() not in types])
 
 
-def _partition_values(folders: list[StoragePath]) -> list[str]:
-    return [unquote(folder.name.partition("=")[2]) for folder in folders]
+def _first_complete(folders: Iterable[StoragePath]) -> StoragePath | None:
+    return next((folder for folder in folders if (folder / _COMPLETE).exists()), None)
 
 
-def _checked(load_id: str | None) -> str:
-    """The load id as a folder name; a new one if none is given."""
+def _folder_name(load_id: str | None) -> str:
+    """The load id, or a new one if none is given."""
     if load_id is None:
         return uuid4().hex
     if not re.fullmatch("[A-Za-z0-9][A-Za-z0-9_.-]*", load_id):

@@ -4,7 +4,6 @@ Spark's own file index lives in one process and skips empty and hidden files, so
 the lake's listing. Where the store publishes an inventory table, jobs can be given that instead.
 """
 
-import hashlib
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -65,15 +64,11 @@ def list_files(
 
 
 def with_sha256(listing: DataFrame, store: ObjectStore) -> DataFrame:
-    """Add the ``sha256`` of each file's bytes, read as a stream so that size does not matter."""
-
-    def digest(key: str) -> str:
-        with store.files.open_input_stream(store.path(key), compression=None) as stream:
-            return hashlib.file_digest(stream, "sha256").hexdigest()
+    """Add the ``sha256`` of each file's bytes."""
 
     @F.arrow_udf("string")
     def digests(object_keys: pa.Array) -> pa.Array:
-        return pa.array([digest(key) for key in object_keys.to_pylist()], pa.string())
+        return pa.array([store.sha256(key) for key in object_keys.to_pylist()], pa.string())
 
     spread = listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "object_key")
     return spread.withColumn("sha256", digests("object_key"))

@@ -1,7 +1,8 @@
 """Reading files that hold one JSON object per line.
 
 Lines end at LF, CRLF or CR. Blank lines are skipped. A line that is not exactly one JSON object is
-corrupt: it is kept as text and never affects another line.
+corrupt: it is kept as text and never affects another line. Like every Spark reader, those for folders
+pass over names that start with ``_`` or ``.``; a name stamped by intake never does.
 """
 
 import io
@@ -24,21 +25,27 @@ from lakeweir.storage import StoragePath
 CORRUPT_LINE = "corrupt_line"
 _SPLIT_START = "split_start"
 _CHARACTERS_PER_BATCH = 4_000_000
+_READ_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # Deliveries have no checksum files, and looking for one on a mounted disk fails if a name has a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def read_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each ``line`` in a folder and its sub-folders, with its file's ``object_key`` relative to ``root``."""
-    return _keyed_lines(spark.read.text(folder, recursiveFileLookup=True), root or folder)
+    return _keyed_lines(spark.read.options(**_READ_OPTIONS).text(folder), root or folder)
 
 
 def stream_lines(
     spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`read_lines` as a stream. A file is new whenever it appears, however old its timestamp."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _keyed_lines(reader.text(folder, recursiveFileLookup=True), root or folder)
+    return _keyed_lines(reader.text(folder), root or folder)
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
@@ -109,8 +116,10 @@ def declare_json_table(spark: SparkSession, name: str, folder: str, schema: Stru
 
 def read_json_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
     """The records of a declared table, read strictly with the catalog's schema and location."""
-    lines = read_lines(spark, catalog.location_of(spark, name), root)
-    return to_records(lines.drop(_SPLIT_START), spark.table(name).schema)
+    table = catalog.describe(spark, name)
+    if table is None:
+        raise ValueError(f"The catalog has no table {name}")
+    return to_records(read_lines(spark, table.location, root).drop(_SPLIT_START), table.schema)
 
 
 def _keyed_lines(text: DataFrame, root: str) -> DataFrame:

@@ -24,4 +24,4 @@ def start_batches(
             write(batch, f"{stream_id}-{number}")
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", progress).trigger(**trigger).start()
+    return stream.writeStream.foreachBatch(write_batch).trigger(**trigger).start(checkpointLocation=progress)

@@ -51,6 +51,16 @@ def validate_pending_folder(lake: Lake, feed: Feed, run_id: str) -> None:
     validate_new_files(lake.spark, lake.pending_folder(feed), feed, Outputs.of(lake, feed), progress, run_id, lake.root)
 
 
+def validated_files(outputs: Outputs) -> DataFrame:
+    """Each file that has records in the outputs, with the run that wrote them and how many went where."""
+    valid = F.col("route") == "valid"
+    return (
+        outputs.read("object_key string, run_id string")
+        .groupBy("object_key", "run_id")
+        .agg(F.count_if(valid).alias("valid_records"), F.count_if(~valid).alias("rejected_records"))
+    )
+
+
 def start_validation(records: DataFrame, feed: Feed, lake: Lake, every: timedelta | None = None) -> StreamingQuery:
     """Split a stream of records into the feed's two outputs, and keep :func:`hourly_counts` current."""
     outputs, verdicts = Outputs.of(lake, feed), _verdicts(lake, feed)

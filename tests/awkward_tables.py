@@ -167,7 +167,7 @@ class _Maker(random.Random):
         }
 
     def names(self) -> list[str]:
-        return [f"{folder}{name}.json" for folder in ("", "old=1/", "a b/c/") for name in ("1", "é +%20", "[2]*")]
+        return [f"{folder}{name}.json" for folder in ("", "old=1/", "a b/c/") for name in ("1", "é +%20", "[2]*:")]
 
     def delivered_keys(self) -> list[str]:
         folders = [f"{HUB}/Delivered/{source}" for source in ("ExpenseApp/", "Card/", "", "x/ExpenseApp/")]

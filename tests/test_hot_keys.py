@@ -14,7 +14,8 @@ from tests.support import executed_plan, rows, values
 
 def test_running_columns_equal_a_scan_of_each_key(spark, many_tasks):
     chance = random.Random(1)
-    data = [(chance.choice(["hot"] * 9 + [None, "a", "z"]), n, n // 40, chance.choice([None] * 8 + [-n, n])) for n in range(400)]
+    keys = ["hot"] * 9 + [None, "a", "z"]
+    data = [(chance.choice(keys), n, n // 40, chance.choice([None] * 8 + [-n, n])) for n in range(400)]
     frame = spark.createDataFrame(chance.sample(data, len(data)), "key string, n int, part int, value int")
     found = sequences.Sequences.of(frame, ["key"], ["n"]).add(
         total=sequences.total_so_far("value"),

@@ -3,7 +3,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir.feeds import EXPENSES
@@ -90,15 +89,15 @@ def test_declared_fields_keep_the_text_of_other_types(spark):
 
 
 def test_a_declared_table_is_read_by_name_with_odd_file_names_and_line_ends(spark, lake):
-    files = {"in/a b+%20é.json": '{"n":1}\r\n \t\r{"n":2}\n\n{"n":', "in/day=1/b.json": '{"s":{"t":" "}}', "in/c": ""}
-    write_files(lake.root, files)
+    files = {"in/a b+%20é:.json": '{"n":1}\r\n \t\r{"n":2}\n\n{"n":', "in/day=1/b.json": '{"s":{"t":"\u2028"}}'}
+    write_files(lake.root, files | {"in/empty.json": ""})
     table = lake.pending_table_name(EXPENSES)
     declare_json_table(spark, table, f"{lake.root}/in", StructType.fromDDL("n bigint, s struct<t: string>"))
     assert rows(read_json_table(spark, table, lake.root), "object_key", "n", "s.t", "corrupt_line") == [
-        ("in/a b+%20é.json", None, None, '{"n":'),
-        ("in/a b+%20é.json", 1, None, None),
-        ("in/a b+%20é.json", 2, None, None),
-        ("in/day=1/b.json", None, " ", None),
+        ("in/a b+%20é:.json", None, None, '{"n":'),
+        ("in/a b+%20é:.json", 1, None, None),
+        ("in/a b+%20é:.json", 2, None, None),
+        ("in/day=1/b.json", None, "\u2028", None),
     ]
 
 
@@ -141,8 +140,8 @@ def test_the_crawler_types_each_path_by_all_its_values(spark, lake):
 
 
 def test_a_second_crawl_updates_the_table_and_a_sample_opens_one_file_per_folder(spark, lake):
-    files = {"a.json": '{"x":1}\r{"y":null}', "b.json": '{"x":"t","z":1}', "d/a.json": '{"x":2}', "e/a": "", "e/b": '{"w":1}'}
-    write_files(lake.root, files)
+    files = {"a.json": '{"x":1}\r{"y":null}', "b.json": '{"x":"t","z":1}', "d/a.json": '{"x":2}'}
+    write_files(lake.root, files | {"e/a": "", "e/b": '{"w":1}'})
     table = lake.pending_table_name(EXPENSES)
     assert rows(crawler.crawl_sample(spark, lake.root, table)) == [("x", "bigint", 2), ("y", "string", 1)]
     assert spark.table(table).columns == ["x", "y"]

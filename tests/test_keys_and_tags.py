@@ -69,7 +69,7 @@ def test_utc_text_ignores_the_session_zone_and_its_clock_changes(spark):
 def test_a_message_body_is_decoded_with_all_its_records(spark):
     record = '{"eventTime":"2024-02-03T08:15:00.123Z","s3":{"bucket":{"name":"b"},"object":{"key":"%s"}}}'
     bodies = ['{"Records":[' + record % "a+b" + "," + record % "c%2Bd" + "]}", "not a message"]
-    received = spark.createDataFrame([(1, CLOCK, body) for body in bodies], "message_id int, received_at timestamp, body string")
+    received = spark.createDataFrame([(1, CLOCK, body) for body in bodies], ["message_id", "received_at", "body"])
     decoded = messages.decode(received.withColumn("records", messages.parse_body("body")))
     moment = at("2024-02-03 08:15:00.123")
     assert rows(decoded, "record_no", "uri", "event_time") == [(0, "s3://b/a b", moment), (1, "s3://b/c+d", moment)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeweir import catalog
 from lakeweir.feeds import EXPENSES
-from lakeweir.jobs import bronze, layers, silver
+from lakeweir.jobs import bronze, refresh, silver
 from lakeweir.plans import sql
 from lakeweir.sources.inputs import Inputs
 from tests.support import Stop, assert_matches_sql, at, expenses, rows, stop_at_call, values
@@ -78,7 +78,7 @@ def test_unusable_records_are_set_aside_once_with_their_text(spark, lake):
 
 def test_refreshing_all_layers_publishes_each_table(spark, lake, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    layers.refresh_layers(inputs["raw_expenses"], inputs["raw_card_transactions"], lake)
+    refresh.refresh_layers(inputs["raw_expenses"], inputs["raw_card_transactions"], lake)
     for table, name in [
         (lake.silver("ExpenseHistory"), "silver_expense_history"),
         (lake.silver("Unified"), "silver_unified_transactions"),

@@ -12,7 +12,10 @@ from lakeweir.plans import deliveries, learning, sql
 from lakeweir.plans.period import FEBRUARY_CLOSE
 from tests.support import at, expenses, rows, run_sql, values
 
-EXPENSE_SCHEMA = "expense_id string, seller string, category string, currency string, total decimal(18,2), total_without_tax decimal(18,2)"
+EXPENSE_SCHEMA = """
+    expense_id string, seller string, category string, currency string, total decimal(18,2),
+    total_without_tax decimal(18,2)
+"""
 
 
 def test_suggested_categories_beat_the_sellers_usual_category(spark, sample_dir):
@@ -70,7 +73,7 @@ def test_the_forecast_ignores_a_burst_and_follows_growth(spark):
 def test_spellings_of_one_business_get_one_name_and_similar_businesses_stay_apart(spark):
     businesses = {
         "Corner Café": (
-            ["Corner Café", "Corner Café", " corner  cafe\t", "Corner Café", "Corner Café Ltd."]
+            ["Corner Café", "Corner Café", " corner  cafe\t", "Corner\u00a0Cafe\u0301", "Corner Café Ltd."]
             + ['"Corner Café", desk 2', "Corner Café\nBranch 7", "Corner Café, receipt; " * 300, "Cornr Café"],
             "CORNER CAFÉ",
         ),
@@ -88,7 +91,8 @@ def test_spellings_of_one_business_get_one_name_and_similar_businesses_stay_apar
     )
     charges = [(f"TX{n}", businesses[name][1]) for n, (name, _) in enumerate(claims)]
     charges += [("", "NORTHERN RAI"), (None, "ONLY ON CARD"), ("TX0", None)]
-    raw_cards = spark.createDataFrame([(*charge, at("2024-01-01")) for charge in charges], ["transactionid", "merchant", "delivered_at"])
+    dated = [(*charge, at("2024-01-01")) for charge in charges]
+    raw_cards = spark.createDataFrame(dated, ["transactionid", "merchant", "delivered_at"])
 
     expected = {spelling: name for name, (typed, printed) in businesses.items() for spelling in [*typed, printed]}
     expected |= unlinked | {"NORTHERN RAI": "Northern Railways", "ONLY ON CARD": "ONLY ON CARD"}

@@ -50,15 +50,17 @@ def test_a_stopped_zone_move_is_finished_from_its_plan(root, mover, lake):
     for name in ("done", "Delivered"):
         (root / "x/Delivered" / name).rename(root / "x/Next" / name)
 
+    expected = {f"x/Next/{name}": name for name in names} | {"x/Delivered/PlaceHolder": "PlaceHolder"}
     for _ in range(2):
         report = relocation.move_zone(*job)
         assert rows(report.groupBy("outcome").count()) == [("already_moved", 2), ("moved", 3)]
-        assert visible(read_files(root)) == {f"x/Next/{n}": n for n in names} | {"x/Delivered/PlaceHolder": "PlaceHolder"}
+        assert visible(read_files(root)) == expected
+        assert list(read_files(root / WORK_PREFIX).values()) == ["ha"]
 
 
 def test_swaps_chains_and_shared_targets_lose_no_content(spark, root, mover, lake, monkeypatch):
     write_files(root, {key: key.upper() for key in "abcdfgh"})
-    moves = spark.createDataFrame([tuple(pair) for pair in ("ab", "ba", "cd", "de", "fh", "gh")], ["key_from", "key_to"])
+    moves = spark.createDataFrame(map(tuple, ["ab", "ba", "cd", "de", "fh", "gh"]), ["key_from", "key_to"])
     stop_at_call(monkeypatch, Table, "replace", 2)
     with pytest.raises(Stop):
         mover.run(moves, lake.operations("Moves"), "run")

@@ -29,7 +29,7 @@ def xml(element) -> str:
 
 
 WHOLE_FILES = {
-    "comma": ("delimited", "﻿" + delimited(",")),
+    "comma": ("delimited", "\ufeff" + delimited(",")),
     "semicolon": ("delimited", delimited(";")),
     "tab": ("delimited", delimited("\t")),
     "bar": ("delimited", delimited("|")),

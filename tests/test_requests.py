@@ -24,7 +24,8 @@ def all_tags(objects) -> list[tuple]:
 
 def test_upserts_keep_other_tags_and_applying_them_again_changes_nothing(spark, lake):
     objects = listing(spark, {"object_key": "a", "tags": [("k", "1"), ("other", "2")]}, {"object_key": "b"})
-    writes = [("a", "k", "x", None), ("a", "k", "y", ""), ("a", "k", "z", "y"), ("b", "k", "", None), ("c", "k", "x", None)]
+    writes = [("a", "k", "x", None), ("a", "k", "y", ""), ("a", "k", "z", "y")]
+    writes += [("b", "k", "", None), ("unlisted", "k", "x", None)]
     requests = in_order(spark, "tag_requests", writes)
 
     first = tagging.run_upserts(objects, requests, lake, "first")
@@ -36,7 +37,8 @@ def test_upserts_keep_other_tags_and_applying_them_again_changes_nothing(spark,
 
 def test_conditional_writes_see_the_writes_before_them(spark, lake):
     objects = listing(spark, {"object_key": "a", "tags": [("k", "1"), ("other", "2")]})
-    writes = [("a", "k", "2", "1"), ("a", "k", "x", "1"), ("a", "k", "3", "2"), ("a", "new", "x", "1"), ("b", "k", "x", None)]
+    writes = [("a", "k", "2", "1"), ("a", "k", "x", "1"), ("a", "k", "3", "2")]
+    writes += [("a", "new", "x", "1"), ("unlisted", "k", "x", None)]
     result = tagging.run_conditional_writes(objects, in_order(spark, "tag_requests", writes), lake, "run")
     assert [row[1:] for row in rows(result.report, "requested_at", "outcome", "value_after")] == [
         ("applied", "2"),
@@ -51,13 +53,12 @@ def test_conditional_writes_see_the_writes_before_them(spark, lake):
 @pytest.mark.parametrize("short_history", [0, 40, 1000])
 def test_long_and_short_histories_equal_a_replay(spark, many_tasks, short_history):
     chance = random.Random(5)
-    writes = [
-        (chance.choice("aaaabcx"), chance.choice("kkl"), chance.choice(["1", "2", "3", ""]), chance.choice([*"123" * 5, None, ""]))
-        for _ in range(300)
-    ]
+    pools = ["aaaabcx", "kkl", [*"123", ""], [*"123" * 5, None, ""]]
+    writes = [tuple(map(chance.choice, pools)) for _ in range(300)]
     writes += [("counter", "k", str(n + 1), str(n)) for n in range(70)]
     state = {("a", "k"): "1", ("b", "k"): "", ("counter", "k"): "0"}
-    objects = listing(spark, *[{"object_key": key, "tags": [(tag, value)]} for (key, tag), value in state.items()], {"object_key": "c"})
+    tagged = [{"object_key": key, "tags": [(tag, value)]} for (key, tag), value in state.items()]
+    objects = listing(spark, *tagged, {"object_key": "c"})
 
     expected = []
     for key, tag, new_value, if_value in writes:

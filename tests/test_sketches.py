@@ -22,14 +22,17 @@ def test_distinct_estimates_are_close_and_combine_across_days_and_loads(spark):
 
     daily = load(0, 60_000, date(2024, 1, 31)).union(load(40_000, 100_000, date(2024, 1, 31)))
     found = rows(sketches.distinct_counts(daily.union(load(90_000, 150_000, date(2024, 2, 1)))))
-    exact = [("2024-01", 120, 100), ("2024-01-31", 120, 100), ("2024-02", 60, 60), ("2024-02-01", 60, 60), ("all", 180, 150)]
-    assert found == [(period, n * 1000, pytest.approx(distinct * 1000, rel=0.03), 0) for period, n, distinct in exact]
+    assert found == [
+        ("2024-01", 120_000, pytest.approx(100_000, rel=0.03), 0),
+        ("2024-01-31", 120_000, pytest.approx(100_000, rel=0.03), 0),
+        ("2024-02", 60_000, pytest.approx(60_000, rel=0.03), 0),
+        ("2024-02-01", 60_000, pytest.approx(60_000, rel=0.03), 0),
+        ("all", 180_000, pytest.approx(150_000, rel=0.03), 0),
+    ]
 
 
 def test_distinct_estimates_of_awkward_tables(spark, awkward_dir):
-    counts = ", ".join(f"count(DISTINCT nullif({field}, ''))" for field in ("expenseid", "cardprivatepan", "seller"))
-    periods = f"SELECT *, unnest([day::VARCHAR, strftime(day, '%Y-%m'), 'all']) AS period FROM ({sql.statement('judged_expenses')})"
-    _, exact = run_sql(f"SELECT period, count(*), {counts} FROM ({periods}) WHERE route = 'valid' GROUP BY 1", awkward_dir)
+    _, exact = run_sql(sql.statement("exact_distinct_counts"), awkward_dir)
     expected = [(period, n, *[pytest.approx(count, abs=2) for count in rest]) for period, n, *rest in exact]
     assert rows(quality.approx_distinct_counts(spark, awkward_dir)) == expected
 
@@ -49,14 +52,14 @@ def test_quantiles_are_close_in_rank_and_exact_in_value(spark):
 
 
 def test_quantiles_of_small_groups_are_exact(spark, awkward_dir):
-    measures = "count(*), min(total), max(total), " + ", ".join(f"quantile_disc(total, {q})" for q in (0.5, 0.9, 0.99))
-    statement = f"SELECT currency, category, {measures} FROM ({sql.statement('expense_versions')}) GROUP BY ALL"
-    assert rows(quality.approx_amount_quantiles(spark, awkward_dir)) == run_sql(statement, awkward_dir)[1]
+    estimated = quality.approx_amount_quantiles(spark, awkward_dir)
+    assert_matches_sql(estimated, sql.statement("exact_amount_quantiles"), awkward_dir)
 
 
 def test_a_value_just_frequent_enough_is_found_among_many_rare_ones(spark):
     n = F.col("id")
-    value = F.when(n % 200 == 0, "spread").when(n < 504, "").when(n % 201 == 1, "just under").when(n % 3 > 0, n.cast("string"))
+    value = F.when(n % 200 == 0, "spread").when(n < 504, "").when(n % 201 == 1, "just under")
+    value = value.when(n % 3 > 0, n.cast("string"))
     found = sketches.frequent_values(spark.range(0, 100_000, 1, 7).select(value.alias("v")), ["v"])
     assert rows(found) == [("v", "", 501), ("v", "spread", 500)]
 

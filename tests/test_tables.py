@@ -3,6 +3,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeweir import catalog, storage
 from lakeweir.feeds import EXPENSES
@@ -68,7 +69,11 @@ def test_a_fresh_catalog_finds_the_tables_again(spark, lake):
 
     later = Lake(spark, lake.root, f"{lake.catalog_prefix}_later")
     found = {table.name.partition(".")[2]: rows(table.read()) for table in later.tables()}
-    assert found == {"valid_expenseapp_v1": [(1, None), (2, "x")], "raw_expenseapp": [(3, "00010101")], "report": [(0,)]}
+    assert found == {
+        "valid_expenseapp_v1": [(1, None), (2, "x")],
+        "raw_expenseapp": [(3, "00010101")],
+        "report": [(0,)],
+    }
 
 
 def test_replace_switches_only_to_complete_snapshots(spark, lake):
@@ -102,6 +107,17 @@ def test_compaction_keeps_name_and_rows_and_survives_a_stop(spark, lake, monkeyp
     assert values(spark.table(table.name), "id") == sorted([*range(10)] * 3 + [10])
 
 
+def test_the_catalog_gives_back_the_schema_it_was_given(spark, lake):
+    schema = StructType.fromDDL(
+        """a timestamp, b timestamp_ntz, c date, d decimal(18,2), e binary, f boolean, g double, h bigint,
+        `odd, name` array<struct<`x y`: map<string, int>>>"""
+    )
+    name = lake.table_name("Gold", "typed")
+    catalog.declare(spark, name, f"{lake.root}/a b%20é", schema)
+    assert catalog.describe(spark, name) == catalog.Entry(schema, f"file:{lake.root}/a b%20é", True)
+    assert catalog.describe(spark, f"{name}_absent") is None
+
+
 def test_a_managed_table_is_never_declared_over(spark, lake):
     name = lake.table_name("Gold", "managed")
     spark.range(1).write.saveAsTable(name)

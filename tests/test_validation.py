@@ -26,7 +26,7 @@ def reject_lines(outputs) -> list[dict]:
 
 
 def test_both_outputs_together_are_exactly_the_input(spark, outputs):
-    odd = {"seller": 'a"\\\n 😀', "delivered_at": at("2024-02-04 00:00:00.123456")}
+    odd = {"seller": 'a"\\\n\u2028😀', "delivered_at": at("2024-02-04 00:00:00.123456")}
     records = expenses(spark, {}, {}, odd, odd | {"taxrecoverable": float("inf")}, {"total": None, "state": ""})
     records.createOrReplaceTempView("pending_expenses")
     validation.validate_table(spark, "pending_expenses", EXPENSES, outputs, "run")
