@@ -16,7 +16,9 @@ from lakeweir.lake import Lake
 from lakeweir.object_store import ObjectStore
 from lakeweir.session import build_session
 from lakeweir.sinks.file_moves import FileMover
+from lakeweir.sources.notifications import NOTIFICATION_SCHEMA
 from lakeweir.storage import scratch_scope
+from lakeweir.streaming.intake import decisions, start_routing
 from lakeweir.streaming.validation import validate_pending_folder
 
 Options = argparse.Namespace
@@ -38,6 +40,14 @@ def run_intake(lake: Lake, options: Options) -> DataFrame:
     return result.plan.groupBy("status", "action").count()
 
 
+def run_routing(lake: Lake, options: Options) -> DataFrame:
+    """Route and move each file whose object-created message has appeared in a folder."""
+    messages = lake.spark.readStream.schema(NOTIFICATION_SCHEMA).parquet(options.notifications)
+    mover = FileMover(ObjectStore.at(lake.spark, lake.root))
+    start_routing(messages, _allowed(lake, options), lake, options.every, _policy(options), mover).awaitTermination()
+    return decisions(lake).read("status string").groupBy("status").count()
+
+
 def run_promotion(lake: Lake, options: Options) -> DataFrame:
     """Apply promotion to a listing."""
     listing, allowed = lake.spark.read.parquet(options.listing), _allowed(lake, options)
@@ -95,6 +105,10 @@ def run_sql(lake: Lake, options: Options) -> DataFrame:
     return lake.spark.sql(options.query)
 
 
+def minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 _OPTIONS = {
     "--root": {"required": True, "help": "the folder or bucket that object keys are relative to"},
     "--catalog-prefix": {"default": "lake", "help": "the start of the lake's database names"},
@@ -104,11 +118,8 @@ _OPTIONS = {
     },
     "--sources": {"required": True, "help": "the sources that may deliver, separated by commas"},
     "--match": {"choices": ["exact", "substring"], "default": "exact", "help": "how sources are compared"},
-    "--delay": {
-        "type": lambda minutes: timedelta(minutes=float(minutes)),
-        "default": promotion.PROMOTION_DELAY,
-        "help": "minutes that a file must rest before promotion",
-    },
+    "--delay": {"type": minutes, "default": promotion.PROMOTION_DELAY, "help": "minutes that a file must rest"},
+    "--every": {"type": minutes, "help": "keep running, with this many minutes between batches"},
     "--notifications": {"required": True, "help": "Parquet table of object-created messages"},
     "--listing": {"required": True, "help": "Parquet table of stored objects"},
     "--source": {"choices": list(FEEDS), "default": EXPENSES.source_id},
@@ -121,6 +132,7 @@ _OPTIONS = {
 _COMMANDS: dict[str, tuple[Callable[[Lake, Options], DataFrame], list[str]]] = {
     "arrivals": (run_arrivals, ["--sources", "--match", "--delay"]),
     "intake": (run_intake, ["--notifications", "--listing", "--sources", "--match"]),
+    "route": (run_routing, ["--notifications", "--sources", "--match", "--every"]),
     "promote": (run_promotion, ["--listing", "--sources", "--match", "--delay"]),
     "validate": (run_validation, ["--source", "--table"]),
     "crawl": (run_crawler, ["--source", "--sample"]),

@@ -44,7 +44,7 @@ def run_arrivals(
     listed unless an ``inventory`` of its files is given, which is faster for a very large folder.
 
     Each stage stores its plan before it moves a file, so running again with the same ``run_time`` after
-    a stop ends in the same state. A file that cannot be moved is reported in the ``FileMoves`` table and
+    a stop ends in the same state. A file that cannot be moved is reported in the ``MoveFailures`` table and
     stays where it is for the next run.
     """
     run = _Run(lake, utc.run_id(run_time), mover or FileMover(ObjectStore.at(lake.spark, lake.root)))
@@ -109,7 +109,7 @@ class _Run:
         """Move the files, then store and give the listing with the new tags and the moves that worked."""
         load_id = f"{stage}-{self.id}"
         moves = changes.withColumnRenamed("object_key", "key_from")
-        report = self.mover.run(moves, self.lake.operations("FileMoves"), load_id)
+        report = self.mover.run(moves, self.lake, load_id)
         done = report.where(F.col("outcome") != FAILED).select(F.col("key_from").alias("object_key"), "key_to")
         moved = apply_moves(listing, changes.drop("key_to").join(done, "object_key", "left"))
         return self.lake.listing().replace(moved.listing, load_id)

@@ -19,20 +19,21 @@ def binding_requests(requests: DataFrame) -> DataFrame:
     return first_per_key(real, ["key_from"], REQUEST_ORDER, ["key_to", *REQUEST_ORDER])
 
 
-def relocate(listing: DataFrame, requests: DataFrame) -> Moved:
-    """Move each listed object one hop. Of several that arrive at one key, the last requested survives."""
+def plan_relocation(listing: DataFrame, requests: DataFrame) -> DataFrame:
+    """One hop for each listed object. Of several that arrive at one key, the last requested takes precedence."""
     changes = binding_requests(requests).select(
         F.col("key_from").alias("object_key"),
         "key_to",
         F.lit(None).cast("string").alias("new_status"),
         F.struct(*REQUEST_ORDER).alias("precedence"),
     )
-    return apply_moves(listing, changes.join(listing, "object_key", "left_semi"))
+    return changes.join(listing, "object_key", "left_semi")
 
 
 def run_relocation(listing: DataFrame, requests: DataFrame, output: Lake, run_id: str) -> Moved:
-    """Write the report of replaced objects and the new listing."""
-    moved = relocate(listing, requests)
+    """Write the plan, the report of replaced objects and the new listing."""
+    plan = output.operations("RelocationPlan").replace(plan_relocation(listing, requests), run_id)
+    moved = apply_moves(listing, plan)
     replaced = output.operations("ReplacedObjects").replace(moved.replaced, run_id)
     return Moved(output.listing().replace(moved.listing, f"relocation-{run_id}"), replaced)
 
@@ -61,4 +62,4 @@ def plan_zone_move(mover: FileMover, zone_from: str, zone_to: str, records: Lake
 def move_zone(mover: FileMover, zone_from: str, zone_to: str, records: Lake, run_id: str) -> DataFrame:
     """Move real files between zone folders and report on each. The same ``run_id`` finishes a stopped run."""
     plan = plan_zone_move(mover, zone_from, zone_to, records, run_id)
-    return mover.run(plan, records.operations("FileMoves"), run_id)
+    return mover.run(plan, records, run_id)

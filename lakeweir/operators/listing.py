@@ -42,27 +42,29 @@ def apply_moves(listing: DataFrame, changes: DataFrame) -> Moved:
     of which may be null. An arriving object replaces one that stays, and of several arriving at one key
     the one with the greatest ``precedence`` survives.
 
-    Winners are found by aggregation and every join is on the unique ``object_key``, so the listing is
-    shuffled at most once and a popular destination causes no skew.
+    Winners are found by aggregation, and the listing is joined once, on its unique key, so a popular
+    destination causes no skew.
     """
     winners = (
         changes.where(F.col("key_to").isNotNull())
         .groupBy("key_to")
         .agg(F.max_by("object_key", "precedence").alias("object_key"))
     )
+    fates = (
+        changes.select("object_key", "key_to", "new_status")
+        .unionByName(winners.select("object_key", F.lit(True).alias("wins")), allowMissingColumns=True)
+        .unionByName(winners.select("key_to", "object_key").toDF("object_key", "taken_by"), allowMissingColumns=True)
+        .groupBy("object_key")
+        .agg(*[F.max(name).alias(name) for name in ("key_to", "new_status", "wins", "taken_by")])
+    )
     moves, status = F.col("key_to").isNotNull(), F.col("new_status")
-    placed = (
-        listing.join(changes.select("object_key", "key_to", "new_status"), "object_key", "left")
-        .join(winners.select("object_key", F.lit(True).alias("wins")), "object_key", "left")
-        .join(winners.select(F.col("key_to").alias("object_key"), F.lit(True).alias("taken")), "object_key", "left")
-        .withColumns(
-            {
-                "object_key": F.coalesce("key_to", "object_key"),
-                "previous_key": F.when(moves, F.col("object_key")),
-                "tags": F.when(status.isNull(), F.col("tags")).otherwise(tags.put(zones.STATUS_TAG, status)),
-            }
-        )
+    placed = listing.join(fates, "object_key", "left").withColumns(
+        {
+            "object_key": F.coalesce("key_to", "object_key"),
+            "previous_key": F.when(moves, F.col("object_key")),
+            "tags": F.when(status.isNull(), F.col("tags")).otherwise(tags.put(zones.STATUS_TAG, status)),
+        }
     )
-    survives = F.when(moves, F.col("wins").isNotNull()).otherwise(F.col("taken").isNull())
+    survives = F.when(moves, F.col("wins").isNotNull()).otherwise(F.col("taken_by").isNull())
     columns = [*listing.drop("previous_key").columns, "previous_key"]
     return Moved(placed.where(survives).select(*columns), placed.where(~survives).select(*columns))

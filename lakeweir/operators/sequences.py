@@ -93,9 +93,12 @@ class Sequences:
         a task runs again. Null keys form a sequence of their own.
         """
         ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        stored = materialize(ordered.withColumn(POSITION, F.monotonically_increasing_id()))
-        sliced = stored.withColumn(_SLICE, F.shiftright(POSITION, ROW_BITS))
-        return cls(sliced, tuple(keys), sliced.where(F.col(POSITION) == F.shiftleft(_SLICE, ROW_BITS)))
+        sliced = materialize(
+            ordered.withColumn(POSITION, F.monotonically_increasing_id())
+            .withColumn(_SLICE, F.shiftright(POSITION, ROW_BITS))
+            .withColumn("_is_head", F.col(POSITION) == F.shiftleft(_SLICE, ROW_BITS))
+        )
+        return cls(sliced.drop("_is_head"), tuple(keys), sliced.where("_is_head"))
 
     def add(self, **columns: Running) -> Sequences:
         """Add running columns. All calls on these sequences together need one shuffle of the rows."""

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.lake import Lake
 from lakeweir.object_store import ObjectStore
 from lakeweir.operators.joins import look_up
 from lakeweir.sinks.tables import Table
@@ -31,17 +32,27 @@ class FileMover:
     tries: int = 3
     pause_seconds: float = 5.0
 
-    def run(self, moves: DataFrame, journal: Table, run_id: str) -> DataFrame:
+    def run(self, moves: DataFrame, records: Lake, run_id: str) -> DataFrame:
         """Carry out ``(key_from, key_to)`` moves, one per file, as if all happened at once.
 
         Gives each move's ``outcome`` (``moved``, ``already_moved`` or ``failed``), its ``tries`` and its
-        last ``error``; one failure never stops the others. Of several files sent to one key, the one with
-        the greatest ``key_from`` ends there and the others go straight to the replaced files. No two moves
-        of a step therefore touch the same key, and any task can make any of them.
+        last ``error``. A failure stops no other move, and is added to the ``MoveFailures`` table.
 
         ``moves`` must come from a stored plan, since a fresh listing would no longer show moved files.
         Calling again with the same ``run_id`` finishes an interrupted run.
         """
+        report = self._carry_out(moves, records.operations("FileMoves"), run_id)
+        failures = report.where(F.col("outcome") == FAILED)
+        if not failures.isEmpty():
+            records.operations("MoveFailures").append(failures.withColumn("run_id", F.lit(run_id)), run_id)
+        return report
+
+    def _carry_out(self, moves: DataFrame, journal: Table, run_id: str) -> DataFrame:
+        """Move the files in steps in which no two moves touch the same key, so any task can make any move.
+
+        Of several files sent to one key, the one with the greatest ``key_from`` ends there and the others
+        go straight to the replaced files. A step whose report is in the journal is not taken again.
+        """
         key_from, key_to = F.col("key_from"), F.col("key_to")
 
         def aside(purpose: str) -> Column:
@@ -69,11 +80,12 @@ class FileMover:
 
     def _execute(self, steps: DataFrame) -> DataFrame:
         """The report of moving each file from ``source`` to ``target``. Files move when it is computed."""
+        store, tries, pause_seconds = self.store, self.tries, self.pause_seconds
 
         def move_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 pairs = zip(batch["source"].to_pylist(), batch["target"].to_pylist())
-                results = pa.array(self._move_all(list(pairs)), _RESULT)
+                results = pa.array(_move_all(store, list(pairs), tries, pause_seconds), _RESULT)
                 columns = [batch["key_from"], batch["key_to"], *results.flatten()]
                 yield pa.record_batch(columns, names=["key_from", "key_to", *_RESULT.names])
 
@@ -82,29 +94,30 @@ class FileMover:
         spread = steps.select("key_from", "key_to", "source", "target").repartition(tasks, "key_from")
         return spread.mapInArrow(move_batches, _REPORT)
 
-    def _move_all(self, pairs: list[tuple[str, str]]) -> list[tuple[str, int, str | None]]:
-        """Each move's result. Failed moves are tried again together, so many failures share one pause."""
-        results, remaining = {}, pairs
-        for attempt in range(1, self.tries + 1):
-            if remaining and attempt > 1:
-                time.sleep(self.pause_seconds)
-            for pair in remaining:
-                try:
-                    results[pair] = (self._move(*pair), attempt, None)
-                except (OSError, ValueError) as error:
-                    results[pair] = (FAILED, attempt, str(error))
-            remaining = [pair for pair in remaining if results[pair][0] == FAILED]
-        return [results[pair] for pair in pairs]
-
-    def _move(self, key_from: str, key_to: str) -> str:
-        store = self.store
-        source, target = store.files.get_file_info([store.path(key_from), store.path(key_to)])
-        if not source.is_file:
-            if target.is_file:
-                return "already_moved"
-            raise FileNotFoundError(f"No file at {key_from}")
-        # A target with the same bytes is the finished copy of an interrupted move, and need not be kept.
-        if target.is_file and (digest := store.sha256(key_to)) != store.sha256(key_from):
-            store.files.copy_file(target.path, store.path_for_writing(f"{WORK_PREFIX}replaced/{digest}/{key_to}"))
-        store.files.move(source.path, store.path_for_writing(key_to))
-        return "moved"
+
+def _move_all(store: ObjectStore, pairs: list[tuple[str, str]], tries: int, pause_seconds: float) -> list[tuple]:
+    """Each move's result. Failed moves are tried again together, so many failures share one pause."""
+    results, remaining = {}, pairs
+    for attempt in range(1, tries + 1):
+        if remaining and attempt > 1:
+            time.sleep(pause_seconds)
+        for pair in remaining:
+            try:
+                results[pair] = (_move(store, *pair), attempt, None)
+            except (OSError, ValueError) as error:
+                results[pair] = (FAILED, attempt, str(error))
+        remaining = [pair for pair in remaining if results[pair][0] == FAILED]
+    return [results[pair] for pair in pairs]
+
+
+def _move(store: ObjectStore, key_from: str, key_to: str) -> str:
+    source, target = store.files.get_file_info([store.path(key_from), store.path(key_to)])
+    if not source.is_file:
+        if target.is_file:
+            return "already_moved"
+        raise FileNotFoundError(f"No file at {key_from}")
+    # A target with the same bytes is the finished copy of an interrupted move, and need not be kept.
+    if target.is_file and (digest := store.sha256(key_to)) != store.sha256(key_from):
+        store.files.copy_file(target.path, store.path_for_writing(f"{WORK_PREFIX}replaced/{digest}/{key_to}"))
+    store.files.move(source.path, store.path_for_writing(key_to))
+    return "moved"

@@ -115,8 +115,10 @@ class Table:
         if not self.name:
             return None
         folder, known = self._data_folder(), catalog.describe(self.spark, self.name)
-        if (known and known.location == str(folder)) or not self.exists():
+        if known and known.location == str(folder):
             return known
+        if not self.exists():
+            return None
         self._point_catalog_at(folder, self._read_folder(folder).schema)
         return catalog.describe(self.spark, self.name)
 

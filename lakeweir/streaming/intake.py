@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeweir.functions import utc
 from lakeweir.jobs import intake
 from lakeweir.lake import Lake
+from lakeweir.operators.versions import last_per_key
+from lakeweir.sinks.file_moves import FileMover
 from lakeweir.sinks.tables import Table
 from lakeweir.sources import notifications as messages
 from lakeweir.storage import materialize
@@ -33,14 +35,21 @@ def start_routing(
     lake: Lake,
     every: timedelta | None = None,
     policy: intake.IntakePolicy = intake.DEFAULT_POLICY,
+    mover: FileMover | None = None,
 ) -> StreamingQuery:
-    """Write a decision for each delivery, and an error row if it is refused, however often it is announced."""
+    """Write a decision for each delivery, and an error row if it is refused, however often it is announced.
+
+    With a ``mover`` the files are moved as well, each under the stamp of its latest write in the batch.
+    """
     decided, errors = decisions(lake), lake.operations("IntakeErrors")
 
     def write(batch: DataFrame, load_id: str) -> None:
         routed = materialize(intake.route(new_deliveries(batch, decided), allowed, policy=policy))
-        # The decisions come last: once they are written, a replay finds nothing new.
         errors.append(intake.refusals(routed), load_id)
+        if mover:
+            latest = last_per_key(routed.where("to_move"), ["object_key"], ["event_time"], ["dest_key"])
+            mover.run(latest.toDF("key_from", "key_to"), lake, load_id)
+        # The decisions come last: once they are written, a replay finds nothing new.
         decided.append(routed, load_id)
 
     return start_batches(notifications, write, lake.progress("Routing"), every)

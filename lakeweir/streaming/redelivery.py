@@ -26,18 +26,17 @@ def start_deduplication(
     passed_on = _first_copies(lake, feed)
     fields = [rule.field for rule in feed.rules]
 
-    def write(batch: DataFrame, load_id: str) -> None:
-        passed_on.append(passed_on.unseen(batch.dropDuplicates(_IDENTITY), _IDENTITY), load_id)
-
     # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
     numbers = [name for name, data_type in records.dtypes if data_type in ("float", "double")]
     content = F.struct(*[(F.col(name) + 0).alias(name) if name in numbers else name for name in fields])
-    identified = records.where(feed.is_valid).select(
-        *fields,
-        F.unhex(F.sha2(F.to_json(content), 256)).alias("digest"),
-        values.leading_day(time_field).alias("record_day"),
-    )
-    return start_batches(identified, write, lake.progress(f"Deduplication{feed.source_id}"), every)
+    identity = {"digest": F.unhex(F.sha2(F.to_json(content), 256)), "record_day": values.leading_day(time_field)}
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        distinct = batch.withColumns(identity).dropDuplicates(_IDENTITY)
+        passed_on.append(passed_on.unseen(distinct, _IDENTITY), load_id)
+
+    valid = records.where(feed.is_valid).select(*fields)
+    return start_batches(valid, write, lake.progress(f"Deduplication{feed.source_id}"), every)
 
 
 def first_copies(lake: Lake, feed: Feed) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from lakeweir import cli
 from lakeweir.lake import Lake
-from tests.support import HUB, at, expense_line, rows, write_files
+from tests.support import HUB, at, expense_line, notifications, read_files, rows, write_files
 
 
 @pytest.fixture
@@ -37,6 +37,21 @@ def test_a_delivery_reaches_the_gold_report(lake: Lake, run):
     assert run("sql", query, catalog_prefix=fresh) == [["EUR", "2", "2.50"]]
 
 
+def test_announced_files_are_moved_once_and_a_zone_can_be_emptied(spark, lake, run, tmp_path):
+    keys = [f"{HUB}/Delivered/ExpenseApp/{name}" for name in ("a.json", "b.csv")]
+    write_files(lake.root, dict.fromkeys(keys, "content"))
+    for _ in range(2):
+        notifications(spark, *[(key, at("2024-02-04")) for key in keys]).write.parquet(f"{tmp_path}/in", "append")
+        routed = run("route", "--notifications", f"{tmp_path}/in", "--sources", "ExpenseApp")
+        assert routed == [["PendingSelection", "1"], ["Rejected", "1"]]
+
+    assert run("move-zone", "--from-zone", "Rejected", "--to-zone", "Held") == [["moved", "1"]]
+    assert set(read_files(f"{lake.root}/{HUB}")) == {
+        "PendingSelection/ExpenseApp/20240204_000000_a.json",
+        "Held/ExpenseApp/20240204_000000_b.csv",
+    }
+
+
 def test_intake_and_promotion_run_on_tables(run, awkward_dir):
     common = ["--listing", f"{awkward_dir}/lake_objects.parquet", "--sources", "ExpenseApp", "--run-time", "2024-04-01"]
     routed = run("intake", "--notifications", f"{awkward_dir}/object_notifications.parquet", *common)

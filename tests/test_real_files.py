@@ -3,6 +3,7 @@
 import hashlib
 import os
 from pathlib import Path
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from lakeweir.functions import tags
 from lakeweir.jobs import arrivals, relocation
 from lakeweir.jobs.validation import Outputs
 from lakeweir.object_store import ObjectStore
-from lakeweir.sinks.file_moves import WORK_PREFIX, FileMover
+from lakeweir.sinks.file_moves import WORK_PREFIX, FileMover, _move_all
 from lakeweir.sinks.tables import Table
 from lakeweir.sources.file_listing import list_files, with_sha256
 from tests.support import HUB, Stop, at, expense_line, read_files, rows, sources, stop_at_call, write_files
@@ -63,8 +64,8 @@ def test_swaps_chains_and_shared_targets_lose_no_content(spark, root, mover, lak
     moves = spark.createDataFrame(map(tuple, ["ab", "ba", "cd", "de", "fh", "gh"]), ["key_from", "key_to"])
     stop_at_call(monkeypatch, Table, "replace", 2)
     with pytest.raises(Stop):
-        mover.run(moves, lake.operations("Moves"), "run")
-    mover.run(moves, lake.operations("Moves"), "run")
+        mover.run(moves, lake, "run")
+    mover.run(moves, lake, "run")
 
     files = read_files(root)
     assert visible(files) == {"a": "B", "b": "A", "d": "C", "e": "D", "h": "G"}
@@ -74,7 +75,7 @@ def test_swaps_chains_and_shared_targets_lose_no_content(spark, root, mover, lak
 def test_a_failing_move_is_tried_three_times_and_stops_no_other(spark, root, mover, lake):
     write_files(root, {"a": "A", "b": "B", "c": "C", "not a folder": ""})
     pairs = [("a", "ok/a"), ("b", "not a folder/b"), ("c", "../outside"), ("missing", "ok/m")]
-    report = mover.run(spark.createDataFrame(pairs, ["key_from", "key_to"]), lake.operations("Moves"), "run")
+    report = mover.run(spark.createDataFrame(pairs, ["key_from", "key_to"]), lake, "run")
     assert rows(report, "key_from", "outcome", "tries") == [
         ("a", "moved", 1),
         ("b", "failed", 3),
@@ -82,6 +83,17 @@ def test_a_failing_move_is_tried_three_times_and_stops_no_other(spark, root, mov
         ("missing", "failed", 3),
     ]
     assert read_files(root) == {"ok/a": "A", "b": "B", "c": "C", "not a folder": ""}
+    assert lake.operations("MoveFailures").read().count() == 3
+
+
+@pytest.mark.parametrize(("refusals", "expected"), [(0, ("moved", 1)), (2, ("moved", 3)), (3, ("failed", 3))])
+def test_a_move_that_the_store_refuses_for_a_while_is_tried_again(root, mover, refusals, expected):
+    write_files(root, {"a": "A"})
+    files = Mock(wraps=mover.store.files)
+    files.move.side_effect = [*[OSError("slow down")] * refusals, DEFAULT]
+    [result] = _move_all(ObjectStore(files, mover.store.root), [("a", "b")], tries=3, pause_seconds=0)
+    assert result[:2] == expected
+    assert read_files(root) == {"b" if expected[0] == "moved" else "a": "A"}
 
 
 LANDED = f"{HUB}/Delivered"

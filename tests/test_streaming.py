@@ -108,6 +108,20 @@ def test_each_valid_record_is_passed_on_once(spark, lake, feed):
     assert rows(redelivery.first_copies(lake, EXPENSES)) == rows(expected, *EXPENSE_FIELDS)
 
 
+def test_a_running_stream_takes_batches_as_they_come(spark, lake, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    expenses(spark).write.parquet(inbox)
+    stream = spark.readStream.schema(SCHEMAS["raw_expenses"]).parquet(inbox)
+    query = redelivery.start_deduplication(stream, EXPENSES, lake, every=timedelta(milliseconds=200))
+    try:
+        for totals in (["1"], ["1", "2"]):
+            expenses(spark, *[{"total": total} for total in totals]).write.mode("append").parquet(inbox)
+            query.processAllAvailable()
+            assert values(redelivery.first_copies(lake, EXPENSES), "total") == totals
+    finally:
+        query.stop()
+
+
 def test_pairs_form_in_either_order_up_to_exactly_seven_days_apart(spark, lake, feed):
     week, tick = timedelta(days=7), timedelta(microseconds=1)
 
