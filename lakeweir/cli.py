@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -151,7 +152,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if options.command == "plan":
             report = plans.by_name()[options.name](spark, options.data_dir)
         else:
-            report = _COMMANDS[options.command][0](Lake(spark, options.root, options.catalog_prefix), options)
+            print(f"Running with --run-time {options.run_time.isoformat()}", file=sys.stderr)
+            run, _ = _COMMANDS[options.command]
+            report = run(Lake(spark, options.root, options.catalog_prefix), options)
         if options.output:
             report.write.parquet(options.output)
         else:
@@ -168,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[shown], help=run.__doc__, description=run.__doc__)
         for option in ["--root", "--catalog-prefix", "--run-time", *own_options]:
             command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(run_time=datetime.now(UTC))
+        command.set_defaults(run_time=datetime.now(UTC).replace(microsecond=0))
 
     menu = [f"{name}: {inspect.getdoc(plan).splitlines()[0]}" for name, plan in plans.by_name().items()]
     plan = commands.add_parser(

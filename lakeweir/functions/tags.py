@@ -13,12 +13,12 @@ TAGS = "tags"
 TAGS_TYPE = "array<struct<key:string,value:string>>"
 
 
-def has(key: ColumnOrName, tags: ColumnOrName = TAGS) -> Column:
+def has(key: Column | str, tags: ColumnOrName = TAGS) -> Column:
     """Whether there is an entry for the key. A string is the key itself, not a column name."""
     return F.coalesce(F.array_contains(column(tags)["key"], F.lit(key)), F.lit(False))
 
 
-def get(key: ColumnOrName, tags: ColumnOrName = TAGS) -> Column:
+def get(key: Column | str, tags: ColumnOrName = TAGS) -> Column:
     """The tag's value, or null."""
     tags = column(tags)
     return F.get(tags, (F.array_position(tags["key"], F.lit(key)) - 1).cast("int"))["value"]
@@ -28,10 +28,15 @@ def status(tags: ColumnOrName = TAGS) -> Column:
     return get(zones.STATUS_TAG, tags)
 
 
-def put(key: str, value: Column | str, tags: ColumnOrName = TAGS) -> Column:
-    """The list with one tag replaced in place or added at the end."""
+def put(key: str, value: Column | str, tags: ColumnOrName = TAGS, only_if: str | None = None) -> Column:
+    """The list with one tag replaced in place or added at the end.
+
+    With a non-empty ``only_if``, the list changes only where the tag has that value now.
+    """
     entry = F.struct(F.lit(key).alias("key"), F.lit(value).alias("value"))
     replaced = F.transform(tags, lambda tag: F.when(tag["key"] == key, entry).otherwise(tag))
+    if only_if:
+        return F.when(get(key, tags) == only_if, replaced).otherwise(column(tags))
     return F.when(has(key, tags), replaced).otherwise(F.concat(_or_empty(tags), F.array(entry)))
 
 

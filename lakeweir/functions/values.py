@@ -16,7 +16,9 @@ def to_instant(text: ColumnOrName) -> Column:
 
     Validation accepts any character before the milliseconds, and so does this.
     """
-    return utc.parse(F.overlay(text, F.lit("."), len("yyyy-MM-ddTHH:mm:ss.")))
+    text = column(text)
+    dotted = F.overlay(text, F.lit("."), len("yyyy-MM-ddTHH:mm:ss."))
+    return F.when(text.contains("."), utc.parse(text)).otherwise(utc.parse(dotted))
 
 
 def to_money(text: ColumnOrName) -> Column:

@@ -1,8 +1,7 @@
 """Compaction: rewrite the many small files that frequent runs leave in a table into few large ones."""
 
-import math
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeweir.sinks.tables import Table
 
@@ -10,15 +9,15 @@ RECORDS_PER_FILE = 500_000
 
 
 def compact(table: Table, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
-    """Compact an unpartitioned table, unless it has few enough files already, and read it back.
+    """Compact a table, unless it has few enough files already, and read it back.
 
     The table keeps its name, columns and format. It switches to the new files only when they are all
-    written, so a stop leaves it complete. Rows are dealt out evenly, whatever their values.
+    written, so a stop leaves it complete. Rows are dealt out evenly, whatever their values; the files of a
+    partitioned table are sized by the table's own write.
     """
-    if table.partition_by:
-        raise ValueError(f"{table.location} is partitioned; only unpartitioned tables are compacted")
     records = table.read()
-    files = max(1, math.ceil(records.count() / records_per_file))
-    if len(records.inputFiles()) <= files:
+    partitions = records.groupBy(*filter(None, [table.partition_by])).count()
+    needed = partitions.agg(F.sum(F.ceil(F.col("count") / records_per_file))).first()[0] or 1
+    if len(records.inputFiles()) <= needed:
         return records
-    return table.replace(records.repartition(files))
+    return table.replace(records if table.partition_by else records.repartition(needed))

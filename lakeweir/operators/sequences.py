@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,9 +25,14 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows on one side of a row. Build it with the functions below."""
+    """An aggregate over the rows on one side of a row. Build it with the functions below.
+
+    ``summary`` reduces a key's rows in one slice to one value. ``aggregate`` runs over ``value`` inside the
+    slice and over the summaries of the other slices, and ``merge`` combines those two results.
+    """
 
     value: Column
+    summary: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     looks_ahead: bool = False
@@ -49,7 +55,7 @@ def total_so_far(value: ColumnOrName, within: Sequence[str] = ()) -> Running:
     def add(near: Column, far: Column) -> Column:
         return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
 
-    return Running(column(value), F.sum, add, within=tuple(within))
+    return Running(column(value), F.sum(value), F.sum, add, within=tuple(within))
 
 
 def total_after(value: ColumnOrName, within: Sequence[str] = ()) -> Running:
@@ -59,12 +65,12 @@ def total_after(value: ColumnOrName, within: Sequence[str] = ()) -> Running:
 
 def greatest_so_far(value: ColumnOrName) -> Running:
     """The greatest value up to and including the row."""
-    return Running(column(value), F.max, F.greatest)
+    return Running(column(value), F.max(value), F.max, F.greatest)
 
 
 def latest_so_far(value: ColumnOrName) -> Running:
     """The last value that is not null, up to and including the row."""
-    return Running(_positioned(value), F.max, lambda near, far: F.coalesce(near, far)["value"])
+    return Running(column(value), F.max_by(value, _position_of(value)), partial(F.last, ignorenulls=True), F.coalesce)
 
 
 def previous(value: ColumnOrName) -> Running:
@@ -74,7 +80,7 @@ def previous(value: ColumnOrName) -> Running:
 
 def following(value: ColumnOrName) -> Running:
     """The nearest value after the row that is not null."""
-    return replace(previous(value), aggregate=F.min, looks_ahead=True)
+    return replace(previous(value), summary=F.min_by(value, _position_of(value)), looks_ahead=True)
 
 
 @dataclass(frozen=True)
@@ -125,7 +131,7 @@ class Sequences:
         """
         crossing = look_up(self.rows, F.broadcast(self.slice_heads.select(*keys)), keys, "left_semi")
         summaries = crossing.groupBy(*keys, _SLICE).agg(
-            *[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()]
+            *[spec.summary.alias(name) for name, spec in columns.items()]
         )
         carried = [
             spec.aggregate(F.col(name)).over(spec.frame(keys, _SLICE, False)).alias(f"_carried_{name}")
@@ -134,6 +140,5 @@ class Sequences:
         return summaries.select(*keys, _SLICE, *carried)
 
 
-def _positioned(value: ColumnOrName) -> Column:
-    value = column(value)
-    return F.when(value.isNotNull(), F.struct(POSITION, value.alias("value")))
+def _position_of(value: ColumnOrName) -> Column:
+    return F.when(column(value).isNotNull(), F.col(POSITION))

@@ -37,4 +37,9 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        # Whole texts compress well and are costly to parse, so even a small table of them is worth all cores.
+        if SCHEMAS[name] == _FILES and table.rdd.getNumPartitions() < cores:
+            return table.repartition(cores, "object_key")
+        return table

@@ -97,6 +97,17 @@ def test_put_replaces_or_adds_one_tag_and_keeps_the_rest(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("only_if", "expected"),
+    [("2", ["new", *[None] * 4]), ("3", ["2", *[None] * 4]), ("", ["new"] * 5)],
+)
+def test_a_conditional_put_needs_the_expected_value(spark, only_if, expected):
+    def value_afterwards(each):
+        return tags.get("b", tags.put("b", "new", each, only_if))
+
+    assert evaluate(spark, value_afterwards, TAG_LISTS, tags.TAGS_TYPE) == expected
+
+
 def test_settling_is_inclusive_to_the_microsecond_and_honours_zero(spark):
     times = {"p/early": "08:57:59", "p/limit": "08:58:00", "p/late": "08:58:00.000001", "p/": "01:00", "q/x": "01:00"}
     objects = listing(spark, *[{"object_key": key, "last_modified": at(f"2024-01-01 {t}")} for key, t in times.items()])

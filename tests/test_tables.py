@@ -107,6 +107,16 @@ def test_compaction_keeps_name_and_rows_and_survives_a_stop(spark, lake, monkeyp
     assert values(spark.table(table.name), "id") == sorted([*range(10)] * 3 + [10])
 
 
+def test_a_partitioned_table_is_compacted_per_partition_and_takes_more_loads(spark, lake):
+    table = lake.operations("Numbers", partition_by="day")
+    numbers = spark.range(6).withColumn("day", F.lpad(F.col("id") % 3, 2, "0"))
+    for load_id in "abc":
+        table.append(numbers, load_id)
+    assert len(compact(table).inputFiles()) == 3
+    table.append(numbers, "d")
+    assert rows(spark.table(table.name)) == sorted(rows(numbers) * 4)
+
+
 def test_the_catalog_gives_back_the_schema_it_was_given(spark, lake):
     schema = StructType.fromDDL(
         """a timestamp, b timestamp_ntz, c date, d decimal(18,2), e binary, f boolean, g double, h bigint,
