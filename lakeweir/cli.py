@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-import sys
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -17,11 +17,13 @@ from lakeweir.lake import Lake
 from lakeweir.object_store import ObjectStore
 from lakeweir.session import build_session
 from lakeweir.sinks.file_moves import FileMover
-from lakeweir.sources.notifications import NOTIFICATION_SCHEMA
+from lakeweir.sources.inputs import read_stream
 from lakeweir.storage import scratch_scope
 from lakeweir.streaming.intake import decisions, start_routing
 from lakeweir.streaming.validation import validate_pending_folder
 
+log = logging.getLogger("lakeweir")
+
 Options = argparse.Namespace
 
 
@@ -43,7 +45,7 @@ def run_intake(lake: Lake, options: Options) -> DataFrame:
 
 def run_routing(lake: Lake, options: Options) -> DataFrame:
     """Route and move each file whose object-created message has appeared in a folder."""
-    messages = lake.spark.readStream.schema(NOTIFICATION_SCHEMA).parquet(options.notifications)
+    messages = read_stream(lake.spark, "object_notifications", options.notifications)
     mover = FileMover(ObjectStore.at(lake.spark, lake.root))
     start_routing(messages, _allowed(lake, options), lake, options.every, _policy(options), mover).awaitTermination()
     return decisions(lake).read("status string").groupBy("status").count()
@@ -89,7 +91,7 @@ def run_compaction(lake: Lake, options: Options) -> DataFrame:
 def run_zone_move(lake: Lake, options: Options) -> DataFrame:
     """Move all files but the placeholders from one zone folder to another."""
     mover = FileMover(ObjectStore.at(lake.spark, lake.root))
-    report = relocation.move_zone(mover, options.from_zone, options.to_zone, lake, _run_id(options))
+    report = relocation.ZoneMove(mover, options.from_zone, options.to_zone, lake).run(_run_id(options))
     return report.groupBy("outcome").count()
 
 
@@ -147,12 +149,14 @@ _COMMANDS: dict[str, tuple[Callable[[Lake, Options], DataFrame], list[str]]] = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
     spark = spark or build_session()
     with scratch_scope(spark):
         if options.command == "plan":
             report = plans.by_name()[options.name](spark, options.data_dir)
         else:
-            print(f"Running with --run-time {options.run_time.isoformat()}", file=sys.stderr)
+            log.info("Running with --run-time %s", options.run_time.isoformat())
             run, _ = _COMMANDS[options.command]
             report = run(Lake(spark, options.root, options.catalog_prefix), options)
         if options.output:

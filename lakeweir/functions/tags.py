@@ -43,9 +43,9 @@ def put(key: str, value: Column | str, tags: ColumnOrName = TAGS, only_if: str |
 def as_map(tags: ColumnOrName = TAGS) -> Column:
     """The tags as a map, without entries that have no key."""
     tags = _or_empty(tags)
-    return F.map_from_entries(
-        F.filter(tags, lambda tag, index: F.array_position(tags["key"], tag["key"]) == index + 1)
-    )
+    tidy = F.size(F.array_compact(F.array_distinct(tags["key"]))) == F.size(tags)
+    firsts = F.filter(tags, lambda tag, index: F.array_position(tags["key"], tag["key"]) == index + 1)
+    return F.map_from_entries(F.when(tidy, tags).otherwise(firsts))
 
 
 def put_all(values: ColumnOrName, tags: ColumnOrName = TAGS) -> Column:

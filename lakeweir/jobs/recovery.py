@@ -25,6 +25,8 @@ EXPENSE_ALIASES = {
     "time": ("time", "date"),
     "total": ("total", "amount"),
 }
+_FILE = ("object_key", "reason", "file_format", "delimiter")
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def refused_files(files: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -60,7 +62,8 @@ def recover(refused: DataFrame, aliases: Mapping[str, Sequence[str]] = EXPENSE_A
     """
     lines = lines_of("content")
     clean = (F.size(lines) > 0) & F.forall(lines, lambda line: json_text.members(line).isNotNull())
-    records = materialize(_read_pieces(_cut_into_pieces(refused.where(~clean))))
+    others = with_columns_once(refused, clean=clean).where(~F.col("clean"))
+    records = materialize(_read_pieces(_cut_into_pieces(_with_format(others))))
 
     fields = F.col("fields")
 
@@ -68,10 +71,7 @@ def recover(refused: DataFrame, aliases: Mapping[str, Sequence[str]] = EXPENSE_A
         return F.get(F.map_values(F.map_filter(fields, lambda key, _: F.lower(F.trim(key)) == name)), 0)
 
     return look_up(records, _file_schemas(records), ["object_key"]).select(
-        "object_key",
-        "reason",
-        "file_format",
-        "delimiter",
+        *_FILE,
         "file_schema",
         "record_no",
         "record",
@@ -80,9 +80,9 @@ def recover(refused: DataFrame, aliases: Mapping[str, Sequence[str]] = EXPENSE_A
     )
 
 
-def _cut_into_pieces(files: DataFrame) -> DataFrame:
-    """Detect each file's format, and give one row per ``piece`` of text that should be a record."""
-    content = F.ltrim("content", F.lit("\ufeff"))
+def _with_format(files: DataFrame) -> DataFrame:
+    """Read each file in all three ways, and name the ``file_format`` that makes sense of it."""
+    content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     probed = with_columns_once(
         files,
         objects=json_text.pieces_of(content),
@@ -90,29 +90,31 @@ def _cut_into_pieces(files: DataFrame) -> DataFrame:
         rows=other_formats.delimited_rows(content),
     )
     first_row = F.get("rows", 0)
-    probed = with_columns_once(probed.drop("content"), delimiter=other_formats.delimiter_of(first_row))
-    probed = with_columns_once(probed, first_cells=other_formats.cells(first_row, F.col("delimiter")))
-
-    has_header = other_formats.is_header(F.col("first_cells"))
+    delimiter = other_formats.delimiter_of(first_row)
     file_format = first_label(
         "unknown",
         empty=F.size("rows") == 0,
         xml=F.size("elements") > 0,
         json=F.exists("objects", lambda text: F.size(json_text.members(text)) > 0),
-        delimited=F.col("delimiter").isNotNull() & ~first_row.rlike(r"\A\s*[{\[<]"),
+        delimited=~first_row.rlike(r"\A\s*[{\[<]") & delimiter.isNotNull(),
     )
-    kind = F.col("file_format")
+    detected = with_columns_once(probed.drop("content"), file_format=file_format)
+    return detected.withColumn("delimiter", F.when(F.col("file_format") == "delimited", delimiter))
+
+
+def _cut_into_pieces(files: DataFrame) -> DataFrame:
+    """One row per ``piece`` of text that should be a record, with the column ``names`` of a delimited file."""
+    kind, first_cells = F.col("file_format"), F.col("first_cells")
+    has_header = other_formats.is_header(first_cells)
+    numbered = F.transform(first_cells, lambda _, index: F.concat(F.lit("column_"), index + 1))
     body = F.when(has_header, F.slice("rows", 2, F.size("rows"))).otherwise(F.col("rows"))
     pieces = F.when(kind == "xml", F.col("elements")).when(kind == "json", F.col("objects"))
-    numbered = F.transform("first_cells", lambda _, index: F.concat(F.lit("column_"), index + 1))
-    return probed.withColumn("file_format", file_format).select(
-        "object_key",
-        "reason",
-        "file_format",
-        F.when(kind == "delimited", F.col("delimiter")).alias("delimiter"),
-        F.when(has_header, F.col("first_cells")).otherwise(numbered).alias("names"),
-        F.posexplode_outer(pieces.when(kind == "delimited", body)).alias("index", "piece"),
+    cut = files.withColumn("first_cells", other_formats.cells(F.get("rows", 0), F.col("delimiter"))).select(
+        *_FILE,
+        F.when(has_header, first_cells).otherwise(numbered).alias("names"),
+        pieces.when(kind == "delimited", body).alias("pieces"),
     )
+    return cut.select(*_FILE, "names", F.posexplode_outer("pieces").alias("index", "piece"))
 
 
 def _read_pieces(pieces: DataFrame) -> DataFrame:
@@ -125,10 +127,7 @@ def _read_pieces(pieces: DataFrame) -> DataFrame:
     )
     unread = F.col("fields").isNull()
     return with_columns_once(pieces, fields=fields).select(
-        "object_key",
-        "reason",
-        "file_format",
-        "delimiter",
+        *_FILE,
         (F.col("index") + 1).alias("record_no"),
         "fields",
         F.when(unread, None).when(kind == "json", piece).otherwise(F.to_json("fields")).alias("record"),

@@ -1,5 +1,7 @@
 """Requested moves: holds, archiving and second deliveries."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,22 +46,32 @@ def resolve_chains(requests: DataFrame) -> DataFrame:
     return follow_links(links).withColumnsRenamed({"node": "start_key", "end": "final_key"})
 
 
-def plan_zone_move(mover: FileMover, zone_from: str, zone_to: str, records: Lake, run_id: str) -> DataFrame:
-    """The stored moves that take every file but the placeholders from one zone folder to another.
+@dataclass(frozen=True)
+class ZoneMove:
+    """Taking every real file but the placeholders from one zone folder to another.
 
-    The files are listed only if the run has no plan yet.
+    The plan and the reports are kept in ``records``. The store is listed unless an ``inventory`` is given.
     """
-    plans = records.operations("ZoneMovePlan")
-    if (stored := plans.read_snapshot(run_id)) is not None:
-        return stored
-    key, folder = F.col("object_key"), f"/{zone_from}/"
-    files = list_files(records.spark, mover.store, skip=[WORK_PREFIX])
-    renamed = F.overlay(key, F.lit(f"/{zone_to}/"), F.instr(key, folder), len(folder))
-    moving = files.where(key.contains(folder) & ~keys.is_placeholder())
-    return plans.replace(moving.select(key.alias("key_from"), renamed.alias("key_to")), run_id)
-
-
-def move_zone(mover: FileMover, zone_from: str, zone_to: str, records: Lake, run_id: str) -> DataFrame:
-    """Move real files between zone folders and report on each. The same ``run_id`` finishes a stopped run."""
-    plan = plan_zone_move(mover, zone_from, zone_to, records, run_id)
-    return mover.run(plan, records, run_id)
+
+    mover: FileMover
+    zone_from: str
+    zone_to: str
+    records: Lake
+    inventory: DataFrame | None = None
+
+    def plan(self, run_id: str) -> DataFrame:
+        """The run's stored moves, which are worked out only the first time."""
+        plans = self.records.operations("ZoneMovePlan")
+        if (stored := plans.read_snapshot(run_id)) is not None:
+            return stored
+        files = self.inventory
+        if files is None:
+            files = list_files(self.records.spark, self.mover.store, skip=[WORK_PREFIX])
+        key, folder = F.col("object_key"), f"/{self.zone_from}/"
+        renamed = F.overlay(key, F.lit(f"/{self.zone_to}/"), F.instr(key, folder), len(folder))
+        moving = files.where(key.contains(folder) & keys.is_file() & ~keys.is_placeholder())
+        return plans.replace(moving.select(key.alias("key_from"), renamed.alias("key_to")), run_id)
+
+    def run(self, run_id: str) -> DataFrame:
+        """Move the files and report on each. The same ``run_id`` finishes a run that stopped."""
+        return self.mover.run(self.plan(run_id), self.records, run_id)

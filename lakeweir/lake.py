@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -87,23 +87,24 @@ class Lake:
         return self.folder(OPERATIONS, "Progress", stream_name)
 
     def tables(self) -> list[Table]:
-        """The tables of records and reports that lie under the root, whether or not the catalog knows them."""
+        """The Parquet tables that lie under the root, whether or not the catalog knows them."""
 
         def folders(*path: str) -> list[str]:
             return [child.name for child in StoragePath(self.spark, self.folder(*path)).children()]
 
-        def partition_column(dataset: str) -> str | None:
-            names = folders(SILVER, "Transaction", dataset, "v1")
-            return next((name.partition("=")[0] for name in names if "=" in name), None)
+        def as_partitioned(table: Table) -> Table:
+            names = (child.name for child in StoragePath(self.spark, table.location).children("*=*"))
+            return replace(table, partition_by=next((name.partition("=")[0] for name in names), None))
 
         found = [
             *[self.valid(Feed(source)) for source in folders(ARRIVAL_HUB, zones.VALIDATED)],
             *[self.bronze_raw(Feed(source)) for source in folders(BRONZE, "RawData")],
             *[self.bronze_dated(dataset) for dataset in folders(BRONZE) if dataset != "RawData"],
-            *[self.silver(dataset, partition_column(dataset)) for dataset in folders(SILVER, "Transaction")],
+            *[self.silver(dataset) for dataset in folders(SILVER, "Transaction")],
             *[self.gold(dataset) for dataset in folders(GOLD, "Transaction")],
+            *[self.operations(dataset) for dataset in folders(OPERATIONS)],
         ]
-        return [table for table in found if table.exists()]
+        return [table for table in map(as_partitioned, found) if table.exists()]
 
     def _table(self, layer: str, folder: str, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.folder(layer, folder), self.table_name(layer, name), partition_by=partition_by)

@@ -1 +1 @@
-"""Models that are fitted with aggregations, stored as tables and applied with joins."""
+"""Models that are themselves tables: fitted with aggregations and applied with joins."""

@@ -1,5 +1,7 @@
 """Models of expenses, learned from those spent up to February's close and applied to the rest."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from lakeweir.plans.period import FEBRUARY_CLOSE
 from lakeweir.sources.inputs import Inputs
 from lakeweir.storage import materialize
 
+log = logging.getLogger(__name__)
+
 
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a category for expenses without one, and for held-out expenses to measure the model.
@@ -29,7 +33,8 @@ def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
         "expense_id", first_label("missing", test=categorized).alias("subset"), "category", "predicted_category"
     )
     suggestions = lake.silver("CategorySuggestions").replace(predicted)
-    lake.operations("CategoryAccuracy").replace(categories.accuracy(suggestions))
+    score = lake.operations("CategoryAccuracy").replace(categories.accuracy(suggestions)).first()
+    log.info("Category accuracy is %s on %s held-out expenses", score.accuracy, score.test_rows)
     return suggestions
 
 

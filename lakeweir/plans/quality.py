@@ -7,6 +7,7 @@ from lakeweir.feeds import CARDS, EXPENSE_AMOUNTS, EXPENSE_TIMES, EXPENSES
 from lakeweir.jobs import silver
 from lakeweir.jobs.validation import FAILED_RULES, valid_records
 from lakeweir.lake import Lake
+from lakeweir.plans.period import RUN_ID
 from lakeweir.reports import files, profiles, rejects, sketches
 from lakeweir.sources.inputs import Inputs
 from lakeweir.sources.json_lines import split_lines
@@ -28,7 +29,7 @@ def source_fix_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     requests = rejects.fix_requests(_expenses(spark, data_dir), EXPENSES, "expenseid")
     requests = lake.operations("FixRequests").replace(requests)
-    lake.outbox(EXPENSES).replace(requests.where(F.col("status") == "open").drop("fixed_at", "status"))
+    lake.outbox(EXPENSES).append(requests.where(F.col("status") == "open").drop("fixed_at", "status"), RUN_ID)
     return requests
 
 

@@ -5,6 +5,7 @@ before the original goes. It can be repeated, because a file that is already at
 done. A file that another one replaces is kept under ``_moves/replaced/``, so no content is ever lost.
 """
 
+import logging
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from lakeweir.object_store import ObjectStore
 from lakeweir.operators.joins import look_up
 from lakeweir.sinks.tables import Table
 
+log = logging.getLogger(__name__)
+
 WORK_PREFIX = "_moves/"
 FAILED = "failed"
 _REPORT = "key_from string, key_to string, outcome string, tries int, error string"
@@ -44,7 +47,9 @@ class FileMover:
         report = self._carry_out(moves, records.operations("FileMoves"), run_id)
         failures = report.where(F.col("outcome") == FAILED)
         if not failures.isEmpty():
-            records.operations("MoveFailures").append(failures.withColumn("run_id", F.lit(run_id)), run_id)
+            table = records.operations("MoveFailures")
+            table.append(failures.withColumn("run_id", F.lit(run_id)), run_id)
+            log.warning("Some moves of run %s failed; see %s", run_id, table.location)
         return report
 
     def _carry_out(self, moves: DataFrame, journal: Table, run_id: str) -> DataFrame:

@@ -5,6 +5,7 @@ write is complete. A write that is repeated under the same load id is finished,
 is ever deleted or overwritten. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,8 @@ from lakeweir.functions.columns import quoted
 from lakeweir.session import default_settings
 from lakeweir.storage import StoragePath
 
+log = logging.getLogger(__name__)
+
 _COMPLETE = "_SUCCESS"
 _MOVES_AT_ONCE = 32
 # Opening a file for each partition takes longer than filling it, so small loads still use many tasks.
@@ -98,7 +101,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has any data file."""
-        return self._data_folder().has_child(self._data_prefix())
+        return self._data_folder().has_child(self._data_pattern())
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys the table does not hold yet. Only the partitions they touch are read."""
@@ -127,7 +130,7 @@ class Table:
         current = self._current_snapshot()
         if current is None:
             return []
-        appended = [path for path in self._root.children() if path.name.startswith(self._data_prefix())]
+        appended = self._root.children(self._data_pattern())
         older = [path for path in self._snapshots() if path.name < current.name]
         return [str(path) for path in appended + older]
 
@@ -147,8 +150,8 @@ class Table:
     def _data_folder(self) -> StoragePath:
         return self._current_snapshot() or self._root
 
-    def _data_prefix(self) -> str:
-        return f"{self.partition_by}=" if self.partition_by else "part-"
+    def _data_pattern(self) -> str:
+        return f"{self.partition_by}=*" if self.partition_by else "part-*"
 
     def _write(self, rows: DataFrame, folder: StoragePath) -> StoragePath:
         writer, settings = rows.write, {}
@@ -159,6 +162,7 @@ class Table:
         with default_settings(rows.sparkSession, settings):
             writer.format(self.file_format).options(**_OPTIONS[self.file_format]).save(str(folder))
         (folder / _COMPLETE).touch()
+        log.info("Wrote %s", folder)
         return folder
 
     def _publish(self, staged: StoragePath, folder: StoragePath) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.feeds import CARDS, EXPENSES
 from lakeweir.sources.file_listing import LISTING_SCHEMA
+from lakeweir.sources.json_lines import ANY_AGE
 from lakeweir.sources.notifications import NOTIFICATION_SCHEMA
 
 RECORD_ORIGIN = "file_key string, line_no bigint, delivered_at timestamp"
@@ -43,3 +44,11 @@ class Inputs:
         if SCHEMAS[name] == _FILES and table.rdd.getNumPartitions() < cores:
             return table.repartition(cores, "object_key")
         return table
+
+
+def read_stream(spark: SparkSession, name: str, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear in a folder, as a stream with the declared schema of the named table."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(folder)

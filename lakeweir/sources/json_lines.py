@@ -23,6 +23,8 @@ from lakeweir.operators.fields import OTHER_FIELDS, drop_json_paths, with_column
 from lakeweir.storage import StoragePath
 
 CORRUPT_LINE = "corrupt_line"
+# By default a file stream passes over files dated a week before the newest, which would lose backfills.
+ANY_AGE = "36500d"
 _SPLIT_START = "split_start"
 _CHARACTERS_PER_BATCH = 4_000_000
 _READ_OPTIONS = {
@@ -42,7 +44,7 @@ def stream_lines(
     spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`read_lines` as a stream. A file is new whenever it appears, however old its timestamp."""
-    reader = spark.readStream.options(**_READ_OPTIONS, maxFileAge="36500d")
+    reader = spark.readStream.options(**_READ_OPTIONS, maxFileAge=ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _keyed_lines(reader.text(folder), root or folder)

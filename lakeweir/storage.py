@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ class StoragePath:
     """A fully qualified path, reached with the session's own Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        path = self._hadoop.Path(str(location))
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(path)
 
@@ -41,17 +43,14 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def children(self) -> list[StoragePath]:
-        """What lies directly in the folder, by name, without the hidden names that Spark skips."""
-        if not self.exists():
-            return []
-        found = [self._at(status.getPath()) for status in self._files.listStatus(self._path)]
+    def children(self, pattern: str = "*") -> list[StoragePath]:
+        """What lies directly in the folder and fits a glob, by name, without the hidden names that Spark skips."""
+        found = [self._at(status.getPath()) for status in self._list(pattern)]
         by_name = {path.name: path for path in found}
         return [by_name[name] for name in sorted(by_name) if not name.startswith(("_", "."))]
 
-    def has_child(self, prefix: str) -> bool:
-        """Whether any name in the folder starts with the prefix."""
-        return bool(self._files.globStatus((self / f"{prefix}*")._path))
+    def has_child(self, pattern: str) -> bool:
+        return len(self._list(pattern)) > 0
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -63,9 +62,12 @@ class StoragePath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def _list(self, pattern: str):
+        return self._files.listStatus(self._path, self._hadoop.GlobFilter(pattern)) if self.exists() else []
+
     def _at(self, path) -> StoragePath:
-        other = object.__new__(StoragePath)
-        other._files, other._path = self._files, path
+        other = copy(self)
+        other._path = path
         return other
 
 

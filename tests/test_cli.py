@@ -1,3 +1,5 @@
+"""The commands, run on a small lake of real files."""
+
 import os
 from pathlib import Path
 

@@ -1,3 +1,5 @@
+"""Intake and promotion applied to a listing."""
+
 import re
 from datetime import timedelta
 

@@ -1,3 +1,5 @@
+"""Reading, trimming and crawling JSON lines. The corrupt lines are made up for the tests."""
+
 import json
 import random
 from collections import Counter

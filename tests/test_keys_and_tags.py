@@ -1,3 +1,5 @@
+"""Keys, tags and notifications. The malformed keys and messages are made up for the tests."""
+
 import random
 from datetime import timedelta
 from urllib.parse import unquote_plus

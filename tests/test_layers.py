@@ -1,3 +1,5 @@
+"""What the Bronze, Silver and Gold jobs store, also when they are run again."""
+
 from decimal import Decimal
 
 import pytest

@@ -45,15 +45,15 @@ def test_the_listing_has_every_file_however_the_walk_is_shared(spark, root, move
 def test_a_stopped_zone_move_is_finished_from_its_plan(root, mover, lake):
     names = ["done", "copied", "half copied", "untouched", "Delivered/twice"]
     write_files(root, {f"x/Delivered/{name}": name for name in [*names, "PlaceHolder"]})
-    job = (mover, "Delivered", "Next", lake, "run")
-    relocation.plan_zone_move(*job)
+    job = relocation.ZoneMove(mover, "Delivered", "Next", lake)
+    job.plan("run")
     write_files(root, {"x/Next/copied": "copied", "x/Next/half copied": "ha"})
     for name in ("done", "Delivered"):
         (root / "x/Delivered" / name).rename(root / "x/Next" / name)
 
     expected = {f"x/Next/{name}": name for name in names} | {"x/Delivered/PlaceHolder": "PlaceHolder"}
     for _ in range(2):
-        report = relocation.move_zone(*job)
+        report = job.run("run")
         assert rows(report.groupBy("outcome").count()) == [("already_moved", 2), ("moved", 3)]
         assert visible(read_files(root)) == expected
         assert list(read_files(root / WORK_PREFIX).values()) == ["ha"]

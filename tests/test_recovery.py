@@ -81,3 +81,14 @@ def test_what_cannot_be_read_is_accounted_for(spark):
         ("short row", "delimited", 1, None, "6"),
         ("short row", "delimited", 2, '{"id":"7","total":"8"}', None),
     ]
+
+
+def test_large_files_on_a_single_line_are_recovered_whole(spark):
+    many = RECORDS * 10_000
+    files = {
+        "array": json.dumps(many),
+        "csv": delimited(",", many),
+        "xml": "<rows>" + '<row id="1" total="2"/>' * len(many) + "</rows>",
+    }
+    counts = recovered(spark, files).dropna(subset="record").groupBy("object_key").count()
+    assert rows(counts) == [(key, len(many)) for key in files]

@@ -1,3 +1,5 @@
+"""Field rules, typed values and routing."""
+
 from decimal import Decimal
 
 import pytest

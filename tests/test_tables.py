@@ -1,3 +1,5 @@
+"""Tables whose writes can be repeated, their catalog entries, and scratch folders."""
+
 from pathlib import Path
 
 import pyarrow.parquet as pq

@@ -1,3 +1,5 @@
+"""Validation and replay. The records and the corrupt lines are made up for the tests."""
+
 import json
 import os
 from pathlib import Path
