@@ -49,17 +49,20 @@ def reached_nodes(links: DataFrame) -> DataFrame:
     ``links`` has one row ``(node, target, reached)`` per node and no cycles; a null target ends a path.
     """
     loop = LoopState(links.sparkSession)
-    nodes = loop.save(links.select("node", "target", "reached"))
+    linked, reached = F.col("target").isNotNull(), F.col("reached")
+    nodes = links.select("node", "target", "reached")
     while True:
-        frontier = nodes.where(F.col("reached") & F.col("target").isNotNull())
-        if frontier.isEmpty():
-            return nodes.where("reached").select("node")
-        hit = frontier.select(F.col("target").alias("node"), F.lit(True).alias("hit")).distinct()
-        onward = nodes.select(F.col("node").alias("target"), F.col("target").alias("onward")).dropna()
-        nodes = loop.save(
-            look_up(look_up(nodes, onward, ["target"]), hit, ["node"]).select(
-                "node", F.col("onward").alias("target"), F.coalesce("hit", "reached").alias("reached")
-            )
+        nodes = loop.save(nodes.where(linked | reached))
+        hit = nodes.where(linked & reached).select(F.col("target").alias("node"), "reached")
+        if hit.isEmpty():
+            return nodes.where(reached).select("node")
+        jumps = nodes.where(linked).select("node", "target")
+        doubled = look_up(jumps, jumps.toDF("target", "onward"), ["target"], "inner")
+        nodes = (
+            doubled.select("node", "onward")
+            .unionByName(nodes.where(reached).drop("target").unionByName(hit), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max("onward").alias("target"), F.max(reached).isNotNull().alias("reached"))
         )
 
 
