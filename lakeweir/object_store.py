@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyarrow import fs
@@ -31,6 +33,15 @@ class ObjectStore:
             raise ValueError(f"The key {key!r} leads out of the lake")
         return f"{self.root}/{key}"
 
+    def entries(self, folder: str) -> Iterator[fs.FileInfo]:
+        """What lies directly in a folder. A mounted disk is read entry by entry; other stores answer at once."""
+        path = self.path(folder)
+        if isinstance(self.files, fs.LocalFileSystem) and os.path.isdir(path):
+            with os.scandir(path) as found:
+                yield from (self.files.get_file_info(entry.path) for entry in found)
+        else:
+            yield from self.files.get_file_info(fs.FileSelector(path, allow_not_found=True))
+
     def path_for_writing(self, key: str) -> str:
         """The key's path, with its folder created."""
         path = self.path(key)

@@ -6,6 +6,7 @@ the lake's listing. Where the store publishes an inventory table, jobs can be gi
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,10 +22,11 @@ LISTING_SCHEMA = f"""
     object_key string, last_modified timestamp, size bigint, storage_class string, etag string,
     tags {TAGS_TYPE}
 """
-ENTRIES_PER_TASK = 50_000
+ENTRIES_PER_TASK = 10_000
 _ENTRIES_PER_BATCH = 10_000
 # Opening a folder takes a request, which could have returned about this many entries.
-_FOLDER_COST = 200
+_FOLDER_COST = 100
+_ENTRY = pa.struct([("object_key", pa.string()), ("micros", pa.int64()), ("size", pa.int64())])
 
 
 def list_files(
@@ -42,7 +44,9 @@ def list_files(
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _walk(store, batch["object_key"].to_pylist(), skipped, entries_per_task)
+            found = _walk(store, batch["object_key"].to_pylist(), skipped, entries_per_task)
+            while chunk := list(islice(found, _ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ENTRY))
 
     passes = []
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
@@ -74,29 +78,19 @@ def with_sha256(listing: DataFrame, store: ObjectStore) -> DataFrame:
     return spread.withColumn("sha256", digests("object_key"))
 
 
-def _walk(
-    store: ObjectStore, assigned: list[str], skip: tuple[str, ...], budget: int
-) -> Iterator[pa.RecordBatch]:
+def _walk(store: ObjectStore, assigned: list[str], skip: tuple[str, ...], budget: int) -> Iterator[tuple]:
     """List the assigned folders, then those found in them while the budget lasts; hand back the rest."""
     found: list[str] = []
     while assigned or (found and budget > 0):
         folder = (assigned or found).pop()
-        entries = store.files.get_file_info(fs.FileSelector(store.path(folder), allow_not_found=True))
-        budget -= len(entries) + _FOLDER_COST
-        files = []
-        for entry in entries:
+        budget -= _FOLDER_COST
+        for entry in store.entries(folder):
+            budget -= 1
             key = folder + entry.base_name + ("" if entry.is_file else "/")
             if key.startswith(skip):
                 continue
             if entry.is_file:
-                files.append((key, entry.mtime_ns // 1000, entry.size))
+                yield key, entry.mtime_ns // 1000, entry.size
             elif entry.type == fs.FileType.Directory:
                 found.append(key)
-        yield from _batches(files)
-    yield from _batches([(folder, None, None) for folder in found])
-
-
-def _batches(entries: list[tuple]) -> Iterator[pa.RecordBatch]:
-    entry = pa.struct([("object_key", pa.string()), ("micros", pa.int64()), ("size", pa.int64())])
-    for start in range(0, len(entries), _ENTRIES_PER_BATCH):
-        yield pa.RecordBatch.from_struct_array(pa.array(entries[start : start + _ENTRIES_PER_BATCH], entry))
+    yield from ((folder, None, None) for folder in found)

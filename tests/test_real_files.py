@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import DEFAULT, Mock
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import StreamingQueryException
 
 from lakeweir.feeds import EXPENSES
@@ -42,6 +43,13 @@ def test_the_listing_has_every_file_however_the_walk_is_shared(spark, root, move
     assert rows(found, "object_key", "size", "sha256") == sorted(expected)
 
 
+def test_a_store_that_is_no_mounted_disk_is_listed_and_moved_in_the_same_way(spark, tmp_path, lake):
+    write_files(tmp_path / "bucket", {"x/Delivered/a": "A", "x/Delivered/sub/b": "B"})
+    store = ObjectStore(fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "bucket")
+    relocation.ZoneMove(FileMover(store), "Delivered", "Next", lake).run("run")
+    assert rows(list_files(spark, store), "object_key", "size") == [("x/Next/a", 1), ("x/Next/sub/b", 1)]
+
+
 def test_a_stopped_zone_move_is_finished_from_its_plan(root, mover, lake):
     names = ["done", "copied", "half copied", "untouched", "Delivered/twice"]
     write_files(root, {f"x/Delivered/{name}": name for name in [*names, "PlaceHolder"]})

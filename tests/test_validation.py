@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lakeweir.feeds import EXPENSES
+from lakeweir.feeds import EXPENSES, Feed
 from lakeweir.jobs import replay, validation
+from lakeweir.operators import rules
 from lakeweir.operators.fields import spelled_exactly, spread_other_fields
 from lakeweir.sinks.tables import Table
 from lakeweir.sources.inputs import SCHEMAS
@@ -84,6 +85,24 @@ def test_undeclared_fields_pass_through_and_corrupt_lines_keep_their_text(spark,
     assert "oid-1" not in json.dumps(mistyped)
 
 
+def test_another_source_needs_only_a_schema_and_rules(spark, lake):
+    tolls = Feed(
+        "Toll Feed",
+        "plate string, axles int, paid boolean, gate struct<name: string, operator: string>, `lane.no` array<int>",
+        (rules.matches("plate", "[A-Z0-9-]+"), rules.between("axles", 2, 9)),
+        dropped=("gate.operator",),
+    )
+    passage = {"plate": "AB-1", "axles": 2, "paid": True, "gate": {"name": "North", "operator": "x"}, "lane.no": [1]}
+    lines = [json.dumps(passage), json.dumps(passage | {"plate": "ab", "axles": 2.5})]
+    write_files(lake.pending_folder(tolls), {"a.json": "\n".join(lines)})
+    outputs = validation.Outputs.of(lake, tolls)
+    validation.validate_folder(spark, lake.pending_folder(tolls), tolls, outputs, "run")
+
+    valid = spark.table(f"{lake.catalog_prefix}_arrival_hub.valid_toll_feed_v1")
+    assert rows(valid, "plate", "axles", "paid", "gate", "`lane.no`") == [("AB-1", 2, True, {"name": "North"}, [1])]
+    assert rows(outputs.read_rejects(), "failed_rules", "_other_fields.axles") == [("axles,plate", "2.5")]
+
+
 def test_names_beyond_the_column_limit_stay_in_the_map(spark):
     maps = [({"common": "1"},), ({"common": "2", "rare": "3"},)]
     spread = spread_other_fields(spark.createDataFrame(maps, "_other_fields map<string,string>"), max_columns=1)
