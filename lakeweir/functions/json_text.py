@@ -88,7 +88,7 @@ def as_text(value: Column) -> Column:
     """A string's unescaped text, null for null, and any other value as it was written."""
     return (
         F.when(~value.startswith('"'), F.when(value != "null", value))
-        .when(value.contains("\\"), F.try_parse_json(value).cast("string"))
+        .when(value.contains("\\"), F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")[0])
         .otherwise(F.substring_index(F.substring_index(value, '"', 2), '"', -1))
     )
 

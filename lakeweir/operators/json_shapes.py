@@ -52,7 +52,9 @@ def _structure(line: str) -> Column:
     The line is followed by a field that it cannot forge, so that trailing text changes the result.
     """
     enclosed = F.concat(F.lit('{"line":'), line, F.lit(f',"end_{uuid4().hex}":0}}'))
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(enclosed)), F.sha2(line, 256))
+    schema = F.schema_of_variant(F.try_parse_json(enclosed))
+    # Spark decodes these names in the JVM's default charset, so different ones may be garbled alike.
+    return F.coalesce(F.regexp_substr(schema, F.lit(r"\A[^\x{FFFD}]*\z")), F.sha2(line, 256))
 
 
 def _fields_of(members: Column, steps: Column) -> Column:

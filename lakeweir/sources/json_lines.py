@@ -6,6 +6,7 @@ pass over names that start with ``_`` or ``.``; a name stamped by intake never d
 """
 
 import io
+import logging
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from urllib.parse import unquote, urlsplit
@@ -22,6 +23,8 @@ from lakeweir.object_store import ObjectStore
 from lakeweir.operators.fields import OTHER_FIELDS, drop_json_paths, with_columns_once
 from lakeweir.storage import StoragePath
 
+log = logging.getLogger(__name__)
+
 CORRUPT_LINE = "corrupt_line"
 # By default a file stream passes over files dated a week before the newest, which would lose backfills.
 ANY_AGE = "36500d"
@@ -125,7 +128,10 @@ def read_json_table(spark: SparkSession, name: str, root: str | None = None) ->
 
 
 def _keyed_lines(text: DataFrame, root: str) -> DataFrame:
-    root_path = unquote(urlsplit(StoragePath(text.sparkSession, root).uri).path).rstrip("/") + "/"
+    root_uri = urlsplit(StoragePath(text.sparkSession, root).uri)
+    if root_uri.scheme == "file" and text.sparkSession._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        log.warning("Spark runs without a UTF-8 locale and will miss files under %s with non-ASCII names", root)
+    root_path = unquote(root_uri.path).rstrip("/") + "/"
     # The file's address is percent-encoded, but a plus sign in it is a plus sign.
     address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(address, r"\A[^/]*:(//[^/]*)?", "")
