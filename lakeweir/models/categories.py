@@ -37,9 +37,13 @@ def fit(expenses: DataFrame) -> DataFrame:
 
 def predict(expenses: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_category``, which is null only if the model saw no expense. ``category`` is not read."""
-    clues = expenses.select("expense_id", F.explode(F.array_append(_clues(), _ALWAYS)).alias("clue"))
+    clues = expenses.select("expense_id", F.explode(_clues()).alias("clue"))
+    # The priors are added after the join, in which they would make one key as large as all expenses.
+    priors = model.where(F.col("clue") == _ALWAYS).select("weights").scalar()
     best = (
         look_up(clues, model, ["clue"], "inner")
+        .drop("clue")
+        .unionByName(expenses.select("expense_id", priors.alias("weights")))
         .select("expense_id", F.explode("weights").alias("candidate", "weight"))
         .groupBy("expense_id", "candidate")
         .agg(F.sum("weight").alias("score"))

@@ -48,13 +48,14 @@ def overlapping_groups(records: DataFrame, record_id: str = "_id.oid") -> DataFr
     Each holder of an id is linked only to the least one, so an id in n files makes n links and not n² pairs.
     """
     holdings = records.select(F.col(record_id).alias("id"), "file_key").where(F.col("id") != "")
+    holdings = materialize(holdings.distinct())
     shared_ids = (
         holdings.groupBy("id")
         .agg(F.min("file_key").alias("least_holder"), F.max("file_key").alias("greatest_holder"))
         .where(F.col("least_holder") != F.col("greatest_holder"))
         .drop("greatest_holder")
     )
-    shared_holdings = look_up(holdings, materialize(shared_ids), ["id"], "inner").distinct()
+    shared_holdings = look_up(holdings, materialize(shared_ids), ["id"], "inner")
     links = materialize(shared_holdings.groupBy("file_key", "least_holder").count())
 
     members = connected_groups(links.select("file_key", "least_holder").toDF("a", "b")).toDF("file_key", "group_key")
