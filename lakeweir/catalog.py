@@ -17,6 +17,7 @@ class Entry:
     schema: StructType
     location: str | None
     is_external: bool
+    file_format: str | None = "parquet"
 
 
 def describe(spark: SparkSession, name: str) -> Entry | None:
@@ -25,7 +26,8 @@ def describe(spark: SparkSession, name: str) -> Entry | None:
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
     schema = StructType.fromDDL(_type_text({"name": "struct", "fields": details["columns"]}))
     location = details.get("location")
-    return Entry(schema, location and str(StoragePath(spark, location)), details["type"] == "EXTERNAL")
+    qualified, provider = location and str(StoragePath(spark, location)), details.get("provider")
+    return Entry(schema, qualified, details["type"] == "EXTERNAL", provider and provider.lower())
 
 
 def declare(
@@ -58,6 +60,11 @@ def set_location(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
 
 
+def set_option(spark: SparkSession, name: str, option: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ({_literal(option)} = {_literal(value)})")
+    spark.catalog.refreshTable(name)
+
+
 def add_columns(spark: SparkSession, name: str, columns: StructType) -> None:
     if columns.fields:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns.toNullable().toDDL()})")

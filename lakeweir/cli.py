@@ -10,9 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir import plans
-from lakeweir.feeds import CARDS, EXPENSES, FEEDS
+from lakeweir.feeds import EXPENSES, FEEDS
 from lakeweir.functions import utc
-from lakeweir.jobs import arrivals, compaction, crawler, intake, promotion, refresh, relocation, replay, validation
+from lakeweir.jobs import (
+    arrivals,
+    compaction,
+    crawler,
+    intake,
+    promotion,
+    refresh,
+    relocation,
+    replay,
+    silver,
+    validation,
+    withdrawal,
+)
 from lakeweir.lake import Lake
 from lakeweir.object_store import ObjectStore
 from lakeweir.session import build_session
@@ -20,7 +32,6 @@ from lakeweir.sinks.file_moves import FileMover
 from lakeweir.sources.inputs import read_stream
 from lakeweir.storage import scratch_scope
 from lakeweir.streaming.intake import decisions, start_routing
-from lakeweir.streaming.validation import validate_pending_folder
 
 log = logging.getLogger("lakeweir")
 
@@ -36,15 +47,15 @@ def run_arrivals(lake: Lake, options: Options) -> DataFrame:
 
 
 def run_intake(lake: Lake, options: Options) -> DataFrame:
-    """Apply intake to a listing, from a table of object-created messages."""
-    notifications, listing = map(lake.spark.read.parquet, (options.notifications, options.listing))
-    allowed = _allowed(lake, options)
+    """Apply intake to a given listing or the lake's last one, from a table of object-created messages."""
+    listing = lake.spark.read.parquet(options.listing) if options.listing else lake.listing().read()
+    notifications, allowed = lake.spark.read.parquet(options.notifications), _allowed(lake, options)
     result = intake.run_intake(notifications, listing, allowed, lake, _run_id(options), _policy(options))
     return result.plan.groupBy("status", "action").count()
 
 
 def run_routing(lake: Lake, options: Options) -> DataFrame:
-    """Route and move each file whose object-created message has appeared in a folder."""
+    """Route, tag and move each file whose object-created message has appeared in a folder."""
     messages = read_stream(lake.spark, "object_notifications", options.notifications)
     mover = FileMover(ObjectStore.at(lake.spark, lake.root))
     start_routing(messages, _allowed(lake, options), lake, options.every, _policy(options), mover).awaitTermination()
@@ -52,21 +63,24 @@ def run_routing(lake: Lake, options: Options) -> DataFrame:
 
 
 def run_promotion(lake: Lake, options: Options) -> DataFrame:
-    """Apply promotion to a listing."""
-    listing, allowed = lake.spark.read.parquet(options.listing), _allowed(lake, options)
-    result = promotion.run_promotion(listing, allowed, lake, options.run_time, options.delay, options.match)
-    return result.plan.groupBy("action").count()
+    """Tag and move the files that have settled under a prefix, or apply that to a listing."""
+    allowed, settings = _allowed(lake, options), (options.run_time, options.delay, options.match)
+    if options.listing:
+        plan = promotion.run_promotion(lake.spark.read.parquet(options.listing), allowed, lake, *settings).plan
+    else:
+        plan = promotion.promote_files(lake, allowed, *settings, options.prefix or promotion.WAITING_PREFIX)
+    return plan.groupBy("action").count()
 
 
 def run_validation(lake: Lake, options: Options) -> DataFrame:
-    """Validate a source's new pending files, or all records of a catalog table."""
+    """Validate a source's new pending files, found by its folder or by a catalog table."""
     feed = FEEDS[options.source]
     outputs = validation.Outputs.of(lake, feed)
     if options.table:
-        validation.validate_table(lake.spark, options.table, feed, outputs, _run_id(options))
+        validation.validate_table(lake.spark, options.table, feed, outputs, _run_id(options), lake.root)
     else:
-        validate_pending_folder(lake, feed, _run_id(options))
-    return outputs.read("run_id string").groupBy("route").count()
+        validation.validate_pending_folder(lake, feed, _run_id(options))
+    return outputs.read(validation.ORIGIN_FIELD).groupBy("route").count()
 
 
 def run_crawler(lake: Lake, options: Options) -> DataFrame:
@@ -91,14 +105,24 @@ def run_compaction(lake: Lake, options: Options) -> DataFrame:
 def run_zone_move(lake: Lake, options: Options) -> DataFrame:
     """Move all files but the placeholders from one zone folder to another."""
     mover = FileMover(ObjectStore.at(lake.spark, lake.root))
-    report = relocation.ZoneMove(mover, options.from_zone, options.to_zone, lake).run(_run_id(options))
+    report = relocation.ZoneMove(mover, options.from_zone, options.to_zone, lake, options.prefix).run(_run_id(options))
     return report.groupBy("outcome").count()
 
 
 def run_layers(lake: Lake, options: Options) -> DataFrame:
-    """Rebuild Bronze, Silver and Gold from the valid tables."""
-    refresh.refresh_layers(refresh.validated(lake, EXPENSES), refresh.validated(lake, CARDS), lake)
-    return refresh.table_sizes(lake)
+    """Add new pending files to Bronze, and rebuild Silver and Gold from the valid tables."""
+    return refresh.table_sizes(refresh.refresh_from_files(lake), lake)
+
+
+def run_withdrawal(lake: Lake, options: Options) -> DataFrame:
+    """Take the records of wrongly loaded expense files out of the valid table and the current expenses."""
+    tables, files = (lake.valid(EXPENSES), lake.silver(EXPENSES.source_id)), lake.spark.read.text(options.files)
+    return withdrawal.withdraw_files(*tables, files.toDF("file_key"), _run_id(options)).groupBy("change").count()
+
+
+def run_lookup(lake: Lake, options: Options) -> DataFrame:
+    """Show every expense's state at a past time, from the Silver history."""
+    return silver.expenses_as_of(lake.silver("ExpenseHistory").read(), options.time)
 
 
 def run_sql(lake: Lake, options: Options) -> DataFrame:
@@ -124,25 +148,30 @@ _OPTIONS = {
     "--delay": {"type": minutes, "default": promotion.PROMOTION_DELAY, "help": "minutes that a file must rest"},
     "--every": {"type": minutes, "help": "keep running, with this many minutes between batches"},
     "--notifications": {"required": True, "help": "Parquet table of object-created messages"},
-    "--listing": {"required": True, "help": "Parquet table of stored objects"},
+    "--listing": {"help": "Parquet table of stored objects"},
+    "--prefix": {"help": "list only the keys that start like this; default the zone's folder in the hub"},
+    "--files": {"required": True, "help": "text file with one object key per line"},
     "--source": {"choices": list(FEEDS), "default": EXPENSES.source_id},
     "--table": {"help": "catalog table of pending records"},
     "--sample": {"type": int, "help": "read only this many files per folder"},
     "--from-zone": {"required": True},
     "--to-zone": {"required": True},
+    "time": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless stated"},
     "query": {},
 }
 _COMMANDS: dict[str, tuple[Callable[[Lake, Options], DataFrame], list[str]]] = {
     "arrivals": (run_arrivals, ["--sources", "--match", "--delay"]),
     "intake": (run_intake, ["--notifications", "--listing", "--sources", "--match"]),
     "route": (run_routing, ["--notifications", "--sources", "--match", "--every"]),
-    "promote": (run_promotion, ["--listing", "--sources", "--match", "--delay"]),
+    "promote": (run_promotion, ["--prefix", "--listing", "--sources", "--match", "--delay"]),
     "validate": (run_validation, ["--source", "--table"]),
     "crawl": (run_crawler, ["--source", "--sample"]),
     "replay": (run_replay, []),
     "compact": (run_compaction, ["--source"]),
-    "move-zone": (run_zone_move, ["--from-zone", "--to-zone"]),
+    "move-zone": (run_zone_move, ["--from-zone", "--to-zone", "--prefix"]),
     "layers": (run_layers, []),
+    "withdraw": (run_withdrawal, ["--files"]),
+    "as-of": (run_lookup, ["time"]),
     "sql": (run_sql, ["query"]),
 }
 

@@ -1,8 +1,9 @@
 """Looking into JSON objects whose fields are not known beforehand, without changing their values.
 
 Spark's own readers are too forgiving for validation: they ignore text after the closing brace,
-rewrite ``1.50`` as ``1.5``, and cannot tell ``"1"`` from ``1`` in a text column. Here Spark's parser
-checks the grammar and gives the names, and one pattern cuts out each value as it was written.
+rewrite ``1.50`` as ``1.5``, and cannot tell ``"1"`` from ``1`` in a text column. They are also too strict,
+refusing deep nesting and long numbers. So Spark's parser and one pattern take the usual, shallow line
+apart, and whatever they refuse gets a slower second opinion that has no limits.
 """
 
 from functools import reduce
@@ -13,49 +14,77 @@ from pyspark.sql import types as T
 
 from lakeweir.functions.columns import ColumnOrName, bind, column, first_label
 
-MAX_NESTING = 64
-
-# The patterns also refuse what the parser tolerates: single quotes, and control characters in strings.
-_SPACE = r"[ \t\r\n]*"
-_STRING = r'"(?>[^"\\\x00-\x1f]*)(?:\\["\\/bfnrtu][^"\\\x00-\x1f]*)*+"'
-_BRACKETS = reduce(
-    lambda inner, _: rf"""[\[{{](?:[^\[\]{{}}"']+|{_STRING}|{inner})*+[\]}}]""", range(MAX_NESTING), "(?!)"
-)
-_VALUE = rf"{_STRING}|[-+.\w]++|{_BRACKETS}"
-_MEMBER = rf"\G{_SPACE}[{{,]{_SPACE}{_STRING}{_SPACE}:{_SPACE}({_VALUE}){_SPACE}(?=,|\}}{_SPACE}\z)"
-_EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
+# The patterns also refuse what Spark's parser tolerates: single quotes, and control characters in strings.
+STRING = r'"(?>[^"\\\x00-\x1f]*)(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*+"'
+TOKEN = rf"{STRING}|[\[\]{{}}:,]|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|true|false|null"
+_BLANKS = " \t\r\n"
+_SPACE = r"[ \t\r\n]*+"
+_SHALLOW = reduce(lambda inner, _: rf"""[\[{{](?:[^\[\]{{}}"']+|{STRING}|{inner})*+[\]}}]""", range(6), "(?!)")
+_MEMBER = rf"\G{_SPACE}[{{,]{_SPACE}{STRING}{_SPACE}:{_SPACE}({STRING}|[-+.\w]++|{_SHALLOW}){_SPACE}(?=,|\}}{_SPACE}\z)"
+
+# The grammar: for what an open bracket awaits and the next token, what takes its place on the stack. An object
+# awaits its First name, a Name, a Colon, a Value or its Rest; an array its Head, an Element or its Tail.
+# A token is written as its first character, with 0 for any number, boolean or null.
+_GRAMMAR = """
+    F"=C F}= N"=C C:=V V"=R V0=R V{=FR V[=HR R,=N R}=
+    H]= H"=T H0=T H{=FT H[=HT E"=T E0=T E{=FT E[=HT T,=E T]=
+"""
 
 
 def members(text: ColumnOrName) -> Column:
     """A map from each field's name to its value as written; the last one if a name is repeated.
 
-    Null unless the text is exactly one valid JSON object nested at most ``MAX_NESTING`` deep.
+    Null unless the text is exactly one valid JSON object.
     """
     text = column(text)
 
-    def pair_up(parts: Column) -> Column:
+    def as_map(parts: Column) -> Column:
         names, values = parts["names"], parts["values"]
         distinct = F.array_distinct(names)
         last_values = F.transform(
             distinct, lambda name: F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
         )
-        whole = F.when(F.size(names) == 0, text.rlike(_EMPTY_OBJECT)).otherwise(F.size(names) == F.size(values))
-        kept = F.when(F.size(distinct) == F.size(names), F.map_from_arrays(names, values))
-        return F.when(whole, kept.otherwise(F.map_from_arrays(distinct, last_values)))
+        without_repeats = F.when(F.size(distinct) == F.size(names), F.map_from_arrays(names, values))
+        return without_repeats.otherwise(F.map_from_arrays(distinct, last_values))
+
+    def if_whole(parts: Column) -> Column:
+        return F.when(F.size(parts["names"]) == F.nullif(F.size(parts["values"]), F.lit(0)), parts)
 
-    parts = F.struct(
+    shallow = F.struct(
         F.json_object_keys(text).alias("names"),
         F.regexp_extract_all(text, F.lit(_MEMBER), 1).alias("values"),
     )
-    return bind(parts, pair_up)
+    return bind(F.coalesce(bind(shallow, if_whole), bind(F.btrim(text, F.lit(_BLANKS)), _parts_at_any_depth)), as_map)
 
 
-def pieces_of(text: ColumnOrName) -> Column:
-    """Cut any text into its outermost objects and the stray lines between them.
+def _parts_at_any_depth(text: Column) -> Column:
+    """The ``names`` and ``values`` of an object without blanks around it, by folding the grammar over its tokens."""
+    grammar = F.str_to_map(F.lit(" ".join(_GRAMMAR.split())), F.lit(" "), F.lit("="))
 
-    The objects may stand on one line each, be indented over many, or be the elements of an array.
-    """
-    return F.regexp_extract_all(text, F.lit(rf"\G[\s,\[\]]*+((?=\{{){_BRACKETS}|[^\r\n]+)"), 1)
+    def state(stack: Column, read: Column, cuts: Column) -> Column:
+        return F.struct(stack.alias("stack"), read.alias("read"), cuts.alias("cuts"))
+
+    def step(so_far: Column, token: Column) -> Column:
+        stack, read, cuts = so_far["stack"], so_far["read"] + 1, so_far["cuts"]
+        kind = F.translate(F.left(F.ltrim(token, F.lit(_BLANKS)), F.lit(1)), "-123456789tfn", "0" * 13)
+        awaited = F.try_element_at(grammar, F.concat(F.left(stack, F.lit(1)), kind))
+        ends_a_member = F.when(stack == "R", F.array_append(cuts, read))
+        return state(F.concat(awaited, F.substr(stack, F.lit(2))), read, ends_a_member.otherwise(cuts))
+
+    def parts(tokens: Column) -> Column:
+        def value(cut: Column, next_cut: Column) -> Column:
+            return F.ltrim(F.array_join(F.slice(tokens, cut + 3, next_cut - cut - 3), ""), F.lit(_BLANKS))
+
+        def finish(end: Column) -> Column:
+            firsts, nexts = (F.slice(end["cuts"], start, F.size(end["cuts"]) - 1) for start in (1, 2))
+            names = F.transform(firsts, lambda cut: as_text(F.ltrim(tokens[cut], F.lit(_BLANKS))))
+            whole = (end["stack"] == "") & (F.length(F.array_join(tokens, "")) == F.length(text) - 1)
+            return F.when(whole, F.struct(names.alias("names"), F.zip_with(firsts, nexts, value).alias("values")))
+
+        return F.aggregate(tokens, state(F.lit("F"), F.lit(0), F.lit([0])), step, finish)
+
+    after_the_brace = F.regexp_extract_all(F.substr(text, F.lit(2)), F.lit(rf"\G{_SPACE}(?:{TOKEN})"), 0)
+    return F.when(text.startswith("{") & text.endswith("}"), bind(after_the_brace, parts))
 
 
 def object_text(fields: Column) -> Column:

@@ -1,7 +1,6 @@
 """The whole way of real files: from the landing zone through intake and promotion to the valid table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,20 +10,17 @@ from lakeweir import zones
 from lakeweir.feeds import EXPENSES, Feed
 from lakeweir.functions import keys, utc
 from lakeweir.jobs import intake, promotion
-from lakeweir.jobs.validation import Outputs
-from lakeweir.lake import BRONZE, GOLD, OPERATIONS, SILVER, Lake
+from lakeweir.jobs.validation import ORIGIN, ORIGIN_FIELD, Outputs, validate_pending_folder
+from lakeweir.lake import Lake
 from lakeweir.object_store import ObjectStore
 from lakeweir.operators.listing import apply_moves
 from lakeweir.reports.valid_table import sum_of_amounts
-from lakeweir.sinks.file_moves import FAILED, WORK_PREFIX, FileMover
+from lakeweir.sinks.file_moves import FileMover
+from lakeweir.sinks.file_tags import move_and_tag
 from lakeweir.sources.file_listing import list_files
-from lakeweir.streaming.validation import validate_pending_folder
+from lakeweir.storage import materialize
 
-_TABLE_FOLDERS = (
-    WORK_PREFIX,
-    f"{zones.HUB}/{zones.VALIDATED}/",
-    *[f"{zones.LAKE}/{layer}/" for layer in (BRONZE, SILVER, GOLD, OPERATIONS)],
-)
+_WAITING = (f"{zones.HUB}/{zones.DELIVERED}/", promotion.WAITING_PREFIX)
 
 
 def run_arrivals(
@@ -40,27 +36,34 @@ def run_arrivals(
     """Run intake, promotion and the validation of each feed on the files under the lake's root.
 
     Gives each file's ``object_key`` before the run, its ``final_key`` and the ``zone`` it was moved to, if any.
-    Tags are kept in the lake's listing table, since not every store has tags of its own. The root is
-    listed unless an ``inventory`` of its files is given, which is faster for a very large folder.
+    The hub's landing zone and the folder of files that wait for promotion are listed, and no history. An
+    ``inventory`` takes the place of that listing: it is faster for a very large folder, and may cover other hubs.
 
     Each stage stores its plan before it moves a file, so running again with the same ``run_time`` after
     a stop ends in the same state. A file that cannot be moved is reported in the ``MoveFailures`` table and
     stays where it is for the next run.
     """
-    run = _Run(lake, utc.run_id(run_time), mover or FileMover(ObjectStore.at(lake.spark, lake.root)))
-    found = run.starting_listing(feeds, inventory)
+    mover, run_id = mover or FileMover(ObjectStore.at(lake.spark, lake.root)), utc.run_id(run_time)
+    journal = lake.journal("Arrivals")
+
+    def carry_out(stage: str, listing: DataFrame, changes: DataFrame) -> DataFrame:
+        return apply_moves(listing, move_and_tag(changes, mover, lake, f"{stage}-{run_id}")).listing
+
+    found = list_files(lake.spark, mover.store, _WAITING) if inventory is None else inventory
+    found = journal.keep_aside(found.select("object_key", "last_modified", "tags"), f"found-{run_id}")
 
     landed = found.where(keys.in_landing_zone()).withColumnRenamed("last_modified", "event_time")
-    accepted = lake.operations("IntakePlan").replace(intake.plan_intake(landed, found, allowed, policy), run.id)
-    intake.record_errors(accepted, lake, run.id)
-    after_intake = run.carry_out("intake", found, intake.listing_changes(accepted))
+    accepted = intake.plan_intake(landed, found, allowed, policy).join(found, "object_key")
+    accepted = journal.keep_aside(accepted, f"intake-{run_id}")
+    intake.record_errors(accepted, lake, run_id)
+    after_intake = materialize(carry_out("intake", found, intake.listing_changes(accepted, "tags")))
 
     settled = promotion.plan_promotion(after_intake, allowed, run_time, delay, policy.match)
-    settled = lake.operations("PromotionPlan").replace(settled, run.id)
-    after_promotion = run.carry_out("promotion", after_intake, promotion.listing_changes(settled))
+    settled = journal.keep_aside(settled.join(after_intake, "object_key"), f"promotion-{run_id}")
+    after_promotion = carry_out("promotion", after_intake, promotion.listing_changes(settled, "tags"))
 
     for feed in feeds:
-        validate_pending_folder(lake, feed, run.id)
+        validate_pending_folder(lake, feed, run_id)
 
     ends = found.select("object_key", F.col("object_key").alias("final_key"))
     for listing in (after_intake, after_promotion):
@@ -74,42 +77,11 @@ def run_arrivals(
 def account_for_files(journeys: DataFrame, outputs: Outputs) -> DataFrame:
     """What became of each delivered file of a run: its zone, its records and the sum of their totals."""
     valid = F.col("route") == "valid"
-    records = outputs.read("object_key string, total string")
-    per_file = records.groupBy(F.col("object_key").alias("final_key")).agg(
+    records = outputs.read(f"{ORIGIN_FIELD}, total string")
+    per_file = records.groupBy(F.col(f"{ORIGIN}.object_key").alias("final_key")).agg(
         F.count_if(valid).alias("valid_records"),
         F.count_if(~valid).alias("rejected_records"),
         sum_of_amounts(F.when(valid, F.col("total"))).alias("sum_total_amt"),
     )
     accounts = journeys.join(per_file, "final_key", "left").drop("final_key")
     return accounts.fillna({"zone": zones.DELIVERED, "valid_records": 0, "rejected_records": 0})
-
-
-@dataclass(frozen=True)
-class _Run:
-    lake: Lake
-    id: str
-    mover: FileMover
-
-    def starting_listing(self, feeds: Sequence[Feed], found: DataFrame | None) -> DataFrame:
-        """The files as they lay when this run first started, with the tags that earlier runs gave them."""
-        listing, load_id = self.lake.listing(), f"found-{self.id}"
-        if (stored := listing.read_snapshot(load_id)) is not None:
-            return stored
-        if found is None:
-            reject_folders = [f"{zones.HUB}/{zones.REJECTED}/{feed.source_id}/" for feed in feeds]
-            rejected_records = [folder + start for folder in reject_folders for start in ("part-", "_", ".")]
-            found = list_files(self.lake.spark, self.mover.store, skip=[*_TABLE_FOLDERS, *rejected_records])
-        if listing.exists():
-            earlier = listing.read().select("object_key", F.col("tags").alias("earlier_tags"))
-            found = found.join(earlier, "object_key", "left")
-            found = found.withColumn("tags", F.coalesce("earlier_tags", "tags")).drop("earlier_tags")
-        return listing.replace(found, load_id)
-
-    def carry_out(self, stage: str, listing: DataFrame, changes: DataFrame) -> DataFrame:
-        """Move the files, then store and give the listing with the new tags and the moves that worked."""
-        load_id = f"{stage}-{self.id}"
-        moves = changes.withColumnRenamed("object_key", "key_from")
-        report = self.mover.run(moves, self.lake, load_id)
-        done = report.where(F.col("outcome") != FAILED).select(F.col("key_from").alias("object_key"), "key_to")
-        moved = apply_moves(listing, changes.drop("key_to").join(done, "object_key", "left"))
-        return self.lake.listing().replace(moved.listing, load_id)

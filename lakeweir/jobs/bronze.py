@@ -8,7 +8,7 @@ from lakeweir.functions import utc, values
 from lakeweir.jobs.validation import rejected_records, valid_records
 from lakeweir.lake import Lake
 
-_DATED_SETS = {"ValidatedData": valid_records, "RejectedData": rejected_records}
+DATED_SETS = {"ValidatedData": valid_records, "RejectedData": rejected_records}
 
 
 def archive_raw(records: DataFrame, feed: Feed, lake: Lake) -> None:
@@ -38,15 +38,23 @@ def load_by_transaction_date(records: DataFrame, feed: Feed, lake: Lake, load_id
     A load only adds files to the dates it has records for. Repeating a ``load_id`` doubles nothing.
     """
     dated = records.withColumns({"load_id": F.lit(load_id), "txn_dt": values.leading_day("time")})
-    for dataset, select in _DATED_SETS.items():
+    for dataset, select in DATED_SETS.items():
         lake.bronze_dated(dataset).append(select(dated, feed), load_id)
 
 
+def add_by_transaction_date(records: DataFrame, feed: Feed, lake: Lake) -> None:
+    """Like :func:`load_by_transaction_date`, for records of which the datasets may hold some already."""
+    dated = records.withColumn("txn_dt", values.leading_day("time"))
+    for dataset, select in DATED_SETS.items():
+        table = lake.bronze_dated(dataset)
+        table.append(table.unseen(select(dated, feed), ["txn_dt", "file_key", "line_no"]))
+
+
 def transaction_date_contents(lake: Lake, load_id: str) -> DataFrame:
     """How many records each dataset holds for each date, and how many of them one load added."""
     valid, rejected = (
         lake.bronze_dated(dataset).read().select(F.lit(dataset).alias("dataset"), "txn_dt", "load_id")
-        for dataset in _DATED_SETS
+        for dataset in DATED_SETS
     )
     return (
         valid.unionByName(rejected)

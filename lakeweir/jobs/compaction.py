@@ -1,23 +1,34 @@
 """Compaction: rewrite the many small files that frequent runs leave in a table into few large ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeweir.functions import keys
+from lakeweir.session import default_settings
 from lakeweir.sinks.tables import Table
+from lakeweir.storage import materialize
 
 RECORDS_PER_FILE = 500_000
 
 
 def compact(table: Table, records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
-    """Compact a table, unless it has few enough files already, and read it back.
+    """Merge a table's files of fewer than ``records_per_file`` records, and read the table back.
 
-    The table keeps its name, columns and format. It switches to the new files only when they are all
-    written, so a stop leaves it complete. Rows are dealt out evenly, whatever their values; the files of a
-    partitioned table are sized by the table's own write.
+    Full files are left alone, as are partitions in which merging would save no file. The table keeps its name,
+    folder, columns and format, and a stop leaves it complete.
     """
-    records = table.read()
-    partitions = records.groupBy(*filter(None, [table.partition_by])).count()
-    needed = partitions.agg(F.sum(F.ceil(F.col("count") / records_per_file))).first()[0] or 1
-    if len(records.inputFiles()) <= needed:
-        return records
-    return table.replace(records if table.partition_by else records.repartition(needed))
+    counts = table.read().groupBy(table.file_of_row()).count()
+    small = table.files().join(counts, "file", "left").fillna(0).where(F.col("count") < records_per_file)
+    partition = Window.partitionBy(keys.folder("file"))
+    needed = F.greatest(F.ceil(F.sum("count").over(partition) / records_per_file), F.lit(1))
+    judged = small.select("file", needed.alias("needed"), F.count("*").over(partition).alias("present"))
+    merged = materialize(judged.where(F.col("present") > F.col("needed")))
+
+    if (any_file := merged.first()) is not None:
+        records = table.read_files(merged)
+        if table.partition_by:
+            with default_settings(table.spark, {"spark.sql.files.maxRecordsPerFile": str(records_per_file)}):
+                table.swap(merged, records)
+        else:
+            table.swap(merged, records.repartition(any_file.needed))
+    return table.read()

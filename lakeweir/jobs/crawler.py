@@ -11,12 +11,12 @@ from lakeweir.functions import keys
 from lakeweir.functions.columns import first_label
 from lakeweir.object_store import ObjectStore
 from lakeweir.operators.json_shapes import count_shapes, dotted
-from lakeweir.session import reading_small_files
 from lakeweir.sources.file_listing import list_files
 from lakeweir.sources.json_lines import declare_json_table, read_lines, read_listed_lines
 from lakeweir.storage import materialize
 
-MAX_TABLE_FIELDS = 20_000
+# Spark walks a schema recursively. An object below this depth is declared as a column of its JSON text.
+_STRUCT_DEPTH = 32
 _LEAF_TYPES = {
     "bigint": T.LongType(),
     "double": T.DoubleType(),
@@ -27,8 +27,7 @@ _LEAF_TYPES = {
 
 def crawl(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """Register or update the table from every line in the folder. Gives each ``path`` and its ``data_type``."""
-    with reading_small_files(spark):
-        fields = discover_fields(read_lines(spark, folder).select("line"))
+    fields = discover_fields(read_lines(spark, folder).select("line"))
     declare_json_table(spark, table_name, folder, table_schema(fields))
     return fields.select("path", "data_type").distinct()
 
@@ -42,7 +41,7 @@ def crawl_sample(spark: SparkSession, folder: str, table_name: str, files_per_fo
     # Spark keeps only each task's first rows per folder before it shuffles them for this window.
     place = F.row_number().over(Window.partitionBy(keys.folder()).orderBy("object_key"))
     sample = list_files(spark, store).withColumn("place", place).where(F.col("place") <= files_per_folder)
-    fields = discover_fields(read_listed_lines(sample, store))
+    fields = discover_fields(read_listed_lines(sample, store).drop("position"))
     declare_json_table(spark, table_name, folder, table_schema(fields))
     return fields.groupBy("path", "data_type").agg(F.count_distinct("object_key").alias("sample_files"))
 
@@ -58,18 +57,22 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     found = shapes.select(*by, F.inline("shape")).select(*by, "steps", dotted(F.col("steps")).alias("path"), "kind")
     found = materialize(found.distinct())
 
-    leaves = _typed_paths(found).where(F.col("data_type") != "struct")
-    ancestors = F.transform("steps", lambda _, depth: F.when(depth > 0, dotted(F.slice("steps", 1, depth))))
-    below_leaves = found.select("steps", F.explode(ancestors).alias("path")).join(leaves, "path", "left_semi")
-    entered = found.join(below_leaves.select("steps"), "steps", "left_anti")
-    return materialize(entered.drop("kind").distinct().join(_typed_paths(entered), "path"))
+    sometimes_objects = found.where(F.col("kind") == "object")
+    mixed = _typed_paths(found).where(F.col("data_type") != "struct").join(sometimes_objects, "path", "left_semi")
+
+    def lies_below(path: Column) -> Column:
+        is_ancestor = F.transform("steps", lambda _, depth: (depth > 0) & (dotted(F.slice("steps", 1, depth)) == path))
+        return F.col("path").startswith(path) & F.array_contains(is_ancestor, True)
+
+    # These are some of the schema's own fields, which all have to fit in one catalog entry.
+    closed = F.lit([row.path for row in mixed.collect()]).cast("array<string>")
+    entered = found.where(~F.exists(closed, lies_below))
+    return entered.drop("kind").distinct().join(_typed_paths(entered), "path")
 
 
 def table_schema(fields: DataFrame) -> T.StructType:
     """The Spark schema of discovered fields. Of names that differ only in case it can hold just one."""
-    rows = fields.select("steps", "data_type").distinct().take(MAX_TABLE_FIELDS + 1)
-    if len(rows) > MAX_TABLE_FIELDS:
-        raise ValueError(f"Found over {MAX_TABLE_FIELDS} fields; the source seems to use data as field names")
+    rows = fields.where(F.size("steps") <= _STRUCT_DEPTH).select("steps", "data_type").distinct().collect()
     children = defaultdict(dict)
     for row in sorted(rows):
         children[tuple(row.steps[:-1])][row.steps[-1].lower()] = row

@@ -101,13 +101,14 @@ def plan_intake(
     )
 
 
-def listing_changes(plan: DataFrame) -> DataFrame:
+def listing_changes(plan: DataFrame, *other_columns: str) -> DataFrame:
     """The tags and moves of a plan, in the form that :func:`apply_moves` takes."""
     return plan.where(F.col("action").isin("tagged", "moved")).select(
         "object_key",
         F.when(F.col("action") == "moved", F.col("dest_key")).alias("key_to"),
         F.col("status").alias("new_status"),
         F.col("object_key").alias("precedence"),
+        *other_columns,
     )
 
 

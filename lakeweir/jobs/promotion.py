@@ -3,6 +3,7 @@
 The delay gives a source time to finish writing before anything reads the file.
 """
 
+import zlib
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -13,10 +14,15 @@ from lakeweir import zones
 from lakeweir.functions import keys, tags, utc
 from lakeweir.functions.columns import first_label
 from lakeweir.lake import Lake
+from lakeweir.object_store import ObjectStore
 from lakeweir.operators.allow_list import Match, mark_allowed
 from lakeweir.operators.listing import apply_moves, settled_files
+from lakeweir.sinks.file_moves import FileMover
+from lakeweir.sinks.file_tags import move_and_tag
+from lakeweir.sources.file_listing import list_settled_files
 
 PROMOTION_DELAY = timedelta(minutes=2)
+WAITING_PREFIX = f"{zones.HUB}/{zones.PENDING_SELECTION}/"
 
 
 @dataclass(frozen=True)
@@ -31,13 +37,14 @@ def plan_promotion(
     run_time: datetime,
     delay: timedelta = PROMOTION_DELAY,
     match: Match = "exact",
+    prefix: str = WAITING_PREFIX,
 ) -> DataFrame:
     """The ``action``, ``final_key`` and ``process_status`` of each settled file.
 
     Source and extension are checked again, because anyone may have put a file here; one that fails is
     ignored. A file keeps its stamped name but not its sub-folders.
     """
-    settled = settled_files(listing, run_time, delay, f"{zones.HUB}/{zones.PENDING_SELECTION}/")
+    settled = settled_files(listing, run_time, delay, prefix)
     checked = mark_allowed(settled.withColumn("source_id", keys.source_id()), allowed, match).withColumn(
         "action",
         first_label("moved", ignored=~(F.col("allowed") & keys.is_json()), tagged=keys.is_placeholder()),
@@ -53,13 +60,14 @@ def plan_promotion(
     )
 
 
-def listing_changes(plan: DataFrame) -> DataFrame:
+def listing_changes(plan: DataFrame, *other_columns: str) -> DataFrame:
     """The tags and moves of a plan, in the form that :func:`apply_moves` takes."""
     return plan.where(F.col("action") != "ignored").select(
         "object_key",
         F.when(F.col("action") == "moved", F.col("final_key")).alias("key_to"),
         F.col("process_status").alias("new_status"),
         F.col("object_key").alias("precedence"),
+        *other_columns,
     )
 
 
@@ -77,3 +85,27 @@ def run_promotion(
     plan = output.operations("PromotionPlan").replace(planned, run_id)
     moved = apply_moves(listing, listing_changes(plan)).listing
     return PromotionResult(plan, output.listing().replace(moved, f"promotion-{run_id}"))
+
+
+def promote_files(
+    lake: Lake,
+    allowed: DataFrame,
+    run_time: datetime,
+    delay: timedelta = PROMOTION_DELAY,
+    match: Match = "exact",
+    prefix: str = WAITING_PREFIX,
+    mover: FileMover | None = None,
+) -> DataFrame:
+    """List the real files under a prefix, and tag and move those that have settled. Nothing else is listed.
+
+    Gives each settled file with its ``last_modified_iso``, ``size``, ``action`` and ``final_key``. That plan is stored
+    before any file moves, so running again with the same ``run_time`` ends with the same files and tags.
+    """
+    mover, run_id = mover or FileMover(ObjectStore.at(lake.spark, lake.root)), utc.run_id(run_time)
+    settled = list_settled_files(lake.spark, mover.store, prefix, run_time, delay)
+    planned = plan_promotion(settled, allowed, run_time, delay, match, prefix).join(settled, "object_key")
+    # Runs for different prefixes may share a run time.
+    load_id = f"promotion-{run_id}-{zlib.crc32(prefix.encode()):08x}"
+    plan = lake.journal("Promotion").keep_aside(planned, load_id)
+    move_and_tag(listing_changes(plan, "tags"), mover, lake, load_id)
+    return plan.select("object_key", "last_modified_iso", "size", "action", "final_key")

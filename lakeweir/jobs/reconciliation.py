@@ -11,6 +11,9 @@ from lakeweir.lake import Lake
 from lakeweir.operators.joins import look_up
 from lakeweir.operators.sequences import Sequences, following, previous, total_so_far
 
+# What :func:`unify` needs of each source, apart from its id.
+EXPENSE_COLUMNS = ("transaction_id", "card", "spent_at", "currency", "category", "seller", "total")
+CARD_COLUMNS = ("card", "spent_at", "currency", "merchant", "amount")
 MATCH_WINDOW = timedelta(hours=72)
 _PURCHASE = ["card", "currency", "amount"]
 # The order of the points that fall on one instant, which makes both ends of the window inclusive.

@@ -15,6 +15,7 @@ from lakeweir.jobs import intake
 from lakeweir.jobs.validation import CORRUPT, FAILED_RULES, judge_lines
 from lakeweir.operators.fields import with_columns_once
 from lakeweir.operators.joins import look_up
+from lakeweir.operators.json_shapes import pieces_of
 from lakeweir.operators.rules import AMOUNT_PATTERN
 from lakeweir.sources.json_lines import lines_of, split_lines
 from lakeweir.storage import materialize
@@ -85,7 +86,7 @@ def _with_format(files: DataFrame) -> DataFrame:
     content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     probed = with_columns_once(
         files,
-        objects=json_text.pieces_of(content),
+        objects=pieces_of(content),
         elements=other_formats.xml_records(content),
         rows=other_formats.delimited_rows(content),
     )

@@ -1,32 +1,51 @@
-"""Bringing the Bronze, Silver and Gold layers up to date with everything that validation has written."""
+"""Bringing the Bronze, Silver and Gold layers up to date with everything that has been delivered."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeweir.feeds import CARDS, EXPENSES, Feed
+from lakeweir.functions.columns import quoted
 from lakeweir.jobs import bronze, gold, reconciliation, silver
-from lakeweir.jobs.validation import with_origin
+from lakeweir.jobs.validation import ORIGIN, RELEASED_BY, with_origin
 from lakeweir.lake import Lake
+from lakeweir.object_store import ObjectStore
+from lakeweir.sinks.tables import Table
+from lakeweir.sources.file_listing import list_folder
 from lakeweir.sources.inputs import RECORD_ORIGIN
+from lakeweir.sources.json_lines import read_listed_lines, to_records
+from lakeweir.storage import materialize
 
 
-def validated(lake: Lake, feed: Feed) -> DataFrame:
-    """The feed's valid records; none if it has not been validated yet."""
-    if lake.valid(feed).exists():
-        return with_origin(lake.valid(feed).read())
-    return lake.spark.createDataFrame([], f"{RECORD_ORIGIN}, {feed.fields}")
+def refresh_from_files(lake: Lake) -> list[Table]:
+    """Add the pending files that Bronze lacks, and rebuild Silver and Gold from the valid tables."""
+    expenses, cards = (materialize(_unarchived_records(lake, feed)) for feed in (EXPENSES, CARDS))
+    tables = refresh_bronze(expenses, cards, lake)
+    valid = lake.valid(EXPENSES)
+    if valid.exists() and RELEASED_BY in valid.read().columns:
+        bronze.add_by_transaction_date(_declared(valid.read().dropna(subset=RELEASED_BY), EXPENSES), EXPENSES, lake)
+    return tables + rebuild_silver_and_gold(_validated(lake, EXPENSES), _validated(lake, CARDS), lake)
+
 
+def refresh_layers(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> list[Table]:
+    """Build all three layers from tables of pending records, and give the tables. Running again doubles nothing."""
+    inputs = (expense_records, card_records, lake)
+    return refresh_bronze(*inputs) + rebuild_silver_and_gold(*inputs)
 
-def refresh_layers(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> None:
-    """Archive the records and rebuild the Silver and Gold tables from them.
 
-    Each table is computed from the stored one before it. Running again doubles nothing.
-    """
+def refresh_bronze(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> list[Table]:
+    """Add the records that Bronze does not hold yet, rejects included."""
+    # The archive comes last: a file that it holds is not read again.
+    bronze.add_by_transaction_date(expense_records, EXPENSES, lake)
     bronze.archive_raw(expense_records, EXPENSES, lake)
     bronze.archive_raw(card_records, CARDS, lake)
+    return [lake.bronze_raw(EXPENSES), lake.bronze_raw(CARDS), *map(lake.bronze_dated, bronze.DATED_SETS)]
 
+
+def rebuild_silver_and_gold(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> list[Table]:
+    """Compute each table from the stored one before it."""
     silver.publish_standardized_expenses(expense_records, lake)
     versions = silver.stored_expense_versions(lake)
     silver.publish_expense_history(versions, lake)
@@ -35,15 +54,42 @@ def refresh_layers(expense_records: DataFrame, card_records: DataFrame, lake: La
 
     gold.publish_recoverable_tax(expenses, lake)
     gold.publish_global_report(unified, lake)
+    states = ("ExpenseVersions", "ExpenseHistory", EXPENSES.source_id, CARDS.source_id, "Unified")
+    return [*map(lake.silver, states), silver.rejected_table(lake), *map(lake.gold, ("RecoverableTax", "GlobalReport"))]
 
 
-def table_sizes(lake: Lake) -> DataFrame:
-    """The number of ``records`` in each of the lake's tables, to check one layer against the next."""
+def table_sizes(tables: list[Table], lake: Lake) -> DataFrame:
+    """The number of ``records`` in each table, empty or not, to check one layer against the next."""
     sizes = [
-        table.read().agg(
+        lake.spark.table(table.name).agg(
             F.lit(table.name.removeprefix(f"{lake.catalog_prefix}_")).alias("table_name"),
             F.count("*").alias("records"),
         )
-        for table in lake.tables()
+        for table in tables
     ]
     return reduce(DataFrame.unionByName, sizes)
+
+
+def _unarchived_records(lake: Lake, feed: Feed) -> DataFrame:
+    """Every line of the feed's pending files that the archive lacks, with all its fields."""
+    store, archive = ObjectStore.at(lake.spark, lake.root), lake.bronze_raw(feed)
+    files = list_folder(lake.spark, store, lake.pending_folder(feed))
+    if archive.exists():
+        files = files.join(
+            archive.read().select(F.col("file_key").alias("object_key")).distinct(), "object_key", "left_anti"
+        )
+    lines = read_listed_lines(files, store).select(F.struct("object_key", "position").alias(ORIGIN), "line")
+    return with_origin(to_records(lines, feed.schema))
+
+
+def _validated(lake: Lake, feed: Feed) -> DataFrame:
+    """The feed's valid records; none if it has not been validated yet."""
+    if lake.valid(feed).exists():
+        return _declared(lake.valid(feed).read(), feed)
+    return lake.spark.createDataFrame([], f"{RECORD_ORIGIN}, {feed.fields}")
+
+
+def _declared(valid: DataFrame, feed: Feed) -> DataFrame:
+    """Valid records with their origin and their declared fields alone."""
+    fields = [quoted(name) for name in feed.schema.names if name not in feed.dropped]
+    return with_origin(valid).select(*StructType.fromDDL(RECORD_ORIGIN).names, *fields)

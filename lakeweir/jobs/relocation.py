@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir import zones
 from lakeweir.functions import keys
 from lakeweir.lake import Lake
 from lakeweir.operators.graphs import follow_links
 from lakeweir.operators.listing import Moved, apply_moves
 from lakeweir.operators.versions import first_per_key
-from lakeweir.sinks.file_moves import WORK_PREFIX, FileMover
+from lakeweir.sinks.file_moves import FileMover
 from lakeweir.sources.file_listing import list_files
 from lakeweir.sources.inputs import REQUEST_ORDER
 
@@ -50,13 +51,15 @@ def resolve_chains(requests: DataFrame) -> DataFrame:
 class ZoneMove:
     """Taking every real file but the placeholders from one zone folder to another.
 
-    The plan and the reports are kept in ``records``. The store is listed unless an ``inventory`` is given.
+    The plan and the reports are kept in ``records``. The files under ``prefix`` are listed, by default
+    those of the hub's own zone folder, unless an ``inventory`` is given.
     """
 
     mover: FileMover
     zone_from: str
     zone_to: str
     records: Lake
+    prefix: str | None = None
     inventory: DataFrame | None = None
 
     def plan(self, run_id: str) -> DataFrame:
@@ -66,7 +69,8 @@ class ZoneMove:
             return stored
         files = self.inventory
         if files is None:
-            files = list_files(self.records.spark, self.mover.store, skip=[WORK_PREFIX])
+            prefix = f"{zones.HUB}/{self.zone_from}/" if self.prefix is None else self.prefix
+            files = list_files(self.records.spark, self.mover.store, [prefix])
         key, folder = F.col("object_key"), f"/{self.zone_from}/"
         renamed = F.overlay(key, F.lit(f"/{self.zone_to}/"), F.instr(key, folder), len(folder))
         moving = files.where(key.contains(folder) & keys.is_file() & ~keys.is_placeholder())

@@ -10,13 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.feeds import EXPENSE_AMOUNTS, EXPENSE_TIMES, Feed
-from lakeweir.jobs.validation import FAILED_RULES, Outputs
+from lakeweir.jobs.validation import FAILED_RULES, RELEASED_BY, Outputs
 from lakeweir.sources.json_lines import CORRUPT_LINE
 
-RELEASED_BY = "released_by"
-# What identifies a record that came from a table, and one that came from a file.
-_ORIGIN = ("file_key", "line_no", "object_key", "position")
-
 Repairs = Mapping[str, Callable[[Column], Column]]
 
 
@@ -38,11 +34,7 @@ EXPENSE_REPAIRS: Repairs = {
 
 def quarantined(outputs: Outputs, before_run: str | None = None) -> DataFrame:
     """The rejected records that have not been released, other than by the run ``before_run``."""
-    valid, rejects = outputs.valid.read(), outputs.read_rejects().drop(RELEASED_BY)
-    if RELEASED_BY not in valid.columns:
-        return rejects
-    released = valid.where(F.col(RELEASED_BY).isNotNull() & ~F.col(RELEASED_BY).eqNullSafe(before_run))
-    return rejects.join(released, [name for name in _ORIGIN if name in valid.columns], "left_anti")
+    return outputs.without_released(outputs.read_rejects(), before_run)
 
 
 def replay_rejects(outputs: Outputs, feed: Feed, repairs: Repairs, run_id: str) -> DataFrame:
@@ -54,8 +46,8 @@ def replay_rejects(outputs: Outputs, feed: Feed, repairs: Repairs, run_id: str)
     examined = (
         quarantined(outputs, before_run=run_id)
         .withColumns({field: repair(F.col(field)) for field, repair in repairs.items()})
-        .withColumns({FAILED_RULES: feed.failed_rules, "released": feed.is_valid})
+        .withColumn(FAILED_RULES, feed.failed_rules)
     )
-    released = examined.where("released").drop(FAILED_RULES, CORRUPT_LINE, "released")
+    released = examined.where(feed.is_valid).drop(FAILED_RULES, CORRUPT_LINE)
     outputs.valid.append(released.withColumn(RELEASED_BY, F.lit(run_id)), run_id)
-    return examined
+    return examined.withColumn("released", feed.is_valid)

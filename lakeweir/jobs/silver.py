@@ -1,12 +1,13 @@
 """The Silver layer: typed records, the current state of expenses and card transactions, and their history."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.feeds import CARDS, EXPENSES, Feed
-from lakeweir.functions import values
+from lakeweir.functions import utc, values
 from lakeweir.functions.columns import all_of, first_label, non_empty
 from lakeweir.lake import Lake
 from lakeweir.operators.fields import with_columns_once
@@ -125,21 +126,30 @@ def expense_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def expenses_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """Each expense's period of an :func:`expense_history` that covers a moment, deleted or not."""
+    now = utc.instant(moment)
+    return history.where((F.col("valid_from") <= now) & (F.col("valid_to").isNull() | (F.col("valid_to") > now)))
+
+
 def merge_load(versions: DataFrame, table: Table, load_no: int) -> DataFrame:
     """Merge a load of expense versions into the stored state, and read the result.
 
     A version replaces the stored one only if it is later. Deleted expenses stay as marked rows, so a stale
-    version cannot revive them. Stored rows that the load does not mention are copied without being
-    aggregated, and the table switches to the new state only when it is complete.
+    version cannot revive them. Only the files that hold an expense of the load are rewritten, and the table
+    switches to them only when they are complete. Files are cut by the time of the last update, so that the
+    expenses that still change lie together.
     """
     columns = list(dict.fromkeys([*EXPENSE_STATE, "deleted", *VERSION_ORDER]))
     incoming = last_per_key(versions, ["expense_id"], VERSION_ORDER, columns).withColumns(
         {"first_load": F.lit(load_no), "last_load": F.lit(load_no)}
     )
     if not table.exists():
-        return table.replace(incoming, f"load-{load_no}")
+        return table.replace(_by_last_update(incoming), f"load-{load_no}")
 
-    stored, incoming = table.read(), materialize(incoming)
+    incoming = materialize(incoming)
+    touched = table.files_with(incoming, "expense_id")
+    stored = table.read_files(touched)
     contested = stored.join(incoming, "expense_id", "left_semi").unionByName(incoming)
     stored_wins_ties = F.struct(*VERSION_ORDER, -F.col("last_load"))
     winners = contested.groupBy("expense_id").agg(
@@ -148,7 +158,8 @@ def merge_load(versions: DataFrame, table: Table, load_no: int) -> DataFrame:
     )
     untouched = stored.join(incoming, "expense_id", "left_anti")
     merged = untouched.unionByName(winners.select("expense_id", "winner.*", "first_load"))
-    return table.replace(merged, f"load-{load_no}")
+    table.swap(touched, _by_last_update(merged), f"load-{load_no}")
+    return table.read()
 
 
 def publish_standardized_expenses(raw: DataFrame, lake: Lake) -> DataFrame:
@@ -199,6 +210,10 @@ def _standardize(raw: DataFrame, feed: Feed, typed: dict[str, Column], **require
     )
 
 
+def _by_last_update(state: DataFrame) -> DataFrame:
+    return state.repartitionByRange("updated_at", "expense_id")
+
+
 def _mark_deletions(expenses: DataFrame) -> DataFrame:
     return expenses.withColumn("deleted", F.col("event_type").eqNullSafe("DELETED"))
 

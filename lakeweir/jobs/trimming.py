@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions import json_text
-from lakeweir.sources.json_lines import parse_lines, read_lines
+from lakeweir.sources.json_lines import parse_lines
 
 
 def write_trimmed(lines: DataFrame, paths: Sequence[str], folder: str) -> DataFrame:
@@ -17,4 +17,4 @@ def write_trimmed(lines: DataFrame, paths: Sequence[str], folder: str) -> DataFr
     """
     records = parse_lines(lines, paths).dropna(subset="members")
     records.select(json_text.object_text(F.col("members"))).write.text(folder)
-    return read_lines(lines.sparkSession, folder)
+    return lines.sparkSession.read.text(folder).toDF("line")

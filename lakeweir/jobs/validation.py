@@ -1,27 +1,38 @@
 """Validation: split a source's pending records into a valid Parquet table and a JSON folder of rejects.
 
-Every record ends in exactly one of the two, and a reject says which rules it failed. Nothing is shuffled.
+Every record ends in exactly one of the two, and a reject says which rules it failed. No record is shuffled.
+
+Records from files may bring fields of any name, so what the lake notes about them lies in reserved columns.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakeweir import catalog
 from lakeweir.feeds import Feed
 from lakeweir.functions import keys
 from lakeweir.lake import Lake
-from lakeweir.operators.fields import OTHER_FIELDS, drop_paths, spread_other_fields
-from lakeweir.session import reading_small_files
+from lakeweir.object_store import ObjectStore
+from lakeweir.operators.fields import OTHER_FIELDS, drop_paths, other_field_names, spread_other_fields
 from lakeweir.sinks.tables import Table
-from lakeweir.sources.json_lines import CORRUPT_LINE, read_lines, to_records, with_positions
+from lakeweir.sources.file_claims import FileClaims
+from lakeweir.sources.file_listing import list_folder
+from lakeweir.sources.inputs import RECORD_ORIGIN
+from lakeweir.sources.json_lines import CORRUPT_LINE, read_listed_lines, to_records
 from lakeweir.storage import StoragePath, cached
 
 FAILED_RULES = "failed_rules"
 CORRUPT = "corrupt"
+# Where a record from a file stood and which run took it, and which replay released a rejected record.
+ORIGIN, RELEASED_BY = "_origin", "_released_by"
+ORIGIN_FIELD = f"{ORIGIN} struct<object_key: string, position: bigint, run_id: string>"
+BYTES_PER_LOAD = 256 * 2**30
 
 
 @dataclass(frozen=True)
@@ -36,10 +47,25 @@ class Outputs:
         return cls(lake.valid(feed), lake.rejects(feed))
 
     def read(self, columns: str) -> DataFrame:
-        """These columns, given as DDL, of both outputs, with ``failed_rules`` and ``route``."""
+        """These columns, given as DDL, of every record once, with ``failed_rules`` and ``route``."""
         valid = self.valid.read(columns).withColumns({FAILED_RULES: F.lit(""), "route": F.lit("valid")})
-        rejected = self.rejects.read(f"{columns}, {FAILED_RULES} string").withColumn("route", F.lit("rejected"))
-        return valid.unionByName(rejected)
+        wanted = StructType.fromDDL(f"{columns}, {FAILED_RULES} string")
+        origin = [
+            field for field in StructType.fromDDL(f"{ORIGIN_FIELD}, {RECORD_ORIGIN}") if field.name not in wanted.names
+        ]
+        rejected = self.without_released(self.rejects.read(StructType([*wanted, *origin])))
+        return valid.unionByName(
+            rejected.drop(*[field.name for field in origin]).withColumn("route", F.lit("rejected"))
+        )
+
+    def without_released(self, rejects: DataFrame, but_for_run: str | None = None) -> DataFrame:
+        """The rejects that no replay has released into the valid table, other than the given one."""
+        valid = self.valid.read() if self.valid.exists() else None
+        if valid is None or RELEASED_BY not in valid.columns:
+            return rejects
+        released = valid.where(F.col(RELEASED_BY).isNotNull() & ~F.col(RELEASED_BY).eqNullSafe(but_for_run))
+        places = released.select(origin_of(released).alias(RELEASED_BY))
+        return rejects.drop(RELEASED_BY).join(places, origin_of(rejects) == F.col(RELEASED_BY), "left_anti")
 
     def read_rejects(self) -> DataFrame:
         """The rejects with all their fields, typed as in the valid table and otherwise as text."""
@@ -90,41 +116,98 @@ def validate_records(records: DataFrame, feed: Feed, outputs: Outputs, run_id: s
     outputs.commit(run_id)
 
 
-def validate_lines(lines: DataFrame, feed: Feed, outputs: Outputs, run_id: str) -> None:
-    """:func:`validate_records` for JSON lines, each of which is parsed once.
+def validate_lines(lines: DataFrame, feed: Feed, outputs: Outputs, run_id: str, load_id: str | None = None) -> None:
+    """:func:`validate_records` for rows of ``object_key``, ``position`` and JSON ``line``. Each is parsed once.
 
     Fields that no rule names pass through to both outputs as text, widening the valid table if need be.
+    A run that writes several loads gives each a ``load_id``.
     """
-    if outputs.is_committed(run_id):
+    load_id = load_id or run_id
+    if outputs.is_committed(load_id):
         return
-    with cached(judge_lines(lines, feed)) as judged:
-        passed = F.col(FAILED_RULES) == ""
-        verdict = [FAILED_RULES, CORRUPT_LINE]
-        outputs.valid.append(spread_other_fields(judged.where(passed).drop(*verdict), verdict), run_id)
-        outputs.rejects.append(spread_other_fields(judged.where(~passed)), run_id)
-    outputs.commit(run_id)
-
-
-def validate_table(spark: SparkSession, pending_table: str, feed: Feed, outputs: Outputs, run_id: str) -> None:
-    """Validate all records of a catalog table."""
-    validate_records(spark.table(pending_table), feed, outputs, run_id)
+    origin = F.struct("object_key", "position", F.lit(run_id).alias("run_id")).alias(ORIGIN)
+    with cached(judge_lines(lines.select(origin, "line"), feed)) as judged:
+        passed, names = F.col(FAILED_RULES) == "", defaultdict(set)
+        for is_valid, name in judged.select(passed, F.explode(other_field_names())).distinct().collect():
+            names[is_valid].add(name)
+        valid = judged.where(passed).drop(FAILED_RULES, CORRUPT_LINE)
+        outputs.valid.append(spread_other_fields(valid, names[True], [RELEASED_BY]), load_id)
+        outputs.rejects.append(spread_other_fields(judged.where(~passed), names[False], [RELEASED_BY]), load_id)
+    outputs.commit(load_id)
+
+
+def validate_table(
+    spark: SparkSession, pending_table: str, feed: Feed, outputs: Outputs, run_id: str, root: str | None = None
+) -> None:
+    """Validate a catalog table: the new files of a JSON table, or all records of any other."""
+    entry = catalog.describe(spark, pending_table)
+    if entry and entry.file_format == "json":
+        validate_folder(spark, entry.location, feed, outputs, run_id, root)
+    else:
+        validate_records(spark.table(pending_table), feed, outputs, run_id)
 
 
 def validate_folder(
-    spark: SparkSession, folder: str, feed: Feed, outputs: Outputs, run_id: str, root: str | None = None
+    spark: SparkSession,
+    folder: str,
+    feed: Feed,
+    outputs: Outputs,
+    run_id: str,
+    root: str | None = None,
+    inventory: DataFrame | None = None,
+    bytes_per_load: int = BYTES_PER_LOAD,
 ) -> None:
-    """Validate all files in a folder and its sub-folders. Records keep their file's key under ``root``."""
-    with reading_small_files(spark):
-        validate_lines(with_positions(read_lines(spark, folder, root)), feed, outputs, run_id)
+    """Validate the files in a folder and its sub-folders that no earlier run has taken, however old they are.
+
+    Records keep their file's key under ``root``. The folder is listed unless an ``inventory`` of its files is given.
+
+    A run first claims its files in a table beside the valid one, in loads of about ``bytes_per_load``. A load is
+    committed after both its writes, and the next run begins by finishing the loads that a stop left open.
+    """
+    store, claims = ObjectStore.at(spark, root or folder), FileClaims(spark, f"{outputs.valid.location}/_claims")
+    files = list_folder(spark, store, folder) if inventory is None else inventory
+    for load in claims.loads(files, store, run_id, bytes_per_load):
+        validate_lines(read_listed_lines(load.files, store), feed, outputs, load.run_id, load.id)
+
+
+def validate_pending_folder(lake: Lake, feed: Feed, run_id: str) -> None:
+    """:func:`validate_folder` on the folders that the lake has for the feed."""
+    validate_folder(lake.spark, lake.pending_folder(feed), feed, Outputs.of(lake, feed), run_id, lake.root)
+
+
+def validated_files(outputs: Outputs) -> DataFrame:
+    """Each file that has records in the outputs, with the run that wrote them and how many went where."""
+    valid = F.col("route") == "valid"
+    return (
+        outputs.read(ORIGIN_FIELD)
+        .groupBy(f"{ORIGIN}.object_key", f"{ORIGIN}.run_id")
+        .agg(F.count_if(valid).alias("valid_records"), F.count_if(~valid).alias("rejected_records"))
+    )
 
 
 def with_origin(records: DataFrame) -> DataFrame:
-    """Records that were validated from files, with the three origin columns that the later layers use.
+    """Validated records with the three origin columns that the later layers use."""
+    origin = origin_of(records)
+    return records.withColumns({name: origin[name] for name in StructType.fromDDL(RECORD_ORIGIN).names}).drop(ORIGIN)
+
+
+def origin_of(records: DataFrame) -> Column:
+    """A record's ``file_key``, ``line_no`` and ``delivered_at``.
 
-    The time of delivery is the one that intake stamped on the file's name, or 1970 if there is none.
+    A record from a table brings them along. For one from a file they follow from ``_origin`` alone, with the
+    time that intake stamped on the file's name, or 1970 if there is none.
     """
-    if "file_key" in records.columns:
-        return records
-    delivered_at = F.coalesce(keys.stamp_time(keys.name()), F.timestamp_seconds(F.lit(0)))
-    dated = records.withColumn("delivered_at", delivered_at)
-    return dated.withColumnsRenamed({"object_key": "file_key", "position": "line_no"})
+    own = F.struct(
+        *[
+            (
+                F.col(field.name) if field.name in records.columns else F.lit(None)
+            ).try_cast(field.dataType).alias(field.name)
+            for field in StructType.fromDDL(RECORD_ORIGIN)
+        ]
+    )
+    if ORIGIN not in records.columns:
+        return own
+    key, position = F.col(f"{ORIGIN}.object_key"), F.col(f"{ORIGIN}.position")
+    delivered_at = F.coalesce(keys.stamp_time(keys.name(key)), F.timestamp_seconds(F.lit(0)))
+    noted = F.struct(key.alias("file_key"), position.alias("line_no"), delivered_at.alias("delivered_at"))
+    return F.when(key.isNull(), own).otherwise(noted)

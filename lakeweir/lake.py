@@ -78,12 +78,16 @@ class Lake:
         """A table about the lake itself: metrics, models and the jobs' own records."""
         return self._table(OPERATIONS, dataset, _snake_case(dataset), partition_by)
 
+    def journal(self, job: str) -> Table:
+        """Where a job keeps each run's plan or report aside, to find it again after a stop."""
+        return Table(self.spark, self.folder(OPERATIONS, "_journals", job))
+
     def listing(self) -> Table:
-        """The lake's objects with their tags, as the last job left them."""
+        """The lake's objects with their tags, as the last job on a listing left them."""
         return self.operations("Listing")
 
     def progress(self, stream_name: str) -> str:
-        """Where a stream or an incremental job keeps track of what it has read."""
+        """Where a stream keeps track of what it has read."""
         return self.folder(OPERATIONS, "Progress", stream_name)
 
     def tables(self) -> list[Table]:

@@ -33,6 +33,15 @@ class ObjectStore:
             raise ValueError(f"The key {key!r} leads out of the lake")
         return f"{self.root}/{key}"
 
+    def has_file(self, key: str) -> bool:
+        """False also for a key that no file could have."""
+        if ".." in key.split("/"):
+            return False
+        if isinstance(self.files, fs.LocalFileSystem):
+            # A disk would take a//b or a/./b for a/b.
+            return key == os.path.normpath(key).lstrip("/") and os.path.isfile(self.path(key))
+        return self.files.get_file_info(self.path(key)).is_file
+
     def entries(self, folder: str) -> Iterator[fs.FileInfo]:
         """What lies directly in a folder. A mounted disk is read entry by entry; other stores answer at once."""
         path = self.path(folder)

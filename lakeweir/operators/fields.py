@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir.functions import json_text
-from lakeweir.functions.columns import quoted
+from lakeweir.functions.columns import bind, quoted
 
 OTHER_FIELDS = "_other_fields"
-MAX_NEW_COLUMNS = 1000
 
 
 def with_columns_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
@@ -53,32 +52,31 @@ def drop_json_paths(fields: Column, paths: Iterable[str]) -> Column:
     return F.transform_values(fields, trimmed) if inner else fields
 
 
-def spread_other_fields(
-    records: DataFrame, reserved: Iterable[str] = (), max_columns: int = MAX_NEW_COLUMNS
-) -> DataFrame:
-    """Turn the entries of the ``_other_fields`` map into text columns with lower-case names.
+def other_field_names() -> Column:
+    """The lower-case names in a record's ``_other_fields`` map."""
+    return F.array_distinct(F.transform(F.map_keys(OTHER_FIELDS), lambda name: F.lower(name)))
 
-    The ``max_columns`` most frequent names that are still free get a column. A record keeps its map
-    if any of its fields did not get a column of exactly its name, so no value or spelling is lost.
-    """
-    others = F.col(OTHER_FIELDS)
-    taken = {"", *reserved, *[name.lower() for name in records.columns]}
-    frequent = (
-        records.select(F.explode(F.map_keys(others)).alias("name"))
-        .groupBy(F.lower("name").alias("name"))
-        .count()
-        .where(~F.col("name").isin(*taken))
-        .orderBy(F.desc("count"), "name")
-    )
-    names = sorted(row["name"] for row in frequent.take(max_columns))
-    unplaced = F.array_except(F.map_keys(others), F.lit(names).cast("array<string>"))
 
-    def any_spelling(name: str) -> Column:
-        respelled = F.map_values(F.map_filter(others, lambda key, _: F.lower(key) == name))
-        return F.coalesce(others[name], F.get(respelled, 0)).alias(name)
+def spread_other_fields(records: DataFrame, names: Iterable[str], reserved: Iterable[str] = ()) -> DataFrame:
+    """Give each of the :func:`other_field_names` a text column, unless that name is taken or reserved.
 
-    return records.select("*", *map(any_spelling, names)).withColumn(
-        OTHER_FIELDS, F.when(F.size(unplaced) > 0, others)
+    A record keeps its map if any of its fields did not get a column of exactly its name, so no value or
+    spelling is lost.
+    """
+    others = F.col(OTHER_FIELDS)
+    taken = ["", *reserved, *[name.lower() for name in records.columns]]
+    free = sorted(set(names).difference(taken))
+
+    def any_spelling(name: Column) -> Column:
+        return F.coalesce(others[name], F.map_values(F.map_filter(others, lambda key, _: F.lower(key) == name))[0])
+
+    odd = F.exists(F.map_keys(others), lambda key: (key != F.lower(key)) | key.isin(taken))
+    folded = bind(other_field_names(), lambda lower: F.map_from_arrays(lower, F.transform(lower, any_spelling)))
+    maps = F.when(odd, F.array(folded, others)).otherwise(F.array(others, F.lit(None)))
+    kept = [others[1].alias(name) if name == OTHER_FIELDS else quoted(name) for name in records.columns]
+    by_name = others[0]
+    return with_columns_once(records, **{OTHER_FIELDS: maps}).select(
+        *kept, *[by_name[name].alias(name) for name in free]
     )
 
 

@@ -1,37 +1,39 @@
-"""Which fields JSON objects have, at any depth."""
+"""Which fields JSON objects have, at any depth, and where the objects in a loose text begin and end."""
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions import json_text
-from lakeweir.storage import LoopState
 
-_LEVELS_PER_PASS = 3
+_TOKEN = re.compile(json_text.TOKEN)
+_KINDS = {'"': "string", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+_SHAPE = pa.list_(pa.struct([("steps", pa.list_(pa.string())), ("kind", pa.string())]))
+_BRACKET_OR_QUOTE = re.compile(rf"""{json_text.STRING}|[\[\]{{}}"']""")
+_REST_OF_LINE = re.compile(r"[^\s,\[\]][^\r\n]*", re.ASCII)
 
 
 def count_shapes(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count the ``records`` of each distinct ``shape`` among JSON lines, within ``by``. Corrupt lines have none.
+    """The ``shape`` of JSON lines and how many ``records`` have it, within ``by``. Corrupt lines have none.
 
     A shape lists an object's fields as ``(steps, kind)``: the names that lead to the field, and its JSON
     type, with ``integer`` for numbers that fit a bigint. Arrays are not entered.
 
     Lines of equal structure are reduced to one example before the shuffle, and only those examples are
-    taken apart, a few levels per pass.
+    taken apart. A shape may have several rows.
     """
+
+    @F.arrow_udf("array<struct<steps: array<string>, kind: string>>")
+    def shapes(objects: pa.Array) -> pa.Array:
+        return pa.array([list(_fields(_tree(text))) for text in objects.to_pylist()], _SHAPE)
+
     examples = lines.groupBy(*by, _structure("line")).agg(F.min("line").alias("line"), F.count("*").alias("records"))
-    top_level = _fields_of(json_text.members("line"), F.array().cast("array<string>"))
-    shapes = examples.select(*by, top_level.alias("shape"), "records")
-    loop = LoopState(lines.sparkSession)
-    while True:
-        deeper = F.col("shape")
-        for _ in range(_LEVELS_PER_PASS):
-            deeper = F.flatten(F.transform(deeper, _opened))
-        shapes = loop.save(shapes.groupBy(*by, deeper.alias("shape")).agg(F.sum("records").alias("records")))
-        if shapes.where(F.exists("shape", lambda field: field["unopened"].isNotNull())).isEmpty():
-            return shapes
+    return examples.where(json_text.members("line").isNotNull()).select(*by, shapes("line").alias("shape"), "records")
 
 
 def dotted(steps: Column) -> Column:
@@ -46,32 +48,79 @@ def count_leaves(lines: DataFrame) -> DataFrame:
     return found.groupBy("path").agg(F.sum("records").alias("records"))
 
 
+def pieces_of(text: Column) -> Column:
+    """Cut any text into its outermost objects and the stray lines between them.
+
+    The objects may stand on one line each, be indented over many, or be the elements of an array.
+    """
+
+    @F.arrow_udf("array<string>")
+    def pieces(texts: pa.Array) -> pa.Array:
+        return pa.array([list(_pieces(each.as_py() or "")) for each in texts], pa.list_(pa.string()))
+
+    return pieces(text)
+
+
 def _structure(line: str) -> Column:
     """Text that two lines share only if they have the same shape, or are both corrupt.
 
-    The line is followed by a field that it cannot forge, so that trailing text changes the result.
+    The line is followed by a field that it cannot forge, so that trailing text changes the result. A line
+    that Spark cannot describe, or might overflow its stack on, stands only for its own copies.
     """
     enclosed = F.concat(F.lit('{"line":'), line, F.lit(f',"end_{uuid4().hex}":0}}'))
-    schema = F.schema_of_variant(F.try_parse_json(enclosed))
+    many_brackets = F.col(line).rlike(r"\A(?:[^\[{]*+[\[{]){200}")
+    schema = F.when(~many_brackets, F.schema_of_variant(F.try_parse_json(enclosed)))
     # Spark decodes these names in the JVM's default charset, so different ones may be garbled alike.
     return F.coalesce(F.regexp_substr(schema, F.lit(r"\A[^\x{FFFD}]*\z")), F.sha2(line, 256))
 
 
-def _fields_of(members: Column, steps: Column) -> Column:
-    def field(entry: Column) -> Column:
-        value = entry["value"]
-        is_integer = ~value.startswith('"') & value.try_cast("bigint").isNotNull()
-        return F.struct(
-            F.concat(steps, F.array(entry["key"])).alias("steps"),
-            F.when(is_integer, "integer").otherwise(json_text.json_type(value)).alias("kind"),
-            F.when(json_text.is_object(value), value).alias("unopened"),
-        )
-
-    return F.transform(F.map_entries(members), field)
-
-
-def _opened(field: Column) -> Column:
-    """The field followed by its own fields, if it is an object that has not been looked into yet."""
-    children = _fields_of(json_text.members(field["unopened"]), field["steps"])
-    with_children = F.concat(F.array(field.withField("unopened", F.lit(None).cast("string"))), children)
-    return F.when(field["unopened"].isNull(), F.array(field)).otherwise(with_children)
+def _tree(valid_object: str) -> dict:
+    """Nested dictionaries with the kind of each value that is no object. Unlike ``json.loads``, it never recurses."""
+    open_objects, name, array_depth = [{}], "", 0
+    for token in _TOKEN.findall(valid_object):
+        if array_depth or token in ":,":
+            pass
+        elif token == "}":
+            open_objects.pop()
+        elif name is None:
+            name = json.loads(token).encode(errors="replace").decode()
+        else:
+            value = open_objects[-1][name] = {} if token == "{" else _kind(token)
+            open_objects += [value] * (token == "{")
+            name = None
+        array_depth += (token == "[") - (token == "]")
+    return open_objects[0][""]
+
+
+def _kind(token: str) -> str:
+    is_integer = len(token) <= 20 and token.removeprefix("-").isdigit() and -(2**63) <= int(token) < 2**63
+    return "integer" if is_integer else _KINDS.get(token[0], "number")
+
+
+def _fields(tree: dict) -> Iterator[tuple[list[str], str]]:
+    unopened = [([], tree)]
+    while unopened:
+        steps, fields = unopened.pop()
+        for name, value in fields.items():
+            if isinstance(value, dict):
+                unopened.append(([*steps, name], value))
+            yield [*steps, name], "object" if isinstance(value, dict) else value
+
+
+def _pieces(text: str) -> Iterator[str]:
+    end = 0
+    while line := _REST_OF_LINE.search(text, end):
+        end = (text[line.start()] == "{" and _end_of_brackets(text, line.start())) or line.end()
+        yield text[line.start() : end]
+
+
+def _end_of_brackets(text: str, start: int) -> int | None:
+    """Where the bracket at ``start`` is closed, unless a broken string or the text's end comes first."""
+    depth = 0
+    for match in _BRACKET_OR_QUOTE.finditer(text, start):
+        if match[0] in ('"', "'"):
+            break
+        depth += (match[0] in "[{") - (match[0] in "]}")
+        if depth == 0:
+            return match.end()
+    return None

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeweir import zones
 from lakeweir.feeds import CARDS, EXPENSES
-from lakeweir.functions import utc
-from lakeweir.jobs import bronze, gold, reconciliation, refresh, silver
+from lakeweir.functions import tags, utc
+from lakeweir.jobs import bronze, gold, reconciliation, refresh, silver, withdrawal
+from lakeweir.jobs.validation import valid_records
 from lakeweir.lake import Lake
-from lakeweir.plans.period import FEBRUARY_CLOSE, LOADS, monthly_load
+from lakeweir.plans.period import FEBRUARY_CLOSE, LOADS, MID_QUARTER, RUN_ID, monthly_load
 from lakeweir.sources.inputs import Inputs
 from lakeweir.storage import materialize
 
@@ -55,6 +57,28 @@ def silver_expense_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.publish_expense_history(_versions(spark, data_dir), Lake.scratch(spark))
 
 
+def expenses_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every expense's state at noon on 15 February, looked up in the stored history."""
+    return silver.expenses_as_of(silver_expense_history(spark, data_dir), MID_QUARTER)
+
+
+def withdraw_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all expenses, then take back the files that the listing lacks or has tagged as rejected."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    records, valid = inputs["raw_expenses"], lake.valid(EXPENSES)
+    valid.append(valid_records(records, EXPENSES), RUN_ID)
+    silver.publish_expenses(silver.expense_versions(valid.read()), lake)
+
+    accepted = inputs["lake_objects"].where(~tags.status().eqNullSafe(zones.REJECTED))
+    mistakes = records.select("file_key").distinct().join(
+        accepted, F.col("file_key") == F.col("object_key"), "left_anti"
+    )
+    report = withdrawal.withdraw_files(valid, lake.silver(EXPENSES.source_id), materialize(mistakes), RUN_ID)
+    return report.select(
+        "expense_id", "change", "withdrawn_records", "remaining_records", "updated_at", "state", "currency", "total"
+    )
+
+
 def silver_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current state of each card transaction."""
     return silver.publish_cards(Inputs(spark, data_dir)["raw_card_transactions"], Lake.scratch(spark))
@@ -100,8 +124,8 @@ def gold_card_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_lake_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three layers in one run, and give the number of records in each table it published."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    refresh.refresh_layers(inputs["raw_expenses"], inputs["raw_card_transactions"], lake)
-    return refresh.table_sizes(lake)
+    tables = refresh.refresh_layers(inputs["raw_expenses"], inputs["raw_card_transactions"], lake)
+    return refresh.table_sizes(tables, lake)
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +136,6 @@ def _current_states(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     """Current expenses and card transactions, each computed once for the joins that read it again."""
     inputs = Inputs(spark, data_dir)
     return (
-        materialize(silver.current_expenses(_versions(spark, data_dir))),
-        materialize(silver.current_cards(inputs["raw_card_transactions"])),
+        materialize(silver.current_expenses(_versions(spark, data_dir), reconciliation.EXPENSE_COLUMNS)),
+        materialize(silver.current_cards(inputs["raw_card_transactions"], reconciliation.CARD_COLUMNS)),
     )

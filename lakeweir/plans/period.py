@@ -9,6 +9,7 @@ from lakeweir.functions import utc
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 JANUARY_CLOSE = datetime(2024, 2, 1, tzinfo=UTC)
+MID_QUARTER = datetime(2024, 2, 15, 12, tzinfo=UTC)
 FEBRUARY_CLOSE = datetime(2024, 3, 1, tzinfo=UTC)
 RUN_TIME = datetime(2024, 4, 1, tzinfo=UTC)
 RUN_ID = utc.run_id(RUN_TIME)

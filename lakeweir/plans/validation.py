@@ -7,7 +7,7 @@ from lakeweir import catalog
 from lakeweir.feeds import CARD_FIELDS, CARDS, EXPENSE_AMOUNTS, EXPENSE_FIELDS, EXPENSE_TIMES, EXPENSES, Feed
 from lakeweir.functions.columns import non_empty
 from lakeweir.jobs import replay, trimming
-from lakeweir.jobs.validation import FAILED_RULES, Outputs, validate_lines, validate_table
+from lakeweir.jobs.validation import FAILED_RULES, ORIGIN, Outputs, validate_lines, validate_table
 from lakeweir.lake import ARRIVAL_HUB, Lake
 from lakeweir.operators.fields import OTHER_FIELDS, drop_paths
 from lakeweir.operators.json_shapes import count_leaves
@@ -85,9 +85,10 @@ def publish_evolving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     files = Inputs(spark, data_dir)["pending_files"]
     outputs = Outputs.of(Lake.scratch(spark), EXPENSES)
     for wave in LOADS:
-        arrived = files.where(monthly_load("last_modified") == wave).select("content", F.lit(wave).alias("_wave"))
-        validate_lines(split_lines(arrived), EXPENSES, outputs, f"wave-{wave}")
-    columns = valid_table.column_history(spark.table(outputs.valid.name).drop(OTHER_FIELDS), "_wave")
+        arrived = files.where(monthly_load("last_modified") == wave)
+        validate_lines(split_lines(arrived), EXPENSES, outputs, str(wave))
+    records, wave = spark.table(outputs.valid.name), F.col(f"{ORIGIN}.run_id").cast("int")
+    columns = valid_table.column_history(records, records.drop(ORIGIN, OTHER_FIELDS).columns, wave)
     return columns.withColumnRenamed("first_load", "added_in_wave")
 
 

@@ -1,5 +1,7 @@
 """Questions to a published valid table, whose amounts are still the text that the source sent."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,28 +21,17 @@ def total_amount(spark: SparkSession, table_name: str, field: str = "total") ->
 
 
 def sum_of_amounts(text: Column) -> Column:
-    """The sum of decimal texts as a double; null without any.
-
-    Ordinary amounts are added exactly, so their sum does not depend on row order. Validation also lets
-    through numbers with more digits than a decimal holds, and only those are added as doubles.
-    """
-    ordinary = F.length(text) <= 13
-    exact = F.sum(F.when(ordinary, text).try_cast("decimal(28,12)")).cast("double")
-    rest = F.sum(F.when(~ordinary, text).try_cast("double"))
-    return F.coalesce(exact + rest, exact, rest)
-
-
-def column_history(records: DataFrame, load: str) -> DataFrame:
-    """For each column that has values: the first ``load`` that brought one, and in how many rows it has one."""
-
-    def measures(name: str) -> Column:
-        filled = F.col(quoted(name)).isNotNull()
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.min(F.when(filled, F.col(load))).alias("first_load"),
-            F.count_if(filled).alias("non_null_rows"),
-        )
-
-    columns = F.array(*map(measures, records.drop(load).columns))
-    counted = records.agg(columns.alias("columns"), F.count("*").alias("table_rows"))
-    return counted.select(F.inline("columns"), "table_rows").where(F.col("non_null_rows") > 0)
+    """The sum of decimal texts; null without any. Doubles hold the amounts of any length that validation allows."""
+    return F.sum(text.try_cast("double"))
+
+
+def column_history(records: DataFrame, columns: Sequence[str], load: Column) -> DataFrame:
+    """For each of the columns that has values: the first ``load`` that brought one, and in how many rows it has one."""
+    filled = F.array(*[F.when(F.col(quoted(name)).isNotNull(), name) for name in columns])
+    layouts = records.groupBy(F.array_compact(filled).alias("filled"), load.alias("load")).count()
+    return (
+        layouts.select(F.explode("filled").alias("column_name"), "load", "count")
+        .groupBy("column_name")
+        .agg(F.min("load").alias("first_load"), F.sum("count").alias("non_null_rows"))
+        .withColumn("table_rows", records.agg(F.count("*")).scalar())
+    )

@@ -2,7 +2,7 @@
 
 A move is the store's own: a rename on a file system, and on an object store a copy that is complete
 before the original goes. It can be repeated, because a file that is already at its new key counts as
-done. A file that another one replaces is kept under ``_moves/replaced/``, so no content is ever lost.
+done. A file that another one replaces is kept with the run's records, so no content is ever lost.
 """
 
 import logging
@@ -11,18 +11,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.lake import Lake
+from lakeweir.lake import OPERATIONS, Lake
 from lakeweir.object_store import ObjectStore
 from lakeweir.operators.joins import look_up
 from lakeweir.sinks.tables import Table
+from lakeweir.sources.file_listing import spread_over_cores
 
 log = logging.getLogger(__name__)
 
-WORK_PREFIX = "_moves/"
 FAILED = "failed"
+REPLACED_FILES = "_replaced"
 _REPORT = "key_from string, key_to string, outcome string, tries int, error string"
 _RESULT = pa.struct([("outcome", pa.string()), ("tries", pa.int32()), ("error", pa.string())])
 
@@ -44,7 +46,8 @@ class FileMover:
         ``moves`` must come from a stored plan, since a fresh listing would no longer show moved files.
         Calling again with the same ``run_id`` finishes an interrupted run.
         """
-        report = self._carry_out(moves, records.operations("FileMoves"), run_id)
+        backups = ObjectStore.at(records.spark, records.folder(OPERATIONS, REPLACED_FILES))
+        report = self._carry_out(moves, records.journal("FileMoves"), backups, run_id)
         failures = report.where(F.col("outcome") == FAILED)
         if not failures.isEmpty():
             table = records.operations("MoveFailures")
@@ -52,55 +55,55 @@ class FileMover:
             log.warning("Some moves of run %s failed; see %s", run_id, table.location)
         return report
 
-    def _carry_out(self, moves: DataFrame, journal: Table, run_id: str) -> DataFrame:
+    def _carry_out(self, moves: DataFrame, journal: Table, backups: ObjectStore, run_id: str) -> DataFrame:
         """Move the files in steps in which no two moves touch the same key, so any task can make any move.
 
         Of several files sent to one key, the one with the greatest ``key_from`` ends there and the others
         go straight to the replaced files. A step whose report is in the journal is not taken again.
         """
         key_from, key_to = F.col("key_from"), F.col("key_to")
-
-        def aside(purpose: str) -> Column:
-            return F.concat(F.lit(f"{WORK_PREFIX}{purpose}/{run_id}/"), key_from)
-
+        parking_place = F.concat(F.lit(f"_parked/{run_id}/"), key_from)
         moves = moves.where(key_from != key_to).select(key_from, key_to)
         winners = moves.groupBy(key_to).agg(F.max(key_from).alias("winner"))
         steps = look_up(moves, winners, ["key_to"]).withColumns(
-            {"source": key_from, "target": F.when(key_from == F.col("winner"), key_to).otherwise(aside("replaced"))}
+            {"source": key_from, "target": F.when(key_from == F.col("winner"), key_to)}
         )
 
         # In chains and swaps, files first step aside for those that will take their keys.
         in_the_way = steps.join(winners.select(key_to.alias("key_from")), "key_from", "left_semi")
         if in_the_way.isEmpty():
-            return journal.replace(self._execute(steps), run_id)
-        parking = self._execute(in_the_way.withColumn("target", aside("parked")))
-        parked = journal.replace(parking, f"{run_id}.parked")
+            return journal.keep_aside(self._execute(steps, backups), run_id)
+        parking = self._execute(in_the_way.withColumn("target", parking_place), backups)
+        parked = journal.keep_aside(parking, f"{run_id}.parked")
         stuck = F.col("outcome").eqNullSafe(FAILED)
         onward = (
             steps.join(parked.select(key_from, "outcome"), "key_from", "left")
             .where(~stuck)
-            .withColumn("source", F.when(F.col("outcome").isNull(), key_from).otherwise(aside("parked")))
+            .withColumn("source", F.when(F.col("outcome").isNull(), key_from).otherwise(parking_place))
         )
-        return journal.replace(self._execute(onward).unionByName(parked.where(stuck)), run_id)
+        return journal.keep_aside(self._execute(onward, backups).unionByName(parked.where(stuck)), run_id)
 
-    def _execute(self, steps: DataFrame) -> DataFrame:
-        """The report of moving each file from ``source`` to ``target``. Files move when it is computed."""
+    def _execute(self, steps: DataFrame, backups: ObjectStore) -> DataFrame:
+        """The report of moving each file from ``source`` to ``target``, or without one to the backups.
+
+        Files move when it is computed.
+        """
         store, tries, pause_seconds = self.store, self.tries, self.pause_seconds
 
         def move_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 pairs = zip(batch["source"].to_pylist(), batch["target"].to_pylist())
-                results = pa.array(_move_all(store, list(pairs), tries, pause_seconds), _RESULT)
+                results = pa.array(_move_all(store, backups, list(pairs), tries, pause_seconds), _RESULT)
                 columns = [batch["key_from"], batch["key_to"], *results.flatten()]
                 yield pa.record_batch(columns, names=["key_from", "key_to", *_RESULT.names])
 
-        # The work is one request per file, not bytes of input, so Spark must not merge these tasks.
-        tasks = steps.sparkSession.sparkContext.defaultParallelism
-        spread = steps.select("key_from", "key_to", "source", "target").repartition(tasks, "key_from")
+        spread = spread_over_cores(steps.select("key_from", "key_to", "source", "target"), "key_from")
         return spread.mapInArrow(move_batches, _REPORT)
 
 
-def _move_all(store: ObjectStore, pairs: list[tuple[str, str]], tries: int, pause_seconds: float) -> list[tuple]:
+def _move_all(
+    store: ObjectStore, backups: ObjectStore, pairs: list[tuple[str, str | None]], tries: int, pause_seconds: float
+) -> list[tuple]:
     """Each move's result. Failed moves are tried again together, so many failures share one pause."""
     results, remaining = {}, pairs
     for attempt in range(1, tries + 1):
@@ -108,21 +111,26 @@ def _move_all(store: ObjectStore, pairs: list[tuple[str, str]], tries: int, paus
             time.sleep(pause_seconds)
         for pair in remaining:
             try:
-                results[pair] = (_move(store, *pair), attempt, None)
+                results[pair] = (_move(store, backups, *pair), attempt, None)
             except (OSError, ValueError) as error:
                 results[pair] = (FAILED, attempt, str(error))
         remaining = [pair for pair in remaining if results[pair][0] == FAILED]
     return [results[pair] for pair in pairs]
 
 
-def _move(store: ObjectStore, key_from: str, key_to: str) -> str:
-    source, target = store.files.get_file_info([store.path(key_from), store.path(key_to)])
-    if not source.is_file:
-        if target.is_file:
+def _move(store: ObjectStore, backups: ObjectStore, key_from: str, key_to: str | None) -> str:
+    if not store.has_file(key_from):
+        if key_to is None or store.has_file(key_to):
             return "already_moved"
         raise FileNotFoundError(f"No file at {key_from}")
+    if key_to is None:
+        if not store.files.equals(backups.files):
+            raise ValueError("A replaced file can be moved only to records in the same store")
+        store.files.move(store.path(key_from), backups.path_for_writing(f"{store.sha256(key_from)}/{key_from}"))
+        return "moved"
     # A target with the same bytes is the finished copy of an interrupted move, and need not be kept.
-    if target.is_file and (digest := store.sha256(key_to)) != store.sha256(key_from):
-        store.files.copy_file(target.path, store.path_for_writing(f"{WORK_PREFIX}replaced/{digest}/{key_to}"))
-    store.files.move(source.path, store.path_for_writing(key_to))
+    if store.has_file(key_to) and (digest := store.sha256(key_to)) != store.sha256(key_from):
+        kept = backups.path_for_writing(f"{digest}/{key_to}")
+        fs.copy_files(store.path(key_to), kept, source_filesystem=store.files, destination_filesystem=backups.files)
+    store.files.move(store.path(key_from), store.path_for_writing(key_to))
     return "moved"

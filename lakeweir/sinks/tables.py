@@ -1,33 +1,35 @@
 """Folders of Parquet or JSON files whose writes can be repeated after a stop.
 
 Spark first writes to a hidden folder under the table's location, and nothing becomes visible before that
-write is complete. A write that is repeated under the same load id is finished, not done again. Nothing
-is ever deleted or overwritten. A table has one writer at a time.
+write is complete. The executors then move the files into place. A write that is repeated under the same load
+id is finished, not done again. Nothing is ever deleted or overwritten. A table has one writer at a time.
 """
 
 import logging
 import re
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir import catalog
 from lakeweir.functions.columns import quoted
 from lakeweir.session import default_settings
-from lakeweir.storage import StoragePath
+from lakeweir.sinks.table_files import data_files, path_in, rename_files
+from lakeweir.storage import StoragePath, materialize
 
 log = logging.getLogger(__name__)
 
 _COMPLETE = "_SUCCESS"
-_MOVES_AT_ONCE = 32
+# During a swap, files on their way out and in carry these prefixes, and the catalog shows one kind or the other.
+_OUTGOING, _INCOMING = "outgoing-", "incoming-"
+_FILE_FILTER = "pathGlobFilter"
 # Opening a file for each partition takes longer than filling it, so small loads still use many tasks.
 _MANY_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 _OPTIONS = {
@@ -57,10 +59,8 @@ class Table:
         """Add rows, once per load id. New columns widen the table; a change of type is refused."""
         known = self.register()
         added = known and _added_columns(known.schema, rows.schema)
-        load = self._root / "_loads" / _folder_name(load_id)
-        staged = _first_complete(load.children()) or self._write(rows, load / uuid4().hex)
-        folder = self._data_folder()
-        self._publish(staged, folder)
+        staged, folder = self._staged(rows, load_id), self._data_folder()
+        self._rename(data_files(self.spark, str(staged)), self._path_in(staged), self._path_in(folder))
         if known:
             catalog.add_columns(self.spark, self.name, added)
             self._add_partitions(staged)
@@ -83,6 +83,52 @@ class Table:
         self._point_catalog_at(snapshot, rows.schema)
         return self.spark.table(self.name)
 
+    def swap(self, files: DataFrame, rows: DataFrame, load_id: str | None = None) -> None:
+        """Put rows in the place of some of the table's :meth:`files`, once per load id. Other files stay as they are.
+
+        Under its name, the table shows either the old files or the new ones at every moment. Its folder holds
+        both while the swap lasts, and only the new ones after it. The old files go to ``_replaced``.
+        """
+        self.register()
+        load = _folder_name(load_id)
+        if (self._root / "_swapped" / load).exists():
+            return
+        attempt = self._root / "_loads" / load / uuid4().hex
+        incoming = data_files(self.spark, str(self._write(rows, attempt / "rows")))
+        plan = files.select("file", F.lit(True).alias("leaves")).union(incoming.withColumn("leaves", F.lit(False)))
+        plan.write.parquet(str(attempt / "plan"))
+        (self._root / "_swapping" / load / attempt.name).touch()
+        self.register()
+
+    def keep_aside(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Store rows under a load id without adding them to the table, and read what was first stored under it.
+
+        This is how a job remembers a plan or a report. The cost does not grow with the number of loads.
+        """
+        return self._read_folder(self._staged(rows, load_id), rows.schema)
+
+    def files(self) -> DataFrame:
+        """The name of each data ``file``, empty ones included."""
+        return data_files(self.spark, str(self._data_folder()))
+
+    def file_of_row(self) -> Column:
+        """For rows from :meth:`read`, the ``file`` that holds each."""
+        return F.url_decode(
+            F.substring_index("_metadata.file_path", "/", -2 if self.partition_by else -1)
+        ).alias("file")
+
+    def files_with(self, wanted: DataFrame, on: str | Column) -> DataFrame:
+        """The :meth:`files` that hold a row which joins a wanted one. Only the joined columns are read."""
+        holders = self.read().withColumn("_file", self.file_of_row()).join(wanted, on, "left_semi")
+        return materialize(holders.select(F.col("_file").alias("file")).distinct())
+
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """The rows of some :meth:`files`. No other file is opened."""
+        folder, schema = str(self._data_folder()), self.read().schema
+        reader = self.spark.read.format(self.file_format).options(**_OPTIONS[self.file_format], basePath=folder)
+        paths = [f"{folder}/{row.file}" for row in files.select("file").collect()]
+        return reader.load(paths, schema=schema) if paths else self.read().limit(0)
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. With a schema, only those columns, and null for any the table lacks."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -104,17 +150,23 @@ class Table:
         return self._data_folder().has_child(self._data_pattern())
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys the table does not hold yet. Only the partitions they touch are read."""
+        """The rows whose keys the table does not hold yet. They are read thrice, so they should be stored or cached.
+
+        Only the partitions that they touch are read. If Spark finds the rows few, those are not shuffled either.
+        """
         if not self.exists():
             return rows
         stored = self.read()
         if self.partition_by:
             touched = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
             stored = stored.where(F.col(self.partition_by).isin(touched))
-        return rows.join(stored.select(*keys), list(keys), "left_anti").select(*map(quoted, rows.columns))
+        seen = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+        return rows.join(seen, list(keys), "left_anti").select(*map(quoted, rows.columns))
 
     def register(self) -> catalog.Entry | None:
         """Catch the catalog up with the files, as is needed after a stop or with a fresh catalog."""
+        for swap in (self._root / "_swapping").children():
+            self._finish_swap(swap)
         if not self.name:
             return None
         folder, known = self._data_folder(), catalog.describe(self.spark, self.name)
@@ -127,12 +179,12 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The files and snapshots that new readers no longer see, for a retention rule to expire."""
-        current = self._current_snapshot()
+        current, replaced = self._current_snapshot(), (self._root / "_replaced").children()
         if current is None:
-            return []
+            return [str(path) for path in replaced]
         appended = self._root.children(self._data_pattern())
         older = [path for path in self._snapshots() if path.name < current.name]
-        return [str(path) for path in appended + older]
+        return [str(path) for path in replaced + appended + older]
 
     @cached_property
     def _root(self) -> StoragePath:
@@ -151,7 +203,7 @@ class Table:
         return self._current_snapshot() or self._root
 
     def _data_pattern(self) -> str:
-        return f"{self.partition_by}=*" if self.partition_by else "part-*"
+        return f"{self.partition_by}=*" if self.partition_by else f"{{part-,{_OUTGOING},{_INCOMING}}}*"
 
     def _write(self, rows: DataFrame, folder: StoragePath) -> StoragePath:
         writer, settings = rows.write, {}
@@ -165,22 +217,48 @@ class Table:
         log.info("Wrote %s", folder)
         return folder
 
-    def _publish(self, staged: StoragePath, folder: StoragePath) -> None:
-        """Move the files that are still staged into the table. Their emptied folders stay behind."""
-        if self.partition_by:
-            targets = [(partition, folder / partition.name) for partition in staged.children()]
-        else:
-            targets = [(staged, folder)]
-        moves = [(file, target / file.name) for source, target in targets for file in source.children()]
-        for _, target in targets:
-            target.make_folder()
-        with ThreadPoolExecutor(min(_MOVES_AT_ONCE, len(moves) // _MOVES_AT_ONCE + 1)) as pool:
-            list(pool.map(lambda move: StoragePath.move_to(*move), moves))
+    def _staged(self, rows: DataFrame, load_id: str | None) -> StoragePath:
+        load = self._root / "_loads" / _folder_name(load_id)
+        return _first_complete(load.children()) or self._write(rows, load / uuid4().hex)
+
+    def _finish_swap(self, swap: StoragePath) -> None:
+        """Carry a swap on from wherever it stopped. No rename changes what the catalog shows; one switch does."""
+        folder, leaves, prepared = self._data_folder(), F.col("leaves"), swap / "_prepared"
+        is_declared = self.name and self.spark.catalog.tableExists(self.name)
+        in_place = self._path_in(folder)
+        marked = F.when(leaves, self._path_in(folder, _OUTGOING)).otherwise(self._path_in(folder, _INCOMING))
+        for marker in swap.children():
+            attempt = self._root / "_loads" / swap.name / marker.name
+            plan = self.spark.read.schema("file string, leaves boolean").parquet(str(attempt / "plan"))
+            if not prepared.exists():
+                self._rename(plan, F.when(leaves, in_place).otherwise(self._path_in(attempt / "rows")), marked)
+                prepared.touch()
+            if is_declared:
+                self._add_partitions(attempt / "rows")
+                self.spark.catalog.refreshTable(self.name)
+                catalog.set_option(self.spark, self.name, _FILE_FILTER, self._visible(_INCOMING))
+            self._rename(
+                plan, marked, F.when(leaves, self._path_in(self._root / "_replaced" / swap.name)).otherwise(in_place)
+            )
+            if is_declared:
+                self.spark.catalog.refreshTable(self.name)
+                catalog.set_option(self.spark, self.name, _FILE_FILTER, self._visible(_OUTGOING))
+            (self._root / "_swapped").make_folder()
+            swap.move_to(self._root / "_swapped" / swap.name)
+
+    def _visible(self, mark: str) -> str:
+        return f"{{part-,{mark}part-}}*.{self.file_format}"
+
+    def _path_in(self, folder: StoragePath, mark: str = "") -> Column:
+        return path_in(self.spark, str(folder), mark)
+
+    def _rename(self, files: DataFrame, source: Column, target: Column) -> None:
+        rename_files(files, self.location, source, target)
 
     def _read_folder(self, folder: StoragePath, schema: StructType | None = None) -> DataFrame:
         # Other files may share the folder: refused deliveries lie beside the rejected records.
         reader = self.spark.read.format(self.file_format).options(
-            **_OPTIONS[self.file_format], pathGlobFilter=f"part-*.{self.file_format}", mergeSchema="true"
+            **_OPTIONS[self.file_format], pathGlobFilter=self._visible(_OUTGOING), mergeSchema="true"
         )
         if schema is None and self.partition_by:
             schema = reader.load(str(folder)).drop(self.partition_by).schema.add(self.partition_by, "string")
@@ -193,7 +271,8 @@ class Table:
             catalog.set_location(self.spark, self.name, str(folder))
             return
         layout = (schema, self.file_format, self.partition_by)
-        catalog.declare(self.spark, self.name, str(folder), *layout, **_OPTIONS[self.file_format])
+        options = _OPTIONS[self.file_format] | {_FILE_FILTER: self._visible(_OUTGOING)}
+        catalog.declare(self.spark, self.name, str(folder), *layout, **options)
         self._add_partitions(folder)
 
     def _add_partitions(self, folder: StoragePath) -> None:

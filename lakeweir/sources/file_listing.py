@@ -5,6 +5,7 @@ the lake's listing. Where the store publishes an inventory table, jobs can be gi
 """
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
 from functools import reduce
 from itertools import islice
 
@@ -13,9 +14,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.functions import keys
+from lakeweir.functions import keys, utc
 from lakeweir.functions.tags import TAGS_TYPE
 from lakeweir.object_store import ObjectStore
+from lakeweir.operators.listing import DEFAULT_REST, settled_files
 from lakeweir.storage import materialize
 
 LISTING_SCHEMA = f"""
@@ -32,24 +34,26 @@ _ENTRY = pa.struct([("object_key", pa.string()), ("micros", pa.int64()), ("size"
 def list_files(
     spark: SparkSession,
     store: ObjectStore,
-    skip: Sequence[str] = (),
+    prefixes: Sequence[str] = ("",),
     entries_per_task: int = ENTRIES_PER_TASK,
 ) -> DataFrame:
-    """A listing of every file in the store, apart from those under the ``skip`` prefixes.
+    """A listing of the files whose keys start with one of the prefixes. No other folder is opened.
 
     A task walks its folders until it has seen ``entries_per_task`` entries. The folders it has not
-    opened by then are spread over all tasks of the next pass.
+    opened by then are spread over all tasks of the next pass. A walk learns no storage class, etag or tags.
     """
-    skipped = tuple(skip)
+    wanted = tuple(prefixes)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _walk(store, batch["object_key"].to_pylist(), skipped, entries_per_task)
+            found = _walk(store, batch["object_key"].to_pylist(), wanted, entries_per_task)
             while chunk := list(islice(found, _ENTRIES_PER_BATCH)):
                 yield pa.RecordBatch.from_struct_array(pa.array(chunk, _ENTRY))
 
+    holders = {prefix[: prefix.rfind("/") + 1] for prefix in wanted}
+    outermost = [folder for folder in holders if not folder.startswith(tuple(holders - {folder}))]
     passes = []
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
+    folders = spark.range(1, numPartitions=1).select(F.explode(F.lit(outermost)).alias("object_key"))
     while True:
         entries = materialize(folders.mapInArrow(walk, "object_key string, micros bigint, size bigint"))
         passes.append(entries.where(keys.is_file()))
@@ -61,12 +65,43 @@ def list_files(
         "object_key",
         F.timestamp_micros("micros").alias("last_modified"),
         "size",
-        F.lit("STANDARD").alias("storage_class"),
+        F.lit(None).cast("string").alias("storage_class"),
         F.lit(None).cast("string").alias("etag"),
         F.lit(None).cast(TAGS_TYPE).alias("tags"),
     )
 
 
+def list_folder(spark: SparkSession, store: ObjectStore, folder: str) -> DataFrame:
+    """:func:`list_files` for the location of a folder in the store."""
+    path = f"{ObjectStore.at(spark, folder).root}/"
+    if not path.startswith(store.path("")):
+        raise ValueError(f"{folder} does not lie under {store.root}")
+    return list_files(spark, store, [path.removeprefix(store.path(""))])
+
+
+def list_settled_files(
+    spark: SparkSession, store: ObjectStore, prefix: str, as_of: datetime, rest: timedelta = DEFAULT_REST
+) -> DataFrame:
+    """The files under a prefix that have been at rest for long enough, with their ``last_modified_iso``."""
+    settled = settled_files(list_files(spark, store, [prefix]), as_of, rest)
+    return settled.withColumn("last_modified_iso", utc.iso_millis("last_modified"))
+
+
+def still_there(files: DataFrame, store: ObjectStore) -> DataFrame:
+    """The rows whose ``object_key`` is a file right now, found without listing any folder."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(map(store.has_file, batch["object_key"].to_pylist()), pa.bool_()))
+
+    return spread_over_cores(files).mapInArrow(keep, files.schema)
+
+
+def spread_over_cores(files: DataFrame, key: str = "object_key") -> DataFrame:
+    """For work that costs a request per file and not bytes of input, whose tasks Spark must therefore not merge."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def with_sha256(listing: DataFrame, store: ObjectStore) -> DataFrame:
     """Add the ``sha256`` of each file's bytes."""
 
@@ -74,11 +109,10 @@ def with_sha256(listing: DataFrame, store: ObjectStore) -> DataFrame:
     def digests(object_keys: pa.Array) -> pa.Array:
         return pa.array([store.sha256(key) for key in object_keys.to_pylist()], pa.string())
 
-    spread = listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "object_key")
-    return spread.withColumn("sha256", digests("object_key"))
+    return spread_over_cores(listing).withColumn("sha256", digests("object_key"))
 
 
-def _walk(store: ObjectStore, assigned: list[str], skip: tuple[str, ...], budget: int) -> Iterator[tuple]:
+def _walk(store: ObjectStore, assigned: list[str], prefixes: tuple[str, ...], budget: int) -> Iterator[tuple]:
     """List the assigned folders, then those found in them while the budget lasts; hand back the rest."""
     found: list[str] = []
     while assigned or (found and budget > 0):
@@ -87,10 +121,8 @@ def _walk(store: ObjectStore, assigned: list[str], skip: tuple[str, ...], budget
         for entry in store.entries(folder):
             budget -= 1
             key = folder + entry.base_name + ("" if entry.is_file else "/")
-            if key.startswith(skip):
-                continue
-            if entry.is_file:
+            if entry.is_file and key.startswith(prefixes):
                 yield key, entry.mtime_ns // 1000, entry.size
-            elif entry.type == fs.FileType.Directory:
+            elif entry.type == fs.FileType.Directory and any(key.startswith(each[: len(key)]) for each in prefixes):
                 found.append(key)
     yield from ((folder, None, None) for folder in found)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.feeds import CARDS, EXPENSES
 from lakeweir.sources.file_listing import LISTING_SCHEMA
-from lakeweir.sources.json_lines import ANY_AGE
 from lakeweir.sources.notifications import NOTIFICATION_SCHEMA
 
 RECORD_ORIGIN = "file_key string, line_no bigint, delivered_at timestamp"
 REQUEST_ORDER = ("requested_at", "request_id")
+# By default a file stream passes over files dated a week before the newest, which would lose backfills.
+_ANY_AGE = "36500d"
 _FILES = "object_key string, last_modified timestamp, content string"
 _REQUEST = "request_id bigint, requested_at timestamp"
 
@@ -48,7 +49,7 @@ class Inputs:
 
 def read_stream(spark: SparkSession, name: str, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with the declared schema of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)

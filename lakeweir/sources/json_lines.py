@@ -1,15 +1,13 @@
 """Reading files that hold one JSON object per line.
 
 Lines end at LF, CRLF or CR. Blank lines are skipped. A line that is not exactly one JSON object is
-corrupt: it is kept as text and never affects another line. Like every Spark reader, those for folders
-pass over names that start with ``_`` or ``.``; a name stamped by intake never does.
+corrupt: it is kept as text and never affects another line. That goes for a line behind a byte-order mark too.
+
+Reads are driven by a listing, because Spark's own text source passes over names that start with ``_`` or ``.``.
 """
 
-import io
-import logging
-from collections.abc import Iterator, Sequence
-from itertools import chain
-from urllib.parse import unquote, urlsplit
+import math
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,68 +16,50 @@ from pyspark.sql.types import StringType, StructType
 
 from lakeweir import catalog
 from lakeweir.functions import json_text
-from lakeweir.functions.columns import ROW_BITS, ColumnOrName, all_of
+from lakeweir.functions.columns import ColumnOrName, all_of
 from lakeweir.object_store import ObjectStore
 from lakeweir.operators.fields import OTHER_FIELDS, drop_json_paths, with_columns_once
-from lakeweir.storage import StoragePath
-
-log = logging.getLogger(__name__)
+from lakeweir.sources.file_listing import list_folder
 
 CORRUPT_LINE = "corrupt_line"
-# By default a file stream passes over files dated a week before the newest, which would lose backfills.
-ANY_AGE = "36500d"
-_SPLIT_START = "split_start"
-_CHARACTERS_PER_BATCH = 4_000_000
-_READ_OPTIONS = {
-    "recursiveFileLookup": "true",
-    # Deliveries have no checksum files, and looking for one on a mounted disk fails if a name has a colon.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+BYTES_PER_TASK = 64 * 2**20
+_BYTES_PER_READ = 4 * 2**20
+# Opening a file takes about as long as reading this many bytes.
+_OPENING_COST = 64 * 2**10
+_LINE = pa.schema({"object_key": pa.string(), "position": pa.int64(), "line": pa.binary()})
 
 
 def read_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Each ``line`` in a folder and its sub-folders, with its file's ``object_key`` relative to ``root``."""
-    return _keyed_lines(spark.read.options(**_READ_OPTIONS).text(folder), root or folder)
-
-
-def stream_lines(
-    spark: SparkSession, folder: str, root: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """:func:`read_lines` as a stream. A file is new whenever it appears, however old its timestamp."""
-    reader = spark.readStream.options(**_READ_OPTIONS, maxFileAge=ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _keyed_lines(reader.text(folder), root or folder)
+    """:func:`read_listed_lines` for a folder and its sub-folders, with keys relative to ``root``."""
+    store = ObjectStore.at(spark, root or folder)
+    return read_listed_lines(list_folder(spark, store, folder), store)
 
 
-def with_positions(lines: DataFrame) -> DataFrame:
-    """Give the lines of a folder, or of a batch of its stream, a ``position`` that rises through each file.
+def read_listed_lines(files: DataFrame, store: ObjectStore, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """Each ``line`` of the files given by ``object_key`` and ``size``, with the ``position`` of its first byte.
 
-    Positions have gaps: a large file is read by many tasks, and true line numbers would need a shuffle.
+    Many small files share a task, and a large one is read by many. Bytes that are no UTF-8 become U+FFFD.
     """
-    row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), ROW_BITS)
-    return lines.withColumn("position", F.col(_SPLIT_START) + row_in_task).drop(_SPLIT_START)
-
-
-def read_listed_lines(files: DataFrame, store: ObjectStore) -> DataFrame:
-    """:func:`read_lines` for the files that an ``object_key`` column names. No other file is opened."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key in chain.from_iterable(batch["object_key"].to_pylist() for batch in batches):
-            stream = store.files.open_input_stream(store.path(key))
-            with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace") as text:
-                while lines := [line.rstrip("\n") for line in text.readlines(_CHARACTERS_PER_BATCH)]:
-                    yield pa.record_batch({"object_key": [key] * len(lines), "line": lines})
+        shares = (share for batch in batches for share in zip(*batch.to_pydict().values()))
+        return _in_batches(
+            (key, *line) for key, start in shares for line in _lines_from(store, key, start, bytes_per_task)
+        )
 
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    spread = files.select("object_key").repartition(tasks, "object_key")
-    return _without_blanks(spread.mapInArrow(read, "object_key string, line string"))
+    work = files.agg(F.sum(F.col("size") + _OPENING_COST)).first()[0] or 1
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(work / bytes_per_task), min(cores, math.ceil(work / _OPENING_COST)))
+    starts = F.when(F.col("size") > 0, F.sequence(F.lit(0), F.col("size") - 1, F.lit(bytes_per_task)))
+    shares = files.select("object_key", F.explode(starts).alias("start")).repartition(tasks, "object_key", "start")
+    lines = shares.mapInArrow(read, "object_key string, position bigint, line binary")
+    return lines.withColumn("line", F.make_valid_utf8(F.col("line").cast("string")))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """Each ``line`` of files whose text is in a ``content`` column."""
-    return files.withColumn("line", F.explode_outer(lines_of("content"))).drop("content").dropna(subset="line")
+    """Each ``line`` of files whose text is in a ``content`` column, with its ``position`` among them."""
+    lines = files.select("*", F.posexplode_outer(lines_of("content")).alias("position", "line")).drop("content")
+    return lines.dropna(subset="line").withColumn("position", F.col("position").cast("long"))
 
 
 def lines_of(content: ColumnOrName) -> Column:
@@ -124,24 +104,47 @@ def read_json_table(spark: SparkSession, name: str, root: str | None = None) ->
     table = catalog.describe(spark, name)
     if table is None:
         raise ValueError(f"The catalog has no table {name}")
-    return to_records(read_lines(spark, table.location, root).drop(_SPLIT_START), table.schema)
+    return to_records(read_lines(spark, table.location, root).drop("position"), table.schema)
 
 
-def _keyed_lines(text: DataFrame, root: str) -> DataFrame:
-    root_uri = urlsplit(StoragePath(text.sparkSession, root).uri)
-    if root_uri.scheme == "file" and text.sparkSession._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
-        log.warning("Spark runs without a UTF-8 locale and will miss files under %s with non-ASCII names", root)
-    root_path = unquote(root_uri.path).rstrip("/") + "/"
-    # The file's address is percent-encoded, but a plus sign in it is a plus sign.
-    address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(address, r"\A[^/]*:(//[^/]*)?", "")
-    key = F.substr(path, F.lit(len(root_path) + 1))
-    lines = text.select(key, "_metadata.file_block_start", "value").toDF("object_key", _SPLIT_START, "line")
-    return _without_blanks(lines)
+def publish_strict_view(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Let SQL see a declared table's present files as validation does, and give the name of that view.
 
-
-def _without_blanks(lines: DataFrame) -> DataFrame:
-    return lines.where(_has_text(F.col("line")))
+    Under the table's own name, Spark reads the files with its lenient parser.
+    """
+    view = f"{name.replace('.', '_')}_strict"
+    read_json_table(spark, name, root).createOrReplaceTempView(view)
+    return view
+
+
+def _lines_from(store: ObjectStore, key: str, start: int, length: int) -> Iterator[tuple[int, bytes]]:
+    """The position and bytes of each line with text that begins in a range of a file, however far it reaches."""
+    # Reading from one byte earlier shows whether a line begins right at the range's start.
+    position, unfinished = max(start - 1, 0), b""
+    with store.files.open_input_file(store.path(key)) as file:
+        file.seek(position)
+        while position < start + length:
+            read = file.read(max(min(_BYTES_PER_READ, length, file.size()), len(unfinished)))
+            lines = (unfinished + read).splitlines(keepends=True)
+            unfinished = lines.pop() if read else b""
+            for line in lines:
+                if start <= position < start + length and line.strip(b" \t\r\n"):
+                    yield position, line.rstrip(b"\r\n")
+                position += len(line)
+            if not read:
+                break
+
+
+def _in_batches(lines: Iterable[tuple[str, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for line in lines:
+        held.append(line)
+        size += len(line[0]) + len(line[2])
+        if size >= _BYTES_PER_READ:
+            yield pa.record_batch(list(zip(*held)), schema=_LINE)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held)), schema=_LINE)
 
 
 def _has_text(line: Column) -> Column:

@@ -3,15 +3,19 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeweir.functions import utc
+from lakeweir import zones
+from lakeweir.functions import tags, utc
 from lakeweir.jobs import intake
 from lakeweir.lake import Lake
 from lakeweir.operators.versions import last_per_key
 from lakeweir.sinks.file_moves import FileMover
+from lakeweir.sinks.file_tags import move_and_tag
 from lakeweir.sinks.tables import Table
 from lakeweir.sources import notifications as messages
+from lakeweir.sources.file_listing import still_there
 from lakeweir.storage import materialize
 from lakeweir.streaming.batches import start_batches
 
@@ -20,8 +24,8 @@ _DELIVERY = ["object_key", "event_time", "event_day"]
 
 def new_deliveries(batch: DataFrame, seen: Table) -> DataFrame:
     """The deliveries in a batch of messages that a table, partitioned by ``event_day``, does not hold yet."""
-    announced = messages.deliveries(batch).withColumn("event_day", utc.compact_day("event_time"))
-    return seen.unseen(announced.select(*_DELIVERY), _DELIVERY)
+    announced = messages.deliveries(batch).withColumn("event_day", utc.compact_day("event_time")).select(*_DELIVERY)
+    return seen.unseen(materialize(announced), _DELIVERY) if seen.exists() else announced
 
 
 def decisions(lake: Lake) -> Table:
@@ -39,7 +43,8 @@ def start_routing(
 ) -> StreamingQuery:
     """Write a decision for each delivery, and an error row if it is refused, however often it is announced.
 
-    With a ``mover`` the files are moved as well, each under the stamp of its latest write in the batch.
+    With a ``mover`` the files are tagged and moved as well, each under the stamp of its latest write in the
+    batch. A delivery whose file is gone changes nothing and is no failure.
     """
     decided, errors = decisions(lake), lake.operations("IntakeErrors")
 
@@ -47,9 +52,20 @@ def start_routing(
         routed = materialize(intake.route(new_deliveries(batch, decided), allowed, policy=policy))
         errors.append(intake.refusals(routed), load_id)
         if mover:
-            latest = last_per_key(routed.where("to_move"), ["object_key"], ["event_time"], ["dest_key"])
-            mover.run(latest.toDF("key_from", "key_to"), lake, load_id)
+            changes = lake.journal("Routing").keep_aside(still_there(_changes(routed), mover.store), load_id)
+            move_and_tag(changes, mover, lake, load_id)
         # The decisions come last: once they are written, a replay finds nothing new.
         decided.append(routed, load_id)
 
     return start_batches(notifications, write, lake.progress("Routing"), every)
+
+
+def _changes(routed: DataFrame) -> DataFrame:
+    acted_on = routed.where(F.col("status") != zones.INVALID_PATH)
+    return last_per_key(acted_on, ["object_key"], ["event_time"], ["to_move", "dest_key", "status"]).select(
+        "object_key",
+        F.when(F.col("to_move"), F.col("dest_key")).alias("key_to"),
+        F.col("status").alias("new_status"),
+        F.col("object_key").alias("precedence"),
+        F.lit(None).cast(tags.TAGS_TYPE).alias("tags"),
+    )

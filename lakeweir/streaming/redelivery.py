@@ -10,6 +10,7 @@ from lakeweir.feeds import Feed
 from lakeweir.functions import values
 from lakeweir.lake import Lake
 from lakeweir.sinks.tables import Table
+from lakeweir.storage import materialize
 from lakeweir.streaming.batches import start_batches
 
 _IDENTITY = ["digest", "record_day"]
@@ -32,7 +33,7 @@ def start_deduplication(
     identity = {"digest": F.unhex(F.sha2(F.to_json(content), 256)), "record_day": values.leading_day(time_field)}
 
     def write(batch: DataFrame, load_id: str) -> None:
-        distinct = batch.withColumns(identity).dropDuplicates(_IDENTITY)
+        distinct = materialize(batch.withColumns(identity).dropDuplicates(_IDENTITY))
         passed_on.append(passed_on.unseen(distinct, _IDENTITY), load_id)
 
     valid = records.where(feed.is_valid).select(*fields)

@@ -1,75 +1,30 @@
-"""Validation that takes only what is new, from a growing folder or from a stream of records."""
+"""Validating a stream of records, with running counts of the verdicts."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeweir.feeds import Feed
 from lakeweir.functions import utc
-from lakeweir.jobs.validation import FAILED_RULES, Outputs, validate_lines, validate_records
+from lakeweir.jobs.validation import FAILED_RULES, Outputs, validate_records
 from lakeweir.lake import Lake
-from lakeweir.session import reading_small_files
 from lakeweir.sinks.tables import Table
-from lakeweir.sources.json_lines import stream_lines, with_positions
-from lakeweir.storage import StoragePath
+from lakeweir.storage import cached
 from lakeweir.streaming.batches import start_batches
 
 
-def validate_new_files(
-    spark: SparkSession,
-    folder: str,
-    feed: Feed,
-    outputs: Outputs,
-    progress: str,
-    run_id: str,
-    root: str | None = None,
-    files_per_batch: int | None = None,
-) -> None:
-    """Validate the files that no earlier run has finished, marking their records with ``run_id``.
-
-    Progress is saved only after both writes. After a stop between the two, the next run takes up the same
-    files and makes only the write that is missing.
-    """
-    StoragePath(spark, folder).make_folder()
-
-    def write(lines: DataFrame, load_id: str) -> None:
-        validate_lines(with_positions(lines), feed, outputs, load_id)
-
-    with reading_small_files(spark):
-        lines = stream_lines(spark, folder, root, files_per_batch).withColumn("run_id", F.lit(run_id))
-        start_batches(lines, write, progress).awaitTermination()
-    if not outputs.rejects.exists():
-        # Readers should find empty tables, not missing ones, before a source's first delivery.
-        write(spark.createDataFrame([], lines.schema).limit(0), "empty")
-
-
-def validate_pending_folder(lake: Lake, feed: Feed, run_id: str) -> None:
-    """:func:`validate_new_files` on the folders that the lake has for the feed."""
-    progress = lake.progress(f"Validation{feed.source_id}")
-    validate_new_files(lake.spark, lake.pending_folder(feed), feed, Outputs.of(lake, feed), progress, run_id, lake.root)
-
-
-def validated_files(outputs: Outputs) -> DataFrame:
-    """Each file that has records in the outputs, with the run that wrote them and how many went where."""
-    valid = F.col("route") == "valid"
-    return (
-        outputs.read("object_key string, run_id string")
-        .groupBy("object_key", "run_id")
-        .agg(F.count_if(valid).alias("valid_records"), F.count_if(~valid).alias("rejected_records"))
-    )
-
-
 def start_validation(records: DataFrame, feed: Feed, lake: Lake, every: timedelta | None = None) -> StreamingQuery:
     """Split a stream of records into the feed's two outputs, and keep :func:`hourly_counts` current."""
     outputs, verdicts = Outputs.of(lake, feed), _verdicts(lake, feed)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        validate_records(batch, feed, outputs, load_id)
         hour = utc.hour_start("delivered_at").alias("window_start")
-        counts = batch.groupBy(hour, feed.failed_rules.alias(FAILED_RULES)).agg(F.count("*").alias("records"))
-        verdicts.append(counts, load_id)
+        with cached(batch):
+            validate_records(batch, feed, outputs, load_id)
+            counts = batch.groupBy(hour, feed.failed_rules.alias(FAILED_RULES)).agg(F.count("*").alias("records"))
+            verdicts.append(counts, load_id)
 
     return start_batches(records, write, lake.progress(f"RecordValidation{feed.source_id}"), every)
 

@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 
 from lakeweir import cli
+from lakeweir.feeds import EXPENSES
+from lakeweir.functions import tags
 from lakeweir.lake import Lake
-from tests.support import HUB, at, expense_line, notifications, read_files, rows, write_files
+from lakeweir.sinks.file_tags import current_tags, import_tags
+from tests.support import HUB, at, expense_line, listing, notifications, read_files, rows, write_files
 
 
 @pytest.fixture
@@ -23,7 +26,8 @@ def run(spark, lake, capsys):
 
 def test_a_delivery_reaches_the_gold_report(lake: Lake, run):
     key = f"{HUB}/Delivered/ExpenseApp/a.json"
-    lines = [expense_line(total="1"), expense_line(total="2"), expense_line(expenseid="EX2", total="0,5")]
+    clashing = dict.fromkeys(["file_key", "position", "failed_rules", "delivered_at"], "theirs")
+    lines = [expense_line(total="1"), expense_line(total="2", **clashing), expense_line(expenseid="EX2", total="0,5")]
     write_files(lake.root, {key: "\n".join(lines)})
     os.utime(Path(lake.root, key), (0, at("2024-02-04").timestamp()))
 
@@ -32,7 +36,11 @@ def test_a_delivery_reaches_the_gold_report(lake: Lake, run):
     assert ["_id.oid", "string"] in run("crawl")
     assert run("replay") == [["true", "1"]]
     assert [records for _, records in run("compact")] == ["3"]
-    run("layers")
+    sizes = dict(run("layers"))
+    bronze = ["raw_expenseapp", "raw_cardfeed", "validated_data", "rejected_data"]
+    assert [sizes[f"bronze.{table}"] for table in bronze] == ["3", "0", "3", "1"]
+    assert rows(lake.bronze_raw(EXPENSES).read(), "_id.oid") == [("oid-1",)] * 3
+    assert [row[0] for row in run("as-of", "2024-02-04")] == ["EX1", "EX2"]
 
     fresh = f"{lake.catalog_prefix}_fresh"
     query = f"SELECT currency, transactions, total_amount FROM {fresh}_gold.global_report WHERE level = 'currency'"
@@ -54,6 +62,24 @@ def test_announced_files_are_moved_once_and_a_zone_can_be_emptied(spark, lake, r
     }
 
 
+def test_routing_promotion_and_validation_run_as_separate_jobs(spark, lake, run, tmp_path):
+    key, placeholder = (f"{HUB}/Delivered/ExpenseApp/{name}" for name in ("a.json", "PlaceHolder.json"))
+    write_files(lake.root, dict.fromkeys([key, placeholder], expense_line()))
+    import_tags(listing(spark, {"object_key": key, "tags": [("Org", "Finance")]}), lake, "inventory")
+    for day in ("2024-02-04", "2024-02-03"):
+        announced = [(each, at(day)) for each in (key, placeholder, f"{HUB}/Delivered/ExpenseApp/absent.json")]
+        notifications(spark, *announced).write.parquet(f"{tmp_path}/in", "append")
+        run("route", "--notifications", f"{tmp_path}/in", "--sources", "ExpenseApp")
+    assert not lake.operations("MoveFailures").exists()
+
+    assert run("promote", "--sources", "ExpenseApp", "--run-time", "2100-01-01") == [["moved", "1"]]
+    assert run("validate") == [["valid", "1"]]
+    assert rows(current_tags(lake), "object_key", tags.status().alias("status"), tags.get("Org").alias("org")) == [
+        (placeholder, "PendingSelection", None),
+        (f"{HUB}/PendingValidations/ExpenseApp/20240204_000000_a.json", "PendingValidations", "Finance"),
+    ]
+
+
 def test_intake_and_promotion_run_on_tables(run, awkward_dir):
     common = ["--listing", f"{awkward_dir}/lake_objects.parquet", "--sources", "ExpenseApp", "--run-time", "2024-04-01"]
     routed = run("intake", "--notifications", f"{awkward_dir}/object_notifications.parquet", *common)

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -10,11 +11,23 @@ from pyspark.sql.types import StructType
 from lakeweir.feeds import EXPENSES
 from lakeweir.functions import json_text
 from lakeweir.jobs import crawler
+from lakeweir.jobs.trimming import write_trimmed
+from lakeweir.jobs.validation import judge_lines
+from lakeweir.object_store import ObjectStore
 from lakeweir.operators.fields import drop_json_paths, drop_paths
-from lakeweir.operators.json_shapes import count_leaves
-from lakeweir.session import default_settings
-from lakeweir.sources.json_lines import declare_json_table, read_json_table, read_lines, to_records, with_positions
-from tests.support import evaluate, rows, write_files
+from lakeweir.operators.json_shapes import count_leaves, pieces_of
+from lakeweir.sources import json_lines
+from lakeweir.sources.file_listing import list_files
+from lakeweir.sources.json_lines import (
+    declare_json_table,
+    publish_strict_view,
+    read_listed_lines,
+    split_lines,
+    to_records,
+)
+from tests.support import evaluate, expense_line, rows, values, write_files
+
+EXTREME_VALUES = [*("[" * depth + "]" * depth for depth in (64, 65, 990, 2_000)), "9" * 5_000]
 
 
 def strict_object(line: str) -> dict | None:
@@ -56,6 +69,46 @@ def test_members_agree_with_a_strict_parser(spark, damaged_lines):
         assert all(text in line for _, text in members or [])
 
 
+def test_damaged_lines_are_judged_alike_behind_a_deep_value(spark, damaged_lines):
+    lines = [line.replace("{", '{"deep":' + EXTREME_VALUES[1] + ",", 1) for line in damaged_lines]
+    for line, members in zip(lines, evaluate(spark, json_text.members, lines)):
+        parsed = None if members is None else {name: json.loads(text) for name, text in members}
+        assert parsed == strict_object(line), line
+
+
+def test_depth_and_number_length_stop_neither_validation_nor_trimming_nor_the_crawl(spark, lake):
+    chain = '{"n":' * 2_000 + "1" + "}" * 2_000
+    extras = [*(f'"v{number}":{value}' for number, value in enumerate(EXTREME_VALUES)), f'"n":{chain}']
+    texts = [f"{expense_line()[:-1]},{extra}}}" for extra in extras]
+    lines = spark.createDataFrame([(text,) for text in texts], "line string")
+    assert values(judge_lines(lines, EXPENSES), "failed_rules") == [""] * len(texts)
+    assert evaluate(spark, pieces_of, ["[" + ",".join(texts) + "]"]) == [texts]
+
+    trimmed = values(write_trimmed(lines, ["_id", "n.n.absent"], f"{lake.root}/trimmed"), "line")
+    assert sorted(
+        line.partition('"10.00",')[2] for line in trimmed if "oid" not in line
+    ) == sorted(f"{e}}}" for e in extras)
+
+    write_files(f"{lake.root}/in", {"a.json": "\n".join(texts)})
+    types = dict(rows(crawler.crawl(spark, f"{lake.root}/in", lake.pending_table_name(EXPENSES))))
+    assert [types[path] for path in ("total", "v1", "v3", "v4")] == ["string", "array", "array", "double"]
+    assert [types[".".join("n" * depth)] for depth in (1, 2_000, 2_001)] == ["struct", "struct", "bigint"]
+
+
+def test_a_deep_line_does_not_change_what_its_neighbours_count_for(spark):
+    texts = ['{"k":"v","a":[2,[1]]}'] * 100 + ['{"k":"v","a":[1,' + EXTREME_VALUES[1] + "]}"]
+    assert rows(
+        count_leaves(spark.createDataFrame([(text,) for text in texts], "line string"))
+    ) == [("a", 101), ("k", 101)]
+
+
+def test_the_crawl_has_no_limit_on_fields(spark, lake):
+    write_files(
+        lake.root, {"a.json": "\n".join(json.dumps({f"f{line}_{n}": n for n in range(201)}) for line in range(100))}
+    )
+    assert crawler.crawl(spark, lake.root, lake.pending_table_name(EXPENSES)).count() == 20_100
+
+
 def test_leaf_counts_agree_with_a_walk_of_each_line(spark, damaged_lines):
     def leaves(fields: dict, prefix: str = "") -> set[str]:
         found = set()
@@ -72,8 +125,7 @@ def test_leaf_counts_agree_with_a_walk_of_each_line(spark, damaged_lines):
 
 
 def test_long_and_deep_values_do_not_overflow_the_stack(spark):
-    deep = "[" * json_text.MAX_NESTING + "]" * json_text.MAX_NESTING
-    texts = [json.dumps('"\n' * 100_000), json.dumps([{"a": ["x"]}] * 20_000), deep]
+    texts = [json.dumps('"\n' * 100_000), json.dumps([{"a": ["x"]}] * 20_000), *EXTREME_VALUES]
     assert evaluate(spark, lambda line: json_text.members(line)["v"], [f'{{"v":{text}}}' for text in texts]) == texts
 
 
@@ -92,10 +144,14 @@ def test_declared_fields_keep_the_text_of_other_types(spark):
 
 def test_a_declared_table_is_read_by_name_with_odd_file_names_and_line_ends(spark, lake):
     files = {"in/a b+%20é:.json": '{"n":1}\r\n \t\r{"n":2}\n\n{"n":', "in/day=1/b.json": '{"s":{"t":"\u2028"}}'}
-    write_files(lake.root, files | {"in/empty.json": ""})
+    write_files(lake.root, files | {"in/empty.json": "", "in/_sub/.c.json": '{"n":3} junk'})
     table = lake.pending_table_name(EXPENSES)
     declare_json_table(spark, table, f"{lake.root}/in", StructType.fromDDL("n bigint, s struct<t: string>"))
-    assert rows(read_json_table(spark, table, lake.root), "object_key", "n", "s.t", "corrupt_line") == [
+    view = publish_strict_view(spark, table, lake.root)
+    found = rows(spark.table(view), "object_key", "n", "s.t", "corrupt_line")
+    spark.catalog.dropTempView(view)
+    assert found == [
+        ("in/_sub/.c.json", None, None, '{"n":3} junk'),
         ("in/a b+%20é:.json", None, None, '{"n":'),
         ("in/a b+%20é:.json", 1, None, None),
         ("in/a b+%20é:.json", 2, None, None),
@@ -103,13 +159,19 @@ def test_a_declared_table_is_read_by_name_with_odd_file_names_and_line_ends(spar
     ]
 
 
-def test_positions_rise_through_files_that_many_tasks_read(spark, tmp_path):
-    write_files(tmp_path, {name: "".join(f"{n}\n" for n in range(size)) for name, size in [("a", 900), ("b", 70)]})
-    settings = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
-    with default_settings(spark, settings):
-        found = rows(with_positions(read_lines(spark, str(tmp_path))), "object_key", "position", "line")
-    assert [int(line) for _, _, line in found] == [*range(900), *range(70)]
-    assert len({row[:2] for row in found}) == 970
+@pytest.mark.parametrize("bytes_per_task", [1, 7, 500, 10**6])
+def test_every_line_is_read_once_wherever_a_file_is_split(spark, tmp_path, monkeypatch, bytes_per_task):
+    monkeypatch.setattr(json_lines, "_OPENING_COST", 1)
+    chance = random.Random(bytes_per_task)
+    content = "\ufeff" + "".join(
+        chance.choices(["\n", "\r", "\r\n", " ", "é", "long line"], k=min(10 * bytes_per_task, 900))
+    )
+    write_files(tmp_path, {"_a": content})
+    store = ObjectStore.at(spark, str(tmp_path))
+    found = rows(read_listed_lines(list_files(spark, store), store, bytes_per_task), "position", "line")
+    assert found == [(m.start(), m[0].decode()) for m in re.finditer(b"[^\r\n]+", content.encode()) if m[0].strip()]
+    from_table = rows(split_lines(spark.createDataFrame([(content,)], "content string")), "position", "line")
+    assert [line for _, line in from_table] == [line for _, line in found]
 
 
 def test_dropping_json_paths_leaves_everything_else_as_written(spark):

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lakeweir import catalog
 from lakeweir.feeds import EXPENSES
-from lakeweir.jobs import bronze, refresh, silver
+from lakeweir.jobs import bronze, refresh, silver, withdrawal
+from lakeweir.jobs.validation import valid_records
 from lakeweir.plans import sql
+from lakeweir.sinks.tables import Table
 from lakeweir.sources.inputs import Inputs
 from tests.support import Stop, assert_matches_sql, at, expenses, rows, stop_at_call, values
 
@@ -51,7 +53,7 @@ def test_merging_ignores_stale_versions_and_survives_a_stop(spark, lake, monkeyp
     ]
     first, second = (silver.expense_versions(expenses(spark, *load)) for load in loads)
     silver.merge_load(first, table, 1)
-    stop_at_call(monkeypatch, catalog, "set_location")
+    stop_at_call(monkeypatch, catalog, "set_option")
     with pytest.raises(Stop):
         silver.merge_load(second, table, 2)
     assert values(spark.table(table.name), "last_load") == [1, 1]
@@ -65,6 +67,49 @@ def test_merging_ignores_stale_versions_and_survives_a_stop(spark, lake, monkeyp
         ]
 
 
+def test_a_small_load_leaves_the_other_state_files_alone(spark, lake, many_tasks):
+    table = lake.silver("State")
+    first = expenses(spark, *[version(day, expenseid=f"EX{day}") for day in range(1, 17)])
+    before = set(silver.merge_load(silver.expense_versions(first), table, 1).inputFiles())
+    merged = silver.merge_load(silver.expense_versions(expenses(spark, version(20, expenseid="EX16"))), table, 2)
+    assert len(before) > 2 and len(before - set(merged.inputFiles())) == 1
+    assert values(merged, "last_load") == [1] * 15 + [2]
+
+
+def test_a_period_covers_its_start_but_not_its_end(spark):
+    records = expenses(spark, version(2), version(4, eventtype="DELETED"), version(5, expenseid="later"))
+    history = silver.expense_history(silver.expense_versions(records))
+    assert rows(
+        silver.expenses_as_of(history, at("2024-02-04")), "expense_id", "version_no", "deleted"
+    ) == [("EX1", 2, True)]
+
+
+def test_withdrawing_a_file_undoes_its_versions_also_after_a_stop(spark, lake, monkeypatch):
+    good = [version(1, expenseid=name) for name in ("copied", "deleted", "updated", "untouched")]
+    bad = [good[0], good[1] | version(2, eventtype="DELETED"), good[2] | version(2, total="9"), {"expenseid": "new"}]
+    valid, state = lake.valid(EXPENSES), lake.silver(EXPENSES.source_id)
+    valid.append(valid_records(expenses(spark, *good, *[each | {"file_key": "bad"} for each in bad]), EXPENSES))
+    silver.publish_expenses(silver.expense_versions(valid.read()), lake)
+
+    job = (valid, state, spark.createDataFrame([("bad",), ("bad",)], "file_key string"), "run")
+    stop_at_call(monkeypatch, Table, "swap", 2)
+    with pytest.raises(Stop):
+        withdrawal.withdraw_files(*job)
+    for _ in range(2):
+        report = withdrawal.withdraw_files(*job)
+        assert rows(report, "expense_id", "change", "withdrawn_records", "remaining_records") == [
+            ("copied", "kept", 1, 1),
+            ("deleted", "restored", 1, 1),
+            ("new", "removed", 1, 0),
+            ("untouched", "kept", 0, 1),
+            ("updated", "reverted", 1, 1),
+        ]
+    assert rows(spark.table(valid.name)) == rows(valid_records(expenses(spark, *good), EXPENSES))
+    assert rows(spark.table(state.name)) == rows(
+        silver.current_expenses(silver.expense_versions(expenses(spark, *good)))
+    )
+
+
 def test_unusable_records_are_set_aside_once_with_their_text(spark, lake):
     records = expenses(spark, {}, {"expenseid": ""}, {"time": "2024-02-30T00:00:00.000Z"}, {"total": "9" * 17})
     for _ in range(2):

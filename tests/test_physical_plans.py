@@ -6,6 +6,7 @@ import pytest
 
 from lakeweir.plans import deliveries, layers, objects, quality, validation
 from lakeweir.session import default_settings
+from lakeweir.storage import materialize
 from tests.support import executed_plan
 
 
@@ -52,3 +53,12 @@ def test_looking_for_repeats_reads_only_the_days_that_a_batch_touches(spark, lak
     table.append(spark.sql("SELECT id, string(id) AS day FROM range(3)"))
     unseen = table.unseen(spark.sql("SELECT id, '1' AS day FROM range(3)"), ["id"])
     assert [re.search("day=[0-9]", file)[0] for file in unseen.inputFiles()] == ["day=1"]
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_rows(spark, lake, plan_of):
+    table = lake.operations("Seen")
+    table.append(spark.range(100_000))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        plan = plan_of(lambda *_: table.unseen(materialize(spark.range(99_999, 100_002)), ["id"]))
+    between_join_and_scan = plan.partition("Seen")[0].rpartition("BroadcastHashJoin")[2]
+    assert "LeftSemi" in between_join_and_scan and "Exchange" not in between_join_and_scan

@@ -7,16 +7,17 @@ from unittest.mock import DEFAULT, Mock
 
 import pytest
 from pyarrow import fs
-from pyspark.errors import StreamingQueryException
 
 from lakeweir.feeds import EXPENSES
 from lakeweir.functions import tags
-from lakeweir.jobs import arrivals, relocation
+from lakeweir.jobs import arrivals, promotion, relocation
 from lakeweir.jobs.validation import Outputs
+from lakeweir.lake import OPERATIONS
 from lakeweir.object_store import ObjectStore
-from lakeweir.sinks.file_moves import WORK_PREFIX, FileMover, _move_all
+from lakeweir.sinks.file_moves import REPLACED_FILES, FileMover, _move_all
+from lakeweir.sinks.file_tags import current_tags
 from lakeweir.sinks.tables import Table
-from lakeweir.sources.file_listing import list_files, with_sha256
+from lakeweir.sources.file_listing import _walk, list_files, list_settled_files, with_sha256
 from tests.support import HUB, Stop, at, expense_line, read_files, rows, sources, stop_at_call, write_files
 
 
@@ -30,30 +31,58 @@ def mover(spark, root):
     return FileMover(ObjectStore.at(spark, str(root)), pause_seconds=0)
 
 
-def visible(files: dict[str, str]) -> dict[str, str]:
-    return {key: content for key, content in files.items() if not key.startswith(WORK_PREFIX)}
+def replaced_contents(lake) -> list[str]:
+    return sorted(read_files(lake.folder(OPERATIONS, REPLACED_FILES)).values())
 
 
 @pytest.mark.parametrize("entries_per_task", [1, 50_000])
 def test_the_listing_has_every_file_however_the_walk_is_shared(spark, root, mover, entries_per_task):
     files = {"top": "1", "a/_hidden": "", "a/.dot": "é", "a/b/c/d+%20:.gz": "4", "a/e/f": "5"}
     write_files(root, files | {"skipped/x": ""})
-    found = with_sha256(list_files(spark, mover.store, ["skipped/"], entries_per_task), mover.store)
+    found = with_sha256(list_files(spark, mover.store, ["to", "a/", "a/b/"], entries_per_task), mover.store)
     expected = [(key, len(text.encode()), hashlib.sha256(text.encode()).hexdigest()) for key, text in files.items()]
     assert rows(found, "object_key", "size", "sha256") == sorted(expected)
 
 
+def test_a_listing_opens_no_folder_outside_its_prefix(root, mover):
+    write_files(root, {"zone/a1/x": "", "zone/b/x": "", "other/x": ""})
+    store = Mock(wraps=mover.store)
+    assert [key for key, *_ in _walk(store, ["zone/"], ("zone/a",), 10_000)] == ["zone/a1/x"]
+    assert [call.args for call in store.entries.call_args_list] == [("zone/",), ("zone/a1/",)]
+
+
+def test_real_files_are_promoted_once_they_have_settled_also_after_a_stop(spark, root, mover, lake, monkeypatch):
+    waiting, now = f"{promotion.WAITING_PREFIX}ExpenseApp", at("2024-02-03 12:00")
+    for name, time in [("_old.json", "11:55"), ("b.txt", "11:58"), ("just.json", "11:58"), ("young.json", "11:58:01")]:
+        write_files(root, {f"{waiting}/{name}": "x"})
+        os.utime(root / waiting / name, (0, at(f"2024-02-03 {time}").timestamp()))
+    at_rest = list_settled_files(spark, mover.store, waiting, now)
+    assert rows(at_rest, "object_key", "last_modified_iso", "size") == [
+        (f"{waiting}/_old.json", "2024-02-03T11:55:00.000Z", 1)
+    ]
+
+    stop_at_call(monkeypatch, Table, "append")
+    with pytest.raises(Stop):
+        promotion.promote_files(lake, sources(spark, "ExpenseApp"), now, mover=mover)
+    promotion.promote_files(lake, sources(spark, "ExpenseApp"), now, mover=mover)
+    promoted = [f"{HUB}/PendingValidations/ExpenseApp/{name}" for name in ("_old.json", "just.json")]
+    assert sorted(read_files(root)) == [f"{waiting}/b.txt", f"{waiting}/young.json", *promoted]
+    assert rows(current_tags(lake), "object_key", tags.status().alias("s")) == [
+        (key, "PendingValidations") for key in promoted
+    ]
+
+
 def test_a_store_that_is_no_mounted_disk_is_listed_and_moved_in_the_same_way(spark, tmp_path, lake):
     write_files(tmp_path / "bucket", {"x/Delivered/a": "A", "x/Delivered/sub/b": "B"})
     store = ObjectStore(fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "bucket")
-    relocation.ZoneMove(FileMover(store), "Delivered", "Next", lake).run("run")
+    relocation.ZoneMove(FileMover(store), "Delivered", "Next", lake, "x/").run("run")
     assert rows(list_files(spark, store), "object_key", "size") == [("x/Next/a", 1), ("x/Next/sub/b", 1)]
 
 
 def test_a_stopped_zone_move_is_finished_from_its_plan(root, mover, lake):
     names = ["done", "copied", "half copied", "untouched", "Delivered/twice"]
     write_files(root, {f"x/Delivered/{name}": name for name in [*names, "PlaceHolder"]})
-    job = relocation.ZoneMove(mover, "Delivered", "Next", lake)
+    job = relocation.ZoneMove(mover, "Delivered", "Next", lake, "x/")
     job.plan("run")
     write_files(root, {"x/Next/copied": "copied", "x/Next/half copied": "ha"})
     for name in ("done", "Delivered"):
@@ -63,21 +92,20 @@ def test_a_stopped_zone_move_is_finished_from_its_plan(root, mover, lake):
     for _ in range(2):
         report = job.run("run")
         assert rows(report.groupBy("outcome").count()) == [("already_moved", 2), ("moved", 3)]
-        assert visible(read_files(root)) == expected
-        assert list(read_files(root / WORK_PREFIX).values()) == ["ha"]
+        assert read_files(root) == expected
+        assert replaced_contents(lake) == ["ha"]
 
 
 def test_swaps_chains_and_shared_targets_lose_no_content(spark, root, mover, lake, monkeypatch):
     write_files(root, {key: key.upper() for key in "abcdfgh"})
     moves = spark.createDataFrame(map(tuple, ["ab", "ba", "cd", "de", "fh", "gh"]), ["key_from", "key_to"])
-    stop_at_call(monkeypatch, Table, "replace", 2)
+    stop_at_call(monkeypatch, Table, "keep_aside", 2)
     with pytest.raises(Stop):
         mover.run(moves, lake, "run")
     mover.run(moves, lake, "run")
 
-    files = read_files(root)
-    assert visible(files) == {"a": "B", "b": "A", "d": "C", "e": "D", "h": "G"}
-    assert sorted(files.values()) == [*"ABCDFGH"]
+    assert read_files(root) == {"a": "B", "b": "A", "d": "C", "e": "D", "h": "G"}
+    assert replaced_contents(lake) == ["F", "H"]
 
 
 def test_a_failing_move_is_tried_three_times_and_stops_no_other(spark, root, mover, lake):
@@ -99,7 +127,7 @@ def test_a_move_that_the_store_refuses_for_a_while_is_tried_again(root, mover, r
     write_files(root, {"a": "A"})
     files = Mock(wraps=mover.store.files)
     files.move.side_effect = [*[OSError("slow down")] * refusals, DEFAULT]
-    [result] = _move_all(ObjectStore(files, mover.store.root), [("a", "b")], tries=3, pause_seconds=0)
+    [result] = _move_all(ObjectStore(files, mover.store.root), mover.store, [("a", "b")], tries=3, pause_seconds=0)
     assert result[:2] == expected
     assert read_files(root) == {"b" if expected[0] == "moved" else "a": "A"}
 
@@ -125,14 +153,14 @@ def deliver(lake) -> None:
 
 @pytest.mark.parametrize(
     ("method", "call"),
-    [("replace", 4), ("replace", 7), ("append", 3)],
+    [("append", 2), ("append", 3), ("append", 5)],
     ids=["after the moves of intake", "after the moves of promotion", "between the writes of validation"],
 )
 def test_arrivals_end_in_the_same_state_after_a_stop(spark, lake, monkeypatch, method, call):
     deliver(lake)
     job = (lake, sources(spark, "ExpenseApp", "CardFeed"), at("2024-02-03 12:00"))
     stop_at_call(monkeypatch, Table, method, call)
-    with pytest.raises((Stop, StreamingQueryException)):
+    with pytest.raises(Stop):
         arrivals.run_arrivals(*job)
     journeys = arrivals.run_arrivals(*job)
 
@@ -157,9 +185,8 @@ def test_the_next_run_takes_the_file_that_was_too_young_and_keeps_all_tags(spark
         arrivals.run_arrivals(lake, sources(spark, "ExpenseApp", "CardFeed"), at(run_time))
 
     assert rows(lake.valid(EXPENSES).read(), "total") == [("1.25",), ("2",), ("4",)]
-    assert rows(lake.listing().read(), "object_key", tags.status().alias("status")) == [
+    assert rows(current_tags(lake), "object_key", tags.status().alias("status")) == [
         (f"{LANDED}/ExpenseApp/PlaceHolder.json", "PendingSelection"),
-        (f"{LANDED}/deep/ExpenseApp/c.json", None),
         (f"{HUB}/PendingValidations/CardFeed/20240203_115800_d.json", "PendingValidations"),
         (f"{HUB}/PendingValidations/ExpenseApp/20240203_115800_a é+.json", "PendingValidations"),
         (f"{HUB}/PendingValidations/ExpenseApp/20240203_115800_empty.json", "PendingValidations"),

@@ -1,5 +1,6 @@
 """Tables whose writes can be repeated, their catalog entries, and scratch folders."""
 
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from lakeweir import catalog, storage
 from lakeweir.feeds import EXPENSES
 from lakeweir.jobs.compaction import compact
 from lakeweir.lake import Lake
+from lakeweir.sinks import tables
 from lakeweir.storage import StoragePath
 from tests.support import Stop, rows, stop_at_call, values
 
@@ -20,6 +22,19 @@ def failing_halfway(spark):
     return numbers.select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
 
 
+def rename_only_some_files(monkeypatch, call: int) -> None:
+    """Make the given round of renames stop after three files."""
+    rename_files, calls = tables.rename_files, count(1)
+
+    def partly(files, *arguments):
+        stops = next(calls) == call
+        rename_files(files.orderBy("file").limit(3) if stops else files, *arguments)
+        if stops:
+            raise Stop
+
+    monkeypatch.setattr(tables, "rename_files", partly)
+
+
 def test_a_load_is_appended_once_as_flat_snappy_files(spark, lake):
     table = lake.valid(EXPENSES)
     for load_id in ("a", "a", "b"):
@@ -39,7 +54,7 @@ def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, lake):
     assert table.read().count() == 101
 
 
-@pytest.mark.parametrize(("owner", "step", "call"), [(StoragePath, "move_to", 3), (catalog, "add_partitions", 1)])
+@pytest.mark.parametrize(("owner", "step", "call"), [(tables, "rename_files", 1), (catalog, "add_partitions", 1)])
 def test_a_stop_while_publishing_is_finished_by_the_rerun(spark, lake, monkeypatch, owner, step, call):
     table = lake.operations("Numbers", partition_by="day")
     numbers = spark.range(20).withColumn("day", F.lpad(F.col("id") % 5, 2, "0"))
@@ -51,6 +66,16 @@ def test_a_stop_while_publishing_is_finished_by_the_rerun(spark, lake, monkeypat
     assert rows(spark.table(table.name)) == [(0, "00"), *rows(numbers)]
 
 
+def test_a_load_whose_files_were_only_partly_moved_is_completed(spark, lake, monkeypatch):
+    table = lake.valid(EXPENSES)
+    rename_only_some_files(monkeypatch, 1)
+    with pytest.raises(Stop):
+        table.append(spark.range(0, 8, 1, 8), "load")
+    monkeypatch.setattr(StoragePath, "move_to", None)
+    table.append(spark.range(0, 8, 1, 8), "load")
+    assert values(spark.table(table.name), "id") == list(range(8))
+
+
 def test_new_columns_widen_the_table_without_rewriting_it(spark, lake):
     table = lake.valid(EXPENSES)
     table.append(spark.sql("SELECT 1 AS id, 'x' AS old"), "a")
@@ -91,13 +116,15 @@ def test_replace_switches_only_to_complete_snapshots(spark, lake):
     assert [Path(path).name for path in table.superseded()] == ["000000001-one", "000000002-two"]
 
 
-def test_compaction_keeps_name_and_rows_and_survives_a_stop(spark, lake, monkeypatch):
+@pytest.mark.parametrize("call", [1, 2], ids=["before the switch", "after the switch"])
+def test_compaction_keeps_name_and_rows_and_survives_a_stop(spark, lake, monkeypatch, call):
     table = lake.valid(EXPENSES)
     for load in range(3):
         table.append(spark.range(0, 10, 1, 4), str(load))
-    stop_at_call(monkeypatch, catalog, "set_location")
+    rename_only_some_files(monkeypatch, call)
     with pytest.raises(Stop):
         compact(table, records_per_file=20)
+    spark.catalog.refreshTable(table.name)
     assert spark.table(table.name).count() == 30
 
     compacted = compact(table, records_per_file=20).inputFiles()
@@ -107,6 +134,18 @@ def test_compaction_keeps_name_and_rows_and_survives_a_stop(spark, lake, monkeyp
     table.append(spark.range(0, 10), "2")
     table.append(spark.range(10, 11), "3")
     assert values(spark.table(table.name), "id") == sorted([*range(10)] * 3 + [10])
+    assert values(spark.read.parquet(table.location), "id") == values(spark.table(table.name), "id")
+
+
+def test_compaction_leaves_full_files_alone(spark, lake):
+    table = lake.valid(EXPENSES)
+    table.append(spark.range(0, 20, 1, 1))
+    full = set(table.read().inputFiles())
+    table.append(spark.range(20, 26, 1, 3))
+    table.append(spark.range(0))
+    compacted = compact(table, records_per_file=20)
+    assert full < set(compacted.inputFiles()) and len(compacted.inputFiles()) == 2
+    assert values(compacted, "id") == list(range(26))
 
 
 def test_a_partitioned_table_is_compacted_per_partition_and_takes_more_loads(spark, lake):

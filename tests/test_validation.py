@@ -5,16 +5,16 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lakeweir.feeds import EXPENSES, Feed
 from lakeweir.jobs import replay, validation
+from lakeweir.jobs.validation import ORIGIN_FIELD, validate_pending_folder
 from lakeweir.operators import rules
-from lakeweir.operators.fields import spelled_exactly, spread_other_fields
+from lakeweir.operators.fields import spelled_exactly
 from lakeweir.sinks.tables import Table
 from lakeweir.sources.inputs import SCHEMAS
-from lakeweir.streaming.validation import validate_pending_folder
+from lakeweir.sources.json_lines import declare_json_table
 from tests.support import Stop, at, executed_plan, expense_line, expenses, rows, stop_at_call, values, write_files
 
 
@@ -58,7 +58,7 @@ def test_a_run_is_committed_only_after_both_writes_and_a_restart_doubles_nothing
 def test_judging_lines_needs_no_shuffle_no_python_and_one_parse(spark):
     lines = spark.range(2).select(F.concat(F.lit(expense_line()), F.repeat(F.lit("x"), F.col("id"))).alias("line"))
     plan = executed_plan(validation.judge_lines(lines, EXPENSES).where("failed_rules = ''"))
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("json_object_keys") + plan.count("jsonObjectKeys") == 1
     assert "Exchange" not in plan
     assert "Python" not in plan
 
@@ -74,7 +74,7 @@ def test_undeclared_fields_pass_through_and_corrupt_lines_keep_their_text(spark,
     validation.validate_folder(spark, str(tmp_path / "in"), EXPENSES, outputs, "run")
 
     valid = spark.table(outputs.valid.name).withColumn("exact", spelled_exactly("costcenter"))
-    assert rows(valid, "object_key", "total", "costcenter", "exact", "receipt", "_other_fields") == [
+    assert rows(valid, "_origin.object_key", "total", "costcenter", "exact", "receipt", "_other_fields") == [
         ("sub/a.json", "12.50", "CC-1", "CC-1", '{"pages": 2}', None),
         ("sub/a.json", "12.50", "CC-2", None, None, [("CostCenter", "CC-2"), ("Total", "other")]),
     ]
@@ -103,28 +103,57 @@ def test_another_source_needs_only_a_schema_and_rules(spark, lake):
     assert rows(outputs.read_rejects(), "failed_rules", "_other_fields.axles") == [("axles,plate", "2.5")]
 
 
-def test_names_beyond_the_column_limit_stay_in_the_map(spark):
-    maps = [({"common": "1"},), ({"common": "2", "rare": "3"},)]
-    spread = spread_other_fields(spark.createDataFrame(maps, "_other_fields map<string,string>"), max_columns=1)
-    assert rows(spread, "common", "_other_fields.rare") == [("1", None), ("2", "3")]
+def test_every_undeclared_field_gets_a_column_whatever_its_name(spark, lake, outputs):
+    clashing = ["object_key", "position", "run_id", "failed_rules", "corrupt_line", "file_key", "line", "members"]
+    fields = {name: name for name in [*clashing, *(f"field_{number}" for number in range(1001))]}
+    write_files(lake.pending_folder(EXPENSES), {"a.json": expense_line(**fields)})
+    validate_pending_folder(lake, EXPENSES, "run")
+    assert fields.items() < spark.table(outputs.valid.name).first().asDict().items()
+
+
+def test_a_json_table_is_validated_strictly_and_each_file_once(spark, lake, outputs):
+    lines = [f"{expense_line()} junk", expense_line(taxrecoverable=True), '{"cut off']
+    folder, table = lake.pending_folder(EXPENSES), lake.pending_table_name(EXPENSES)
+    write_files(folder, dict(zip(["_b.json", ".c.json", "_sub/d.json"], lines)))
+    declare_json_table(spark, table, folder, EXPENSES.schema)
+    validation.validate_table(spark, table, EXPENSES, outputs, "by-name")
+    validation.validate_table(spark, table, EXPENSES, outputs, "again")
+    validate_pending_folder(lake, EXPENSES, "by-folder")
+    records = outputs.read(f"{ORIGIN_FIELD}, corrupt_line string")
+    assert rows(records, "_origin.object_key", "route", "corrupt_line") == [
+        (".c.json", "valid", None),
+        ("_b.json", "rejected", lines[0]),
+        ("_sub/d.json", "rejected", lines[2]),
+    ]
+
+
+def test_a_backlog_goes_in_several_loads_which_a_later_run_finishes(spark, outputs, tmp_path, monkeypatch):
+    folder, line = str(tmp_path / "in"), expense_line()
+    write_files(folder, {f"{number}.json": line for number in range(6)})
+    stop_at_call(monkeypatch, validation, "validate_lines", 2)
+    with pytest.raises(Stop):
+        validation.validate_folder(spark, folder, EXPENSES, outputs, "first", bytes_per_load=3 * len(line))
+    write_files(folder, {"new.json": line})
+    validation.validate_folder(spark, folder, EXPENSES, outputs, "second")
+    assert rows(validation.validated_files(outputs), "run_id", "valid_records") == [("first", 1)] * 6 + [("second", 1)]
 
 
 def test_incremental_runs_take_only_new_files_and_recover_from_a_stop(lake, outputs, monkeypatch):
     folder, content = lake.pending_folder(EXPENSES), f"{expense_line()}\nstray\n"
     validate_pending_folder(lake, EXPENSES, "0")
-    assert outputs.read("run_id string").isEmpty()
+    assert outputs.read(ORIGIN_FIELD).isEmpty()
 
     write_files(folder, {"a.json": content})
     validate_pending_folder(lake, EXPENSES, "1")
     write_files(folder, {"old/same content.json": content})
     os.utime(Path(folder, "old/same content.json"), (1e9, 1e9))
     stop_at_call(monkeypatch, Table, "append", 2)
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(Stop):
         validate_pending_folder(lake, EXPENSES, "2")
     validate_pending_folder(lake, EXPENSES, "2")
     validate_pending_folder(lake, EXPENSES, "3")
 
-    found = rows(outputs.read("run_id string"), "run_id", "route")
+    found = rows(outputs.read(ORIGIN_FIELD), "_origin.run_id", "route")
     assert found == [("1", "rejected"), ("1", "valid"), ("2", "rejected"), ("2", "valid")]
 
 
@@ -147,8 +176,11 @@ def test_replay_releases_mended_records_once(spark, outputs):
     ]
     for run_id in ("first", "second"):
         replay.replay_rejects(outputs, EXPENSES, replay.EXPENSE_REPAIRS, run_id)
-    assert rows(outputs.valid.read(), "line_no", "released_by") == [(1, None), (2, "first")]
+    assert rows(outputs.valid.read(), "line_no", "_released_by") == [(1, None), (2, "first")]
     assert values(replay.quarantined(outputs), "line_no") == [3, 4, 5]
+    assert rows(outputs.read("line_no bigint"), "line_no", "route") == list(
+        enumerate(["valid"] * 2 + ["rejected"] * 3, 1)
+    )
 
 
 def test_replay_of_records_from_files_keeps_their_undeclared_fields(lake, outputs):
@@ -159,3 +191,4 @@ def test_replay_of_records_from_files_keeps_their_undeclared_fields(lake, output
         replay.replay_rejects(outputs, EXPENSES, replay.EXPENSE_REPAIRS, run_id)
     assert rows(outputs.valid.read(), "total", "note") == [("1.5", None), ("1.5", "kept")]
     assert values(replay.quarantined(outputs), "corrupt_line") == ["stray"]
+    assert rows(validation.validated_files(outputs), "valid_records", "rejected_records") == [(2, 1)]
