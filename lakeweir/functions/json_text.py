@@ -16,7 +16,8 @@ from lakeweir.functions.columns import ColumnOrName, bind, column, first_label
 
 # The patterns also refuse what Spark's parser tolerates: single quotes, and control characters in strings.
 STRING = r'"(?>[^"\\\x00-\x1f]*)(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*+"'
-TOKEN = rf"{STRING}|[\[\]{{}}:,]|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|true|false|null"
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+TOKEN = rf"{STRING}|[\[\]{{}}:,]|{NUMBER}|true|false|null"
 _BLANKS = " \t\r\n"
 _SPACE = r"[ \t\r\n]*+"
 _SHALLOW = reduce(lambda inner, _: rf"""[\[{{](?:[^\[\]{{}}"']+|{STRING}|{inner})*+[\]}}]""", range(6), "(?!)")

@@ -60,7 +60,8 @@ def xml_fields(element: Column) -> Column:
     """A map of an element's attributes and child elements; null if it is malformed."""
     # Spark reads an element as a map only under a known name, and only if it has a child.
     wrapped = F.regexp_replace(element, _ELEMENT, "<row><record$2>$3<_end>1</_end></record></row>")
-    fields = F.from_xml(wrapped, "record map<string,string>", {"attributePrefix": "", "valueTag": "text"})["record"]
+    options = {"attributePrefix": "", "valueTag": "text", "ignoreSurroundingSpaces": "false"}
+    fields = F.from_xml(wrapped, "record map<string,string>", options)["record"]
     # That map has no order, so its names are put back in the order of the document.
     in_document = F.regexp_extract_all(element, F.lit(r"(?<=[<\s])[\w:.-]+"), 0)
 

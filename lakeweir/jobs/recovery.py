@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lakeweir.feeds import Feed
 from lakeweir.functions import json_text, keys, other_formats
@@ -81,6 +82,23 @@ def recover(refused: DataFrame, aliases: Mapping[str, Sequence[str]] = EXPENSE_A
     )
 
 
+def as_json_lines(recovered: DataFrame, feed: Feed) -> DataFrame:
+    """The pieces of recovered files as validation takes them. One that could not be read becomes a corrupt line.
+
+    Delimited text and XML have no types, so there a declared number is whatever is written like one.
+    """
+    numbers = [field.name for field in feed.schema if isinstance(field.dataType, NumericType)]
+
+    def typed(name: Column, value: Column) -> Column:
+        is_number = name.isin(numbers) & value.rlike(rf'\A"{json_text.NUMBER}"\z')
+        return F.when(is_number, F.btrim(value, F.lit('"'))).otherwise(value)
+
+    retyped = json_text.object_text(F.transform_values(json_text.members("record"), typed))
+    line = F.coalesce(F.when(F.col("file_format") != "json", retyped), "record", "unread_text")
+    pieces = recovered.dropna(subset="record_no")
+    return pieces.select("object_key", F.col("record_no").cast("long").alias("position"), line.alias("line"))
+
+
 def _with_format(files: DataFrame) -> DataFrame:
     """Read each file in all three ways, and name the ``file_format`` that makes sense of it."""
     content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
@@ -108,7 +126,8 @@ def _cut_into_pieces(files: DataFrame) -> DataFrame:
     kind, first_cells = F.col("file_format"), F.col("first_cells")
     has_header = other_formats.is_header(first_cells)
     numbered = F.transform(first_cells, lambda _, index: F.concat(F.lit("column_"), index + 1))
-    body = F.when(has_header, F.slice("rows", 2, F.size("rows"))).otherwise(F.col("rows"))
+    # Exports that come in pages repeat their header.
+    body = F.when(has_header, F.array_remove("rows", F.get("rows", 0))).otherwise(F.col("rows"))
     pieces = F.when(kind == "xml", F.col("elements")).when(kind == "json", F.col("objects"))
     cut = files.withColumn("first_cells", other_formats.cells(F.get("rows", 0), F.col("delimiter"))).select(
         *_FILE,

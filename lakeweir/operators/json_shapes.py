@@ -15,7 +15,9 @@ _TOKEN = re.compile(json_text.TOKEN)
 _KINDS = {'"': "string", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 _SHAPE = pa.list_(pa.struct([("steps", pa.list_(pa.string())), ("kind", pa.string())]))
 _BRACKET_OR_QUOTE = re.compile(rf"""{json_text.STRING}|[\[\]{{}}"']""")
-_REST_OF_LINE = re.compile(r"[^\s,\[\]][^\r\n]*", re.ASCII)
+_SCALAR_ELEMENT = rf"(?:{json_text.STRING}|{json_text.NUMBER}|true|false|null)(?=\s*[,\]])"
+_STRAY_PIECE = re.compile(rf"{_SCALAR_ELEMENT}|[^\r\n]+")
+_BETWEEN_PIECES = re.compile(r"[\s,\[\]]*")
 
 
 def count_shapes(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +51,7 @@ def count_leaves(lines: DataFrame) -> DataFrame:
 
 
 def pieces_of(text: Column) -> Column:
-    """Cut any text into its outermost objects and the stray lines between them.
+    """Cut any text into its outermost objects and the stray values or lines between them.
 
     The objects may stand on one line each, be indented over many, or be the elements of an array.
     """
@@ -109,9 +111,9 @@ def _fields(tree: dict) -> Iterator[tuple[list[str], str]]:
 
 def _pieces(text: str) -> Iterator[str]:
     end = 0
-    while line := _REST_OF_LINE.search(text, end):
-        end = (text[line.start()] == "{" and _end_of_brackets(text, line.start())) or line.end()
-        yield text[line.start() : end]
+    while (start := _BETWEEN_PIECES.match(text, end).end()) < len(text):
+        end = (text[start] == "{" and _end_of_brackets(text, start)) or _STRAY_PIECE.match(text, start).end()
+        yield text[start:end]
 
 
 def _end_of_brackets(text: str, start: int) -> int | None:

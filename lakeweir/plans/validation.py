@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lakeweir import catalog
 from lakeweir.feeds import CARD_FIELDS, CARDS, EXPENSE_AMOUNTS, EXPENSE_FIELDS, EXPENSE_TIMES, EXPENSES, Feed
 from lakeweir.functions.columns import non_empty
-from lakeweir.jobs import replay, trimming
-from lakeweir.jobs.validation import FAILED_RULES, ORIGIN, Outputs, validate_lines, validate_table
+from lakeweir.jobs import recovery, replay, trimming
+from lakeweir.jobs.validation import FAILED_RULES, ORIGIN, ORIGIN_FIELD, Outputs, validate_lines, validate_table
 from lakeweir.lake import ARRIVAL_HUB, Lake
 from lakeweir.operators.fields import OTHER_FIELDS, drop_paths
 from lakeweir.operators.json_shapes import count_leaves
@@ -15,7 +15,7 @@ from lakeweir.operators.routing import Router
 from lakeweir.plans.period import LOADS, RUN_ID, monthly_load
 from lakeweir.reports import valid_table
 from lakeweir.sources.inputs import SCHEMAS, Inputs
-from lakeweir.sources.json_lines import split_lines
+from lakeweir.sources.json_lines import CORRUPT_LINE, split_lines
 
 # The source's own ids, and fields that identify a person or a device.
 PRIVATE_PATHS = ("_id.oid", "_id", "receipt.scan.device", "audit.user")
@@ -61,6 +61,16 @@ def replay_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return examined.select("file_key", "line_no", "released", FAILED_RULES, *EXPENSE_TIMES, *EXPENSE_AMOUNTS)
 
 
+def validate_recovered_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the records of refused CSV, XML and JSON-array exports, validate them, and read both outputs back."""
+    files = Inputs(spark, data_dir)["refused_files"].withColumn("reason", F.lit("refused"))
+    outputs = Outputs.of(Lake.scratch(spark), EXPENSES)
+    validate_lines(recovery.as_json_lines(recovery.recover(files), EXPENSES), EXPENSES, outputs, RUN_ID)
+    records = outputs.read(f"{ORIGIN_FIELD}, {EXPENSES.fields}, {CORRUPT_LINE} string")
+    record_no = F.col(f"{ORIGIN}.position").alias("record_no")
+    return records.select(f"{ORIGIN}.object_key", record_no, "route", FAILED_RULES, *EXPENSE_FIELDS, CORRUPT_LINE)
+
+
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expense record under every group it belongs to."""
     routed = _expense_router().route(Inputs(spark, data_dir)["raw_expenses"])

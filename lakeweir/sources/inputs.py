@@ -20,6 +20,7 @@ SCHEMAS = {
     "raw_card_transactions": f"{RECORD_ORIGIN}, {CARDS.fields}",
     "pending_files": _FILES,
     "delivered_files": _FILES,
+    "refused_files": _FILES,
     "lake_objects": LISTING_SCHEMA,
     "object_notifications": NOTIFICATION_SCHEMA,
     "tag_requests": f"{_REQUEST}, object_key string, tag_key string, new_value string, if_value string",

@@ -60,6 +60,7 @@ class _Maker(random.Random):
                 [self.request(n) | {"key_from": self.choice(busy), "key_to": self.choice(busy)} for n in range(40)]
             ),
             "allowed_sources": [{"source_id": name} for name in ("ExpenseApp", "CardFeed", "CardFeed", "Silent")],
+            "refused_files": [self.file(f"{HUB}/Rejected/ExpenseApp/{name}") for name in self.names()],
         }
         return {name: pa.Table.from_pylist(rows) for name, rows in tables.items()}
 

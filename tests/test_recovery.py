@@ -3,11 +3,15 @@
 import csv
 import io
 import json
+from collections import defaultdict
+from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
 import pytest
 
 from lakeweir.jobs import recovery
+from lakeweir.plans import validation
+from lakeweir.sources.inputs import Inputs
 from tests.support import rows
 
 RECORDS = [
@@ -66,9 +70,10 @@ def test_what_cannot_be_read_is_accounted_for(spark):
         "cut line": '<html>timeout</html>\n{"a":{"id":"inner"},"b":"cu\n{"id":"2"}',
         "empty": " \n",
         "line break": delimited(",", [{"id": "3", "note": "two\nlines"}]),
+        "mixed array": '[null, "x", {"id":"9"}]',
         "no header": "4;5",
         "prose": "nothing to see",
-        "short row": "id;total\n6\n7;8",
+        "short row": "id;total\n6\nid;total\n7;8",
     }
     assert rows(recovered(spark, files), "object_key", "file_format", "record_no", "record", "unread_text") == [
         ("cut line", "json", 1, None, "<html>timeout</html>"),
@@ -76,6 +81,9 @@ def test_what_cannot_be_read_is_accounted_for(spark):
         ("cut line", "json", 3, '{"id":"2"}', None),
         ("empty", "empty", None, None, None),
         ("line break", "delimited", 1, '{"id":"3","note":"two\\nlines"}', None),
+        ("mixed array", "json", 1, None, "null"),
+        ("mixed array", "json", 2, None, '"x"'),
+        ("mixed array", "json", 3, '{"id":"9"}', None),
         ("no header", "delimited", 1, '{"column_1":"4","column_2":"5"}', None),
         ("prose", "unknown", None, None, None),
         ("short row", "delimited", 1, None, "6"),
@@ -92,3 +100,35 @@ def test_large_files_on_a_single_line_are_recovered_whole(spark):
     }
     counts = recovered(spark, files).dropna(subset="record").groupBy("object_key").count()
     assert rows(counts) == [(key, len(many)) for key in files]
+
+
+def read_with_the_standard_library(content: str) -> list[dict] | None:
+    """The records of an export, or None if it is too broken for a strict parser."""
+    try:
+        if content.lstrip().startswith("<"):
+            return [
+                row.attrib | {field.tag: field.text or "" for field in row} for row in ElementTree.fromstring(content)
+            ]
+        if content.lstrip().startswith("["):
+            return [each for each in json.loads(content, parse_float=str, parse_int=str) if isinstance(each, dict)]
+        delimiter = max(",;\t", key=content.partition("\n")[0].count)
+        header, *body = csv.reader(io.StringIO(content, newline=""), delimiter=delimiter, strict=True)
+        return [dict(zip(header, cells)) for cells in body if len(cells) == len(header) and cells != header]
+    except (ValueError, csv.Error, ElementTree.ParseError):
+        return None
+
+
+def test_the_sample_exports_reach_validation_as_other_parsers_read_them(spark, sample_dir):
+    fields, found = ["expenseid", "seller", "category", "time", "total"], defaultdict(list)
+    validated = validation.validate_recovered_exports(spark, sample_dir).where("corrupt_line IS NULL")
+    for key, _, *texts in rows(validated, "object_key", "record_no", *fields):
+        found[key].append(texts)
+    exports = {key: text.removeprefix("\ufeff") for key, _, text in rows(Inputs(spark, sample_dir)["refused_files"])}
+    expected = {
+        key: [[record.get(field) for field in fields] for record in records]
+        for key, content in exports.items()
+        if (records := read_with_the_standard_library(content))
+    }
+    assert len(expected) > 0.8 * len(exports)
+    assert {key: found[key] for key in expected} == expected
+    assert validated.where("route = 'valid'").count() > validated.count() / 2
