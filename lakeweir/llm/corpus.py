@@ -36,6 +36,11 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that a trial run has the plan of a full one."""
+    return rows.hint("merge")
+
+
 def unused_name() -> str:
     return f"_{uuid4().hex}"
 

@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from lakeweir.llm.arrays import scrambled, sorted_groups, window_hashes, word_hashes
 from lakeweir.llm.clusters import connected_components, tile_pairs
-from lakeweir.llm.corpus import attach, identified_texts, stored
+from lakeweir.llm.corpus import attach, growing, identified_texts, stored
 from lakeweir.llm.hyperminhash import REGISTER, REGISTERS, estimate_jaccard, sketch
 from lakeweir.operators.joins import look_up
 
@@ -74,20 +74,25 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = identified_texts(docs).withColumn("text", F.col("text").cast("binary"))
     sketches = stored(_sketches(texts, similarity))
-    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    classes = stored(look_up(sketches.drop("sketch"), firsts, ["digest"], "inner").drop("digest"))
-    copies = classes.where(F.col("doc_id") != F.col("first"))
-    distinct = stored(sketches.join(copies, "doc_id", "anti").drop("digest"))
-
+    equal_in_copies = [F.first(name).alias(name) for name in ("n_shingles", "sketch")]
+    distinct = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *equal_in_copies))
     followers = stored(_followers(distinct, similarity))
-    links = stored(_confirm(_checks_with_leaders(followers, distinct, similarity, tile_size), texts, similarity))
+
+    # The corpus is shuffled once, to set aside the few documents that share a bucket with another.
+    in_buckets = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
+    suspects = stored(texts.join(growing(distinct.join(growing(in_buckets), "doc_id")), "doc_id"))
+    texts, registers = growing(suspects.select("doc_id", "text")), growing(suspects.select("doc_id", "n_shingles", "sketch"))
+
+    links = stored(_confirm(_checks_with_leaders(followers, registers, similarity, tile_size), texts, similarity))
     components = connected_components(links)
-    remaining = stored(_checks_across_groups(followers, components, distinct, similarity, tile_size))
+    remaining = stored(_checks_across_groups(followers, components, registers, similarity, tile_size))
     if not remaining.isEmpty():
         components = connected_components(components.toDF("a", "b").union(_confirm(remaining, texts, similarity)))
 
+    firsts = distinct.select("digest", F.col("doc_id").alias("first"))
     results = (
-        classes.join(components, F.col("first") == F.col("node"), "left")
+        sketches.join(firsts, "digest")
+        .join(components, F.col("first") == F.col("node"), "left")
         .groupBy("doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("component", "first")).alias("component_id"))
     )
@@ -117,7 +122,7 @@ def _followers(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(similarity.bands)]
     members = sketches.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    return members.join(stored(buckets.where(F.col("size") > 1)), "bucket").where(F.col("doc_id") != F.col("leader"))
+    return look_up(members, buckets.where(F.col("size") > 1), ["bucket"], "inner").where(F.col("doc_id") != F.col("leader"))
 
 
 def _checks_with_leaders(followers: DataFrame, sketches: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
