@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import bind
-from lakeweir.llm.corpus import annotate, attach, identified_texts, places, stored, stretches_between
+from lakeweir.llm.corpus import annotate, attach, growing, identified_texts, places, stored, stretches_between
 from lakeweir.operators.joins import look_up
 
 _WINDOW_KEY = ["hash_a", "hash_b"]
@@ -41,7 +41,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
             ),
         )
 
-    return annotate(attach(docs, repeats), bind(_lines(), trimmed), "text", "n_lines", "n_removed")
+    return annotate(attach(docs, growing(repeats)), bind(_lines(), trimmed), "text", "n_lines", "n_removed")
 
 
 def repeated_windows(docs: DataFrame, window_lines: int) -> DataFrame:
