@@ -182,7 +182,7 @@ class _Exchange:
             run = pieces.take(rows)
             sizes, data = self.finder.pack(run.contents)
             fields = _planes_from_rows(run.places), _planes_from_rows(sizes.astype(np.int32)), data
-            message = {name: zstandard.compress(field, 1) for name, field in zip(_RUN_FIELDS, fields)}
+            message = {name: zstandard.compress(field) for name, field in zip(_RUN_FIELDS, fields)}
             message["cell"] = cell + (int(digits[rows[0]]) - cell // weight % self.fan) * weight
             yield pa.RecordBatch.from_pylist([message], _MESSAGE)
 

@@ -29,15 +29,15 @@ def common_prefixes(strings: np.ndarray) -> np.ndarray:
     return np.append(0, _shared_bytes(strings[1:], strings[:-1]))[: len(strings)]
 
 
-def front_encode(strings: np.ndarray) -> tuple[np.ndarray, bytes]:
-    """The prefixes of a sorted run, and the bytes that follow them."""
+def front_encode(strings: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The prefixes of a sorted run, and the bytes that follow them. Bytes that are not ``used`` must be zero."""
     prefixes = common_prefixes(strings)
-    return prefixes, strings[_beyond(prefixes, strings.shape[1])].tobytes()
+    return prefixes, strings[used & _beyond(prefixes, strings.shape[1])].tobytes()
 
 
-def front_decode(prefixes: np.ndarray, tails: bytes, width: int) -> np.ndarray:
-    strings = np.empty((len(prefixes), width), np.uint8)
-    strings[_beyond(prefixes, width)] = np.frombuffer(tails, np.uint8)
+def front_decode(prefixes: np.ndarray, tails: bytes, used: np.ndarray) -> np.ndarray:
+    strings = np.zeros(used.shape, np.uint8)
+    strings[used & _beyond(prefixes, used.shape[1])] = np.frombuffer(tails, np.uint8)
     rows = np.arange(len(prefixes))
     for column in range(prefixes.max(initial=0)):
         rows = rows[prefixes[rows] > column]

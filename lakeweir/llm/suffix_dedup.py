@@ -20,7 +20,8 @@ from lakeweir.llm.pieces import Cuts, Pieces, Strip
 from lakeweir.llm.repeats import RepeatFinder, Runs, repeated_spans, repeats_at
 from lakeweir.llm.sorted_runs import common_prefixes, front_decode, front_encode, merge_runs, sort_order
 
-_ANCHOR_BYTES = 20
+_ANCHOR_BYTES = 16
+_SIZES = np.dtype([("prefix", "<i2"), ("parts", np.uint8, 2)])
 
 
 def remove_repeated_bytes(
@@ -101,16 +102,27 @@ class SuffixSorter(RepeatFinder):
         return pieces.take(firsts), repeats
 
     def pack(self, contents: np.ndarray) -> tuple[np.ndarray, bytes]:
-        return front_encode(contents)
+        sizes = np.empty(len(contents), _SIZES)
+        sizes["parts"] = contents[:, -2:]
+        sizes["prefix"], tails = front_encode(contents, self._text_bytes(sizes["parts"]))
+        return sizes.view(np.int32), tails
 
     def merge(self, runs: Runs, last: bool) -> tuple[Pieces, np.ndarray]:
-        pieces = Pieces(runs.places, front_decode(runs.sizes, runs.data, self.width))
-        order, prefixes = merge_runs(pieces.contents, runs.sizes, runs.lengths)
+        sizes = runs.sizes.view(_SIZES)
+        pieces = Pieces(runs.places, front_decode(sizes["prefix"], runs.data, self._text_bytes(sizes["parts"])))
+        pieces.contents[:, -2:] = sizes["parts"]
+        order, prefixes = merge_runs(pieces.contents, sizes["prefix"], runs.lengths)
         pieces = pieces.take(order)
         firsts, repeats = self._equal_keys(pieces, prefixes)
         pieces, prefixes = pieces.take(firsts), prefixes[prefixes < self.width]
         return pieces, np.vstack([repeats, *self._partial_matches(pieces, prefixes)]) if last else repeats
 
+    def _text_bytes(self, parts: np.ndarray) -> np.ndarray:
+        """Which bytes of keys hold text, given the lengths before and after their anchors."""
+        up_to = np.tri(self.width + 1, self.width, -1, bool)
+        before, after = parts.T.astype(np.int64)
+        return up_to.take(after, axis=0) | (up_to[-3] ^ up_to.take(self.width - 2 - before, axis=0))
+
     def _equal_keys(self, pieces: Pieces, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The earliest row of each key among sorted pieces, and the repeats that stand for the other rows.
 

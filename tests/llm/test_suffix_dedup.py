@@ -29,9 +29,9 @@ def outcome(frame) -> dict:
 def test_loser_trees_merge_front_coded_runs_and_keep_their_prefixes(runs):
     generator = np.random.default_rng(runs)
     sorted_parts = [np.unique(generator.choice([0, 255], (generator.integers(1, 400), 8)), axis=0) for _ in range(runs)]
-    coded = [sorted_runs.front_encode(part.astype(np.uint8)) for part in sorted_parts]
+    coded = [sorted_runs.front_encode(part.astype(np.uint8), part > 0) for part in sorted_parts]
     prefixes = np.concatenate([prefixes for prefixes, _ in coded])
-    strings = sorted_runs.front_decode(prefixes, b"".join(tails for _, tails in coded), 8)
+    strings = sorted_runs.front_decode(prefixes, b"".join(tails for _, tails in coded), np.vstack(sorted_parts) > 0)
     assert np.array_equal(strings, np.vstack(sorted_parts))
 
     order, merged_prefixes = sorted_runs.merge_runs(strings, prefixes, [len(part) for part in sorted_parts])
