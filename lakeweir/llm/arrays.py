@@ -65,7 +65,9 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
     for batch in batches:
         columns = [batch[key].to_numpy() for key in keys]
         starts = np.flatnonzero(changes(*columns))
-        for start, end, *key in zip(starts, [*starts[1:], len(batch)], *[column[starts].tolist() for column in columns]):
+        for start, end, *key in zip(
+            starts, [*starts[1:], len(batch)], *[column[starts].tolist() for column in columns]
+        ):
             if parts and tuple(key) != current:
                 yield current, pa.Table.from_batches(parts)
                 parts = []

@@ -84,7 +84,9 @@ class ChatTemplate:
                 _segment(F.lit(markup.closing), markup.loss_on_closing),
             )
 
-        known = [F.when(turn["role"] == role, marked_up(each, F.lit(each.opening))) for role, each in self.roles.items()]
+        known = [
+            F.when(turn["role"] == role, marked_up(each, F.lit(each.opening))) for role, each in self.roles.items()
+        ]
         named = F.concat(F.lit(self.other.opening), self.escape(turn["role"]), F.lit(self.name_end))
         return F.coalesce(*known, marked_up(self.other, named))
 
@@ -156,7 +158,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCTION_
         "turn",
         *[F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")],
     )
-    conversations = turns.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    conversations = turns.dropna(subset="conv_id").groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(turn)).alias("turns")
+    )
     beginning = F.array(_segment(F.lit(template.beginning), False))
     rendered = conversations.select(
         "conv_id",

@@ -90,12 +90,18 @@ def find_overlaps(
     shuffled. With a larger one, bare seeds are shuffled first to find the places that are worth a closer look.
     """
     everywhere = places(F.size("words") - rule.span + 1)
-    items = benchmark.select("item_id", _words().alias("words")).withColumn("length", F.least(F.size("words"), F.lit(rule.words)))
-    tests = stored(_seeds(items, everywhere, rule).select("seed", "item_id", "length", F.col("around").alias("theirs")).distinct())
+    items = benchmark.select("item_id", _words().alias("words")).withColumn(
+        "length", F.least(F.size("words"), F.lit(rule.words))
+    )
+    tests = stored(
+        _seeds(items, everywhere, rule).select("seed", "item_id", "length", F.col("around").alias("theirs")).distinct()
+    )
 
     texts = identified_texts(docs)
     if tests.count() <= max_broadcast_seeds:
-        hits = _seeds(texts.select("doc_id", _words().alias("words")), everywhere, rule).join(F.broadcast(tests), "seed")
+        hits = _seeds(
+            texts.select("doc_id", _words().alias("words")), everywhere, rule
+        ).join(F.broadcast(tests), "seed")
     else:
         bare = _seeds(texts.select("doc_id", _words().alias("words")), everywhere, rule).drop("around")
         suspects = bare.join(tests, "seed", "semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
@@ -112,7 +118,7 @@ def _words() -> Column:
 
 
 def _seeds(texts: DataFrame, at: Column, rule: OverlapRule) -> DataFrame:
-    """In place of ``words``, one row per mask and ``place``: its ``seed``, and the hashes of the words ``around`` it."""
+    """In place of ``words``, one row per mask and ``place``: its ``seed`` and the word hashes ``around`` it."""
 
     def word(offset: int) -> Column:
         return F.get("words", F.col("place") + offset)

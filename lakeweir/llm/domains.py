@@ -41,7 +41,9 @@ class DomainClassifier:
 
         totals = dict(counts.groupBy("domain").agg(F.sum("count")).collect())
         learned = [domain for domain in domains if domain in totals]
-        shares = [F.sum(F.when(F.col("domain") == each, F.col("count")).otherwise(0)) / totals[each] for each in learned]
+        shares = [
+            F.sum(F.when(F.col("domain") == each, F.col("count")).otherwise(0)) / totals[each] for each in learned
+        ]
         # Smoothing towards a word's mean share favours no domain for having more or fewer examples.
         background = _SMOOTHING * sum(shares, F.lit(0.0)) / max(len(learned), 1)
         evidence = F.array(*[F.log(share + background) for share in shares]).cast("array<double>")
@@ -58,7 +60,9 @@ class DomainClassifier:
         rows = F.count_if(F.coalesce("place", F.lit(0)) == 0)
         damping = F.sqrt(F.greatest(F.count("evidence"), F.lit(1)) * rows)
         scores = F.array(*[each / damping for each in evidence]).cast("array<double>")
-        summed = features.groupBy("doc_id").agg(rows.alias("rows"), F.count("feature").alias("tokens"), scores.alias("scores"))
+        summed = features.groupBy("doc_id").agg(
+            rows.alias("rows"), F.count("feature").alias("tokens"), scores.alias("scores")
+        )
         return summed.select("doc_id", "rows", "tokens", softmax(F.col("scores")).alias("posterior"))
 
 

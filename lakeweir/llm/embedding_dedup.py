@@ -39,7 +39,7 @@ class StableHashing:
 
     @classmethod
     def sized_for(cls, vectors: int, min_cosine: float, miss_rate: float, bucket_size: int) -> StableHashing:
-        """Enough projections to keep unrelated vectors to ``bucket_size`` a bucket, and enough tables for the miss rate."""
+        """Enough projections for ``bucket_size`` unrelated vectors a bucket, and enough tables for the miss rate."""
         reach = max(math.sqrt(2 - 2 * min_cosine), 1e-3)
         width = 4 * reach
         unrelated = _collision_chance(width / math.sqrt(2))
@@ -87,14 +87,18 @@ def group_near_vectors(
     neighbours = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
 
-    grouped = look_up(vectors, distinct.join(neighbours, "node", "left").join(components, "node", "left"), ["embedding"])
+    grouped = look_up(
+        vectors, distinct.join(neighbours, "node", "left").join(components, "node", "left"), ["embedding"]
+    )
     results = grouped.select(
         "vec_id",
         (F.col("copies") - 1 + F.coalesce("neighbours", F.lit(0))).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),
     )
     alone = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "vec_id")}
-    return attach(embeddings, results, "vec_id").withColumns(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
+    return attach(embeddings, results, "vec_id").withColumns(alone).withColumn(
+        "kept", F.expr("vec_id <=> component_id")
+    )
 
 
 def _cells(distinct: DataFrame, hashing: StableHashing, tile_size: int) -> DataFrame:
@@ -110,7 +114,8 @@ def _cells(distinct: DataFrame, hashing: StableHashing, tile_size: int) -> DataF
                 buckets[rows] = hashing.buckets(_matrix(embeddings.take(rows)))
         return pa.array(list(buckets), pa.list_(pa.int64()))
 
-    members = stored(distinct.withColumns({"buckets": buckets_of("embedding"), "dimensions": F.size("embedding")})).select(
+    hashed = stored(distinct.withColumns({"buckets": buckets_of("embedding"), "dimensions": F.size("embedding")}))
+    members = hashed.select(
         "node", "copies", "embedding", "dimensions", F.posexplode("buckets").alias("table", "bucket")
     )
     sizes = members.groupBy("table", "bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
@@ -131,7 +136,9 @@ def _search(cells: DataFrame, hashing: StableHashing, min_cosine: float) -> Data
             if len(rows) == 1:
                 continue
             vectors, tiles = _matrix(rows["embedding"].combine_chunks()), rows["tile"].to_numpy()
-            a, b = _close_pairs(vectors, np.flatnonzero(tiles == low_tile), np.flatnonzero(tiles == high_tile), min_cosine)
+            a, b = _close_pairs(
+                vectors, np.flatnonzero(tiles == low_tile), np.flatnonzero(tiles == high_tile), min_cosine
+            )
             if low_tile == high_tile:
                 a, b = a[a < b], b[a < b]
             a, b = _first_met_in(table, hashing, vectors, a, b)
@@ -141,10 +148,14 @@ def _search(cells: DataFrame, hashing: StableHashing, min_cosine: float) -> Data
                 found = {"node": nodes, "neighbours": neighbours, "centre": nodes[least_connected(len(nodes), a, b)]}
                 yield pa.record_batch(found).filter(neighbours > 0)
 
-    return cells.repartition(*_CELL).sortWithinPartitions(_CELL).mapInArrow(search, "node long, neighbours long, centre long")
+    return cells.repartition(*_CELL).sortWithinPartitions(_CELL).mapInArrow(
+        search, "node long, neighbours long, centre long"
+    )
 
 
-def _close_pairs(vectors: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def _close_pairs(
+    vectors: np.ndarray, left: np.ndarray, right: np.ndarray, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
     norms = _norms(vectors)
     cosines = vectors[left] @ vectors[right].T
     cosines /= np.outer(norms[left], norms[right])

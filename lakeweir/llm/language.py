@@ -113,7 +113,7 @@ class LanguageModel:
         ]
 
     def code_lengths(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The bits that each language (row) needs for each text (column). A phrase ends every 256 bytes at the latest."""
+        """The bits that each language (row) needs for each text (column). No phrase spans two stretches."""
         counts = [math.ceil(len(text) / _STRETCH_BYTES) for text in texts]
         padded = b"".join(text.ljust(count * _STRETCH_BYTES, bytes([_PADDING])) for text, count in zip(texts, counts))
         stretches = np.frombuffer(padded, np.uint8).reshape(-1, _STRETCH_BYTES)

@@ -113,16 +113,22 @@ class RareWordIndex:
         template = self._template(vote)
         start = ((vote - self._number(vote)) / self._size).cast("int")
         in_place = F.transform(template["words"], lambda word, offset: word.eqNullSafe(F.get(words, start + offset)))
-        missing = array_sum(F.zip_with(in_place, template["shares"], lambda found, share: F.when(found, 0).otherwise(share)))
+        missing = array_sum(
+            F.zip_with(in_place, template["shares"], lambda found, share: F.when(found, 0).otherwise(share))
+        )
 
         first = F.greatest(start - _KEY_PHRASE_SLACK, F.lit(0))
         nearby = F.slice(words, first + 1, start - first + F.size(template["words"]) + _KEY_PHRASE_SLACK)
-        has_key_phrases = F.forall(template["keys"], lambda key: F.concat_ws(" ", F.lit(""), nearby, F.lit("")).contains(key))
+        has_key_phrases = F.forall(
+            template["keys"], lambda key: F.concat_ws(" ", F.lit(""), nearby, F.lit("")).contains(key)
+        )
 
         def match(score: Column) -> Column:
             needed = F.when(F.size(template["keys"]) > 0, min_score).otherwise(1.0)
             found = F.struct(
-                self._number(vote).alias("template"), template["label"].alias("label"), start.alias("start"), score.alias("score")
+                self._number(vote).alias("template"), template["label"].alias("label"), start.alias(
+                    "start"
+                ), score.alias("score")
             )
             return F.when((score >= needed) & has_key_phrases, found)
 
@@ -136,7 +142,9 @@ class RareWordIndex:
 
 
 def _words() -> Column:
-    return words_of(F.lower(F.replace(whole_text(), F.lit(_KELVIN_SIGN), F.lit("\N{REPLACEMENT CHARACTER}"))), _SEPARATOR)
+    return words_of(
+        F.lower(F.replace(whole_text(), F.lit(_KELVIN_SIGN), F.lit("\N{REPLACEMENT CHARACTER}"))), _SEPARATOR
+    )
 
 
 def _template_words(text: str) -> list[str]:

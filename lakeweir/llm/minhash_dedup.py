@@ -81,7 +81,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     # The corpus is shuffled once, to set aside the few documents that share a bucket with another.
     in_buckets = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
     suspects = stored(texts.join(growing(distinct.join(growing(in_buckets), "doc_id")), "doc_id"))
-    texts, registers = growing(suspects.select("doc_id", "text")), growing(suspects.select("doc_id", "n_shingles", "sketch"))
+    texts, registers = growing(suspects.select("doc_id", "text")), growing(
+        suspects.select("doc_id", "n_shingles", "sketch")
+    )
 
     links = stored(_confirm(_checks_with_leaders(followers, registers, similarity, tile_size), texts, similarity))
     components = connected_components(links)
@@ -122,10 +124,14 @@ def _followers(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(similarity.bands)]
     members = sketches.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    return look_up(members, buckets.where(F.col("size") > 1), ["bucket"], "inner").where(F.col("doc_id") != F.col("leader"))
+    return look_up(members, buckets.where(F.col("size") > 1), ["bucket"], "inner").where(
+        F.col("doc_id") != F.col("leader")
+    )
 
 
-def _checks_with_leaders(followers: DataFrame, sketches: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
+def _checks_with_leaders(
+    followers: DataFrame, sketches: DataFrame, similarity: Similarity, tile_size: int
+) -> DataFrame:
     """The checks, as :func:`_confirm` takes them, of each follower with its leaders."""
 
     @F.arrow_udf("double")
@@ -192,7 +198,9 @@ def _checks_across_groups(
                 )
 
     in_order = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, "doc_id")
-    return in_order.mapInArrow(search, "cell string, doc_id long, partners array<long>, component long, is_partner boolean")
+    return in_order.mapInArrow(
+        search, "cell string, doc_id long, partners array<long>, component long, is_partner boolean"
+    )
 
 
 def _likely_partners(rows: pa.Table, cell: tuple, similarity: Similarity) -> dict[int, list[int]]:
@@ -201,13 +209,17 @@ def _likely_partners(rows: pa.Table, cell: tuple, similarity: Similarity) -> dic
     A pair that also shares an earlier band is left to that band.
     """
     band, _, low_tile, high_tile = cell
-    doc_ids, components, tiles, sizes = (rows[name].to_numpy() for name in ("doc_id", "component", "tile", "n_shingles"))
+    doc_ids, components, tiles, sizes = (
+        rows[name].to_numpy() for name in ("doc_id", "component", "tile", "n_shingles")
+    )
     registers, partners = _registers(rows["sketch"]), defaultdict(list)
     to_compare = (components[:, None] != components) & ((tiles[:, None] != tiles) | (low_tile == high_tile))
     pairs = np.argwhere(np.tril(to_compare))
     for first in range(0, len(pairs), 1024):
         later, earlier = pairs[first : first + 1024].T
-        likely = estimate_jaccard(registers[later], registers[earlier], sizes[later], sizes[earlier]) >= similarity.min_estimate
+        likely = estimate_jaccard(
+            registers[later], registers[earlier], sizes[later], sizes[earlier]
+        ) >= similarity.min_estimate
         later, earlier = later[likely], earlier[likely]
         agreeing = (registers[later] == registers[earlier])[:, : band * similarity.band_registers]
         new = ~agreeing.reshape(len(later), band, similarity.band_registers).all(axis=2).any(axis=1)

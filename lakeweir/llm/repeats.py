@@ -34,7 +34,9 @@ _SIGHTINGS_OF_A_CROWD = 32
 _RUN_FIELDS = ("places", "sizes", "data")
 _REPEAT_FIELDS = ("doc_id", "start", "end", "distance")
 # A message is either a run on its way to a cell, or a repeat that has been found.
-_MESSAGE = pa.schema({"cell": pa.int64()} | dict.fromkeys(_RUN_FIELDS, pa.binary()) | dict.fromkeys(_REPEAT_FIELDS, pa.int64()))
+_MESSAGE = pa.schema(
+    {"cell": pa.int64()} | dict.fromkeys(_RUN_FIELDS, pa.binary()) | dict.fromkeys(_REPEAT_FIELDS, pa.int64())
+)
 
 
 @dataclass(frozen=True)
@@ -168,7 +170,9 @@ class _Exchange:
         lengths = [len(places) // PLACE.itemsize for places, _, _ in held]
         places, sizes, data = map(b"".join, zip(*held))
         held.clear()
-        runs = Runs(lengths, _rows_from_planes(places, lengths, PLACE), _rows_from_planes(sizes, lengths, np.int32), data)
+        runs = Runs(
+            lengths, _rows_from_planes(places, lengths, PLACE), _rows_from_planes(sizes, lengths, np.int32), data
+        )
         pieces, repeats = self.finder.merge(runs, last=step == self.steps)
         yield _report(repeats)
         if step < self.steps:
@@ -236,7 +240,9 @@ def _spans(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Record
         repeats = sorted(zip(*[rows[field].to_numpy().tolist() for field in _REPEAT_FIELDS[1:]]))
         repeated = np.zeros(max(end for _, end, _ in repeats), bool)
         for start, end, distance in repeats:
-            repeated[start:end] |= np.resize(repeated[start - distance : start][: end - start], end - start) if distance else True
+            repeated[start:end] |= np.resize(
+                repeated[start - distance : start][: end - start], end - start
+            ) if distance else True
         if len(starts := np.flatnonzero(repeated).astype(np.int32)):
             gaps = np.flatnonzero(starts[1:] - starts[:-1] > window)
             spans = pa.StructArray.from_arrays([starts[[0, *gaps + 1]], starts[[*gaps, -1]] + window], ["start", "end"])

@@ -81,7 +81,7 @@ class PassageSearch(RepeatFinder):
         return self.reduce(Pieces(runs.places, np.fromiter(passages, object)))
 
     def reduce(self, pieces: Pieces) -> tuple[Pieces, np.ndarray]:
-        """Search the passages that share their anchor with another. One that is repeated throughout travels no further."""
+        """Search the passages that share an anchor. One that is repeated throughout travels no further."""
         routes = pieces.places["route"]
         rows = routes.argsort()
         rows = rows[in_company(changes(routes[rows]))]

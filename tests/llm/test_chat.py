@@ -70,7 +70,9 @@ def test_nulls_ties_repeats_and_other_columns(spark):
 
 def test_a_template_can_train_on_the_closing_marker(spark):
     roles = INSTRUCTION_TEMPLATE.roles | {"assistant": Markup("[REPLY]", "</s>", loss=True, loss_on_closing=True)}
-    formatted = format_conversations(conversations(spark, [("assistant", "ok")]), replace(INSTRUCTION_TEMPLATE, roles=roles))
+    formatted = format_conversations(
+        conversations(spark, [("assistant", "ok")]), replace(INSTRUCTION_TEMPLATE, roles=roles)
+    )
     assert formatted.select(text_under_loss(formatted.segments)).first()[0] == "ok</s>"
 
 

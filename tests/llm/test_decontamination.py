@@ -22,7 +22,10 @@ def overlaps(doc: list[str], item: list[str]) -> bool:
 def test_any_two_of_thirteen_words_may_change_but_not_three(spark):
     item = [f"w{number}" for number in range(13)]
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    texts = [", ".join("OTHER" if place in changed else word.upper() for place, word in enumerate(item)) for changed in changes]
+    texts = [
+        ", ".join("OTHER" if place in changed else word.upper() for place, word in enumerate(item))
+        for changed in changes
+    ]
     flagged = flag_contamination(documents(spark, texts), spark.createDataFrame([(7, " ".join(item))], ITEMS))
     assert by_id(flagged, "contaminated") == {doc_id: len(changed) == 2 for doc_id, changed in enumerate(changes)}
 
@@ -34,11 +37,17 @@ def test_matches_brute_force_with_and_without_broadcast(spark, max_broadcast_see
     for _ in range(300):
         quoted = generator.choice(items)[generator.choice([0, 0, 1, 9]) :]
         quoted = [word if generator.random() < 0.85 else "changed" for word in quoted]
-        docs.append([*prose(generator, generator.randrange(9), 12), *quoted, *prose(generator, generator.randrange(9), 12)])
+        docs.append(
+            [*prose(generator, generator.randrange(9), 12), *quoted, *prose(generator, generator.randrange(9), 12)]
+        )
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
-    flagged = flag_contamination(documents(spark, map(" ".join, docs)), benchmark, max_broadcast_seeds=max_broadcast_seeds)
+    flagged = flag_contamination(
+        documents(spark, map(" ".join, docs)), benchmark, max_broadcast_seeds=max_broadcast_seeds
+    )
     assert by_id(flagged, "item_ids") == {
-        doc_id: [item_id for item_id, item in enumerate(items) if overlaps(doc, item)] for doc_id, doc in enumerate(docs)
+        doc_id: [
+            item_id for item_id, item in enumerate(items) if overlaps(doc, item)
+        ] for doc_id, doc in enumerate(docs)
     }
 
 

@@ -51,7 +51,9 @@ def test_the_whole_text_decides(spark, model):
 
 
 def test_texts_without_letters_are_undetermined_and_foreign_ones_score_low(spark, model):
-    found = by_id(identify_language(documents(spark, [None, "", "12 — 🙂", "совсем другой язык"]), model), "lang_pred", "score")
+    found = by_id(
+        identify_language(documents(spark, [None, "", "12 — 🙂", "совсем другой язык"]), model), "lang_pred", "score"
+    )
     assert [found[doc_id] for doc_id in range(3)] == [("und", 0.0)] * 3
     assert found[3][0] in SYLLABLES and found[3][1] < 0.01
     assert set(model.automata) == set(SYLLABLES)

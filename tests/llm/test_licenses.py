@@ -16,20 +16,31 @@ def labels_found(spark, texts: list, **settings) -> list[set]:
 
 def brute_force(text: str | None) -> tuple:
     words = tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
-    found = {at: label for at in range(len(words)) for name, label in BASE_PHRASES.items() if words[at : at + len(name)] == name}
-    return len(words), len(found), min(found, default=None), max(found, default=None), ",".join(sorted({*found.values()}))
+    found = {
+        at: label
+        for at in range(len(words))
+        for name, label in BASE_PHRASES.items()
+        if words[at : at + len(name)] == name
+    }
+    return len(words), len(found), min(found, default=None), max(found, default=None), ",".join(
+        sorted({*found.values()})
+    )
 
 
 def test_every_place_of_a_base_name_is_found(spark, tmp_path):
     generator = random.Random(8)
     words = ["MIT", "mit", "mİt", "Apache", "general", "PUBLIC", "License", "license", "licenseé", "licenses", "2"]
     texts = [
-        "".join(word + generator.choice([" ", " ", "_", "-\n", "", "\xa0"]) for word in generator.choices(words, k=length))
+        "".join(
+            word + generator.choice([" ", " ", "_", "-\n", "", "\xa0"]) for word in generator.choices(words, k=length)
+        )
         for length in list(range(40)) * 10
     ]
     texts += [*ODD_TEXTS, "x " * 200_000 + "MIT License " * 5_000]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
-    found = by_id(plans.license_scan(spark, str(tmp_path)), "n_words", "n_base", "first_word", "last_word", "base_labels")
+    found = by_id(
+        plans.license_scan(spark, str(tmp_path)), "n_words", "n_base", "first_word", "last_word", "base_labels"
+    )
     assert found == {doc_id: brute_force(text) for doc_id, text in enumerate(texts)}
 
 

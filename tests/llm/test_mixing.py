@@ -25,7 +25,9 @@ def corpus(spark):
 
 
 def test_hard_memberships_give_target_over_available(spark):
-    members = spark.createDataFrame([(0, 60, [1.0, 0.0]), (1, 20, [1.0, 0.0]), (2, 20, [0.0, 1.0]), (3, 0, [0.5, 0.5])], MEMBERS)
+    members = spark.createDataFrame(
+        [(0, 60, [1.0, 0.0]), (1, 20, [1.0, 0.0]), (2, 20, [0.0, 1.0]), (3, 0, [0.5, 0.5])], MEMBERS
+    )
     assert by_id(fit_rates(members, [1, 1], Mixture({})), "rate") == pytest.approx({0: 0.625, 1: 0.625, 2: 2.5, 3: 0})
     assert by_id(fit_rates(members, [0, 1], Mixture({}, max_rate=3)), "rate") == pytest.approx({0: 0, 1: 0, 2: 3, 3: 0})
 
@@ -44,7 +46,9 @@ def test_the_classifier_knows_unseen_texts_and_hedges_on_mixed_ones(spark, corpu
     classifier = DomainClassifier.fit(docs, labelled, ["code", "law", "web", "unseen"], examples_per_domain=25)
     assert classifier.domains == ["code", "law", "web"]
     posteriors = by_id(classifier.predict(docs), "posterior")
-    assert np.mean([classifier.domains[np.argmax(posteriors[doc_id])] == domain for doc_id, domain in enumerate(domains)]) > 0.99
+    assert np.mean(
+        [classifier.domains[np.argmax(posteriors[doc_id])] == domain for doc_id, domain in enumerate(domains)]
+    ) > 0.99
 
     mixed = " ".join(f"{domain}{number}" for domain in ("code", "law") for number in range(40))
     others = by_id(classifier.predict(documents(spark, [mixed, None])), "posterior")
@@ -55,10 +59,14 @@ def test_the_classifier_knows_unseen_texts_and_hedges_on_mixed_ones(spark, corpu
 def test_the_sample_has_the_target_shares(corpus):
     docs, labelled, domains = corpus
     weights = {"web": 0.2, "code": 0.5, "law": 0.3}
-    sample = apply_mixture(plan_mixture(docs, labelled, Mixture(weights))).select("doc_id", "copy", "n_tokens").collect()
+    sample = apply_mixture(plan_mixture(docs, labelled, Mixture(weights))).select(
+        "doc_id", "copy", "n_tokens"
+    ).collect()
     assert len({(row.doc_id, row["copy"]) for row in sample}) == len(sample)
     total = sum(row.n_tokens for row in sample)
-    shares = {domain: sum(row.n_tokens for row in sample if domains[row.doc_id] == domain) / total for domain in weights}
+    shares = {
+        domain: sum(row.n_tokens for row in sample if domains[row.doc_id] == domain) / total for domain in weights
+    }
     assert shares == pytest.approx(weights, abs=0.03)
 
 

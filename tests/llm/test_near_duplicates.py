@@ -28,7 +28,9 @@ def brute_force(texts: list) -> dict:
     words = [tuple((text or "").encode().lower().split()) for text in texts]
     sets = [{each[start : start + 5] for start in range(max(len(each) - 4, 1)) if each} for each in words]
     pairs = combinations([doc_id for doc_id, shingles in enumerate(sets) if shingles], 2)
-    least = least_reachable(len(sets), [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])])
+    least = least_reachable(
+        len(sets), [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    )
     return {doc_id: (len(shingles), least[doc_id], least[doc_id] == doc_id) for doc_id, shingles in enumerate(sets)}
 
 
@@ -74,13 +76,17 @@ def test_documents_are_grouped_as_by_brute_force(spark, many_tasks):
 def test_vectors_are_linked_as_by_brute_force(spark, many_tasks):
     generator = np.random.default_rng(5)
     centres = generator.normal(size=(150, 24))[generator.choice(150, 600, p=[0.4] + [0.6 / 149] * 149)]
-    vectors = (centres + generator.normal(size=centres.shape) * generator.uniform(0, 0.5, (600, 1))) * generator.uniform(1, 9, (600, 1))
+    vectors = (
+        centres + generator.normal(size=centres.shape) * generator.uniform(0, 0.5, (600, 1))
+    ) * generator.uniform(1, 9, (600, 1))
     vectors = vectors[generator.choice(600, 800)]
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.9) & ~np.eye(800, dtype=bool)
     embeddings = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
 
-    thorough = by_id(group_near_vectors(embeddings, miss_rate=1e-9, bucket_size=16), "n_links", "component_id", key="vec_id")
+    thorough = by_id(
+        group_near_vectors(embeddings, miss_rate=1e-9, bucket_size=16), "n_links", "component_id", key="vec_id"
+    )
     assert thorough == dict(enumerate(zip(linked.sum(axis=1), least_reachable(800, np.argwhere(linked)))))
     usual = by_id(group_near_vectors(embeddings), "n_links", key="vec_id")
     assert all(usual[vec_id] <= count for vec_id, count in enumerate(linked.sum(axis=1)))
@@ -97,7 +103,9 @@ def test_recall_right_at_the_threshold_holds_at_any_corpus_size(corpus_size):
 
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (None, [1.0, 1.0])]
+    usable = [
+        (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (None, [1.0, 1.0])
+    ]
     embeddings = with_clashing_columns(spark.createDataFrame([*enumerate(odd * 2), *usable], VECTORS), "kept", "node")
     assert rows(group_near_vectors(embeddings), "vec_id", "n_links", "component_id", "kept") == [
         (None, 0, None, True),

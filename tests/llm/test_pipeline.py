@@ -49,7 +49,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
         assert kept.dtypes == docs.dtypes
         assert values(kept, "doc_id") == [doc_id for doc_id in values(docs, "doc_id") if doc_id not in removed]
         docs = kept
-    assert rows(docs.where("doc_id = 103"), "text", "n_chars", "score", "kept") == [("kari montu", 10, "theirs", "theirs")]
+    assert rows(docs.where("doc_id = 103"), "text", "n_chars", "score", "kept") == [
+        ("kari montu", 10, "theirs", "theirs")
+    ]
 
     mixed = corpus_pipeline.mix_to_targets(spark, docs, data_dir)
     south = F.sum(F.when(F.col("lang") == "south", F.col("n_tokens"))) / F.sum("n_tokens")

@@ -52,7 +52,12 @@ def test_matching_statistics_equal_those_of_a_plain_search(seed):
 
 def test_twenty_words_go_and_the_layout_of_the_rest_stays(spark):
     passage = [f"w{number}" for number in range(20)]
-    texts = [" ".join(passage), "Title\n\n" + "\t".join(passage) + " end.\nBye", " ".join(passage[1:]), " ".join(passage).upper()]
+    texts = [
+        " ".join(passage),
+        "Title\n\n" + "\t".join(passage) + " end.\nBye",
+        " ".join(passage[1:]),
+        " ".join(passage).upper(),
+    ]
     assert by_id(remove_repeated_words(documents(spark, texts)), "text") == dict(
         enumerate([texts[0], "Title\n\nend.\nBye", *texts[2:]])
     )
@@ -65,7 +70,9 @@ def test_twenty_words_go_and_the_layout_of_the_rest_stays(spark):
 def test_matches_brute_force_however_the_work_is_divided(spark, window, settings):
     generator = random.Random(window)
     sequences = patchwork(generator, 150, ["a", "A", "é\xa0b", "\x00", "\x1c"], 70)
-    texts = [*ODD_TEXTS, *("".join(word + generator.choice([" ", "\n", "\t\r "]) for word in each) for each in sequences)]
+    texts = [
+        *ODD_TEXTS, *("".join(word + generator.choice([" ", "\n", "\t\r "]) for word in each) for each in sequences)
+    ]
     assert outcome(remove_repeated_words(documents(spark, texts), window, **settings)) == brute_force(texts, window)
 
 

@@ -44,7 +44,9 @@ def test_loser_trees_merge_front_coded_runs_and_keep_their_prefixes(runs):
 def test_fifty_bytes_go_and_forty_nine_stay(spark):
     passage = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWX"
     texts = [f"1{passage}2", f"3{passage}4", f"5{passage[:49]}6", passage[:25], passage[25:]]
-    assert by_id(remove_repeated_bytes(documents(spark, texts)), "text") == dict(enumerate([texts[0], "34", *texts[2:]]))
+    assert by_id(remove_repeated_bytes(documents(spark, texts)), "text") == dict(
+        enumerate([texts[0], "34", *texts[2:]])
+    )
 
 
 def test_a_cut_through_a_character_leaves_readable_text(spark):
