@@ -13,6 +13,7 @@ from lakeweir.operators.allow_list import Match, mark_allowed
 from lakeweir.operators.fields import with_columns_once
 from lakeweir.operators.listing import apply_moves
 from lakeweir.sources import notifications as messages
+from lakeweir.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,8 @@ def run_intake(
     The plan is stored first and the rest follows from it. Running again with the same ``run_id``
     finishes an interrupted run with the same destinations, and moves nothing twice.
     """
-    planned = plan_intake(messages.deliveries(notifications), listing, allowed, policy)
+    deliveries = materialize(messages.deliveries(notifications).select("object_key", "event_time"))
+    planned = plan_intake(deliveries, listing, allowed, policy)
     plan = output.operations("IntakePlan").replace(planned, run_id)
     record_errors(plan, output, run_id)
     moved = apply_moves(listing, listing_changes(plan)).listing

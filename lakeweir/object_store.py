@@ -24,8 +24,11 @@ class ObjectStore:
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> ObjectStore:
         """The store that Spark itself would reach at this location."""
-        uri = re.sub("^s3[an]:", "s3:", StoragePath(spark, location).uri)
-        files, root = fs.FileSystem.from_uri(uri)
+        return cls.of(StoragePath(spark, location))
+
+    @classmethod
+    def of(cls, folder: StoragePath) -> ObjectStore:
+        files, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder.uri))
         return cls(files, root.rstrip("/"))
 
     def path(self, key: str) -> str:

@@ -1,5 +1,6 @@
 """Finding and renaming a table's data files on the executors."""
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -9,15 +10,17 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions import keys
 from lakeweir.object_store import ObjectStore
-from lakeweir.sources.file_listing import spread_over_cores
+from lakeweir.storage import StoragePath
 
+FILES_PER_TASK = 50
 
-def data_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def data_files(spark: SparkSession, folder: StoragePath) -> DataFrame:
     """The ``file`` names in a folder that Spark wrote, each behind its partition's folder if it has one.
 
     The folder is listed whenever the result is computed.
     """
-    store = ObjectStore.at(spark, folder)
+    store = ObjectStore.of(folder)
 
     def names(partition: str) -> Iterator[str]:
         for entry in store.entries(partition):
@@ -32,16 +35,14 @@ def data_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(1, numPartitions=1).mapInArrow(listed, "file string")
 
 
-def path_in(spark: SparkSession, folder: str, name_prefix: str = "") -> Column:
+def path_in(folder: StoragePath, name_prefix: str = "") -> Column:
     """Where each ``file`` would lie in a folder, as :func:`rename_files` takes it."""
-    return F.concat(
-        F.lit(ObjectStore.at(spark, folder).path("")), keys.folder("file"), F.lit(name_prefix), keys.name("file")
-    )
+    return F.concat(F.lit(ObjectStore.of(folder).path("")), keys.folder("file"), F.lit(name_prefix), keys.name("file"))
 
 
-def rename_files(files: DataFrame, location: str, source: Column, target: Column) -> None:
-    """Rename files within the store of a location. One that is gone from its source was renamed before."""
-    system = ObjectStore.at(files.sparkSession, location).files
+def rename_files(files: DataFrame, root: StoragePath, source: Column, target: Column, count: int) -> None:
+    """Rename about ``count`` files under a table's root. One that has left its source was renamed before."""
+    system = ObjectStore.of(root).files
 
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,5 +52,6 @@ def rename_files(files: DataFrame, location: str, source: Column, target: Column
                     system.move(old.path, new)
             yield batch.slice(0, 0)
 
-    paths = spread_over_cores(files.select(source.alias("source"), target.alias("target")), "source")
-    paths.mapInArrow(rename, paths.schema).collect()
+    paths = files.select(source.alias("source"), target.alias("target"))
+    tasks = min(math.ceil(count / FILES_PER_TASK), files.sparkSession.sparkContext.defaultParallelism)
+    (paths.repartition(tasks, "source") if tasks > 1 else paths).mapInArrow(rename, paths.schema).collect()

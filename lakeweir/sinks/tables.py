@@ -60,7 +60,7 @@ class Table:
         known = self.register()
         added = known and _added_columns(known.schema, rows.schema)
         staged, folder = self._staged(rows, load_id), self._data_folder()
-        self._rename(data_files(self.spark, str(staged)), self._path_in(staged), self._path_in(folder))
+        rename_files(data_files(self.spark, staged), self._root, path_in(staged), path_in(folder), staged.count_files())
         if known:
             catalog.add_columns(self.spark, self.name, added)
             self._add_partitions(staged)
@@ -94,7 +94,7 @@ class Table:
         if (self._root / "_swapped" / load).exists():
             return
         attempt = self._root / "_loads" / load / uuid4().hex
-        incoming = data_files(self.spark, str(self._write(rows, attempt / "rows")))
+        incoming = data_files(self.spark, self._write(rows, attempt / "rows"))
         plan = files.select("file", F.lit(True).alias("leaves")).union(incoming.withColumn("leaves", F.lit(False)))
         plan.write.parquet(str(attempt / "plan"))
         (self._root / "_swapping" / load / attempt.name).touch()
@@ -109,7 +109,7 @@ class Table:
 
     def files(self) -> DataFrame:
         """The name of each data ``file``, empty ones included."""
-        return data_files(self.spark, str(self._data_folder()))
+        return data_files(self.spark, self._data_folder())
 
     def file_of_row(self) -> Column:
         """For rows from :meth:`read`, the ``file`` that holds each."""
@@ -166,7 +166,8 @@ class Table:
     def register(self) -> catalog.Entry | None:
         """Catch the catalog up with the files, as is needed after a stop or with a fresh catalog."""
         for swap in (self._root / "_swapping").children():
-            self._finish_swap(swap)
+            for attempt in swap.children():
+                self._finish_swap(swap, self._root / "_loads" / swap.name / attempt.name)
         if not self.name:
             return None
         folder, known = self._data_folder(), catalog.describe(self.spark, self.name)
@@ -221,40 +222,33 @@ class Table:
         load = self._root / "_loads" / _folder_name(load_id)
         return _first_complete(load.children()) or self._write(rows, load / uuid4().hex)
 
-    def _finish_swap(self, swap: StoragePath) -> None:
+    def _finish_swap(self, swap: StoragePath, attempt: StoragePath) -> None:
         """Carry a swap on from wherever it stopped. No rename changes what the catalog shows; one switch does."""
-        folder, leaves, prepared = self._data_folder(), F.col("leaves"), swap / "_prepared"
-        is_declared = self.name and self.spark.catalog.tableExists(self.name)
-        in_place = self._path_in(folder)
-        marked = F.when(leaves, self._path_in(folder, _OUTGOING)).otherwise(self._path_in(folder, _INCOMING))
-        for marker in swap.children():
-            attempt = self._root / "_loads" / swap.name / marker.name
-            plan = self.spark.read.schema("file string, leaves boolean").parquet(str(attempt / "plan"))
-            if not prepared.exists():
-                self._rename(plan, F.when(leaves, in_place).otherwise(self._path_in(attempt / "rows")), marked)
-                prepared.touch()
-            if is_declared:
-                self._add_partitions(attempt / "rows")
-                self.spark.catalog.refreshTable(self.name)
-                catalog.set_option(self.spark, self.name, _FILE_FILTER, self._visible(_INCOMING))
-            self._rename(
-                plan, marked, F.when(leaves, self._path_in(self._root / "_replaced" / swap.name)).otherwise(in_place)
-            )
-            if is_declared:
-                self.spark.catalog.refreshTable(self.name)
-                catalog.set_option(self.spark, self.name, _FILE_FILTER, self._visible(_OUTGOING))
-            (self._root / "_swapped").make_folder()
-            swap.move_to(self._root / "_swapped" / swap.name)
+        plan = self.spark.read.schema("file string, leaves boolean").parquet(str(attempt / "plan"))
+        folder, leaves, count = self._data_folder(), F.col("leaves"), plan.count()
+        source = F.when(leaves, path_in(folder)).otherwise(path_in(attempt / "rows"))
+        marked = F.when(leaves, path_in(folder, _OUTGOING)).otherwise(path_in(folder, _INCOMING))
+        target = F.when(leaves, path_in(self._root / "_replaced" / swap.name)).otherwise(path_in(folder))
+        if not (swap / "_marked").exists():
+            self._show(_OUTGOING, attempt / "rows")
+            rename_files(plan, self._root, source, marked, count)
+            (swap / "_marked").touch()
+        self._show(_INCOMING, attempt / "rows")
+        rename_files(plan, self._root, marked, target, count)
+        self._show(_OUTGOING, attempt / "rows")
+        (self._root / "_swapped").make_folder()
+        swap.move_to(self._root / "_swapped" / swap.name)
+
+    def _show(self, mark: str, staged: StoragePath) -> None:
+        """Let the catalog show the files with this mark beside the unmarked ones, in the staged partitions too."""
+        if self.name and self.spark.catalog.tableExists(self.name):
+            self._add_partitions(staged)
+            self.spark.catalog.refreshTable(self.name)
+            catalog.set_option(self.spark, self.name, _FILE_FILTER, self._visible(mark))
 
     def _visible(self, mark: str) -> str:
         return f"{{part-,{mark}part-}}*.{self.file_format}"
 
-    def _path_in(self, folder: StoragePath, mark: str = "") -> Column:
-        return path_in(self.spark, str(folder), mark)
-
-    def _rename(self, files: DataFrame, source: Column, target: Column) -> None:
-        rename_files(files, self.location, source, target)
-
     def _read_folder(self, folder: StoragePath, schema: StructType | None = None) -> DataFrame:
         # Other files may share the folder: refused deliveries lie beside the rejected records.
         reader = self.spark.read.format(self.file_format).options(

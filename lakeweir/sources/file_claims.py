@@ -11,7 +11,7 @@ from lakeweir.object_store import ObjectStore
 from lakeweir.sinks.tables import Table
 from lakeweir.storage import StoragePath
 
-_TAKEN = "path string, claim_no int"
+_TAKEN = "path string, size bigint, claim_no int, run_id string, limit bigint"
 
 
 @dataclass(frozen=True)
@@ -47,12 +47,9 @@ class FileClaims:
             if number > 1 and not was_open and new.isEmpty():
                 return
             self._marker("opened", number).touch()
-            claim = taken.keep_aside(
-                new.withColumns({"run_id": F.lit(run_id), "limit": F.lit(bytes_per_load).cast("long")}),
-                f"claim-{number}",
-            )
-            yield from _divided(claim, store, number, run_id)
-            taken.append(claim.select("path", F.lit(number).alias("claim_no")), f"taken-{number}")
+            terms = {"claim_no": F.lit(number), "run_id": F.lit(run_id), "limit": F.lit(bytes_per_load).cast("long")}
+            taken.append(new.withColumns(terms), f"claim-{number}")
+            yield from _divided(taken.read(_TAKEN).where(F.col("claim_no") == number), store, number, run_id)
             self._marker("closed", number).touch()
             if not was_open:
                 return

@@ -52,6 +52,9 @@ class StoragePath:
     def has_child(self, pattern: str) -> bool:
         return len(self._list(pattern)) > 0
 
+    def count_files(self) -> int:
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

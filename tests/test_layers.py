@@ -53,7 +53,7 @@ def test_merging_ignores_stale_versions_and_survives_a_stop(spark, lake, monkeyp
     ]
     first, second = (silver.expense_versions(expenses(spark, *load)) for load in loads)
     silver.merge_load(first, table, 1)
-    stop_at_call(monkeypatch, catalog, "set_option")
+    stop_at_call(monkeypatch, catalog, "set_option", 2)
     with pytest.raises(Stop):
         silver.merge_load(second, table, 2)
     assert values(spark.table(table.name), "last_load") == [1, 1]
