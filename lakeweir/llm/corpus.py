@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import bind, quoted
@@ -68,6 +68,20 @@ def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     return step(texts).select(columns)
 
 
+def draw_per_group(rows: DataFrame, group: str, size: int, max_groups: int) -> DataFrame:
+    """Of the distinct rows of each text in ``group``, the ``size`` with the least hashes, numbered in ``draw``.
+
+    A first pass estimates the size of each group, so that only a few more rows than are wanted meet in its task.
+    """
+    rows, chance = stored(rows), F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
+    sizes = rows.groupBy(group).agg(F.approx_count_distinct(chance)).take(max_groups + 1)
+    if len(sizes) > max_groups:
+        raise ValueError(f"The column {group} has more than {max_groups} values")
+    cuts = json_literal({name: (1.5 * size + 50) / count for name, count in sizes}, "map<string,double>")
+    draw = F.row_number().over(Window.partitionBy(group).orderBy(chance, *rows.columns))
+    return rows.where(chance < cuts[F.col(group)]).distinct().withColumn("draw", draw).where(F.col("draw") <= size)
+
+
 def json_literal(value: list | dict, data_type: str) -> Column:
     """Nested Python values as one constant."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -17,10 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.llm.corpus import annotate, whole_text
+from lakeweir.llm.corpus import annotate, draw_per_group, whole_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -73,31 +73,6 @@ class PhraseAutomaton:
 class LanguageModel:
     automata: dict[str, PhraseAutomaton]
 
-    @classmethod
-    def fit(cls, labelled: DataFrame, passages_per_language: int = 192) -> LanguageModel:
-        """Learn from rows of ``text`` and ``lang``. Rows without a language, or without letters, teach nothing.
-
-        A language's sample is at most ``passages_per_language`` distinct passages of 256 characters, drawn by
-        hashes of the text alone. That bounds the model: an automaton has at most two states per byte.
-        """
-        offsets = F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))
-        passage = F.substring("text", (F.pmod(F.xxhash64("text"), offsets) + 1).cast("int"), _PASSAGE_CHARS)
-        draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
-        drawn = (
-            labelled.where(F.col("lang") != UNDETERMINED)
-            .select("lang", passage.alias("passage"))
-            .where(F.col("passage").rlike(r"\p{L}"))
-            .distinct()
-            .withColumn("draw", draw)
-            .where(F.col("draw") <= passages_per_language)
-        )
-        if labelled.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
-            raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-        samples = defaultdict(bytes)
-        for language, text, _ in sorted(drawn.collect()):
-            samples[language] += normalized(text)
-        return cls({language: PhraseAutomaton.of(sample) for language, sample in samples.items()})
-
     def predict(self, texts: Sequence[str]) -> list[tuple[str, float]]:
         """The best language of each text and its probability, the other choices being the other languages and none."""
         spelled = [normalized(text) if any(map(str.isalpha, text)) else b"" for text in texts]
@@ -127,6 +102,23 @@ class LanguageModel:
         return bits * [[automaton.bits_per_phrase] for automaton in self.automata.values()]
 
 
+def learn_languages(labelled: DataFrame, passages_per_language: int = 192) -> LanguageModel:
+    """Learn from rows of ``text`` and ``lang``. Rows without a language, or without letters, teach nothing.
+
+    A language's sample is at most ``passages_per_language`` distinct passages of 256 characters, drawn by
+    hashes of the text alone. That bounds the model: an automaton has at most two states per byte.
+    """
+    offsets = F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))
+    passage = F.substring("text", (F.pmod(F.xxhash64("text"), offsets) + 1).cast("int"), _PASSAGE_CHARS)
+    passages = labelled.where(F.col("lang") != UNDETERMINED).select("lang", passage.alias("passage"))
+    usable = passages.where(F.col("passage").rlike(r"\p{L}"))
+    drawn = draw_per_group(usable, "lang", passages_per_language, MAX_LANGUAGES)
+    samples = defaultdict(bytes)
+    for language, text, _ in sorted(drawn.collect()):
+        samples[language] += normalized(text)
+    return LanguageModel({language: PhraseAutomaton.of(sample) for language, sample in samples.items()})
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Documents with ``lang_pred`` and a ``score`` from 0 to 1, judged from the whole text and nothing else.
 

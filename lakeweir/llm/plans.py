@@ -11,7 +11,7 @@ from lakeweir.llm.chat import INSTRUCTION_TEMPLATE, format_conversations, text_u
 from lakeweir.llm.decontamination import flag_contamination
 from lakeweir.llm.domains import MAX_DOMAINS
 from lakeweir.llm.embedding_dedup import group_near_vectors
-from lakeweir.llm.language import LanguageModel, identify_language
+from lakeweir.llm.language import identify_language, learn_languages
 from lakeweir.llm.license_templates import BASE_NAMES, TEMPLATES
 from lakeweir.llm.licenses import scan_licenses
 from lakeweir.llm.line_dedup import remove_repeated_lines
@@ -47,7 +47,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that never saw the quarter of them marked ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_table(spark, data_dir, "documents")
-    predicted = identify_language(docs.select("doc_id", "text"), LanguageModel.fit(docs.where(~held_out)))
+    predicted = identify_language(docs.select("doc_id", "text"), learn_languages(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

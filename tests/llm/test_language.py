@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from lakeweir.llm.language import LanguageModel, PhraseAutomaton, identify_language, normalized
+from lakeweir.llm.language import PhraseAutomaton, identify_language, learn_languages, normalized
 from tests.llm.support import by_id, documents
 
 SYLLABLES = {"north": ["ka", "ri", "mon", "tu", "ä"], "south": ["ka", "ro", "sel", "tu", "ñ"], "east": list("日本語の文字")}
@@ -18,7 +18,7 @@ def model(spark):
     generator = random.Random(0)
     examples = [(sentence(generator, language, 60), language) for language in ["north"] * 40 + ["south", "east"] * 8]
     useless = [(None, "west"), ("123 ...", "west"), ("unlabelled", None)]
-    return LanguageModel.fit(spark.createDataFrame(examples * 2 + useless, "text string, lang string"))
+    return learn_languages(spark.createDataFrame(examples * 2 + useless, "text string, lang string"))
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -60,5 +60,5 @@ def test_texts_without_letters_are_undetermined_and_foreign_ones_score_low(spark
 
 
 def test_without_labels_everything_is_undetermined(spark):
-    nothing = LanguageModel.fit(spark.createDataFrame([], "text string, lang string"))
+    nothing = learn_languages(spark.createDataFrame([], "text string, lang string"))
     assert by_id(identify_language(documents(spark, ["kari"]), nothing), "lang_pred") == {0: "und"}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeweir.llm.decontamination import flag_contamination
-from lakeweir.llm.language import LanguageModel, identify_language
+from lakeweir.llm.language import identify_language, learn_languages
 from lakeweir.llm.licenses import scan_licenses
 from lakeweir.llm.line_dedup import remove_repeated_lines
 from lakeweir.llm.minhash_dedup import group_near_duplicates
@@ -25,7 +25,7 @@ OPERATORS = {
     "lines": remove_repeated_lines,
     "near": group_near_duplicates,
     "licenses": scan_licenses,
-    "language": lambda docs: identify_language(docs, LanguageModel.fit(docs.withColumn("lang", F.lit("en")))),
+    "language": lambda docs: identify_language(docs, learn_languages(docs.withColumn("lang", F.lit("en")))),
     "contamination": lambda docs: flag_contamination(docs, docs.withColumn("item_id", F.col("doc_id"))),
     "mixing": lambda docs: plan_mixture(docs, docs.withColumn("domain", F.lit("all")), Mixture({"all": 1})),
 }
