@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.llm.corpus import identified_texts, softmax, stored, whole_text, words_of
+from lakeweir.llm.corpus import draw_per_group, identified_texts, softmax, stored, whole_text, words_of
 
 # Words are hashed to this many features. With the bound on domains, that bounds the broadcast weights at 32 MB.
 FEATURES = 2**16
@@ -32,11 +32,9 @@ class DomainClassifier:
         """
         if len(domains) > MAX_DOMAINS:
             raise ValueError(f"At most {MAX_DOMAINS} domains can be told apart")
-        texts = identified_texts(docs)
-        usable = labelled.select("doc_id", "domain").where(F.col("domain").isin(domains)).distinct()
-        draw = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
-        drawn = usable.join(docs.select("doc_id"), "doc_id", "semi").withColumn("draw", draw)
-        examples = texts.join(stored(drawn.where(F.col("draw") <= examples_per_domain)), "doc_id")
+        usable = labelled.select("doc_id", "domain").where(F.col("domain").isin(domains)).join(docs, "doc_id", "semi")
+        drawn = stored(draw_per_group(usable, "domain", examples_per_domain, MAX_DOMAINS))
+        examples = identified_texts(docs).join(drawn, "doc_id")
         counts = stored(_features(examples, "domain").dropna().groupBy("feature", "domain").count())
 
         totals = dict(counts.groupBy("domain").agg(F.sum("count")).collect())
