@@ -3,27 +3,37 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
 last return the columns that they were given. ``sf_dir`` holds the ``documents``, ``benchmark`` and
 ``labels`` tables. Rows that share a ``doc_id`` share their fate, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.llm.corpus import keeping_columns, stored
 from lakeweir.llm.decontamination import flag_contamination
-from lakeweir.llm.language import LanguageModel, identify_language
+from lakeweir.llm.language import identify_language, learn_languages
 from lakeweir.llm.line_dedup import remove_repeated_lines
 from lakeweir.llm.minhash_dedup import group_near_duplicates
 from lakeweir.llm.mixing import apply_mixture
 from lakeweir.llm.plans import balance_languages, read_table
+from lakeweir.session import build_session
+from lakeweir.storage import scratch_scope
 
 # Low enough to keep a short text that fits several languages alike.
 MIN_LANGUAGE_SCORE = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the languages that ``lang`` names anywhere."""
-    model = LanguageModel.fit(docs)
-    return keeping_columns(docs, lambda texts: identify_language(texts, model).where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    """Drop texts that are null, have no letter, or are in none of the languages that ``lang`` names anywhere.
+
+    If ``lang`` names none, every text with a letter stays.
+    """
+    model = learn_languages(docs)
+    accepted = F.col("score") >= MIN_LANGUAGE_SCORE if model.automata else F.col("text").rlike(r"\p{L}")
+    return keeping_columns(docs, lambda texts: identify_language(texts, model).where(accepted))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("tables", help="the folder that holds the documents, benchmark and labels tables")
+    parser.add_argument("output", help="a new folder for the mixture, written as Parquet")
+    options, spark = parser.parse_args(), build_session("corpus pipeline")
+    with scratch_scope(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
