@@ -62,3 +62,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
 def test_an_empty_table_passes_every_stage(spark, data_dir):
     nothing = spark.createDataFrame([], DOCUMENTS)
     assert [stage(spark, nothing, data_dir).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
+
+
+def test_without_language_labels_only_texts_without_letters_go(spark, data_dir):
+    docs = spark.createDataFrame([(0, "kari", None, None, None), (1, "123", None, None, None)], DOCUMENTS)
+    assert values(corpus_pipeline.keep_known_languages(spark, docs, data_dir), "doc_id") == [0]
