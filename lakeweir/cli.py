@@ -110,7 +110,7 @@ def run_zone_move(lake: Lake, options: Options) -> DataFrame:
 
 
 def run_layers(lake: Lake, options: Options) -> DataFrame:
-    """Add new pending files to Bronze, and rebuild Silver and Gold from the valid tables."""
+    """Add new pending files to Bronze, and bring Silver and Gold up to date with the valid tables."""
     return refresh.table_sizes(refresh.refresh_from_files(lake), lake)
 
 

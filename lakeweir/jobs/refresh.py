@@ -1,5 +1,7 @@
 """Bringing the Bronze, Silver and Gold layers up to date with everything that has been delivered."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,19 +22,19 @@ from lakeweir.storage import materialize
 
 
 def refresh_from_files(lake: Lake) -> list[Table]:
-    """Add the pending files that Bronze lacks, and rebuild Silver and Gold from the valid tables."""
+    """Add the pending files that Bronze lacks, and bring Silver and Gold up to date with the valid tables."""
     expenses, cards = (materialize(_unarchived_records(lake, feed)) for feed in (EXPENSES, CARDS))
     tables = refresh_bronze(expenses, cards, lake)
     valid = lake.valid(EXPENSES)
     if valid.exists() and RELEASED_BY in valid.read().columns:
         bronze.add_by_transaction_date(_declared(valid.read().dropna(subset=RELEASED_BY), EXPENSES), EXPENSES, lake)
-    return tables + rebuild_silver_and_gold(_validated(lake, EXPENSES), _validated(lake, CARDS), lake)
+    return tables + refresh_silver_and_gold(_validated(lake, EXPENSES), _validated(lake, CARDS), lake)
 
 
 def refresh_layers(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> list[Table]:
     """Build all three layers from tables of pending records, and give the tables. Running again doubles nothing."""
     inputs = (expense_records, card_records, lake)
-    return refresh_bronze(*inputs) + rebuild_silver_and_gold(*inputs)
+    return refresh_bronze(*inputs) + refresh_silver_and_gold(*inputs)
 
 
 def refresh_bronze(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> list[Table]:
@@ -44,14 +46,23 @@ def refresh_bronze(expense_records: DataFrame, card_records: DataFrame, lake: La
     return [lake.bronze_raw(EXPENSES), lake.bronze_raw(CARDS), *map(lake.bronze_dated, bronze.DATED_SETS)]
 
 
-def rebuild_silver_and_gold(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> list[Table]:
-    """Compute each table from the stored one before it."""
-    silver.publish_standardized_expenses(expense_records, lake)
-    versions = silver.stored_expense_versions(lake)
-    silver.publish_expense_history(versions, lake)
-    expenses = silver.publish_expenses(versions, lake)
-    unified = reconciliation.publish_unified(expenses, silver.publish_cards(card_records, lake), lake)
-
+def refresh_silver_and_gold(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> list[Table]:
+    """Update each source's Silver tables from the files that changed, and compute the others from those."""
+    with _changed_files(expense_records, EXPENSES, lake) as changed:
+        if changed is None:
+            silver.publish_standardized_expenses(expense_records, lake)
+            silver.publish_expense_history(silver.stored_expense_versions(lake), lake)
+            silver.publish_expenses(silver.stored_expense_versions(lake), lake)
+        elif not changed.isEmpty():
+            silver.update_expenses(expense_records, changed, lake)
+    with _changed_files(card_records, CARDS, lake) as changed:
+        if changed is None:
+            silver.publish_cards(card_records, lake)
+        elif not changed.isEmpty():
+            silver.update_cards(card_records, changed, lake)
+
+    expenses, cards = (lake.silver(feed.source_id).read() for feed in (EXPENSES, CARDS))
+    unified = reconciliation.publish_unified(expenses, cards, lake)
     gold.publish_recoverable_tax(expenses, lake)
     gold.publish_global_report(unified, lake)
     states = ("ExpenseVersions", "ExpenseHistory", EXPENSES.source_id, CARDS.source_id, "Unified")
@@ -70,6 +81,21 @@ def table_sizes(tables: list[Table], lake: Lake) -> DataFrame:
     return reduce(DataFrame.unionByName, sizes)
 
 
+@contextmanager
+def _changed_files(records: DataFrame, feed: Feed, lake: Lake) -> Iterator[DataFrame | None]:
+    """The files whose number of records differs from what Silver has taken in, or None before its first load.
+
+    The differences are added to that account only if the block ends well.
+    """
+    account = lake.operations(f"SilverIntake{feed.source_id}")
+    counts = records.select("file_key", F.lit(1).cast("long").alias("records"))
+    if account.exists():
+        counts = counts.union(account.read().select("file_key", -F.col("records")))
+    differences = materialize(counts.groupBy("file_key").agg(F.sum("records").alias("records")).where("records != 0"))
+    yield differences if account.exists() else None
+    account.append(differences)
+
+
 def _unarchived_records(lake: Lake, feed: Feed) -> DataFrame:
     """Every line of the feed's pending files that the archive lacks, with all its fields."""
     store, archive = ObjectStore.at(lake.spark, lake.root), lake.bronze_raw(feed)

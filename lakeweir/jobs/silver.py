@@ -190,6 +190,33 @@ def publish_cards(raw: DataFrame, lake: Lake) -> DataFrame:
     return lake.silver(CARDS.source_id).replace(current_cards(raw))
 
 
+def update_expenses(raw: DataFrame, changed_files: DataFrame, lake: Lake) -> None:
+    """Bring the published versions, history and state up to date after some ``file_key``s gained or lost records.
+
+    Only the expenses that those files mention are computed again. Repeating the update changes nothing.
+    """
+    versions, in_changed_files = lake.silver("ExpenseVersions"), raw.join(changed_files, "file_key", "left_semi")
+    standardized = materialize(standardize_expenses(in_changed_files))
+    earlier = versions.read().join(changed_files, "file_key", "left_semi")
+    affected = materialize(earlier.select("expense_id").union(standardized.select("expense_id")).distinct())
+    theirs = materialize(expense_versions(raw.join(affected, raw["expenseid"] == affected["expense_id"], "left_semi")))
+
+    _set_aside(standardized.dropna(subset="reject_reason"), EXPENSES, lake)
+    lake.silver("ExpenseHistory").replace_matching(affected, "expense_id", expense_history(theirs))
+    lake.silver(EXPENSES.source_id).replace_matching(affected, "expense_id", current_expenses(theirs))
+    # The versions come last, because a rerun learns from them which expenses a lost record belonged to.
+    versions.replace_matching(changed_files, "file_key", usable(standardized))
+
+
+def update_cards(raw: DataFrame, changed_files: DataFrame, lake: Lake) -> None:
+    """:func:`update_expenses` for card transactions, whose files only ever gain records."""
+    standardized = materialize(standardize_cards(raw.join(changed_files, "file_key", "left_semi")))
+    affected = standardized.select("transaction_id")
+    theirs = raw.join(affected, raw["transactionid"] == affected["transaction_id"], "left_semi")
+    _set_aside(standardized.dropna(subset="reject_reason"), CARDS, lake)
+    lake.silver(CARDS.source_id).replace_matching(affected, "transaction_id", current_cards(theirs))
+
+
 def rejected_table(lake: Lake) -> Table:
     """The records of all sources that passed validation but could not be typed."""
     return lake.silver("Rejected", partition_by="source_id")

@@ -21,21 +21,17 @@ def withdraw_files(valid: Table, expenses: Table, files: DataFrame, run_id: str)
     ``kept``), its ``withdrawn_records`` and ``remaining_records``, and its state afterwards. What the run takes out
     is noted first, so running again with the same ``run_id`` ends in the same tables and the same report.
     """
-    load_id, withdrawn = f"withdrawal-{run_id}", files.select(F.col("file_key").alias("_withdrawn"))
+    withdrawn = files.select(F.col("file_key").alias("_withdrawn"))
     records, state = valid.read(), F.struct(*silver.EXPENSE_STATE)
     is_withdrawn = origin_of(records)["file_key"] == F.col("_withdrawn")
 
     losses = _records_per_expense(records.join(withdrawn, is_withdrawn, "left_semi"), "withdrawn_records")
     affected = losses.join(expenses.read().select(_ID, state.alias("before")), _ID, "left")
-    affected = expenses.keep_aside(affected, f"before-{load_id}")
-
-    tainted = valid.files_with(withdrawn, is_withdrawn)
-    valid.swap(tainted, valid.read_files(tainted).join(withdrawn, is_withdrawn, "left_anti"), load_id)
+    affected = expenses.keep_aside(affected, f"before-withdrawal-{run_id}")
 
+    valid.replace_matching(withdrawn, is_withdrawn)
     remaining = silver.expense_versions(with_origin(valid.read())).join(affected, _ID, "left_semi")
-    outdated = expenses.files_with(affected, _ID)
-    unaffected = expenses.read_files(outdated).join(affected, _ID, "left_anti")
-    expenses.swap(outdated, unaffected.unionByName(silver.current_expenses(remaining)), load_id)
+    expenses.replace_matching(affected, _ID, silver.current_expenses(remaining))
 
     before, after = F.col("before"), F.col("after")
     untouched = F.col("withdrawn_records").isNull() | before.eqNullSafe(after)

@@ -100,6 +100,12 @@ class Table:
         (self._root / "_swapping" / load / attempt.name).touch()
         self.register()
 
+    def replace_matching(self, keys: DataFrame, on: str | Column, rows: DataFrame | None = None) -> None:
+        """Take out the rows that join any of the stored ``keys`` and put the given rows in, with one :meth:`swap`."""
+        touched = self.files_with(keys, on)
+        kept = self.read_files(touched).join(keys, on, "left_anti")
+        self.swap(touched, kept if rows is None else kept.unionByName(rows))
+
     def keep_aside(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Store rows under a load id without adding them to the table, and read what was first stored under it.
 

@@ -5,8 +5,10 @@ log in which each batch withdraws the bursts it changes and adds their successor
 """
 
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,7 @@ from lakeweir.streaming.batches import start_batches
 from lakeweir.streaming.intake import new_deliveries
 
 _BURST = ["object_key", "first_write", "last_write", "writes", "settled_at"]
+_DAY = timedelta(days=1)
 
 
 def start_settling(
@@ -76,16 +79,29 @@ def _log_entries(fresh: DataFrame, log: Table, quiet: timedelta) -> DataFrame:
     pieces = fresh.select("object_key", time, time, F.lit(1).cast("long"), utc.shifted(time, quiet)).toDF(*_BURST)
     reopened = pieces.limit(0)
     if log.exists():
-        # A write can only change a burst that settles after it.
-        first_day = fresh.agg(F.min("event_day")).first()[0]
-        recent = log.read().where(F.col("settled_day") >= F.lit(first_day))
-        reopened = _standing(recent.join(fresh.select("object_key").distinct(), "object_key", "left_semi"))
+        nearby = log.read().where(_may_touch(fresh, quiet))
+        reopened = _standing(nearby.join(fresh, "object_key", "left_semi"))
     merged = merge_bursts(pieces.unionByName(reopened), quiet)
     entries = merged.withColumn("sign", F.lit(1)).unionByName(reopened.withColumn("sign", F.lit(-1)))
     changed = _net(entries).where(F.col("sign") != 0)
     return changed.withColumn("settled_day", utc.compact_day("settled_at"))
 
 
+def _may_touch(fresh: DataFrame, quiet: timedelta) -> Column:
+    """Whether a burst reaches into a run of days that has fresh writes.
+
+    Earlier days are left out by their partitions, and later ones by the statistics of their files.
+    """
+    days = {row[0] for row in fresh.select(utc.day("event_time")).distinct().collect()}
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-_DAY, _DAY))
+    runs = [
+        (F.col("settled_day") >= first.isoformat().replace("-", ""))
+        & (F.col("first_write") < utc.instant(datetime.combine(last, datetime.min.time()) + _DAY + quiet))
+        for first, last in zip(firsts, lasts)
+    ]
+    return reduce(or_, runs, F.lit(False))
+
+
 def _net(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*_BURST).agg(F.sum("sign").alias("sign"))
 

@@ -123,9 +123,12 @@ def test_unusable_records_are_set_aside_once_with_their_text(spark, lake):
     assert values(silver.stored_expense_versions(lake), "line_no") == [1]
 
 
-def test_refreshing_all_layers_publishes_each_table(spark, lake, awkward_dir):
-    inputs = Inputs(spark, awkward_dir)
-    refresh.refresh_layers(inputs["raw_expenses"], inputs["raw_card_transactions"], lake)
+def test_refreshing_after_files_came_and_went_equals_building_everything_at_once(spark, lake, awkward_dir):
+    inputs, early = Inputs(spark, awkward_dir), F.col("delivered_at") < F.lit(at("2024-03-01"))
+    records, charges = inputs["raw_expenses"], inputs["raw_card_transactions"]
+    mistaken = records.withColumns({"file_key": F.lit("withdrawn later"), "total": F.lit("999")})
+    refresh.refresh_silver_and_gold(records.where(early).union(mistaken), charges.where(early), lake)
+    refresh.refresh_layers(records, charges, lake)
     for table, name in [
         (lake.silver("ExpenseHistory"), "silver_expense_history"),
         (lake.silver("Unified"), "silver_unified_transactions"),
