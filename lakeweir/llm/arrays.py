@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for the work inside tasks."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -65,13 +66,12 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
     for batch in batches:
         columns = [batch[key].to_numpy() for key in keys]
         starts = np.flatnonzero(changes(*columns))
-        for start, end, *key in zip(
-            starts, [*starts[1:], len(batch)], *[column[starts].tolist() for column in columns]
-        ):
-            if parts and tuple(key) != current:
+        group_keys = zip(*[column[starts].tolist() for column in columns])
+        for key, (start, end) in zip(group_keys, pairwise([*starts, len(batch)])):
+            if parts and key != current:
                 yield current, pa.Table.from_batches(parts)
                 parts = []
-            current = tuple(key)
+            current = key
             parts.append(batch.slice(start, end - start))
     if parts:
         yield current, pa.Table.from_batches(parts)

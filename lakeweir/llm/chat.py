@@ -13,8 +13,6 @@ from itertools import chain, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import bind
-
 START = "start"
 ESCAPE = "\\"
 
@@ -158,9 +156,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCTION_
         "turn",
         *[F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")],
     )
-    conversations = turns.dropna(subset="conv_id").groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
-    )
+    in_order = F.sort_array(F.collect_list(turn))
+    conversations = turns.dropna(subset="conv_id").groupBy("conv_id").agg(in_order.alias("turns"))
     beginning = F.array(_segment(F.lit(template.beginning), False))
     rendered = conversations.select(
         "conv_id",
@@ -179,7 +176,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCTION_
 def text_under_loss(segments: Column) -> Column:
     """The unescaped text of all segments that are trained on, with nothing between them."""
     trained = F.filter(segments, lambda segment: segment["loss"])
-    return ChatTemplate.unescape(bind(trained, lambda parts: F.array_join(parts["text"], "")))
+    return ChatTemplate.unescape(F.array_join(trained["text"], ""))
 
 
 def _segment(text: Column, loss: bool) -> Column:

@@ -90,21 +90,16 @@ def find_overlaps(
     shuffled. With a larger one, bare seeds are shuffled first to find the places that are worth a closer look.
     """
     everywhere = places(F.size("words") - rule.span + 1)
-    items = benchmark.select("item_id", _words().alias("words")).withColumn(
-        "length", F.least(F.size("words"), F.lit(rule.words))
-    )
-    tests = stored(
-        _seeds(items, everywhere, rule).select("seed", "item_id", "length", F.col("around").alias("theirs")).distinct()
-    )
+    items = benchmark.select("item_id", _words().alias("words"))
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(rule.words)))
+    tests = stored(_seeds(items, everywhere, rule).drop("place").withColumnRenamed("around", "theirs").distinct())
 
     texts = identified_texts(docs)
+    seeds = _seeds(texts.select("doc_id", _words().alias("words")), everywhere, rule)
     if tests.count() <= max_broadcast_seeds:
-        hits = _seeds(
-            texts.select("doc_id", _words().alias("words")), everywhere, rule
-        ).join(F.broadcast(tests), "seed")
+        hits = seeds.join(F.broadcast(tests), "seed")
     else:
-        bare = _seeds(texts.select("doc_id", _words().alias("words")), everywhere, rule).drop("around")
-        suspects = bare.join(tests, "seed", "semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+        suspects = seeds.join(tests, "seed", "semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
         suspected = texts.join(suspects, "doc_id").select("doc_id", "places", _words().alias("words"))
         hits = _seeds(suspected, F.col("places"), rule).drop("places").join(tests, "seed")
 

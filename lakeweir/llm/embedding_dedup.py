@@ -87,18 +87,15 @@ def group_near_vectors(
     neighbours = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
 
-    grouped = look_up(
-        vectors, distinct.join(neighbours, "node", "left").join(components, "node", "left"), ["embedding"]
-    )
-    results = grouped.select(
+    linked = distinct.join(neighbours, "node", "left").join(components, "node", "left")
+    results = look_up(vectors, linked, ["embedding"]).select(
         "vec_id",
         (F.col("copies") - 1 + F.coalesce("neighbours", F.lit(0))).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),
     )
     alone = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "vec_id")}
-    return attach(embeddings, results, "vec_id").withColumns(alone).withColumn(
-        "kept", F.expr("vec_id <=> component_id")
-    )
+    grouped = attach(embeddings, results, "vec_id").withColumns(alone)
+    return grouped.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
 def _cells(distinct: DataFrame, hashing: StableHashing, tile_size: int) -> DataFrame:
@@ -136,9 +133,8 @@ def _search(cells: DataFrame, hashing: StableHashing, min_cosine: float) -> Data
             if len(rows) == 1:
                 continue
             vectors, tiles = _matrix(rows["embedding"].combine_chunks()), rows["tile"].to_numpy()
-            a, b = _close_pairs(
-                vectors, np.flatnonzero(tiles == low_tile), np.flatnonzero(tiles == high_tile), min_cosine
-            )
+            left, right = np.flatnonzero(tiles == low_tile), np.flatnonzero(tiles == high_tile)
+            a, b = _close_pairs(vectors, left, right, min_cosine)
             if low_tile == high_tile:
                 a, b = a[a < b], b[a < b]
             a, b = _first_met_in(table, hashing, vectors, a, b)
@@ -148,9 +144,8 @@ def _search(cells: DataFrame, hashing: StableHashing, min_cosine: float) -> Data
                 found = {"node": nodes, "neighbours": neighbours, "centre": nodes[least_connected(len(nodes), a, b)]}
                 yield pa.record_batch(found).filter(neighbours > 0)
 
-    return cells.repartition(*_CELL).sortWithinPartitions(_CELL).mapInArrow(
-        search, "node long, neighbours long, centre long"
-    )
+    in_order = cells.repartition(*_CELL).sortWithinPartitions(_CELL)
+    return in_order.mapInArrow(search, "node long, neighbours long, centre long")
 
 
 def _close_pairs(

@@ -75,9 +75,8 @@ class FMIndex:
         pattern, offset, length = np.arange(len(starts)), ends - starts - 1, np.zeros(len(starts), np.int64)
         intervals = np.array([[0], [len(self._suffixes)]]).repeat(len(starts), axis=1)
         while len(hopeful := np.flatnonzero((offset >= 0) & (length + offset + 1 >= threshold))):
-            pattern, offset, length, intervals = pattern[hopeful], offset[hopeful], length[hopeful], intervals.take(
-                hopeful, axis=1
-            )
+            pattern, offset, length = pattern[hopeful], offset[hopeful], length[hopeful]
+            intervals = intervals.take(hopeful, axis=1)
             extended = self._transform.sorted_rank(symbols[starts[pattern] + offset], intervals)
             found = (extended[0] < extended[1]) & (self._first_place(extended) < limits[pattern])
             border, moves_on = self._name(intervals) >> 1, found | (length == 0)

@@ -17,9 +17,8 @@ REGISTERS = 1 << _BUCKET_BITS
 REGISTER = np.dtype("<u2")
 
 # For each bucket (column), a fixed random order in which it asks the others (rows) for a register.
-_LENDER_RANKS = scrambled(
-    np.arange(REGISTERS**2, dtype=np.uint64)
-).reshape(REGISTERS, -1).argsort(axis=0).astype(np.uint8)
+_LOTS = scrambled(np.arange(REGISTERS**2, dtype=np.uint64)).reshape(REGISTERS, REGISTERS)
+_LENDER_RANKS = _LOTS.argsort(axis=0).astype(np.uint8)
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:

@@ -126,9 +126,10 @@ class RareWordIndex:
         def match(score: Column) -> Column:
             needed = F.when(F.size(template["keys"]) > 0, min_score).otherwise(1.0)
             found = F.struct(
-                self._number(vote).alias("template"), template["label"].alias("label"), start.alias(
-                    "start"
-                ), score.alias("score")
+                self._number(vote).alias("template"),
+                template["label"].alias("label"),
+                start.alias("start"),
+                score.alias("score"),
             )
             return F.when((score >= needed) & has_key_phrases, found)
 

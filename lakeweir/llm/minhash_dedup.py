@@ -81,9 +81,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     # The corpus is shuffled once, to set aside the few documents that share a bucket with another.
     in_buckets = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
     suspects = stored(texts.join(growing(distinct.join(growing(in_buckets), "doc_id")), "doc_id"))
-    texts, registers = growing(suspects.select("doc_id", "text")), growing(
-        suspects.select("doc_id", "n_shingles", "sketch")
-    )
+    texts = growing(suspects.select("doc_id", "text"))
+    registers = growing(suspects.select("doc_id", "n_shingles", "sketch"))
 
     links = stored(_confirm(_checks_with_leaders(followers, registers, similarity, tile_size), texts, similarity))
     components = connected_components(links)
@@ -124,9 +123,8 @@ def _followers(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(similarity.bands)]
     members = sketches.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    return look_up(members, buckets.where(F.col("size") > 1), ["bucket"], "inner").where(
-        F.col("doc_id") != F.col("leader")
-    )
+    in_shared_buckets = look_up(members, buckets.where(F.col("size") > 1), ["bucket"], "inner")
+    return in_shared_buckets.where(F.col("doc_id") != F.col("leader"))
 
 
 def _checks_with_leaders(
@@ -217,9 +215,8 @@ def _likely_partners(rows: pa.Table, cell: tuple, similarity: Similarity) -> dic
     pairs = np.argwhere(np.tril(to_compare))
     for first in range(0, len(pairs), 1024):
         later, earlier = pairs[first : first + 1024].T
-        likely = estimate_jaccard(
-            registers[later], registers[earlier], sizes[later], sizes[earlier]
-        ) >= similarity.min_estimate
+        estimates = estimate_jaccard(registers[later], registers[earlier], sizes[later], sizes[earlier])
+        likely = estimates >= similarity.min_estimate
         later, earlier = later[likely], earlier[likely]
         agreeing = (registers[later] == registers[earlier])[:, : band * similarity.band_registers]
         new = ~agreeing.reshape(len(later), band, similarity.band_registers).all(axis=2).any(axis=1)

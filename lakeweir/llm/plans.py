@@ -66,9 +66,10 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when later occurrences of 20-word windows are removed."""
     single_spaced = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
     return remove_repeated_words(_texts(spark, data_dir)).select(
-        "doc_id", "n_words", _total_length("removed_spans").alias("n_removed"), _digest(single_spaced).alias(
-            "kept_sha256"
-        )
+        "doc_id",
+        "n_words",
+        _total_length("removed_spans").alias("n_removed"),
+        _digest(single_spaced).alias("kept_sha256"),
     )
 
 
@@ -110,9 +111,13 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
         F.arrays_zip(F.map_values("posterior").alias("share"), F.map_keys("posterior").alias("domain"))
     )
     return planned.select(
-        "doc_id", "source", likeliest["domain"].alias("domain"), likeliest["share"].alias(
-            "membership"
-        ), "n_tokens", "rate", "copies"
+        "doc_id",
+        "source",
+        likeliest["domain"].alias("domain"),
+        likeliest["share"].alias("membership"),
+        "n_tokens",
+        "rate",
+        "copies",
     )
 
 

@@ -157,9 +157,8 @@ class SuffixSorter(RepeatFinder):
         repeats = []
         for back in range(self.lead + 1):
             holders = np.flatnonzero((before >= back) & (after >= self.window - back))
-            text = np.cumsum(
-                rightwards < self.window - back
-            )[holders] << 32 | np.cumsum(leftwards < back)[rank[holders]]
+            same_after, same_before = np.cumsum(rightwards < self.window - back), np.cumsum(leftwards < back)
+            text = same_after[holders] << 32 | same_before[rank[holders]]
             order = text.argsort(kind="stable")
             doc_ids = places["doc_id"][holders[order]]
             later = holders[order][doc_ids > group_minima(doc_ids, changes(text[order]))]

@@ -46,9 +46,8 @@ def test_the_classifier_knows_unseen_texts_and_hedges_on_mixed_ones(spark, corpu
     classifier = DomainClassifier.fit(docs, labelled, ["code", "law", "web", "unseen"], examples_per_domain=25)
     assert classifier.domains == ["code", "law", "web"]
     posteriors = by_id(classifier.predict(docs), "posterior")
-    assert np.mean(
-        [classifier.domains[np.argmax(posteriors[doc_id])] == domain for doc_id, domain in enumerate(domains)]
-    ) > 0.99
+    predicted = [classifier.domains[np.argmax(posteriors[doc_id])] for doc_id in range(len(domains))]
+    assert np.mean(np.array(predicted) == domains) > 0.99
 
     mixed = " ".join(f"{domain}{number}" for domain in ("code", "law") for number in range(40))
     others = by_id(classifier.predict(documents(spark, [mixed, None])), "posterior")

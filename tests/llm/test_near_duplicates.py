@@ -76,9 +76,8 @@ def test_documents_are_grouped_as_by_brute_force(spark, many_tasks):
 def test_vectors_are_linked_as_by_brute_force(spark, many_tasks):
     generator = np.random.default_rng(5)
     centres = generator.normal(size=(150, 24))[generator.choice(150, 600, p=[0.4] + [0.6 / 149] * 149)]
-    vectors = (
-        centres + generator.normal(size=centres.shape) * generator.uniform(0, 0.5, (600, 1))
-    ) * generator.uniform(1, 9, (600, 1))
+    noise = generator.normal(size=centres.shape) * generator.uniform(0, 0.5, (600, 1))
+    vectors = (centres + noise) * generator.uniform(1, 9, (600, 1))
     vectors = vectors[generator.choice(600, 800)]
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.9) & ~np.eye(800, dtype=bool)
