@@ -70,9 +70,8 @@ def withdraw_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     silver.publish_expenses(silver.expense_versions(valid.read()), lake)
 
     accepted = inputs["lake_objects"].where(~tags.status().eqNullSafe(zones.REJECTED))
-    mistakes = records.select("file_key").distinct().join(
-        accepted, F.col("file_key") == F.col("object_key"), "left_anti"
-    )
+    loaded = records.select("file_key").distinct()
+    mistakes = loaded.join(accepted, F.col("file_key") == F.col("object_key"), "left_anti")
     report = withdrawal.withdraw_files(valid, lake.silver(EXPENSES.source_id), materialize(mistakes), RUN_ID)
     return report.select(
         "expense_id", "change", "withdrawn_records", "remaining_records", "updated_at", "state", "currency", "total"

@@ -85,9 +85,8 @@ def test_depth_and_number_length_stop_neither_validation_nor_trimming_nor_the_cr
     assert evaluate(spark, pieces_of, ["[" + ",".join(texts) + "]"]) == [texts]
 
     trimmed = values(write_trimmed(lines, ["_id", "n.n.absent"], f"{lake.root}/trimmed"), "line")
-    assert sorted(
-        line.partition('"10.00",')[2] for line in trimmed if "oid" not in line
-    ) == sorted(f"{e}}}" for e in extras)
+    tails = [line.partition('"10.00",')[2] for line in trimmed if "oid" not in line]
+    assert sorted(tails) == sorted(f"{extra}}}" for extra in extras)
 
     write_files(f"{lake.root}/in", {"a.json": "\n".join(texts)})
     types = dict(rows(crawler.crawl(spark, f"{lake.root}/in", lake.pending_table_name(EXPENSES))))
@@ -97,9 +96,8 @@ def test_depth_and_number_length_stop_neither_validation_nor_trimming_nor_the_cr
 
 def test_a_deep_line_does_not_change_what_its_neighbours_count_for(spark):
     texts = ['{"k":"v","a":[2,[1]]}'] * 100 + ['{"k":"v","a":[1,' + EXTREME_VALUES[1] + "]}"]
-    assert rows(
-        count_leaves(spark.createDataFrame([(text,) for text in texts], "line string"))
-    ) == [("a", 101), ("k", 101)]
+    lines = spark.createDataFrame([(text,) for text in texts], "line string")
+    assert rows(count_leaves(lines)) == [("a", 101), ("k", 101)]
 
 
 def test_the_crawl_has_no_limit_on_fields(spark, lake):

@@ -79,9 +79,8 @@ def test_a_small_load_leaves_the_other_state_files_alone(spark, lake, many_tasks
 def test_a_period_covers_its_start_but_not_its_end(spark):
     records = expenses(spark, version(2), version(4, eventtype="DELETED"), version(5, expenseid="later"))
     history = silver.expense_history(silver.expense_versions(records))
-    assert rows(
-        silver.expenses_as_of(history, at("2024-02-04")), "expense_id", "version_no", "deleted"
-    ) == [("EX1", 2, True)]
+    found = silver.expenses_as_of(history, at("2024-02-04"))
+    assert rows(found, "expense_id", "version_no", "deleted") == [("EX1", 2, True)]
 
 
 def test_withdrawing_a_file_undoes_its_versions_also_after_a_stop(spark, lake, monkeypatch):

@@ -114,9 +114,7 @@ def test_a_lag_of_exactly_a_day_is_not_late(spark):
         for lag in (-5, 86_400, 86_401)
     ]
     report = profiles.arrival_lag(silver.expense_versions(expenses(spark, on(4), *lags))).where("day = '2024-02-05'")
-    assert rows(
-        report, "records", "late_records", "out_of_order", "median_lag_s", "p99_lag_s"
-    ) == [(3, 1, 1, 86_400, 86_401)]
+    assert rows(report.drop("day")) == [(3, 1, 1, 86_400, 86_401, 86_401)]
 
 
 def test_failures_are_counted_by_rule_and_grouped_by_shape(spark):
@@ -125,9 +123,8 @@ def test_failures_are_counted_by_rule_and_grouped_by_shape(spark):
     )
     counted = rejects.daily_failures(records, EXPENSES).where("failed > 0").drop("day")
     assert rows(counted) == [("seller", 4, 1, 1, 0, 1), ("total", 4, 3, 1, 2, 2)]
-    assert rows(
-        rejects.failing_shapes(records, EXPENSES, ["total"]), "shape", "records", "example"
-    ) == [("9,9", 2, "12,50")]
+    shapes = rejects.failing_shapes(records, EXPENSES, ["total"])
+    assert rows(shapes, "shape", "records", "example") == [("9,9", 2, "12,50")]
 
     profile = profiles.text_field_profile(records, EXPENSES).where("field = 'total'")
     assert rows(profile, "route", "nulls", "distinct_values", "max_length", "top_value") == [
