@@ -30,6 +30,8 @@ from lakeweir.llm.pieces import PLACE, Cuts, Pieces, Strip, strips
 # Routes take 8 bytes each, so the list of crowded ones is at most 8 MB.
 _MAX_CROWDED = 1_000_000
 _SIGHTINGS_OF_A_CROWD = 32
+# Outside these bounds a task takes several cells, one after another.
+_PIECES_WORTH_A_TASK, _MAX_TASKS = 50_000, 100_000
 
 _RUN_FIELDS = ("places", "sizes", "data")
 _REPEAT_FIELDS = ("doc_id", "start", "end", "distance")
@@ -104,7 +106,8 @@ def repeated_spans(docs: DataFrame, finder: RepeatFinder, pieces_per_cell: int,
     context = docs.sparkSession.sparkContext
     symbols = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / finder.symbol_bytes
     pieces = symbols * 2 / (finder.window - finder.anchor + 2)
-    cells = max(math.ceil(pieces / pieces_per_cell), context.defaultParallelism, 2)
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = max(math.ceil(pieces / pieces_per_cell), partitions, 2)
     steps = math.ceil(math.log(cells, max_fan))
     exchange = _Exchange(finder, pieces_per_cell, math.ceil(cells ** (1 / steps)), steps)
     crowded = context.broadcast(_crowded_routes(texts, finder, pieces_per_cell / 4))
@@ -113,8 +116,11 @@ def repeated_spans(docs: DataFrame, finder: RepeatFinder, pieces_per_cell: int,
     messages = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         lambda batches: exchange.begin(batches, crowded.value), from_arrow_schema(_MESSAGE)
     )
+    # Cells are dealt out in turn, which is more even than by hash. Repeats pass through wherever their ids point.
+    tasks = min(cells, max(partitions, math.ceil(pieces / _PIECES_WORTH_A_TASK)), _MAX_TASKS)
+    task = F.pmod(F.coalesce("cell", "doc_id"), F.lit(tasks)).cast("int")
     for step in range(1, steps + 1):
-        delivered = messages.repartition("cell", "doc_id").sortWithinPartitions("cell")
+        delivered = messages.repartitionById(tasks, task).sortWithinPartitions("cell")
         messages = delivered.mapInArrow(lambda batches, step=step: exchange.advance(batches, step), messages.schema)
 
     repeats = messages.select(*_REPEAT_FIELDS).repartition("doc_id").sortWithinPartitions("doc_id")
