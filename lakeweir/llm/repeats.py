@@ -246,9 +246,10 @@ def _spans(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Record
         repeats = sorted(zip(*[rows[field].to_numpy().tolist() for field in _REPEAT_FIELDS[1:]]))
         repeated = np.zeros(max(end for _, end, _ in repeats), bool)
         for start, end, distance in repeats:
-            repeated[start:end] |= np.resize(
-                repeated[start - distance : start][: end - start], end - start
-            ) if distance else True
+            if distance:
+                repeated[start:end] |= np.resize(repeated[start - distance : start][: end - start], end - start)
+            else:
+                repeated[start:end] = True
         if len(starts := np.flatnonzero(repeated).astype(np.int32)):
             gaps = np.flatnonzero(starts[1:] - starts[:-1] > window)
             spans = pa.StructArray.from_arrays([starts[[0, *gaps + 1]], starts[[*gaps, -1]] + window], ["start", "end"])
