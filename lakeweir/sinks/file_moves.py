@@ -70,10 +70,10 @@ class FileMover:
         )
 
         # In chains and swaps, files first step aside for those that will take their keys.
-        in_the_way = steps.join(winners.select(key_to.alias("key_from")), "key_from", "left_semi")
+        in_the_way = moves.join(moves.select(key_to.alias("key_from")), "key_from", "left_semi")
         if in_the_way.isEmpty():
             return journal.keep_aside(self._execute(steps, backups), run_id)
-        parking = self._execute(in_the_way.withColumn("target", parking_place), backups)
+        parking = self._execute(in_the_way.withColumns({"source": key_from, "target": parking_place}), backups)
         parked = journal.keep_aside(parking, f"{run_id}.parked")
         stuck = F.col("outcome").eqNullSafe(FAILED)
         onward = (
