@@ -21,8 +21,15 @@ def total_amount(spark: SparkSession, table_name: str, field: str = "total") ->
 
 
 def sum_of_amounts(text: Column) -> Column:
-    """The sum of decimal texts; null without any. Doubles hold the amounts of any length that validation allows."""
-    return F.sum(text.try_cast("double"))
+    """The sum of decimal texts as a double; null without any.
+
+    Validation allows more digits than a decimal holds, so every amount is cut in two. What lies below a billion
+    is added exactly, to 16 places, and the billions are added as doubles. No huge amount can swallow the cents.
+    """
+    parts = r"\A([+-]?)([0-9]*?)([0-9]{0,9}(?:\.[0-9]*)?)\n?\z"
+    billions = F.regexp_replace(text, parts, r"$1\0$2e9").try_cast("double")
+    rest = F.regexp_replace(text, parts, "$1$3").try_cast("decimal(28,16)")
+    return F.sum(billions) + F.sum(rest).cast("double")
 
 
 def column_history(records: DataFrame, columns: Sequence[str], load: Column) -> DataFrame:

@@ -219,4 +219,4 @@ def test_the_spelling_of_an_amount_does_not_change_a_sum(spark):
     spellings = [(zeros, total) for zeros in ("", "0000") for total in (f"{zeros}1234567890.01", "-1234567890")]
     amounts_by_spelling = spark.createDataFrame(spellings, "zeros string, total string")
     sums = amounts_by_spelling.groupBy("zeros").agg(valid_table.sum_of_amounts(amounts_by_spelling.total).alias("sum"))
-    assert values(sums, "sum") == [1234567890.01 - 1234567890] * 2
+    assert values(sums, "sum") == [0.01, 0.01]
