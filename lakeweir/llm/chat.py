@@ -1,10 +1,12 @@
 """Turn rows of conversation turns into training texts with a loss mask.
 
 A template declares how each role is marked, which roles are trained on, and which role may follow which.
-The last is a finite-state machine that is folded over a conversation's turns. All of it is Spark
-expressions, behind one shuffle by conversation.
+The last is a finite-state machine. It is run over blocks of turns from every state at once, and the blocks'
+outcomes are then chained, so that no task needs a whole conversation. All of it is Spark expressions, and the
+texts are shuffled once.
 """
 
+import math
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -13,8 +15,11 @@ from itertools import chain, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.llm.corpus import attach, growing
+
 START = "start"
 ESCAPE = "\\"
+TURNS_PER_BLOCK = 2**16
 
 
 @dataclass(frozen=True)
@@ -59,6 +64,11 @@ class ChatTemplate:
         markers = chain.from_iterable((markup.opening, markup.closing) for markup in self._markups)
         return sorted({self.beginning, self.name_end, *markers})
 
+    @property
+    def states(self) -> list[str]:
+        reached = chain.from_iterable(moves.values() for moves in self.transitions.values())
+        return sorted({START, *reached})
+
     @property
     def _markups(self) -> list[Markup]:
         return [*self.roles.values(), self.other]
@@ -88,23 +98,37 @@ class ChatTemplate:
         named = F.concat(F.lit(self.other.opening), self.escape(turn["role"]), F.lit(self.name_end))
         return F.coalesce(*known, marked_up(self.other, named))
 
-    def violation(self, roles: Column) -> Column:
-        """Why the state machine refuses a sequence of roles, or null if it accepts them."""
-        table = _map_of({state: _map_of(moves) for state, moves in self.transitions.items()})
+    def advance(self, state: str, runs: Column) -> Column:
+        """How far the state machine gets from a state over runs of a ``role`` and its ``repeats``.
 
-        def progress(state: Column, turns: Column, fault: Column) -> Column:
-            return F.struct(state.alias("state"), turns.alias("turns"), fault.alias("fault"))
+        Gives the last ``state``, the number of ``turns`` that it accepted, and the role that it ``refused``, if any.
+        """
+        table = _map_of({name: _map_of(moves) for name, moves in self.transitions.items()})
+        # Fed one role, a machine soon refuses it or goes round a cycle, so whole laps can be skipped.
+        lead_in = len(self.states)
+        lap = min(math.lcm(*range(1, lead_in + 1)), 2**62)
 
         def step(so_far: Column, role: Column) -> Column:
-            state = F.try_element_at(F.try_element_at(table, so_far["state"]), role)
-            refusal = F.format_string("turn %d: role '%s' in state %s", so_far["turns"], role, so_far["state"])
-            return progress(state, so_far["turns"] + 1, F.coalesce(so_far["fault"], F.when(state.isNull(), refusal)))
+            following = F.try_element_at(F.try_element_at(table, so_far["state"]), role)
+            accepted = so_far["refused"].isNull() & following.isNotNull()
+            stuck = so_far.withField("refused", F.coalesce(so_far["refused"], role))
+            return F.when(accepted, _progress(following, so_far["turns"] + 1)).otherwise(stuck)
+
+        def take_run(so_far: Column, run: Column) -> Column:
+            steps = F.least(run["repeats"], lead_in + F.pmod(run["repeats"] - lead_in, F.lit(lap)))
 
-        def verdict(end: Column) -> Column:
-            unfinished = F.when(~end["state"].isin(*self.accepting), F.concat(F.lit("ends in state "), end["state"]))
-            return F.coalesce(end["fault"], unfinished)
+            def add_laps(end: Column) -> Column:
+                return _followed_by(end, _progress(end["state"], run["repeats"] - steps))
 
-        return F.aggregate(roles, progress(F.lit(START), F.lit(0), F.lit(None).cast("string")), step, verdict)
+            return F.aggregate(F.array_repeat(run["role"], steps.cast("int")), so_far, step, add_laps)
+
+        return F.aggregate(runs, _progress(F.lit(state), F.lit(0)), take_run)
+
+    def violation(self, end: Column) -> Column:
+        """Why a conversation is invalid, given how far :meth:`advance` got in it, or null if it is valid."""
+        refusal = F.format_string("turn %d: role '%s' in state %s", end["turns"], end["refused"], end["state"])
+        unfinished = F.concat(F.lit("ends in state "), end["state"])
+        return F.when(end["refused"].isNotNull(), refusal).when(~end["state"].isin(*self.accepting), unfinished)
 
     def parse(self, formatted: Column) -> Column:
         """The ``(role, text)`` turns of a formatted conversation: the exact inverse of formatting."""
@@ -140,37 +164,55 @@ INSTRUCTION_TEMPLATE = ChatTemplate(
 )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """One row per ``conv_id`` of ``(conv_id, turn, role, text)`` rows; other columns are ignored.
+def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
+    """Rows of ``(conv_id, turn, role, text)`` with their ``segments``, and the verdict of :func:`check_turn_order`.
 
-    ``segments`` lists ``(text, loss)``, and ``formatted`` is their texts joined. ``valid`` tells whether the
-    order of roles is allowed, and ``violation`` why not. Invalid conversations are formatted too, so the
-    caller decides what to do with them.
+    ``segments`` lists ``(text, loss)``; the template's beginning belongs before a conversation's first turn.
+    Invalid conversations are formatted too, so the caller decides what to do with them. A null role or text
+    is formatted as empty. Rows without a ``conv_id`` belong to no conversation and are left out.
 
-    Rows are ordered by turn, nulls last, then by role and text, and repeated rows are repeated turns. A null
-    role or text is empty. Rows without a ``conv_id`` belong to no conversation and are left out. A
-    conversation becomes one training text and must fit in a row, like a document.
+    A conversation may be of any size, since its turns stay rows of their own.
     """
-    turn = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        *[F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")],
-    )
-    in_order = F.sort_array(F.collect_list(turn))
-    conversations = turns.dropna(subset="conv_id").groupBy("conv_id").agg(in_order.alias("turns"))
-    beginning = F.array(_segment(F.lit(template.beginning), False))
-    rendered = conversations.select(
-        "conv_id",
-        F.concat(beginning, F.flatten(F.transform("turns", template.segments))).alias("segments"),
-        template.violation(F.col("turns.role")).alias("violation"),
+    judged = attach(turns.dropna(subset="conv_id"), growing(check_turn_order(turns, template)), "conv_id")
+    return judged.withColumn("segments", template.segments(F.struct(_or_empty("role"), _or_empty("text"))))
+
+
+def check_turn_order(
+    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, turns_per_block: int = TURNS_PER_BLOCK
+) -> DataFrame:
+    """For each ``conv_id``, whether its order of roles is ``valid``, and if not, the first ``violation``.
+
+    Rows are ordered by turn, nulls last, then by role, and repeated rows are repeated turns. No text is read.
+    ``turns_per_block`` bounds the turn numbers that meet in one row, and does not affect the result.
+    """
+    runs = turns.dropna(subset="conv_id").groupBy("conv_id", "turn", _or_empty("role")).count()
+    blocks = runs.groupBy("conv_id", F.floor(F.col("turn") / turns_per_block).alias("block")).agg(
+        _listed_by("turn", "role", F.col("count").alias("repeats")).alias("runs")
     )
-    return rendered.select(
-        "conv_id",
-        F.array_join("segments.text", "").alias("formatted"),
-        "segments",
-        F.col("violation").isNull().alias("valid"),
-        "violation",
+    outcomes = F.array(*[template.advance(state, F.col("runs")) for state in template.states])
+    place_of = _map_of({state: F.lit(place) for place, state in enumerate(template.states)})
+    end = F.aggregate(
+        _listed_by("block", "outcomes"),
+        _progress(F.lit(START), F.lit(0)),
+        lambda so_far, block: _followed_by(so_far, block["outcomes"][place_of[so_far["state"]]]),
     )
+    ends = blocks.withColumn("outcomes", outcomes).groupBy("conv_id").agg(end.alias("end"))
+    violation = template.violation(F.col("end"))
+    return ends.select("conv_id", violation.isNull().alias("valid"), violation.alias("violation"))
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
+    """The result of :func:`format_turns` as one row per ``conv_id``; other columns are ignored.
+
+    ``segments`` are those of all turns after the template's beginning, and ``formatted`` is their texts joined.
+    Rows are ordered by turn, nulls last, then by role and text. A conversation becomes one training text and
+    must fit in a row, like a document. Where one may not, write out the rows of :func:`format_turns` instead.
+    """
+    in_order = _listed_by("turn", _or_empty("role"), _or_empty("text"), "segments")
+    segments = F.concat(F.array(_segment(F.lit(template.beginning), False)), F.flatten(in_order["segments"]))
+    rendered = format_turns(turns, template).groupBy("conv_id", "valid", "violation").agg(segments.alias("segments"))
+    formatted = F.array_join("segments.text", "").alias("formatted")
+    return rendered.select("conv_id", formatted, "segments", "valid", "violation")
 
 
 def text_under_loss(segments: Column) -> Column:
@@ -179,6 +221,26 @@ def text_under_loss(segments: Column) -> Column:
     return ChatTemplate.unescape(F.array_join(trained["text"], ""))
 
 
+def _progress(state: Column, turns: Column) -> Column:
+    none = F.lit(None).cast("string")
+    return F.struct(state.alias("state"), turns.cast("long").alias("turns"), none.alias("refused"))
+
+
+def _followed_by(first: Column, second: Column) -> Column:
+    """The progress over two stretches of turns in a row. Nothing counts after a refusal."""
+    both = second.withField("turns", first["turns"] + second["turns"])
+    return F.when(first["refused"].isNull(), both).otherwise(first)
+
+
+def _listed_by(number: str, *fields: Column | str) -> Column:
+    """A group's rows, sorted by a number with nulls last, and then by the other fields."""
+    return F.sort_array(F.collect_list(F.struct(F.col(number).isNull().alias("unnumbered"), number, *fields)))
+
+
+def _or_empty(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit("")).alias(name)
+
+
 def _segment(text: Column, loss: bool) -> Column:
     return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
 

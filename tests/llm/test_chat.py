@@ -4,8 +4,17 @@ import random
 from dataclasses import replace
 
 import pytest
-
-from lakeweir.llm.chat import INSTRUCTION_TEMPLATE, Markup, format_conversations, text_under_loss
+from pyspark.sql import functions as F
+
+from lakeweir.llm.chat import (
+    INSTRUCTION_TEMPLATE,
+    START,
+    Markup,
+    check_turn_order,
+    format_conversations,
+    format_turns,
+    text_under_loss,
+)
 from tests.llm.support import by_id, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -42,6 +51,47 @@ def test_the_state_machine_names_the_first_fault(spark):
     }
 
 
+def walk(template, roles: list[str]) -> str | None:
+    state = START
+    for number, role in enumerate(roles):
+        if role not in template.transitions.get(state, {}):
+            return f"turn {number}: role '{role}' in state {state}"
+        state = template.transitions[state][role]
+    return None if state in template.accepting else f"ends in state {state}"
+
+
+@pytest.mark.parametrize("turns_per_block", [1, 3, 1000])
+def test_blocks_and_repeated_rows_are_judged_like_a_walk_turn_by_turn(spark, turns_per_block):
+    in_threes = {
+        START: {"user": "one"},
+        "one": {"user": "two", "assistant": "one"},
+        "two": {"user": "three", "assistant": "one"},
+        "three": {"user": "one", "assistant": "answered"},
+    }
+    template, generator = replace(INSTRUCTION_TEMPLATE, transitions=in_threes), random.Random(2)
+    dialogues = [
+        [
+            (turn, role)
+            for turn in [*sorted(generator.sample(range(-4, 9), generator.randrange(5))), None]
+            for role in generator.choice([["user"], ["user"], ["assistant"], ["assistant", "user"]])
+            for _ in range(generator.choice([1, 1, 1, 2, 3, generator.randrange(60, 140)]))
+        ]
+        for _ in range(200)
+    ]
+    said = [(conv_id, turn, role, "hi") for conv_id, each in enumerate(dialogues) for turn, role in each]
+    judged = check_turn_order(spark.createDataFrame(said[::-1], TURNS), template, turns_per_block)
+    expected = {conv_id: walk(template, [role for _, role in each]) for conv_id, each in enumerate(dialogues)}
+    assert None in expected.values() and by_id(judged, "violation", key="conv_id") == expected
+
+
+def test_a_conversation_of_many_blocks_is_formatted_turn_by_turn(spark):
+    role = F.when((F.col("id") % 2 == 0) | (F.col("id") == 250_001), "user").otherwise("assistant")
+    turns = spark.range(300_000).withColumns({"conv_id": F.lit(1), "turn": F.col("id"), "role": role, "text": role})
+    kinds = format_turns(turns).groupBy(F.array_join("segments.text", ""), "violation").count()
+    fault = "turn 250001: role 'user' in state asked"
+    assert sorted(kinds.collect()) == [("[INST]user[/INST]", fault, 150_001), ("[REPLY]assistant</s>", fault, 149_999)]
+
+
 def test_any_text_and_role_survive_the_round_trip(spark):
     generator = random.Random(0)
     markers = INSTRUCTION_TEMPLATE.control_strings
