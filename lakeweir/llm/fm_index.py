@@ -1,4 +1,4 @@
-"""An FM-index over passages of integer symbols, searched for many patterns at once."""
+"""A compressed FM-index over passages of integer symbols, searched for many patterns at once."""
 
 from collections.abc import Iterator
 
@@ -12,29 +12,68 @@ _LOW_BITS = ((1 << np.arange(32, dtype=np.int64)) - 1).astype(np.uint32)
 
 
 class WaveletTree:
-    """A sequence held as one bit vector per bit of its symbols, in the level-wise layout that needs no pointers.
+    """A sequence held in less than its entropy plus one bit a symbol, in the level-wise layout that needs no pointers.
 
-    Each level sorts the symbols stably by one more bit, so a position followed through all levels ends at
-    its symbol's place in the sorted sequence.
+    Frequent symbols have short codes. Each level holds one bit of every code that is long enough, and sorts the
+    symbols stably by it, so a position followed to the end of a code arrives among that symbol's occurrences.
     """
 
     def __init__(self, symbols: np.ndarray):
+        counts = np.bincount(symbols)
+        self._codes, self._lengths = _prefix_codes(np.maximum(counts, 1))
         self._levels = []
-        for bit in range(int(symbols.max()).bit_length()):
-            is_set = (symbols >> bit & 1).astype(bool)
+        codes = self._codes.take(symbols)
+        for bit, ending in enumerate(np.bincount(self._lengths, counts).astype(int)[1:]):
+            is_set = (codes >> bit & 1).astype(bool)
             words = np.packbits(np.append(is_set, np.zeros(32 - len(is_set) % 32, bool)), bitorder="little").view("<u4")
             ones_before = np.append(0, np.cumsum(np.bitwise_count(words), dtype=np.int64))
-            self._levels.append((words, ones_before.astype(np.int32), len(symbols) - int(ones_before[-1])))
-            symbols = np.concatenate([symbols.compress(~is_set), symbols.compress(is_set)])
+            self._levels.append((words, ones_before.astype(np.int32), len(codes) - int(ones_before[-1])))
+            codes = np.concatenate([codes.compress(~is_set), codes.compress(is_set)])[: len(codes) - ending]
+        self._shifts = np.cumsum(counts) - counts - self._descend(np.arange(len(counts)), np.zeros_like(counts))
+
+    @property
+    def bits(self) -> int:
+        """The size of the bit vectors."""
+        return sum(8 * words.nbytes for words, _, _ in self._levels)
 
     def sorted_rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How many elements are less than each symbol, or equal to it and before its position."""
-        for bit, (words, ones_before, zeros) in enumerate(self._levels):
-            word = positions >> 5
-            ones = ones_before.take(word) + np.bitwise_count(words.take(word) & _LOW_BITS.take(positions & 31))
-            positions = positions - ones
-            positions += (symbols >> bit & 1) * (zeros + ones - positions)
-        return positions
+        return self._descend(symbols, positions) + self._shifts.take(symbols)
+
+    def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Follow each position down its symbol's code. Sorted by length, those still under way are one slice."""
+        lengths = self._lengths.take(symbols)
+        order = lengths.argsort(kind="stable")
+        codes, positions = self._codes.take(symbols.take(order)), positions.take(order, axis=-1)
+        for bit, arrived in enumerate(np.cumsum(np.bincount(lengths))[:-1]):
+            words, ones_before, zeros = self._levels[bit]
+            moving = positions[..., arrived:]
+            word = moving >> 5
+            ones = ones_before.take(word) + np.bitwise_count(words.take(word) & _LOW_BITS.take(moving & 31))
+            moving -= ones
+            moving += (codes[arrived:] >> bit & 1) * (zeros + ones - moving)
+        as_given = np.empty_like(order)
+        as_given[order] = np.arange(len(order))
+        return positions.take(as_given, axis=-1)
+
+
+def _prefix_codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each symbol, read from its lowest bit, and its length: -log2 of the symbol's share, rounded up.
+
+    At every depth the codes that end sort after those that go on (Claude, Navarro and Ordóñez, 2015), so the
+    next level of a wavelet tree can leave them out without moving any position.
+    """
+    lengths = np.ceil(np.log2(counts.sum() / counts)).astype(np.uint8)
+    leaves = np.split(lengths.argsort(kind="stable"), np.cumsum(np.bincount(lengths))[:-1])
+    branches = [0] * len(leaves)
+    for depth in reversed(range(1, len(leaves))):
+        branches[depth - 1] = (branches[depth] + len(leaves[depth]) + 1) // 2
+
+    codes, nodes = np.zeros(len(counts), np.int32), np.zeros(1, np.int32)
+    for depth in range(1, len(leaves)):
+        nodes, ends = np.split(np.append(nodes, nodes | 1 << depth - 1), [branches[depth]])
+        codes[leaves[depth]] = ends[: len(leaves[depth])]
+    return codes, lengths
 
 
 class FMIndex:
@@ -45,11 +84,13 @@ class FMIndex:
     """
 
     def __init__(self, text: np.ndarray):
-        self._suffixes, self._prefixes = suffix_array(text)
-        self._transform = WaveletTree(text[self._suffixes - 1])
-        size = len(text)
-        self._wider = np.array([[0], [size]], np.int32).repeat(size + 1, axis=1)
-        self._earliest = np.zeros(2 * size + 2, np.int32)
+        suffixes, prefixes = suffix_array(text)
+        self._size = len(text)
+        self._transform = WaveletTree(text[suffixes - 1])
+        self._prefixes = prefixes.astype(np.min_scalar_type(prefixes.max()))
+        self._wider = np.array([[0], [self._size]], np.int32).repeat(self._size + 1, axis=1)
+        self._earliest = np.zeros(2 * self._size + 2, np.int32)
+        self._earliest[self._name(np.arange(self._size, dtype=np.int32) + np.int32([[0], [1]]))] = suffixes
 
         inner, depth = np.flatnonzero(self._prefixes), 1
         while len(inner):
@@ -57,8 +98,8 @@ class FMIndex:
             counts = np.diff(starts, append=len(inner))
             intervals = np.stack([inner[starts] - 1, inner[starts] + counts])
             self._wider[:, inner] = intervals.repeat(counts, axis=1)
-            later_suffixes = np.minimum.reduceat(self._suffixes[inner], starts)
-            self._earliest[self._name(intervals)] = np.minimum(self._suffixes[intervals[0]], later_suffixes)
+            later_suffixes = np.minimum.reduceat(suffixes[inner], starts)
+            self._earliest[self._name(intervals)] = np.minimum(suffixes[intervals[0]], later_suffixes)
             inner, depth = inner[self._prefixes[inner] > depth], depth + 1
 
     def long_matches(
@@ -73,12 +114,12 @@ class FMIndex:
         Each step extends every match one symbol to the left, or shortens it on the right where that fails.
         """
         pattern, offset, length = np.arange(len(starts)), ends - starts - 1, np.zeros(len(starts), np.int64)
-        intervals = np.array([[0], [len(self._suffixes)]]).repeat(len(starts), axis=1)
+        intervals = np.array([[0], [self._size]]).repeat(len(starts), axis=1)
         while len(hopeful := np.flatnonzero((offset >= 0) & (length + offset + 1 >= threshold))):
             pattern, offset, length = pattern[hopeful], offset[hopeful], length[hopeful]
             intervals = intervals.take(hopeful, axis=1)
             extended = self._transform.sorted_rank(symbols[starts[pattern] + offset], intervals)
-            found = (extended[0] < extended[1]) & (self._first_place(extended) < limits[pattern])
+            found = (extended[0] < extended[1]) & (self._earliest[self._name(extended)] < limits[pattern])
             border, moves_on = self._name(intervals) >> 1, found | (length == 0)
             intervals = np.where(found, extended, self._wider.take(border, axis=1))
             length = np.where(found, length + 1, self._prefixes[border])
@@ -91,10 +132,6 @@ class FMIndex:
         low, high = intervals
         return np.where(self._prefixes[low] >= self._prefixes[high], 2 * low, 2 * high + 1)
 
-    def _first_place(self, intervals: np.ndarray) -> np.ndarray:
-        low, high = intervals
-        return np.where(high - low == 1, self._suffixes.take(low, mode="clip"), self._earliest[self._name(intervals)])
-
 
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted suffixes of a text, and the common prefix at each border between them, with 0 at both ends.

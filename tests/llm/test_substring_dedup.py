@@ -31,6 +31,25 @@ def test_the_wavelet_tree_ranks_like_a_stable_sort():
     assert np.array_equal(ranks, symbols.argsort(kind="stable").argsort())
 
 
+@pytest.mark.parametrize(
+    "symbols",
+    [[0], [0] * 64, [5], [0, 1] * 16, [3] * 200 + [0, 9], np.random.default_rng(1).zipf(1.5, 700) % 90],
+    ids=["one", "constant", "gap", "even", "lopsided", "skewed"],
+)
+def test_the_wavelet_tree_ranks_any_symbol_at_any_position(symbols):
+    symbols = np.array(symbols)
+    asked, positions = np.indices((symbols.max() + 1, len(symbols) + 1)).reshape(2, -1)
+    expected = [np.sum(symbols < each) + np.sum(symbols[:at] == each) for each, at in zip(asked, positions)]
+    assert np.array_equal(WaveletTree(symbols).sorted_rank(asked, positions), expected)
+
+
+def test_the_wavelet_tree_stays_within_a_bit_of_the_entropy():
+    drawn = np.random.default_rng(2).zipf(1.3, 100_000)
+    _, symbols, counts = np.unique(drawn, return_inverse=True, return_counts=True)
+    entropy = np.sum(counts * np.log2(len(symbols) / counts))
+    assert WaveletTree(symbols).bits < entropy + len(symbols) < 0.7 * len(symbols) * np.log2(len(counts))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_matching_statistics_equal_those_of_a_plain_search(seed):
     generator = random.Random(seed)
