@@ -15,6 +15,7 @@ from lakeweir.lake import Lake
 from lakeweir.object_store import ObjectStore
 from lakeweir.operators.listing import apply_moves
 from lakeweir.reports.valid_table import sum_of_amounts
+from lakeweir.session import side_by_side
 from lakeweir.sinks.file_moves import FileMover
 from lakeweir.sinks.file_tags import move_and_tag
 from lakeweir.sources.file_listing import list_files
@@ -55,8 +56,11 @@ def run_arrivals(
     landed = found.where(keys.in_landing_zone()).withColumnRenamed("last_modified", "event_time")
     accepted = intake.plan_intake(landed, found, allowed, policy).join(found, "object_key")
     accepted = journal.keep_aside(accepted, f"intake-{run_id}")
-    intake.record_errors(accepted, lake, run_id)
-    after_intake = materialize(carry_out("intake", found, intake.listing_changes(accepted, "tags")))
+    after_intake, _ = side_by_side(
+        lake.spark,
+        lambda: materialize(carry_out("intake", found, intake.listing_changes(accepted, "tags"))),
+        lambda: intake.record_errors(accepted, lake, run_id),
+    )
 
     settled = promotion.plan_promotion(after_intake, allowed, run_time, delay, policy.match)
     settled = journal.keep_aside(settled.join(after_intake, "object_key"), f"promotion-{run_id}")

@@ -12,6 +12,7 @@ from lakeweir.lake import Lake
 from lakeweir.operators.allow_list import Match, mark_allowed
 from lakeweir.operators.fields import with_columns_once
 from lakeweir.operators.listing import apply_moves
+from lakeweir.session import side_by_side
 from lakeweir.sources import notifications as messages
 from lakeweir.storage import materialize
 
@@ -135,6 +136,10 @@ def run_intake(
     deliveries = materialize(messages.deliveries(notifications).select("object_key", "event_time"))
     planned = plan_intake(deliveries, listing, allowed, policy)
     plan = output.operations("IntakePlan").replace(planned, run_id)
-    record_errors(plan, output, run_id)
     moved = apply_moves(listing, listing_changes(plan)).listing
-    return IntakeResult(plan, refusals(plan), output.listing().replace(moved, f"intake-{run_id}"))
+    written, _ = side_by_side(
+        output.spark,
+        lambda: output.listing().replace(moved, f"intake-{run_id}"),
+        lambda: record_errors(plan, output, run_id),
+    )
+    return IntakeResult(plan, refusals(plan), written)

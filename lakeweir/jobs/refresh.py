@@ -14,6 +14,7 @@ from lakeweir.jobs import bronze, gold, reconciliation, silver
 from lakeweir.jobs.validation import ORIGIN, RELEASED_BY, with_origin
 from lakeweir.lake import Lake
 from lakeweir.object_store import ObjectStore
+from lakeweir.session import side_by_side
 from lakeweir.sinks.tables import Table
 from lakeweir.sources.file_listing import list_folder
 from lakeweir.sources.inputs import RECORD_ORIGIN
@@ -48,23 +49,15 @@ def refresh_bronze(expense_records: DataFrame, card_records: DataFrame, lake: La
 
 def refresh_silver_and_gold(expense_records: DataFrame, card_records: DataFrame, lake: Lake) -> list[Table]:
     """Update each source's Silver tables from the files that changed, and compute the others from those."""
-    with _changed_files(expense_records, EXPENSES, lake) as changed:
-        if changed is None:
-            silver.publish_standardized_expenses(expense_records, lake)
-            silver.publish_expense_history(silver.stored_expense_versions(lake), lake)
-            silver.publish_expenses(silver.stored_expense_versions(lake), lake)
-        elif not changed.isEmpty():
-            silver.update_expenses(expense_records, changed, lake)
-    with _changed_files(card_records, CARDS, lake) as changed:
-        if changed is None:
-            silver.publish_cards(card_records, lake)
-        elif not changed.isEmpty():
-            silver.update_cards(card_records, changed, lake)
-
+    side_by_side(
+        lake.spark, lambda: _refresh_expenses(expense_records, lake), lambda: _refresh_cards(card_records, lake)
+    )
     expenses, cards = (lake.silver(feed.source_id).read() for feed in (EXPENSES, CARDS))
-    unified = reconciliation.publish_unified(expenses, cards, lake)
-    gold.publish_recoverable_tax(expenses, lake)
-    gold.publish_global_report(unified, lake)
+    side_by_side(
+        lake.spark,
+        lambda: gold.publish_global_report(reconciliation.publish_unified(expenses, cards, lake), lake),
+        lambda: gold.publish_recoverable_tax(expenses, lake),
+    )
     states = ("ExpenseVersions", "ExpenseHistory", EXPENSES.source_id, CARDS.source_id, "Unified")
     return [*map(lake.silver, states), silver.rejected_table(lake), *map(lake.gold, ("RecoverableTax", "GlobalReport"))]
 
@@ -81,6 +74,24 @@ def table_sizes(tables: list[Table], lake: Lake) -> DataFrame:
     return reduce(DataFrame.unionByName, sizes)
 
 
+def _refresh_expenses(records: DataFrame, lake: Lake) -> None:
+    with _changed_files(records, EXPENSES, lake) as changed:
+        if changed is None:
+            silver.publish_standardized_expenses(records, lake)
+            silver.publish_expense_history(silver.stored_expense_versions(lake), lake)
+            silver.publish_expenses(silver.stored_expense_versions(lake), lake)
+        elif not changed.isEmpty():
+            silver.update_expenses(records, changed, lake)
+
+
+def _refresh_cards(records: DataFrame, lake: Lake) -> None:
+    with _changed_files(records, CARDS, lake) as changed:
+        if changed is None:
+            silver.publish_cards(records, lake)
+        elif not changed.isEmpty():
+            silver.update_cards(records, changed, lake)
+
+
 @contextmanager
 def _changed_files(records: DataFrame, feed: Feed, lake: Lake) -> Iterator[DataFrame | None]:
     """The files whose number of records differs from what Silver has taken in, or None before its first load.

@@ -20,6 +20,7 @@ from lakeweir.functions import keys
 from lakeweir.lake import Lake
 from lakeweir.object_store import ObjectStore
 from lakeweir.operators.fields import OTHER_FIELDS, drop_paths, other_field_names, spread_other_fields
+from lakeweir.session import side_by_side
 from lakeweir.sinks.tables import Table
 from lakeweir.sources.file_claims import FileClaims
 from lakeweir.sources.file_listing import list_folder
@@ -77,6 +78,13 @@ class Outputs:
         texts = [StructField(name, StringType()) for name in dict.fromkeys(names) if name not in schema.names]
         return self.rejects.read(StructType([*schema, *texts]))
 
+    def write(self, valid: DataFrame, rejects: DataFrame, load_id: str) -> None:
+        """Append to both outputs at once, and commit the load when both hold it."""
+        side_by_side(
+            self.valid.spark, lambda: self.valid.append(valid, load_id), lambda: self.rejects.append(rejects, load_id)
+        )
+        self.commit(load_id)
+
     def commit(self, run_id: str) -> None:
         self._commit_marker(run_id).touch()
 
@@ -109,11 +117,8 @@ def validate_records(records: DataFrame, feed: Feed, outputs: Outputs, run_id: s
 
     The input is read twice, which for columnar files is cheaper than caching all of it.
     """
-    if outputs.is_committed(run_id):
-        return
-    outputs.valid.append(valid_records(records, feed), run_id)
-    outputs.rejects.append(rejected_records(records, feed), run_id)
-    outputs.commit(run_id)
+    if not outputs.is_committed(run_id):
+        outputs.write(valid_records(records, feed), rejected_records(records, feed), run_id)
 
 
 def validate_lines(lines: DataFrame, feed: Feed, outputs: Outputs, run_id: str, load_id: str | None = None) -> None:
@@ -130,10 +135,8 @@ def validate_lines(lines: DataFrame, feed: Feed, outputs: Outputs, run_id: str,
         passed, names = F.col(FAILED_RULES) == "", defaultdict(set)
         for is_valid, name in judged.select(passed, F.explode(other_field_names())).distinct().collect():
             names[is_valid].add(name)
-        valid = judged.where(passed).drop(FAILED_RULES, CORRUPT_LINE)
-        outputs.valid.append(spread_other_fields(valid, names[True], [RELEASED_BY]), load_id)
-        outputs.rejects.append(spread_other_fields(judged.where(~passed), names[False], [RELEASED_BY]), load_id)
-    outputs.commit(load_id)
+        valid = spread_other_fields(judged.where(passed).drop(FAILED_RULES, CORRUPT_LINE), names[True], [RELEASED_BY])
+        outputs.write(valid, spread_other_fields(judged.where(~passed), names[False], [RELEASED_BY]), load_id)
 
 
 def validate_table(

@@ -1,8 +1,11 @@
-"""Creating a session, and adjusting one for the length of a job."""
+"""Creating a session, adjusting one for the length of a job, and running jobs side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +30,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of jobs that share no output, run at once so that each uses the cores that the others leave idle.
+
+    They keep the caller's job group and scratch scope. An error is raised only after all have ended, so that
+    nothing is still writing when the caller tries again.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

@@ -42,9 +42,10 @@ def test_both_outputs_together_are_exactly_the_input(spark, outputs):
     assert not any("_id" in line for line in reject_lines(outputs))
 
 
-def test_a_run_is_committed_only_after_both_writes_and_a_restart_doubles_nothing(spark, outputs, monkeypatch):
+@pytest.mark.parametrize("write", [1, 2])
+def test_a_run_is_committed_only_after_both_writes_and_a_restart_doubles_nothing(spark, outputs, monkeypatch, write):
     records = expenses(spark, {}, {"total": "x"})
-    stop_at_call(monkeypatch, Table, "append", 2)
+    stop_at_call(monkeypatch, Table, "append", write)
     with pytest.raises(Stop):
         validation.validate_records(records, EXPENSES, outputs, "run")
     assert not outputs.is_committed("run")
