@@ -4,6 +4,7 @@ Tasks cut their documents into pieces, settle the repeats among their own, and s
 runs to the cells that the pieces' routes name. A cell has a bounded size, and their number grows with the
 corpus. Beyond ``max_fan`` cells, runs would become too short to be worth sending, so the exchange takes
 several steps, each of which settles one digit of the route and again drops what it finds repeated.
+Every step leaves a copy of its runs on disk, so they then travel in waves, one share of the cells at a time.
 
 How repeats are found within a cell is up to a :class:`RepeatFinder`.
 """
@@ -14,6 +15,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,15 @@ from xxhash import xxh3_64_intdigest
 from lakeweir.llm.arrays import changes, sorted_groups
 from lakeweir.llm.corpus import SPANS, identified_texts, stored
 from lakeweir.llm.pieces import PLACE, Cuts, Pieces, Strip, strips
+from lakeweir.storage import filed_by
 
 # Routes take 8 bytes each, so the list of crowded ones is at most 8 MB.
 _MAX_CROWDED = 1_000_000
 _SIGHTINGS_OF_A_CROWD = 32
 # Outside these bounds a task takes several cells, one after another.
 _PIECES_WORTH_A_TASK, _MAX_TASKS = 50_000, 100_000
+# The shuffles of one wave together take about a quarter of the room of all runs.
+_WAVES_PER_STEP = 4
 
 _RUN_FIELDS = ("places", "sizes", "data")
 _REPEAT_FIELDS = ("doc_id", "start", "end", "distance")
@@ -116,20 +121,18 @@ def repeated_spans(docs: DataFrame, finder: RepeatFinder, pieces_per_cell: int,
     messages = texts.sortWithinPartitions("doc_id", "text").mapInArrow(
         lambda batches: exchange.begin(batches, crowded.value), from_arrow_schema(_MESSAGE)
     )
-    # Cells are dealt out in turn, which is more even than by hash. Repeats pass through wherever their ids point.
     tasks = min(cells, max(partitions, math.ceil(pieces / _PIECES_WORTH_A_TASK)), _MAX_TASKS)
-    task = F.pmod(F.coalesce("cell", "doc_id"), F.lit(tasks)).cast("int")
-    for step in range(1, steps + 1):
-        delivered = messages.repartitionById(tasks, task).sortWithinPartitions("cell")
-        messages = delivered.mapInArrow(lambda batches, step=step: exchange.advance(batches, step), messages.schema)
-
-    repeats = messages.select(*_REPEAT_FIELDS).repartition("doc_id").sortWithinPartitions("doc_id")
+    deliver = _deliver if steps == 1 else _deliver_in_waves
+    repeats = deliver(messages, exchange, tasks).repartition("doc_id").sortWithinPartitions("doc_id")
     return stored(repeats.mapInArrow(lambda batches: _spans(batches, finder.window), f"doc_id long, spans {SPANS}"))
 
 
 @dataclass(frozen=True)
 class _Exchange:
-    """``fan ** steps`` cells. Each step replaces one digit of a piece's cell with the next digit of its route."""
+    """``fan ** steps`` cells. Each step replaces one digit of a piece's cell with the next digit of its route.
+
+    The highest digit goes first, so a run that has been sent stays within one range of cells.
+    """
 
     finder: RepeatFinder
     pieces_per_cell: int
@@ -186,7 +189,7 @@ class _Exchange:
 
     def _send(self, pieces: Pieces, cell: int, step: int) -> Iterator[pa.RecordBatch]:
         pieces.places["route"], digits = np.divmod(pieces.places["route"], self.fan)
-        digits, weight = digits.astype(np.min_scalar_type(self.fan)), self.fan**step
+        digits, weight = digits.astype(np.min_scalar_type(self.fan)), self.fan ** (self.steps - 1 - step)
         order = digits.argsort(kind="stable")
         for rows in np.split(order, np.flatnonzero(changes(digits[order])))[1:]:
             run = pieces.take(rows)
@@ -197,6 +200,27 @@ class _Exchange:
             yield pa.RecordBatch.from_pylist([message], _MESSAGE)
 
 
+def _deliver(messages: DataFrame, exchange: _Exchange, tasks: int) -> DataFrame:
+    """The repeats that are known once the messages have taken all steps."""
+    # Cells are dealt out in turn, which is more even than by hash. Repeats pass through wherever their ids point.
+    task = F.pmod(F.coalesce("cell", "doc_id"), F.lit(tasks)).cast("int")
+    for step in range(1, exchange.steps + 1):
+        delivered = messages.repartitionById(tasks, task).sortWithinPartitions("cell")
+        messages = delivered.mapInArrow(lambda batches, step=step: exchange.advance(batches, step), messages.schema)
+    return messages.select(*_REPEAT_FIELDS)
+
+
+def _deliver_in_waves(messages: DataFrame, exchange: _Exchange, tasks: int) -> DataFrame:
+    """Like :func:`_deliver`, with the runs stored once and each wave's shuffles freed before the next starts."""
+    waves, cells_per_digit = min(_WAVES_PER_STEP * exchange.steps, exchange.fan), exchange.fan ** (exchange.steps - 1)
+    tasks = min(tasks, math.ceil(exchange.fan / waves) * cells_per_digit)
+    highest_digit = F.floor(F.col("cell") / cells_per_digit)
+    wave = F.coalesce(F.floor(highest_digit * waves / exchange.fan), F.pmod("doc_id", F.lit(waves)))
+    with filed_by(messages.withColumn("wave", wave), "wave") as waiting:
+        shares = [waiting.where(F.col("wave") == number).drop("wave") for number in range(waves)]
+        return reduce(DataFrame.union, [stored(_deliver(share, exchange, tasks)) for share in shares])
+
+
 def _cut(texts: Iterable[pa.RecordBatch], finder: RepeatFinder, crowded: np.ndarray) -> Iterator[tuple[Strip, Cuts]]:
     documents = (
         (doc_id, finder.symbols(text.as_py()))

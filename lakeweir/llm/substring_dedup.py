@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import bind
 from lakeweir.llm.arrays import changes, in_company, word_hashes
-from lakeweir.llm.corpus import SPANS, annotate, attach, stretches_between, whole_text
+from lakeweir.llm.corpus import SPANS, annotate, attach, growing, stretches_between, whole_text
 from lakeweir.llm.fm_index import TERMINATOR, FMIndex
 from lakeweir.llm.pieces import Cuts, Pieces, Strip
 from lakeweir.llm.repeats import RepeatFinder, Runs, repeated_spans, repeats_at
@@ -52,7 +52,7 @@ def remove_repeated_words(
         )
 
     spaced_words = F.regexp_extract_all(whole_text(), F.lit(r"\S+\s*"), 0)
-    return annotate(attach(docs, found), bind(spaced_words, trimmed), "text", "n_words", "removed_spans")
+    return annotate(attach(docs, growing(found)), bind(spaced_words, trimmed), "text", "n_words", "removed_spans")
 
 
 @dataclass(frozen=True)

@@ -115,6 +115,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def filed_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, so that a filter on the column reads no other rows."""
+    folder = StoragePath(rows.sparkSession, scratch_folder(rows.sparkSession, "filed"))
+    try:
+        rows.write.partitionBy(column).parquet(str(folder))
+        yield rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    finally:
+        _remove_own(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. What is lost there is computed again."""

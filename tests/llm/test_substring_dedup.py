@@ -1,10 +1,17 @@
+import os
 import random
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from pathlib import Path
+from threading import Event
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from lakeweir.llm.fm_index import FMIndex, WaveletTree
 from lakeweir.llm.substring_dedup import remove_repeated_words
+from lakeweir.storage import scratch_folder, scratch_scope
 from tests.llm.support import ODD_TEXTS, by_id, documents, patchwork, prose, spans_of
 
 
@@ -25,6 +32,38 @@ def outcome(frame) -> dict:
     return {doc_id: (count, spans, (text or "").encode().split()) for doc_id, (count, spans, text) in found.items()}
 
 
+def file_sizes(folders: list) -> dict:
+    sizes = {}
+    for folder in folders:
+        for path in (os.path.join(parent, name) for parent, _, names in os.walk(folder) for name in names):
+            with suppress(FileNotFoundError):
+                sizes[path] = os.path.getsize(path)
+    return sizes
+
+
+def outcome_and_disk(spark, texts: list, **settings) -> tuple[dict, int, int]:
+    """The outcome, the most bytes of shuffle and scratch files at one time, and the scratch bytes that are left."""
+    shuffles = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    with scratch_scope(spark), ThreadPoolExecutor(1) as pool:
+        scratch = Path(urlparse(scratch_folder(spark, "any")).path).parent
+        folders, done = [scratch, *shuffles], Event()
+        older = file_sizes(folders)
+
+        def watch() -> int:
+            most = 0
+            while not done.wait(0.05):
+                most = max(most, sum(size for path, size in file_sizes(folders).items() if path not in older))
+            return most
+
+        peak = pool.submit(watch)
+        try:
+            result = remove_repeated_words(documents(spark, texts), **settings)
+        finally:
+            done.set()
+        most = peak.result()
+        return outcome(result), most, sum(file_sizes([scratch]).values())
+
+
 def test_the_wavelet_tree_ranks_like_a_stable_sort():
     symbols = np.random.default_rng(0).integers(0, 37, 320)
     ranks = WaveletTree(symbols).sorted_rank(symbols, np.arange(len(symbols)))
@@ -99,3 +138,25 @@ def test_long_and_monotonous_texts(spark):
     varied = prose(random.Random(1), 40_000)
     texts = [" ".join(varied), "la " * 100_000, " ".join(["start", *varied[5_000:38_000], "end"]), "la " * 20]
     assert outcome(remove_repeated_words(documents(spark, texts))) == brute_force(texts, 20)
+
+
+def test_a_second_step_does_not_double_the_disk(spark):
+    generator = random.Random(2)
+    sequences = [prose(generator, 500, vocabulary=10**9) for _ in range(400)]
+    texts = [" ".join(words) for words in [*sequences, *(each[100:140] for each in sequences[::8])]]
+    in_one_step, one_copy, _ = outcome_and_disk(spark, texts)
+    in_two_steps, peak, left = outcome_and_disk(spark, texts, passages_per_shard=700, max_fan=8)
+    assert in_one_step == in_two_steps == brute_force(texts, 20)
+    assert peak < 1.6 * one_copy
+    assert left < 0.1 * one_copy
+
+
+def test_several_steps_without_any_window(spark):
+    result = remove_repeated_words(documents(spark, ODD_TEXTS), max_fan=3)
+    assert outcome(result) == brute_force(ODD_TEXTS, 20)
+
+
+def test_the_spans_are_never_broadcast(spark, capsys):
+    remove_repeated_words(documents(spark, ["la " * 30] * 2)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
